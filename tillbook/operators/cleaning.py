@@ -63,6 +63,7 @@ def field_records(
         lacks_field.alias("missing_column"),
         F.when(lacks_field, header_note).alias("header_note"),
         "delimiter",
+        F.col("column_of")[DAY].isNotNull().alias("has_day_column"),
         "day_is_instant",
         "column_of",
         F.array_size("header").alias("width"),
@@ -96,7 +97,7 @@ def typed_records(records: DataFrame, written_day: Column) -> DataFrame:
             "quantity": parse_quantity(F.col("quantity")),
         }
     )
-    undated = F.col("written_day").isNull() & F.col("sold_at").isNull()
+    undated = F.col("has_day_column") & F.col("written_day").isNull() & F.col("sold_at").isNull()
     return typed.withColumns(
         {"bad_date": F.col("record_no").isNotNull() & undated, "bad_quantity": F.col("quantity.units").isNull()}
     )

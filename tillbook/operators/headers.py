@@ -44,7 +44,7 @@ def map_headers(files: DataFrame) -> DataFrame:
 
     Adds `clean_headers` and `header_fields` (one entry per header cell), `column_of` (a struct of
     each field's column number, from 1), `day_is_instant`, `missing_fields`, and `header_clash`:
-    whether two different header texts clean to the same accepted name.
+    whether two different header texts clean to the same accepted name. An unreadable file has nulls.
     """
 
     def with_stand_in(name: Column, field: Column) -> Column:
@@ -59,7 +59,7 @@ def map_headers(files: DataFrame) -> DataFrame:
         .withColumn("column_of", F.struct(*(_column_of(field).alias(field) for field in ACCEPTED_HEADERS)))
         .withColumns(
             {
-                "missing_fields": F.array_compact(F.array(*missing)),
+                "missing_fields": F.when(F.col("header").isNotNull(), F.array_compact(F.array(*missing))),
                 "header_clash": _distinct_accepted("header") > _distinct_accepted("clean_headers"),
             }
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.operators.series import with_history_features, zero_filled
+from tillbook.operators.series import feature_table
 from tillbook.schemas import DAY, SERIES
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
@@ -16,7 +16,7 @@ HORIZON_DAYS = 7
 
 def forecast_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write a training table: zero-filled daily series with lags, trailing means, weather and flags."""
-    features = with_history_features(zero_filled(Inputs(spark, source).read("daily_items_sale")))
+    features = feature_table(Inputs(spark, source).read("daily_items_sale"))
     return Warehouse(spark, target).publish("forecast_features", features)
 
 
@@ -41,7 +41,8 @@ def smoothing_forecast(spark: SparkSession, source: str, *, level_gain: float =
     Smoothing is sequential, so it folds over a product's history, which the calendar bounds.
     """
     sale = F.struct(DAY, F.weekday(DAY).alias("weekday"), F.col("quantity").cast("double").alias("quantity"))
-    sales = Inputs(spark, source).read("daily_items_sale")
+    # Partial lists would be as large as the rows themselves, so the rows are shuffled as they are.
+    sales = Inputs(spark, source).read("daily_items_sale").repartition(*SERIES)
     series = sales.groupBy(SERIES).agg(F.sort_array(F.collect_list(sale)).alias("history"), F.max(DAY).alias("last_day"))
 
     def state(level: Column, offsets: list[Column]) -> Column:

@@ -1,8 +1,8 @@
 """A multiplicative model of a product's daily quantity.
 
-    expected = level of the product x weekday x holiday x temperature x occasion
+    expected = level of the product x weekday x holiday x warmth x occasion
 
-Each factor is a table of multipliers, fitted in turn as the ratio of actual to so far expected
+A factor has a multiplier per case, fitted in turn as the ratio of actual to so far expected
 units and pulled toward 1 where there is little data: a Poisson regression with gamma priors.
 There are parameters per shop and per product, far too many for one machine, so the model is a set
 of tables, fitted by aggregation and applied by joins.
@@ -10,26 +10,25 @@ of tables, fitted by aggregation and applied by joins.
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import flag
+from tillbook.operators.relational import join_lookup
 from tillbook.operators.series import WET_DAY_MM
 from tillbook.schemas import DAY, SERIES
 from tillbook.sources.folder import Scratch
 from tillbook.sources.warehouse import Warehouse
 
-# The factors, in the order they are fitted, and the columns that each depends on.
-FACTORS = {
-    "weekday": ["shop_id", "weekday"],
-    "holiday": ["shop_id", "on_holiday"],
-    "temperature": ["category", "temperature_band"],
-    "occasion": ["on_event", "is_wet"],
-}
-_CONDITIONS = list(dict.fromkeys(column for columns in FACTORS.values() for column in columns))
+# The factors in the order they are fitted, under the column that has its own multipliers for them.
+FACTORS = {"shop_id": ["weekday", "holiday"], "category": ["warmth", "occasion"]}
+_ALL_FACTORS = [factor for factors in FACTORS.values() for factor in factors]
 
 # A multiplier starts out as if this many units had sold exactly as expected.
 _PRIOR_UNITS = 20
+_TICKS_PER_UNIT = 1024
 _BAND_DEGREES = 3
 _UNKNOWN_BAND = 999
 _LEVEL_HALF_LIFE_DAYS = 21
@@ -39,83 +38,96 @@ _SPIKE_MULTIPLE = 5
 _RATIO_STEPS = 64
 
 
-def _with_conditions(rows: DataFrame) -> DataFrame:
-    """Add the columns that the factors depend on, free of nulls so that they can be joined on."""
+def _with_cases(rows: DataFrame) -> DataFrame:
+    """Add the `category` and each factor's case, all free of nulls."""
+    band = F.floor(F.col("temperature").cast("double") / _BAND_DEGREES).cast("int")
     return rows.withColumns(
         {
-            "weekday": F.weekday(DAY),
-            "on_holiday": F.col("is_holiday").eqNullSafe(1),
             "category": F.coalesce(F.lower("category_name"), F.lit("")),
-            "temperature_band": F.coalesce(F.floor(F.col("temperature").cast("double") / _BAND_DEGREES), F.lit(_UNKNOWN_BAND)),
-            "on_event": F.col("is_local_event").eqNullSafe(1),
-            "is_wet": (F.col("precipitation") >= WET_DAY_MM).eqNullSafe(True),
+            "weekday": F.weekday(DAY),
+            "holiday": flag(F.col("is_holiday") == 1),
+            "warmth": F.coalesce(band, F.lit(_UNKNOWN_BAND)),
+            "occasion": 2 * flag(F.col("is_local_event") == 1) + flag(F.col("precipitation") >= WET_DAY_MM),
         }
     )
 
 
-def _stable_sum(value: Column) -> Column:
-    """A sum in fixed point, which unlike a sum of doubles does not depend on the order of the rows."""
-    return F.sum(F.rint(value * 2**16).cast("bigint")) / 2**16
+def _ticks(units: Column) -> Column:
+    """Units in fixed point, whose sums, unlike those of doubles, do not depend on row order."""
+    return F.rint(units * _TICKS_PER_UNIT).cast("bigint")
 
 
-def _scaled(rows: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Multiply `expected` by one factor; a case that the factor has not seen leaves it as it is."""
-    joined = rows.join(multipliers, [name for name in multipliers.columns if name != "multiplier"], "left")
-    return joined.withColumn("expected", F.col("expected") * F.coalesce("multiplier", F.lit(1.0))).drop("multiplier")
+def _multiplier(factors: list[str]) -> Column:
+    """The product of some factors for a row; a case that a factor has not seen counts as 1."""
+    each = (F.coalesce(F.try_element_at(f"by_{factor}", factor), F.lit(1.0)) for factor in factors)
+    return reduce(mul, each)
 
 
-def _fit_factors(training: DataFrame, out: Warehouse, name: str) -> list[DataFrame]:
-    """Fit and store the factors. They need only the totals per combination of conditions."""
-    fitted = []
-    actual, expected = _stable_sum(F.col("actual")), _stable_sum(F.col("expected"))
-    with Scratch(out.spark) as scratch:
-        cells = scratch.keep(training.groupBy(_CONDITIONS).agg(actual.alias("actual"), expected.alias("expected")))
-        for factor, columns in FACTORS.items():
-            ratios = cells.groupBy(columns).agg(((actual + _PRIOR_UNITS) / (expected + _PRIOR_UNITS)).alias("multiplier"))
-            fitted.append(out.publish(f"{name}_{factor}", ratios))
-            cells = _scaled(cells, fitted[-1])
-    return fitted
+def _fit_factors(cells: DataFrame, owner: str) -> DataFrame:
+    """Per `owner`, a map `by_<factor>` from case to multiplier for each of its factors."""
+    factors, prior = FACTORS[owner], _PRIOR_UNITS * _TICKS_PER_UNIT
+    totals = cells.groupBy(owner, *factors).agg(F.sum("actual").alias("actual"), F.sum("expected").alias("expected"))
+    for factor in factors:
+        same_case = Window.partitionBy(owner, factor)
+        ratio = (F.sum("actual").over(same_case) + prior) / (F.sum("expected").over(same_case) + prior)
+        totals = totals.withColumn(f"by_{factor}", ratio)
+        totals = totals.withColumn("expected", (F.col("expected") * F.col(f"by_{factor}")).cast("bigint"))
+    return totals.groupBy(owner).agg(
+        *(F.map_from_entries(F.collect_set(F.struct(factor, f"by_{factor}"))).alias(f"by_{factor}") for factor in factors)
+    )
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A trained model: a table of multipliers per factor, and the `level` of each product."""
+    """A trained model: the multipliers of each shop and category, and the `level` of each product."""
 
-    factors: list[DataFrame]
+    shops: DataFrame
+    categories: DataFrame
     levels: DataFrame
 
     @classmethod
     def train(cls, sales: DataFrame, out: Warehouse, name: str) -> "DemandModel":
         """Fit a model to sales rows, store it under `name`, and return it as loaded from there."""
-        units = F.greatest("quantity", F.lit(0))
-        series = sales.groupBy(SERIES).agg((F.sum(units) / F.count("*")).alias("mean"), F.max(DAY).alias("last_day"))
-        capped = F.least(units, F.col("mean") * _SPIKE_MULTIPLE)
-        training = _with_conditions(sales).join(series, SERIES).withColumn("actual", capped)
-        factors = _fit_factors(training.withColumn("expected", F.col("mean")), out, name)
-
-        # The level is what the factors leave unexplained, with recent days counting most.
-        explained = reduce(_scaled, factors, training.withColumn("expected", F.lit(1.0)))
-        weight = F.pow(0.5, F.datediff("last_day", DAY) / _LEVEL_HALF_LIFE_DAYS)
-        level = F.try_divide(_stable_sum(weight * F.col("actual")), _stable_sum(weight * F.col("expected")))
-        out.publish(f"{name}_levels", explained.groupBy(SERIES).agg(level.alias("level")))
+        rows, units = _with_cases(sales), F.greatest("quantity", F.lit(0))
+        actual = F.least(units, F.col("mean") * _SPIKE_MULTIPLE)
+        with Scratch(out.spark) as scratch:
+            series = scratch.keep(sales.groupBy(SERIES).agg(F.avg(units).alias("mean"), F.max(DAY).alias("last_day")))
+            cells = scratch.keep(
+                rows.join(series, SERIES)
+                .groupBy(*FACTORS, *_ALL_FACTORS)
+                .agg(F.sum(_ticks(actual)).alias("actual"), F.sum(_ticks(F.col("mean"))).alias("expected"))
+            )
+            shops = out.publish(f"{name}_shops", _fit_factors(cells, "shop_id"))
+            explained = (F.col("expected") * _multiplier(FACTORS["shop_id"])).cast("bigint")
+            cells = cells.join(shops, "shop_id").withColumn("expected", explained)
+            categories = out.publish(f"{name}_categories", _fit_factors(cells, "category"))
+
+            # The level is what the factors leave unexplained, with recent days counting most. Shop
+            # multipliers reach the rows by way of their product, which saves shuffling them again.
+            weight = F.pow(0.5, F.datediff("last_day", DAY) / _LEVEL_HALF_LIFE_DAYS)
+            level = F.try_divide(F.sum(_ticks(weight * actual)), F.sum(_ticks(weight * _multiplier(_ALL_FACTORS))))
+            described = rows.join(series.join(shops, "shop_id"), SERIES).join(categories, "category")
+            out.publish(f"{name}_levels", described.groupBy(SERIES).agg(level.alias("level")))
         return cls.load(out, name)
 
     @classmethod
     def load(cls, out: Warehouse, name: str) -> "DemandModel":
         """The model that was stored under `name`."""
-        return cls([out.table(f"{name}_{factor}").read() for factor in FACTORS], out.table(f"{name}_levels").read())
+        return cls(*(out.table(f"{name}_{part}").read() for part in ("shops", "categories", "levels")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted` to rows that have the sales columns; their quantity is not looked at.
 
         An unknown product gets the mean level of its shop, or failing that of the chain.
         """
-        mean_level = F.try_divide(_stable_sum(F.col("level")), F.count("level"))
-        shop_levels = self.levels.groupBy("shop_id").agg(mean_level.alias("shop_level"))
+        mean_level = F.try_divide(F.sum(_ticks(F.col("level"))), F.count("level") * _TICKS_PER_UNIT)
+        shops = self.shops.join(self.levels.groupBy("shop_id").agg(mean_level.alias("shop_level")), "shop_id")
+        described = (
+            join_lookup(_with_cases(rows).join(self.levels, SERIES, "left"), shops, "shop_id", "left")
+            .join(self.categories, "category", "left")
+        )
         level = F.coalesce("level", "shop_level", self.levels.agg(mean_level).scalar(), F.lit(0.0))
-        levelled = _with_conditions(rows).join(self.levels, SERIES, "left").join(shop_levels, "shop_id", "left")
-        scaled = reduce(_scaled, self.factors, levelled.withColumn("expected", level))
-        return scaled.select(*rows.columns, F.col("expected").alias("predicted"))
+        return described.select(*rows.columns, (level * _multiplier(_ALL_FACTORS)).alias("predicted"))
 
 
 def _with_size_class(predictions: DataFrame) -> DataFrame:

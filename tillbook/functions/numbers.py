@@ -14,21 +14,29 @@ _INFINITY = r"\A *[+-]?(?i:inf|infinity) *\z"
 # A whole part this long is out of range whatever follows, so no further digit is looked at.
 _OVERFLOW_DIGITS = 11
 
+# Any decimal of up to this many digits survives the trip through a double.
+_DOUBLE_DIGITS = 15
+
 
 def _quantity(units: Column, is_number: bool, truncated: Column) -> Column:
     return F.struct(units.alias("units"), F.lit(is_number).alias("is_number"), truncated.alias("truncated"))
 
 
-def _truncated_number(text: Column) -> Column:
-    """The quantity for text that matches `_NUMBER`."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
+def _quantity_from_parts(parts: Column) -> Column:
+    sign, whole, fraction, exponent = (parts[place] for place in range(4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    point = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    point = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.cast("double"))
     whole_digits = F.least(F.greatest(point, F.lit(0)), F.lit(_OVERFLOW_DIGITS)).cast("int")
     units = F.concat(sign, F.lit("0"), F.rpad(digits, whole_digits, F.lit("0"))).try_cast("int")
     return _quantity(units, True, F.length(F.rtrim(digits, F.lit("0"))) > whole_digits)
 
 
+def _truncated_number(text: Column) -> Column:
+    """The quantity for text that matches `_NUMBER`. Passed through a lambda, it is split only once."""
+    parts = F.split(F.regexp_replace(text, _NUMBER, "$1 $2 $3 $4"), " ")
+    return F.transform(F.array(parts), _quantity_from_parts)[0]
+
+
 def parse_quantity(text: Column) -> Column:
     """Read a quantity cell into a struct of `units`, `is_number` and `truncated`.
 
@@ -53,6 +61,18 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def fixed_point(value: Column, places: int) -> Column:
+    """A double, read as a decimal of `places` places, in units of its last place; null if too large.
+
+    The cast to decimal is slow, so it is kept for values that scaling does not convert exactly.
+    """
+    scale = 10**places
+    scaled = F.rint(value * scale)
+    is_exact = (F.abs(scaled) < 10**_DOUBLE_DIGITS) & (scaled / scale == value)
+    by_decimal = value.try_cast(f"decimal(18,{places})") * F.lit(scale).cast(f"decimal({places + 1},0)")
+    return F.when(is_exact, scaled.cast("bigint")).otherwise(by_decimal.cast("bigint"))
+
+
 def flag(condition: Column) -> Column:
     """A smallint that is 1 where the condition holds and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0).cast("smallint")

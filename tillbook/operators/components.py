@@ -8,6 +8,7 @@ task, and shortens a chain by about half in each pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import join_lookup
 from tillbook.session import checkpointed
 
 
@@ -18,13 +19,13 @@ def _lowest_parents(links: DataFrame, scope: str) -> DataFrame:
 def _large_star(links: DataFrame, scope: str) -> DataFrame:
     """Re-point each link at the lowest parent of its parent, if that has one."""
     above = _lowest_parents(links, scope).withColumnRenamed("node", "parent")
-    joined = links.join(above, [scope, "parent"], "left")
+    joined = join_lookup(links, above, [scope, "parent"], "left")
     return joined.select(scope, "node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame, scope: str) -> DataFrame:
     """Link each node, and all its parents, to the lowest of those parents."""
-    joined = links.join(_lowest_parents(links, scope), [scope, "node"])
+    joined = join_lookup(links, _lowest_parents(links, scope), [scope, "node"])
     relinked = joined.select(scope, F.explode(F.array("node", "parent")).alias("node"), F.col("lowest").alias("parent"))
     return relinked.where(F.col("node") != F.col("parent")).distinct()
 

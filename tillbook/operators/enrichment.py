@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.holidays import holiday_dates, is_national_holiday
 from tillbook.functions.numbers import flag
+from tillbook.operators.relational import join_lookup
 from tillbook.operators.shops import with_settings
 from tillbook.schemas import DAY, FLAGS, SHOP_DAY, WEATHER
 
@@ -47,7 +48,7 @@ def label_calendar_holidays(days: DataFrame, shops: DataFrame, calendar: DataFra
 def label_local_events(days: DataFrame, shops: DataFrame, events: DataFrame) -> DataFrame:
     """Set `is_local_event` on shop days: 1 if an event is listed that day for the shop's area."""
     event_days = events.select("area", F.col("event_date").alias(DAY)).distinct().withColumn("_listed", F.lit(True))
-    matched = with_settings(days, shops, "area").join(event_days, ["area", DAY], "left")
+    matched = join_lookup(with_settings(days, shops, "area"), event_days, ["area", DAY], "left")
     return matched.select(*days.columns, flag(F.col("_listed")).alias("is_local_event"))
 
 

@@ -19,6 +19,15 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     return conform(spark.range(0).limit(0), schema)
 
 
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute.
+
+    The optimizer moves a plain filter below their projection, where it computes them a second time.
+    A generator that yields one row or none has the same effect and stays in place.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def keep_last(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`.
 
@@ -28,6 +37,16 @@ def keep_last(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join many rows per key to one, in a form that lets Spark split a hot key.
+
+    Spark broadcasts `lookup` if it measures it as small. Otherwise it splits skewed partitions, but
+    only when both sides come straight from a shuffle. A lookup that was just aggregated by `key`
+    would skip that shuffle, so it is rebalanced first.
+    """
+    return rows.join(lookup.hint("rebalance"), key, how)
+
+
 def _with_rank_span(counts: DataFrame, group: list[str], value: str, ranks_before: Column) -> DataFrame:
     """Give each line of a histogram the first and last rank that its `_rows` rows occupy."""
     last = ranks_before + F.sum("_rows").over(Window.partitionBy(*group).orderBy(value))

@@ -4,22 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_instant
-from tillbook.operators.relational import conform
-from tillbook.schemas import JOB_RUNS, Schema
+from tillbook.schemas import JOB_RUNS, RUN_EVENTS, Schema, ddl
 
 INGEST_KIND = "INGEST_ENRICH"
 QUEUED, RUNNING, SUCCESS, FAILED = "QUEUED", "RUNNING", "SUCCESS", "FAILED"
 ERROR_PREFIX = "ERROR: "
 TIME_LIMIT_SECONDS = 1200
 
-_EVENT_FIELDS = ["status", "started_at", "finished_at", "ready_for_prediction"]
-_SETTINGS = ",".join(f"{name}:struct<seq:bigint,value:{JOB_RUNS[name]}>" for name in _EVENT_FIELDS)
+_EVENT: Schema = {name: kind for name, kind in RUN_EVENTS.items() if name != "job_id"}
 
-# A run that remembers which events it has taken in, and what its log was before them.
+# A run that remembers its log from before any event, and the events that still bear on it.
 TRACKED_RUNS: Schema = JOB_RUNS | {
     "upload_id": "bigint",
     "opening_log": "string",
-    "applied": f"struct<{_SETTINGS},messages:array<struct<seq:bigint,value:string>>>",
+    "events": f"array<struct<{ddl(_EVENT)}>>",
 }
 
 
@@ -59,47 +57,45 @@ def queued_runs(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_events(events: DataFrame) -> DataFrame:
-    """Per run, the last event that sets each field, and its distinct messages."""
-    status, time = F.col("status"), F.col("event_time")
-
-    def stamped(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct("seq", value.alias("value")))
-
-    settings = {
-        "status": F.when(status.isin(RUNNING, SUCCESS, FAILED), status),
-        "started_at": F.when(status == RUNNING, time),
-        "finished_at": F.when(is_finished(), time),
-        "ready_for_prediction": F.col("ready"),
+def _event_settings() -> dict[str, tuple[Column, str]]:
+    """For each field of a run, which events set it and which of their columns it takes."""
+    status = F.col("status")
+    return {
+        "status": (status.isin(RUNNING, SUCCESS, FAILED), "status"),
+        "started_at": (status == RUNNING, "event_time"),
+        "finished_at": (is_finished(), "event_time"),
+        "ready_for_prediction": (F.col("ready").isNotNull(), "ready"),
     }
-    return events.groupBy("job_id").agg(
-        *(F.max(stamped(value)).alias(f"_{name}") for name, value in settings.items()),
-        F.collect_set(stamped(F.col("message"))).alias("_messages"),
-    )
 
 
 def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """The runs, as `TRACKED_RUNS`, after their events have taken effect in `seq` order.
+    """The runs after their events have taken effect in `seq` order, with the `events` that mattered.
 
-    Each field goes to the event with the greatest `seq` that sets it, and messages form a set. So
-    the result can be fed back in with further events, late or repeated, and comes out the same as
-    if all had arrived at once. Messages are gathered only if the caller selects the log.
+    Each field goes to the last event that sets it and messages form a set, so repeats need no
+    removing. A run's messages are gathered only if the caller selects `log` or `events`.
     """
-    applied = F.col("applied")
-    no_messages = F.array().cast("array<struct<seq:bigint,value:string>>")
-    messages = F.array_union(F.coalesce(applied["messages"], no_messages), F.coalesce("_messages", no_messages))
-    combined = {f"_{name}": F.greatest(applied[name], f"_{name}") for name in _EVENT_FIELDS} | {
-        "_messages": F.sort_array(messages),
-        "opening_log": F.when(applied.isNull(), F.col("log")).otherwise(F.col("opening_log")),
-    }
+    event, settings = F.struct(*_EVENT), _event_settings()
+    deciding = events.groupBy("job_id").agg(
+        *(F.max_by(event, F.when(sets, F.col("seq"))).alias(f"_{name}") for name, (sets, _) in settings.items()),
+        F.sort_array(F.collect_set(F.when(F.col("message").isNotNull(), event))).alias("_messages"),
+    )
+    fields = {name: F.coalesce(f"_{name}.{taken}", name) for name, (_, taken) in settings.items()}
+    deciders = [f"_{name}" for name in settings]
+    log = F.when(F.array_size("_messages") > 0, log_with(F.array_join("_messages.message", "\n"))).otherwise(F.col("log"))
+    mattered = F.concat(F.array_compact(F.array(*deciders)), "_messages")
+    updated = runs.join(deciding, "job_id", "left").withColumns(fields | {"log": log, "events": mattered})
+    return updated.drop("_messages", *deciders)
 
-    lines = F.concat(F.coalesce("opening_log", F.lit("")), F.array_join("_messages.value", "\n"), F.lit("\n"))
-    current = {name: F.coalesce(f"_{name}.value", name) for name in _EVENT_FIELDS} | {
-        "log": F.when(F.array_size("_messages") > 0, lines).otherwise(F.col("opening_log")),
-        "applied": F.struct(*(F.col(f"_{name}").alias(name) for name in [*_EVENT_FIELDS, "messages"])),
-    }
-    joined = conform(runs, TRACKED_RUNS).join(_summarise_events(events), "job_id", "left")
-    return joined.withColumns(combined).withColumns(current).select(*TRACKED_RUNS)
+
+def apply_further_events(runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Those `TRACKED_RUNS` that `events` concern, as if all their events had arrived at once.
+
+    A late message belongs in the middle of the log, so the log is rebuilt from its opening.
+    """
+    concerned = runs.join(events.select("job_id").distinct(), "job_id", "left_semi")
+    opening = F.when(F.col("events").isNull(), F.col("log")).otherwise(F.col("opening_log"))
+    rewound = concerned.withColumns({"log": opening, "opening_log": opening})
+    return apply_events(rewound, concerned.select("job_id", F.inline("events")).unionByName(events))
 
 
 def log_lines(runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -21,37 +21,64 @@ def shop_day_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def zero_filled(sales: DataFrame) -> DataFrame:
-    """A row for every trading day of the shop between a product's first and last sale.
+def _trading_days(sales: DataFrame) -> DataFrame:
+    """Per shop day, the greatest value of each weather column and flag, and the bit mask `traded`.
 
-    A day without a sale has quantity 0 and `was_filled`. All rows of a shop day get the greatest
-    value of each weather column and flag among its stored rows.
+    From the top down, its bits say whether the shop traded one, two, three ... days earlier.
     """
-    trading_days = sales.groupBy(SHOP_DAY).agg(*(F.max(name).alias(name) for name in WEATHER | FLAGS))
-    next_sale = F.lead(DAY).over(Window.partitionBy(SERIES).orderBy(DAY))
-    stretches = sales.select(*SALES_KEY, "quantity", F.coalesce(F.datediff(next_sale, DAY), F.lit(1)).alias("length"))
+    days = sales.groupBy(SHOP_DAY).agg(*(F.max(name).alias(name) for name in WEATHER | FLAGS))
+    earlier = Window.partitionBy("shop_id").orderBy("day_no").rangeBetween(-max(MEAN_DAYS), -1)
+    # Shifts count modulo 64, so each day has a place on a ring, which is then turned to the current day.
+    return (
+        days.withColumn("day_no", F.unix_date(DAY))
+        .withColumn("ring", F.bit_or(F.expr("1L << day_no")).over(earlier))
+        .withColumn("traded", F.expr("(ring >>> day_no) | (ring << -day_no)"))
+        .drop("day_no", "ring")
+    )
+
+
+def _calendar_days(sales: DataFrame) -> DataFrame:
+    """A row for every calendar day from a product's first sale to its last, with `units_before` it."""
+    by_day = Window.partitionBy(SERIES).orderBy(DAY)
+    stretches = sales.select(
+        *SALES_KEY,
+        "quantity",
+        F.sum("quantity").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("units_so_far"),
+        F.coalesce(F.datediff(F.lead(DAY).over(by_day), DAY) - 1, F.lit(0)).alias("days_to_fill"),
+    )
     offset = F.col("offset")
-    calendar_days = stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).withColumns(
-        {
-            DAY: F.date_add(DAY, offset),
-            "quantity": F.when(offset == 0, F.col("quantity")).otherwise(0),
-            "was_filled": offset > 0,
-        }
+    quantity = F.when(offset == 0, F.col("quantity")).otherwise(0)
+    return stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), "days_to_fill"))).select(
+        *SERIES,
+        F.date_add(DAY, offset).alias(DAY),
+        quantity.alias("quantity"),
+        (offset > 0).alias("was_filled"),
+        (F.col("units_so_far") - quantity).alias("units_before"),
     )
-    return calendar_days.drop("length", "offset").join(trading_days, SHOP_DAY)
 
 
-def with_history_features(filled: DataFrame) -> DataFrame:
-    """Add to `zero_filled` rows the weekday, and lags and trailing means over earlier calendar days."""
-    by_day = Window.partitionBy(SERIES).orderBy("day_no")
+def feature_table(sales: DataFrame) -> DataFrame:
+    """A row per product and trading day of its span, with lags, trailing means and day features.
+
+    A trading day without a sale has quantity 0 and `was_filled`. Lags and sums are taken over all
+    calendar days, where they are plain row offsets in one shuffle. The join that then drops the
+    closed days also tells which of the earlier days count.
+    """
+    by_day = Window.partitionBy(SERIES).orderBy(DAY)
+    history = _calendar_days(sales).withColumns(
+        {"age": F.row_number().over(by_day) - 1}
+        | {f"lag_{days}": F.lag("quantity", days).over(by_day) for days in LAG_DAYS}
+        | {f"sum_{days}": F.col("units_before") - F.lag("units_before", days, 0).over(by_day) for days in MEAN_DAYS}
+    )
 
     def lag(days: int) -> Column:
-        return F.max("quantity").over(by_day.rangeBetween(-days, -days)).alias(f"lag_{days}")
+        return F.when(F.bit_get("traded", F.lit(64 - days)) == 1, F.col(f"lag_{days}")).alias(f"lag_{days}")
 
     def mean(days: int) -> Column:
-        return F.avg("quantity").over(by_day.rangeBetween(-days, -1)).alias(f"mean_{days}")
+        trading_days = F.bit_count(F.expr(f"traded >>> (64 - least(age, {days}))"))
+        return F.when(F.col("age") > 0, F.try_divide(f"sum_{days}", trading_days)).alias(f"mean_{days}")
 
-    return filled.withColumn("day_no", F.unix_date(DAY)).select(
+    return history.join(_trading_days(sales), SHOP_DAY).select(
         *SALES_KEY,
         "quantity",
         "was_filled",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import parse_iso_day, weekday_from_monday, weekday_from_sunday
 from tillbook.functions.numbers import parse_integer
 from tillbook.functions.text import NO_VARIATION
-from tillbook.operators.relational import keep_last
+from tillbook.operators.relational import join_lookup, keep_last
 from tillbook.schemas import CLEAN_SALES, DAY, SALES_KEY, STAGING_ROWS
 
 _PRODUCT_NAME = ["shop_id", "item_name", "item_variation_name"]
@@ -58,6 +58,6 @@ def rows_to_promote(staged: DataFrame, sales: DataFrame) -> DataFrame:
     struct, in which two null variation names are equal.
     """
     named = staged.where(F.col("item_name").isNotNull()).withColumn("product", F.struct(*_PRODUCT_NAME))
-    keyed = named.join(_first_variation_ids(sales), "product", "left").fillna({"variation_id": NO_VARIATION})
+    keyed = join_lookup(named, _first_variation_ids(sales), "product", "left").fillna({"variation_id": NO_VARIATION})
     absent = keep_last(keyed, SALES_KEY, ["row_id"]).join(sales, SALES_KEY, "left_anti")
     return absent.select(*CLEAN_SALES, weekday_from_sunday(DAY).alias("sale_dow"))

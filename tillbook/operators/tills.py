@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_day, parse_instant
 from tillbook.functions.text import strip, variation_or_default
+from tillbook.operators.relational import join_lookup, where_parsed
 from tillbook.operators.shops import with_time_zone
 from tillbook.schemas import DAY, SALES_KEY, SHOP_DAY
 
@@ -32,7 +33,7 @@ def dated_lines(lines: DataFrame, shops: DataFrame) -> DataFrame:
 
 def counted_lines(dated: DataFrame) -> DataFrame:
     """The `dated_lines` that count toward a total."""
-    return dated.where(F.col("skip_reason").isNull()).select("line_id", *SALES_KEY, "quantity")
+    return where_parsed(dated, F.col("skip_reason").isNull()).select("line_id", *SALES_KEY, "quantity")
 
 
 def skipped_lines(dated: DataFrame) -> DataFrame:
@@ -50,9 +51,8 @@ def disagreements(totals: DataFrame, sales: DataFrame) -> DataFrame:
     till = totals.select(*SALES_KEY, F.col("quantity").alias("till_quantity"))
     stored = sales.select(*SALES_KEY, F.col("quantity").alias("stored_quantity"))
     shared_days = till.select(SHOP_DAY).distinct().join(sales.select(SHOP_DAY).distinct(), SHOP_DAY)
-    paired = till.join(shared_days, SHOP_DAY, "left_semi").join(
-        stored.join(shared_days, SHOP_DAY, "left_semi"), SALES_KEY, "full"
-    )
+    till, stored = (join_lookup(side, shared_days, SHOP_DAY, "left_semi") for side in (till, stored))
+    paired = till.join(stored, SALES_KEY, "full")
     at_till, in_store = F.col("till_quantity"), F.col("stored_quantity")
     finding = F.when(in_store.isNull(), "only_till").when(at_till.isNull(), "only_stored").otherwise("differs")
     compared = paired.withColumns({"difference": F.zeroifnull(at_till) - F.zeroifnull(in_store), "finding": finding})

@@ -1,12 +1,13 @@
 """Daily weather from hourly readings."""
 
+from decimal import Decimal
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import finite
+from tillbook.functions.numbers import finite, fixed_point
 from tillbook.operators.payloads import check_responses, unpack_hours
 from tillbook.operators.relational import keep_last
 from tillbook.schemas import DAY, HOURLY_VARIABLES, SHOP_DAY, WEATHER
@@ -14,44 +15,48 @@ from tillbook.schemas import DAY, HOURLY_VARIABLES, SHOP_DAY, WEATHER
 # The hourly variable behind each daily measure.
 _MEASURES = {"temperature": "temperature_2m", "humidity": "relative_humidity_2m", "precipitation": "precipitation"}
 
-# Decimal places to which a reading counts: sensors give six, archive values count as written.
+# The decimal places to which a reading counts; the archive's are far more than it ever gives.
 _SENSOR_PLACES = 6
-_ARCHIVE_PLACES = 15
+_ARCHIVE_PLACES = 12
 
 
 def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     """The four weather columns and the number of `readings` per group and date of `obs_time`.
 
     Temperature and humidity are means, precipitation is a total (0 without values), and the code
-    is the most frequent one, the smallest on a tie. Sums are decimal, so results do not depend on
-    row order; they are rounded half away from zero, and are null if too large for their column.
+    is the most frequent one, the smallest on a tie. Sums are in fixed point, so results do not
+    depend on row order; they are rounded half away from zero, and null if too large to store.
 
-    Summing per code first finds the prevailing code with plain hash aggregates; Spark's `mode`
+    Summing per code first finds the prevailing code with a plain hash aggregate; Spark's `mode`
     would keep a map per group and fall back to sorting all readings.
     """
-    exact = {measure: F.col(variable).try_cast(f"decimal(28,{places})") for measure, variable in _MEASURES.items()}
-    per_code = hours.groupBy(*group, F.col("obs_time").cast("date").alias(DAY), "weathercode").agg(
+    scaled = hours.withColumns({f"_{name}": fixed_point(F.col(variable), places) for name, variable in _MEASURES.items()})
+    per_code = scaled.groupBy(*group, F.col("obs_time").cast("date").alias(DAY), "weathercode").agg(
         F.count("*").alias("readings"),
-        *(F.try_sum(exact[measure]).alias(f"{measure}_sum") for measure in _MEASURES),
-        *(F.count(exact[measure]).alias(f"{measure}_summed") for measure in _MEASURES),
-        *(F.count(variable).alias(f"{measure}_given") for measure, variable in _MEASURES.items()),
+        *(F.try_sum(f"_{name}").alias(f"{name}_sum") for name in _MEASURES),
+        *(F.count(f"_{name}").alias(f"{name}_scaled") for name in _MEASURES),
+        *(F.count(variable).alias(f"{name}_count") for name, variable in _MEASURES.items()),
     )
 
-    def stored(measure: str, value: Column) -> Column:
-        none_too_large = F.sum(f"{measure}_summed") == F.sum(f"{measure}_given")
-        return F.when(none_too_large, value.try_cast(WEATHER[measure])).alias(measure)
+    def stored(name: str, value: Column) -> Column:
+        summed = F.sum(F.nvl2(f"{name}_sum", f"{name}_scaled", F.lit(0)))
+        exact = value.cast("decimal(19,0)") * F.lit(Decimal(10) ** -places)
+        return F.when(summed == F.sum(f"{name}_count"), exact.try_cast(WEATHER[name])).alias(name)
 
-    def mean(measure: str) -> Column:
-        return F.try_divide(F.try_sum(f"{measure}_sum"), F.sum(f"{measure}_summed"))
+    def mean(name: str) -> Column:
+        # Cutting the quotient toward zero cannot move it across a half, so its rounding stays exact.
+        return stored(name, F.expr(f"try_sum({name}_sum) div nullif(sum({name}_count), 0)"))
+
+    def total(name: str) -> Column:
+        return stored(name, F.when(F.sum(f"{name}_count") > 0, F.try_sum(f"{name}_sum")).otherwise(0))
 
     code = F.col("weathercode")
-    # A bigint that orders by frequency first and then prefers the smaller 32-bit code.
-    prevalence = F.col("readings").cast("decimal(18,0)") * 2**32 - code
+    prevalence = F.when(code.isNotNull(), F.struct("readings", -code.cast("bigint")))
     return per_code.groupBy(*group, DAY).agg(
         F.max_by(code, prevalence).alias("weather_code"),
-        stored("temperature", mean("temperature")),
-        stored("humidity", mean("humidity")),
-        stored("precipitation", F.coalesce(F.try_sum("precipitation_sum"), F.lit(0))),
+        mean("temperature"),
+        mean("humidity"),
+        total("precipitation"),
         F.sum("readings").alias("readings"),
     )
 

@@ -17,6 +17,7 @@ from tillbook.operators.cleaning import (
 )
 from tillbook.operators.guessing import best_delimiter, guess_date_orders, typed_by_guess
 from tillbook.operators.headers import header_cells, map_headers
+from tillbook.operators.relational import where_parsed
 from tillbook.schemas import CLEAN_SALES, UPLOAD_DETAILS
 from tillbook.session import checkpointed
 from tillbook.sources.delimited import split_files, text_records
@@ -109,7 +110,7 @@ def bad_date_examples(spark: SparkSession, source: str) -> DataFrame:
     """Show each file's first five records without a valid date, and how many it has."""
     records = parse_uploads(Inputs(spark, source).read_documents("uploads"))
     # Examples and counts are two passes over the bad records; the files are parsed only once.
-    bad = records.where("bad_date").select("upload_id", "record_no", "day_text", "bad_date")
+    bad = where_parsed(records, F.col("bad_date")).select("upload_id", "record_no", "day_text", "bad_date")
     return first_bad_dates(checkpointed(bad))
 
 

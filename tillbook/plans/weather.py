@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.enrichment import overwrite_days
 from tillbook.operators.merge import shop_days
 from tillbook.operators.payloads import check_responses, skipped_responses, unpack_hours
+from tillbook.operators.relational import join_lookup
 from tillbook.operators.requests import date_chunks, with_request_parameters
 from tillbook.operators.weather import daily_from_feed, latest_weather, response_days, weather_changes
 from tillbook.plans.fetching import collect_answers
@@ -38,8 +39,8 @@ def responses_for(
     stops the job, except on a `refresh`, where the days keep the weather that they have.
     """
     if archive is None:
-        shops = days.select("shop_id").distinct()
-        return inputs.read_documents("weather_responses").join(shops, "shop_id", "left_semi")
+        recorded = join_lookup(inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi")
+        return inputs.spread_documents("weather_responses", recorded)
     requests = with_request_parameters(date_chunks(days), inputs.read("shops"))
     return collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
 

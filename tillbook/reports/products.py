@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import NO_VARIATION
 from tillbook.operators.components import component_roots
+from tillbook.operators.relational import join_lookup
 from tillbook.schemas import DAY, SERIES
 from tillbook.session import checkpointed
 from tillbook.sources.inputs import Inputs
@@ -41,7 +42,7 @@ def _names_sharing_a_code(series: DataFrame) -> DataFrame:
     """Link each item name to the smallest name under the same code: one link per name, not per pair."""
     coded = series.where(F.col("variation_id") != NO_VARIATION)
     smallest = coded.groupBy("shop_id", "variation_id").agg(F.min("item_name").alias("parent"))
-    links = coded.join(smallest, ["shop_id", "variation_id"]).where(F.col("item_name") != F.col("parent"))
+    links = join_lookup(coded, smallest, ["shop_id", "variation_id"]).where(F.col("item_name") != F.col("parent"))
     return links.select("shop_id", F.col("item_name").alias("node"), "parent")
 
 
@@ -57,4 +58,4 @@ def product_families(spark: SparkSession, source: str) -> DataFrame:
     families = members.groupBy("shop_id", "family_name").agg(
         F.count("*").alias("family_size"), F.sum("units").alias("family_units")
     )
-    return members.join(families, ["shop_id", "family_name"]).select(*SERIES, "family_name", "family_size", "family_units")
+    return join_lookup(members, families, ["shop_id", "family_name"]).select(*SERIES, "family_name", "family_size", "family_units")

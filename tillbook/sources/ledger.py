@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import conform
-from tillbook.operators.runs import TRACKED_RUNS, apply_events
+from tillbook.operators.runs import TRACKED_RUNS, apply_further_events
 from tillbook.sources.tables import Table
 
 _ENTRIES = TRACKED_RUNS | {"entry_no": "int"}
@@ -39,8 +39,7 @@ class Ledger:
 
     def apply(self, events: DataFrame) -> None:
         """Take workers' events in. Events that were taken in before change nothing."""
-        concerned = self.read().join(events.select("job_id").distinct(), "job_id", "left_semi")
-        self.record(apply_events(concerned, events))
+        self.record(apply_further_events(self.read(), events))
 
     def compact(self) -> None:
         """Retire all but the latest entry of each run."""

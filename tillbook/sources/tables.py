@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.operators.constraints import enforce_key
-from tillbook.operators.relational import conform, empty
+from tillbook.operators.relational import conform, empty, join_lookup
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
 
+_PARTITION_COLUMNS = ["sale_month", "shop_group"]
 _BYTES_PER_SHOP_GROUP = 16 * 2**30
 _MAX_SHOP_GROUPS = 1024
 
@@ -152,28 +153,33 @@ class MonthlyTable(Table):
         return self._scan(self._month_folders(month))
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """The stored rows of the shop days that occur in `days`."""
-        return self._scan(self._folders_holding(days)).join(days.select(SHOP_DAY), SHOP_DAY, "left_semi")
+        """The stored rows of the given distinct shop days."""
+        return join_lookup(self._scan(self._folders_holding(days)), days, SHOP_DAY, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table. A null or repeated key fails the write."""
+        super().replace(enforce_key(rows, self._key))
 
     def replace_month(self, month: str, rows: DataFrame) -> None:
-        """Make `rows` the content of one month. A row of another month fails the write."""
+        """As `replace`, for one month. A row of another month also fails the write."""
         in_month = F.assert_true(month_start(DAY) == F.lit(month).cast("date"), f"row outside month {month}")
-        self._swap(self._month_folders(month), rows.where(in_month.isNull()))
+        self._swap(self._month_folders(month), enforce_key(rows, self._key).where(in_month.isNull()))
 
     def update(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish `change(rows)` in place of the rows of every partition that `days` touches.
 
         `change` may alter, add or drop rows of those shop days and must pass the others through.
+        It is trusted to keep keys unique.
         """
         if self.version == 0:
-            self.replace(change(self.read()))
+            self._swap([], change(self.read()))
         else:
             touched = self._folders_holding(days)
             self._swap(touched, change(self._scan(touched)))
 
     def replace_days(self, days: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the content of the shop days in `days`."""
-        self.update(days, lambda stored: stored.join(days, SHOP_DAY, "left_anti").unionByName(rows))
+        """Make `rows` the content of the given distinct shop days."""
+        self.update(days, lambda stored: join_lookup(stored, days, SHOP_DAY, "left_anti").unionByName(rows))
 
     def _swap(self, outdated: list[str], rows: DataFrame) -> None:
         self._publish(sorted(set(self.folders) - set(outdated)) + self._write(rows))
@@ -192,9 +198,6 @@ class MonthlyTable(Table):
         return rows.withColumns({"sale_month": month_start(DAY), "shop_group": group})
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        # Ranges of the full key give even tasks however large one shop or month is. The key check
-        # and the file writer both reuse this one shuffle and sort.
-        order = ["sale_month", "shop_group", *self._key]
-        ranged = self._with_partition(rows).repartitionByRange(*order)
-        checked = enforce_key(ranged, order).sortWithinPartitions(*order)
-        checked.write.partitionBy("sale_month", "shop_group").parquet(path)
+        # Rebalancing gathers a partition into few files and yet splits a large one over many tasks.
+        gathered = self._with_partition(rows).hint("rebalance", *_PARTITION_COLUMNS)
+        gathered.sortWithinPartitions(*_PARTITION_COLUMNS, *SHOP_DAY).write.partitionBy(_PARTITION_COLUMNS).parquet(path)

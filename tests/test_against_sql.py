@@ -22,7 +22,7 @@ from tillbook.plans import (
     weather,
     weather_sql,
 )
-from tillbook.reports import demand, demand_sql, products, products_sql, quality, quality_sql
+from tillbook.reports import demand, demand_sql, products, products_sql, quality, quality_sql, uploads, uploads_sql
 from tillbook.reports import runs as run_reports
 from tillbook.reports import runs_sql as run_reports_sql
 from tillbook.streaming.runner import Pace
@@ -36,10 +36,12 @@ from tillbook.streaming.weather import stream_weather_backfill, stream_weather_d
 BATCH_JOBS = {
     batches.sales_upsert: batches_sql.MERGED_SALES,
     batches.batch_upsert_enrich: batches_sql.MERGED_ENRICHED_SALES,
+    batches.pending_rows: batches_sql.WINNING_BATCH_ROWS,
     batches.affected_dates: batches_sql.DAYS_PER_BATCH,
     batches.batch_duplicate_keys: batches_sql.REPEATED_BATCH_KEYS,
     batches.upsert_change_feed: batches_sql.BATCH_CHANGES,
     calendars.national_holidays: calendars_sql.BATCH_YEAR_HOLIDAYS,
+    calendars.batch_day_holidays: calendars_sql.BATCH_DAY_HOLIDAYS,
     calendars.holiday_calendar_override: calendars_sql.OWN_CALENDAR_DAYS,
     calendars.holiday_flag_update: calendars_sql.SALES_WITH_HOLIDAYS,
     calendars.local_event_flag_update: calendars_sql.SALES_WITH_EVENTS,
@@ -54,11 +56,14 @@ BATCH_JOBS = {
     staging.staging_promote: staging_sql.PROMOTED_SALES,
     storage.sales_table_store: storage_sql.SALES_BY_MONTH,
     storage.sales_database_roundtrip: weather_sql.ALL_SALES,
+    tills.till_line_days: tills_sql.DATED_TILL_LINES,
     tills.till_daily_totals: tills_sql.TILL_TOTALS,
     tills.till_reconciliation: tills_sql.TILL_DISAGREEMENTS,
     weather.weather_response_check: weather_sql.RESPONSE_OUTCOMES,
     weather.weather_payload_hours: weather_sql.PAYLOAD_HOURS,
     weather.weather_daily_latest: weather_sql.LATEST_DAILY_WEATHER,
+    weather.weather_daily_by_response: weather_sql.RESPONSE_DAILY_WEATHER,
+    weather.batch_day_weather: weather_sql.BATCH_DAY_WEATHER,
     weather.weather_daily_rollup: weather_sql.FEED_DAILY_WEATHER,
     weather.weather_revisions: weather_sql.WEATHER_CHANGES,
     weather.weather_backfill_all: weather_sql.SALES_WITH_ALL_WEATHER,
@@ -69,6 +74,9 @@ BATCH_JOBS = {
     demand.weather_demand_effect: demand_sql.WEATHER_EFFECTS,
     demand.holiday_event_uplift: demand_sql.SPECIAL_DAY_UPLIFTS,
     products.product_catalog: products_sql.PRODUCTS,
+    quality.trading_days: quality_sql.NUMBERED_TRADING_DAYS,
+    quality.trading_spans: quality_sql.TRADING_SPANS,
+    quality.key_audit: quality_sql.FAULTY_KEYS,
     quality.enrichment_audit: quality_sql.ENRICHMENT_FAULTS,
     quality.missing_sale_days: quality_sql.SALES_GAPS,
     quality.quantity_outliers: quality_sql.OUTLYING_QUANTITIES,
@@ -76,6 +84,7 @@ BATCH_JOBS = {
     run_reports.stalled_runs: run_reports_sql.OVERDUE_RUNS,
     run_reports.run_failure_causes: run_reports_sql.ERRORS_BY_CAUSE,
     run_reports.run_weather_shortfall: run_reports_sql.RUNS_SHORT_OF_WEATHER,
+    uploads.resent_uploads: uploads_sql.RESENT_FILES,
     baselines.forecast_features: baselines_sql.FEATURE_TABLE,
     baselines.forecast_backtest: baselines_sql.BACKTEST_SCORES,
 }

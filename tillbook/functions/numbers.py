@@ -26,8 +26,9 @@ def _quantity_from_parts(parts: Column) -> Column:
     sign, whole, fraction, exponent = (parts[place] for place in range(4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     point = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.cast("double"))
-    whole_digits = F.least(F.greatest(point, F.lit(0)), F.lit(_OVERFLOW_DIGITS)).cast("int")
-    units = F.concat(sign, F.lit("0"), F.rpad(digits, whole_digits, F.lit("0"))).try_cast("int")
+    whole_digits = F.greatest(point, F.lit(0))
+    whole_part = F.rpad(digits, F.least(whole_digits, F.lit(_OVERFLOW_DIGITS)).cast("int"), F.lit("0"))
+    units = F.concat(sign, F.lit("0"), whole_part).try_cast("int")
     return _quantity(units, True, F.length(F.rtrim(digits, F.lit("0"))) > whole_digits)
 
 

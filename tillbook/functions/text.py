@@ -39,7 +39,12 @@ def nfkc(text: Column) -> Column:
     return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
 
 
+def folded_name(name: Column) -> Column:
+    """A non-null name in lower case and NFKC, without byte order marks, trimmed and singly spaced."""
+    visible = F.replace(nfkc(name), F.lit(BYTE_ORDER_MARK))
+    return F.lower(F.regexp_replace(strip(visible), r"(?U)\s+", " "))
+
+
 def clean_header(header: Column) -> Column:
     """The form in which header names are compared: ` Order  Date ` becomes `order_date`."""
-    visible = F.replace(nfkc(F.coalesce(header, F.lit(""))), F.lit(BYTE_ORDER_MARK))
-    return F.lower(F.regexp_replace(strip(visible), r"(?U)\s+", "_"))
+    return F.translate(folded_name(F.coalesce(header, F.lit(""))), " ", "_")

@@ -31,6 +31,7 @@ REJECTIONS = {
     "bad_quantity": "a quantity is infinite or too large",
 }
 
+NAME_FIELDS = ["item_name", "item_variation_name", "category_name"]
 BAD_DATE_EXAMPLES = 5
 HEADERS_REPORTED = 25
 
@@ -90,9 +91,7 @@ def typed_records(records: DataFrame, written_day: Column) -> DataFrame:
         {
             "written_day": F.when(~by_instant, written_day),
             "sold_at": F.when(by_instant, parse_instant(F.col("day_text"))),
-            "item_name": strip(F.col("item_name")),
-            "item_variation_name": strip(F.col("item_variation_name")),
-            "category_name": strip(F.col("category_name")),
+            **{name: strip(F.col(name)) for name in NAME_FIELDS},
             "variation_id": variation_or_default(F.col("variation_id")),
             "quantity": parse_quantity(F.col("quantity")),
         }

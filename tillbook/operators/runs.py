@@ -87,15 +87,10 @@ def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
     return updated.drop("_messages", *deciders)
 
 
-def apply_further_events(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """Those `TRACKED_RUNS` that `events` concern, as if all their events had arrived at once.
-
-    A late message belongs in the middle of the log, so the log is rebuilt from its opening.
-    """
-    concerned = runs.join(events.select("job_id").distinct(), "job_id", "left_semi")
+def rewound(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`TRACKED_RUNS` with the logs that they had before any event, and the events taken in since."""
     opening = F.when(F.col("events").isNull(), F.col("log")).otherwise(F.col("opening_log"))
-    rewound = concerned.withColumns({"log": opening, "opening_log": opening})
-    return apply_events(rewound, concerned.select("job_id", F.inline("events")).unionByName(events))
+    return runs.withColumns({"log": opening, "opening_log": opening}), runs.select("job_id", F.inline("events"))
 
 
 def log_lines(runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from tillbook.operators.merge import (
     upsert,
 )
 from tillbook.plans.weather import responses_for, usable_weather
-from tillbook.schemas import SALES_WITH_WEEKDAY
+from tillbook.schemas import CLEAN_SALES, SALES_WITH_WEEKDAY
 from tillbook.sources.archive import Archive
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["sales_upsert", "batch_upsert_enrich", "affected_dates", "batch_duplicate_keys", "upsert_change_feed"]
+__all__ = ["sales_upsert", "batch_upsert_enrich", "pending_rows", "affected_dates", "batch_duplicate_keys", "upsert_change_feed"]
 
 
 def merge_batches(batches: DataFrame, inputs: Inputs, out: Warehouse) -> None:
@@ -63,6 +63,12 @@ def batch_upsert_enrich(
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
 
 
+def pending_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Show the rows that a merge of the batches would write: per key the last one, with its origin."""
+    rows = latest_batch_rows(Inputs(spark, source).read("batch_rows"))
+    return rows.select(*CLEAN_SALES, F.col("revision.source_id").alias("batch_id"), "revision.line_no")
+
+
 def affected_dates(spark: SparkSession, source: str) -> DataFrame:
     """List the days that each batch touches, in order and with their bounds: the scope of its enrichment."""
     return numbered_batch_days(Inputs(spark, source).read("batch_rows"))

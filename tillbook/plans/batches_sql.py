@@ -10,6 +10,11 @@ SELECT DISTINCT * REPLACE (coalesce(nullif(variation_id, ''), 'NA') AS variation
 FROM batch_rows WHERE sale_day_manual IS NOT NULL AND item_name IS NOT NULL
 """
 
+WINNING_BATCH_ROWS = f"""
+SELECT DISTINCT ON ({KEY}) {KEY}, item_variation_name, category_name, quantity, batch_id, line_no::BIGINT AS line_no
+FROM ({USABLE_BATCH_ROWS}) ORDER BY received_at DESC, batch_id DESC, line_no DESC
+"""
+
 MERGED_SALES = f"""
 SELECT {KEY},
        if(b.batch_id IS NULL, s.item_variation_name, b.item_variation_name) AS item_variation_name,
@@ -19,8 +24,7 @@ SELECT {KEY},
        if(s.quantity IS NULL, 0, is_holiday)::SMALLINT AS is_holiday,
        if(s.quantity IS NULL, 0, is_local_event)::SMALLINT AS is_local_event
 FROM daily_items_sale s
-FULL JOIN (SELECT DISTINCT ON ({KEY}) * FROM ({USABLE_BATCH_ROWS})
-           ORDER BY received_at DESC, batch_id DESC, line_no DESC) b USING ({KEY})
+FULL JOIN ({WINNING_BATCH_ROWS}) b USING ({KEY})
 """
 
 _MERGED_DAYS = f"SELECT DISTINCT shop_id, sale_day_manual FROM ({USABLE_BATCH_ROWS})"

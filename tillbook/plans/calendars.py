@@ -15,7 +15,7 @@ from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["national_holidays", "holiday_calendar_override", "holiday_flag_update", "local_event_flag_update"]
+__all__ = ["national_holidays", "batch_day_holidays", "holiday_calendar_override", "holiday_flag_update", "local_event_flag_update"]
 
 
 def national_holidays(spark: SparkSession, source: str) -> DataFrame:
@@ -23,6 +23,11 @@ def national_holidays(spark: SparkSession, source: str) -> DataFrame:
     return national_calendar(Inputs(spark, source).read("batch_rows"))
 
 
+def batch_day_holidays(spark: SparkSession, source: str) -> DataFrame:
+    """Label each shop day in the batches as a national holiday or not."""
+    return label_national_holidays(shop_days(Inputs(spark, source).read("batch_rows")))
+
+
 def holiday_calendar_override(spark: SparkSession, source: str) -> DataFrame:
     """Label every trading day from the user's own regional calendar instead of the national rules."""
     inputs = Inputs(spark, source)

@@ -40,6 +40,8 @@ def with_flags(sales: str, days: str, *flags: str) -> str:
 
 BATCH_YEAR_HOLIDAYS = _holidays_around(BATCH_DAYS)
 
+BATCH_DAY_HOLIDAYS = f"SELECT shop_id, sale_day_manual, is_holiday FROM ({flags_on(BATCH_DAYS)})"
+
 SALES_WITH_HOLIDAYS = with_flags(ALL_SALES, BATCH_DAYS, "is_holiday")
 
 SALES_WITH_EVENTS = with_flags(ALL_SALES, BATCH_DAYS, "is_local_event")

@@ -10,6 +10,8 @@ All waiting files are processed together, but each is judged and recorded on its
 A job that stops anywhere in between leaves its runs unfinished, and the next one repeats them.
 """
 
+import traceback
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +65,13 @@ def admit(receipts: DataFrame, out: Warehouse, ledger: Ledger) -> DataFrame:
     refused = receipts.where(~admissible).withColumn("verdict", F.lit("not_csv"))
     set_aside_rejected(refused.withColumn("reason", rejection_text(F.col("verdict"))), out)
     admitted = receipts.where(admissible)
-    ledger.record(queued_runs(admitted.join(ledger.history(), "job_id", "left_anti")))
+    ledger.record(queued_runs(admitted.join(ledger.read(among=admitted), "job_id", "left_anti")))
     return admitted
 
 
 def _started(admitted: DataFrame, ledger: Ledger) -> DataFrame:
     """The receipts of unfinished runs, together with the columns of those runs as they start."""
-    unfinished = ledger.read().where(~is_finished()).select("job_id", "kind", "finished_at", "log")
+    unfinished = ledger.read(among=admitted).where(~is_finished()).select("job_id", "kind", "finished_at", "log")
     return admitted.join(unfinished, "job_id").withColumns(
         {
             "status": F.lit(RUNNING),
@@ -106,6 +108,18 @@ def _finished(judged_runs: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def _process(runs: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None) -> DataFrame:
+    """Validate and merge the files of started runs, and return those runs as they end."""
+    records = scratch.keep(parse_uploads(out.landing().open(runs)))
+    judged_runs = scratch.keep(runs.join(with_reasons(verdicts(records), records), "upload_id"))
+    set_aside_rejected(judged_runs, out)
+
+    rows = scratch.keep(clean_rows(records, judged_runs, inputs.read("shops")))
+    latest = scratch.keep(latest_revisions(rows, "upload_id", "record_no"))
+    features = merge_and_enrich(latest, inputs, out, scratch, archive)
+    return _finished(judged_runs, _figures(rows, features))
+
+
 def run_uploads(receipts: DataFrame, inputs: Inputs, out: Warehouse, ledger: Ledger, archive: Archive | None) -> None:
     """Take the landed files with these receipts through all four steps; finished runs are skipped."""
     with Scratch(out.spark) as scratch:
@@ -113,15 +127,14 @@ def run_uploads(receipts: DataFrame, inputs: Inputs, out: Warehouse, ledger: Led
         if runs.isEmpty():
             return
         ledger.record(runs)
-
-        records = scratch.keep(parse_uploads(out.landing().open(runs)))
-        judged_runs = scratch.keep(runs.join(with_reasons(verdicts(records), records), "upload_id"))
-        set_aside_rejected(judged_runs, out)
-
-        rows = scratch.keep(clean_rows(records, judged_runs, inputs.read("shops")))
-        latest = scratch.keep(latest_revisions(rows, "upload_id", "record_no"))
-        features = merge_and_enrich(latest, inputs, out, scratch, archive)
-        ledger.record(_finished(judged_runs, _figures(rows, features)))
+        try:
+            finished = _process(runs, inputs, out, scratch, archive)
+        except Exception as error:
+            # No file is to blame for this, so its run is left unfinished rather than failed.
+            summary = traceback.format_exception_only(error)[0].splitlines()[0]
+            ledger.record(runs.withColumn("log", log_with(F.lit(f"interrupted by {summary}"))))
+            raise
+        ledger.record(finished)
 
 
 def ingest_enrich(

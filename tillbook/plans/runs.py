@@ -8,7 +8,7 @@ from tillbook.schemas import JOB_RUNS
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["run_ledger_update", "run_status_lookup", "prediction_gate"]
+__all__ = ["run_ledger_update", "run_status", "run_status_lookup", "prediction_gate"]
 
 
 class UnknownRun(LookupError):
@@ -17,12 +17,12 @@ class UnknownRun(LookupError):
 
 def current_runs(inputs: Inputs) -> DataFrame:
     """The runs of the input ledger with the outstanding events applied."""
-    return apply_events(inputs.read("job_runs"), inputs.read("run_events")).select(*JOB_RUNS)
+    return apply_events(*inputs.read_runs_and_events())
 
 
-def run_status(runs: DataFrame, job_id: str) -> dict:
-    """The status, readiness, times and log of one run; raises `UnknownRun` if there is none."""
-    run = runs.where(F.col("job_id") == job_id)
+def run_status(spark: SparkSession, source: str, *, job_id: str) -> dict:
+    """Give the status, readiness, times and log of one run. An unknown id is an error."""
+    run = Inputs(spark, source).read("job_runs").where(F.col("job_id") == job_id)
     answer = status_answers(run.select("job_id"), run).drop("run_found").first()
     if answer is None:
         raise UnknownRun(f"unknown run: {job_id}")

@@ -8,22 +8,27 @@ from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["till_daily_totals", "till_reconciliation"]
+__all__ = ["till_line_days", "till_daily_totals", "till_reconciliation"]
 
 SKIPPED_LINES = "skipped_till_lines"
 
 
+def till_line_days(spark: SparkSession, source: str) -> DataFrame:
+    """Trace each till line to the local trading day and sales key it counts toward, or say why it is skipped."""
+    inputs = Inputs(spark, source)
+    return dated_lines(inputs.read("till_lines"), inputs.read("shops"))
+
+
 def till_daily_totals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sum till lines into daily totals by each shop's local day, setting unusable lines aside."""
-    inputs, out = Inputs(spark, source), Warehouse(spark, target)
+    out = Warehouse(spark, target)
     with Scratch(spark) as scratch:
-        dated = scratch.keep(dated_lines(inputs.read("till_lines"), inputs.read("shops")))
+        dated = scratch.keep(till_line_days(spark, source))
         out.set_aside(SKIPPED_LINES, skipped_lines(dated), "line_id")
         return out.publish("till_daily_totals", daily_totals(counted_lines(dated)))
 
 
 def till_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """List the keys on which the tills and the stored daily quantities disagree."""
-    inputs = Inputs(spark, source)
-    totals = daily_totals(counted_lines(dated_lines(inputs.read("till_lines"), inputs.read("shops"))))
-    return disagreements(checkpointed(totals), inputs.read("daily_items_sale"))
+    totals = checkpointed(daily_totals(counted_lines(till_line_days(spark, source))))
+    return disagreements(totals, Inputs(spark, source).read("daily_items_sale"))

@@ -6,7 +6,8 @@ DATED_TILL_LINES = r"""
 SELECT line_id, shop_id, created_at,
        timezone(coalesce(zones.name, 'Australia/Sydney'), sold_at)::DATE AS sale_day_manual,
        regexp_replace(item_name, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS item_name,
-       coalesce(nullif(variation_id, ''), 'NA') AS variation_id, coalesce(quantity, 0) AS quantity
+       coalesce(nullif(variation_id, ''), 'NA') AS variation_id, coalesce(quantity, 0) AS quantity,
+       CASE WHEN item_name IS NULL THEN 'no_item' WHEN sold_at IS NULL THEN 'bad_time' END AS skip_reason
 FROM (SELECT DISTINCT ON (line_id) *, trim(created_at, ' ') AS text,
              CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3])(:\d\d){2}(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                   THEN TRY_CAST(if(regexp_matches(text, '(Z|[+-]\d\d:\d\d)$'), text, text || 'Z') AS TIMESTAMPTZ)
@@ -18,7 +19,7 @@ LEFT JOIN pg_timezone_names() zones ON zones.name = time_zone
 
 TILL_TOTALS = f"""
 SELECT {KEY}, sum(quantity)::BIGINT AS quantity, count(*) AS line_count
-FROM ({DATED_TILL_LINES}) WHERE item_name IS NOT NULL AND sale_day_manual IS NOT NULL GROUP BY ALL
+FROM ({DATED_TILL_LINES}) WHERE skip_reason IS NULL GROUP BY ALL
 """
 
 TILL_DISAGREEMENTS = f"""

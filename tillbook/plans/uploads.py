@@ -23,9 +23,11 @@ from tillbook.session import checkpointed
 from tillbook.sources.delimited import split_files, text_records
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.landing import uploads_from_files
 from tillbook.sources.warehouse import Warehouse
 
 __all__ = [
+    "submit_files",
     "upload_validation",
     "clean_sales_files",
     "free_form_upload_parse",
@@ -52,6 +54,16 @@ def set_aside_rejected(judged: DataFrame, out: Warehouse) -> None:
     out.set_aside(REJECTED_UPLOADS, rejected, "upload_id")
 
 
+def submit_files(spark: SparkSession, target: str, *, files: str, shop_id: int, started_by: str | None = None) -> DataFrame:
+    """Put one shop's files into the landing folder, and return the job id under which each will run.
+
+    `files` is a file, a folder or a pattern.
+    """
+    uploads = uploads_from_files(spark, files, shop_id, started_by)
+    Warehouse(spark, target).landing().deliver(uploads)
+    return uploads.select(*UPLOAD_DETAILS)
+
+
 def upload_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Accept or reject each upload as a whole, setting the rejected ones aside."""
     inputs, out = Inputs(spark, source), Warehouse(spark, target)

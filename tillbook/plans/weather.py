@@ -10,7 +10,7 @@ from tillbook.operators.relational import join_lookup
 from tillbook.operators.requests import date_chunks, with_request_parameters
 from tillbook.operators.weather import daily_from_feed, latest_weather, response_days, weather_changes
 from tillbook.plans.fetching import collect_answers
-from tillbook.schemas import HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER
+from tillbook.schemas import DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER
 from tillbook.sources.archive import Archive
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
@@ -19,7 +19,9 @@ from tillbook.sources.warehouse import Warehouse
 __all__ = [
     "weather_response_check",
     "weather_payload_hours",
+    "weather_daily_by_response",
     "weather_daily_latest",
+    "batch_day_weather",
     "weather_daily_rollup",
     "weather_revisions",
     "weather_backfill_all",
@@ -71,12 +73,24 @@ def weather_payload_hours(spark: SparkSession, source: str, target: str | None =
     return hours.select("fetch_id", "hour_no", "shop_id", "obs_time", *HOURLY_VARIABLES)
 
 
+def weather_daily_by_response(spark: SparkSession, source: str) -> DataFrame:
+    """Roll each usable response up to daily weather on its own, which shows how the archive revised a day."""
+    days = response_days(Inputs(spark, source).read_documents("weather_responses"))
+    return days.where(F.col(DAY).isNotNull()).drop("fetched_at", "outcome")
+
+
 def weather_daily_latest(spark: SparkSession, source: str) -> DataFrame:
     """Build daily weather per shop from overlapping responses; the latest fetch wins each day whole."""
     responses = Inputs(spark, source).read_documents("weather_responses")
     return latest_weather(response_days(responses)).drop("fetched_at")
 
 
+def batch_day_weather(spark: SparkSession, source: str) -> DataFrame:
+    """Show the weather that `weather_backfill_dates` would write: the days both asked for and fetched."""
+    requested = shop_days(Inputs(spark, source).read("batch_rows"))
+    return weather_daily_latest(spark, source).join(requested, SHOP_DAY, "left_semi")
+
+
 def weather_daily_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Roll the live feed of hourly readings up to daily weather per shop."""
     return daily_from_feed(Inputs(spark, source).read("hourly_weather"))

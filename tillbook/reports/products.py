@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import NO_VARIATION
+from tillbook.functions.text import NO_VARIATION, folded_name
 from tillbook.operators.components import component_roots
 from tillbook.operators.relational import join_lookup
 from tillbook.schemas import DAY, SERIES
 from tillbook.session import checkpointed
 from tillbook.sources.inputs import Inputs
 
-__all__ = ["product_catalog", "product_families"]
+__all__ = ["product_catalog", "product_families", "item_spellings"]
 
 
 def product_catalog(spark: SparkSession, source: str) -> DataFrame:
@@ -59,3 +59,23 @@ def product_families(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("family_size"), F.sum("units").alias("family_units")
     )
     return join_lookup(members, families, ["shop_id", "family_name"]).select(*SERIES, "family_name", "family_size", "family_units")
+
+
+def item_spellings(spark: SparkSession, source: str) -> DataFrame:
+    """Find a shop's item names that differ only in case, spacing or Unicode form.
+
+    Keys are compared exactly, so each spelling has a history of its own. `main_name` is the one
+    with the most rows, the smallest on a tie.
+    """
+    same_item = ["shop_id", "folded"]
+    spellings = checkpointed(
+        Inputs(spark, source)
+        .read("daily_items_sale")
+        .groupBy("shop_id", "item_name")
+        .agg(F.count("*").alias("row_count"), F.sum("quantity").alias("units"))
+        .withColumn("folded", folded_name(F.col("item_name")))
+    )
+    main_name = F.min_by("item_name", F.struct(-F.col("row_count"), "item_name"))
+    items = spellings.groupBy(same_item).agg(main_name.alias("main_name"), F.count("*").alias("spellings"))
+    split_items = join_lookup(spellings, items.where(F.col("spellings") > 1), same_item)
+    return split_items.select("shop_id", "item_name", "main_name", "spellings", "row_count", "units")

@@ -1,4 +1,4 @@
-"""Checks of the stored sales: gaps, outliers and faulty enrichment."""
+"""Checks of the stored sales: coverage, keys, outliers and faulty enrichment."""
 
 from functools import reduce
 from operator import or_
@@ -7,13 +7,40 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.operators.constraints import key_violations
 from tillbook.operators.enrichment import label_local_events, label_national_holidays
 from tillbook.operators.merge import shop_days
 from tillbook.operators.weather import lacks_weather
 from tillbook.schemas import DAY, FLAGS, SALES_KEY, SERIES, SHOP_DAY, WEATHER
 from tillbook.sources.inputs import Inputs
 
-__all__ = ["enrichment_audit", "missing_sale_days", "quantity_outliers"]
+__all__ = ["trading_days", "trading_spans", "key_audit", "enrichment_audit", "missing_sale_days", "quantity_outliers"]
+
+
+def trading_days(spark: SparkSession, source: str) -> DataFrame:
+    """List the days on which each shop has sales, numbered in order: the scope of a full backfill."""
+    days = shop_days(Inputs(spark, source).read("daily_items_sale"))
+    return days.withColumn("day_no", F.row_number().over(Window.partitionBy("shop_id").orderBy(DAY)))
+
+
+def trading_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Give each shop's first and last day with sales, and the number of such days."""
+    days = shop_days(Inputs(spark, source).read("daily_items_sale"))
+    return days.groupBy("shop_id").agg(
+        F.min(DAY).alias("first_day"), F.max(DAY).alias("last_day"), F.count("*").alias("day_count")
+    )
+
+
+def key_audit(spark: SparkSession, source: str) -> DataFrame:
+    """List the sales keys that repeat or have a null part, in the sales table and in the raw batches.
+
+    A finding in the sales table stops every merge. One in the batches is resolved by the merge.
+    """
+    inputs = Inputs(spark, source)
+    stored, waiting = (
+        inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY) for table in ("daily_items_sale", "batch_rows")
+    )
+    return key_violations(stored.unionByName(waiting), ["table_name", *SALES_KEY])
 
 
 def _varies(name: str) -> Column:

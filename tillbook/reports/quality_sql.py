@@ -4,6 +4,24 @@ from tillbook.plans.calendars_sql import flags_on
 
 TRADING_DAYS = "SELECT DISTINCT shop_id, sale_day_manual FROM daily_items_sale"
 
+NUMBERED_TRADING_DAYS = f"""
+SELECT *, (rank() OVER (PARTITION BY shop_id ORDER BY sale_day_manual))::INT AS day_no FROM ({TRADING_DAYS})
+"""
+
+TRADING_SPANS = """
+SELECT shop_id, min(sale_day_manual) AS first_day, max(sale_day_manual) AS last_day,
+       count(DISTINCT sale_day_manual) AS day_count
+FROM daily_items_sale GROUP BY ALL
+"""
+
+FAULTY_KEYS = """
+SELECT table_name, shop_id, sale_day_manual, item_name, variation_id, count(*) AS row_count,
+       (shop_id::VARCHAR || sale_day_manual::VARCHAR || item_name || variation_id) IS NULL AS has_null
+FROM (SELECT 'daily_items_sale' AS table_name, * FROM daily_items_sale
+      UNION ALL BY NAME SELECT 'batch_rows' AS table_name, * FROM batch_rows)
+GROUP BY table_name, shop_id, sale_day_manual, item_name, variation_id HAVING row_count > 1 OR has_null
+"""
+
 ENRICHMENT_FAULTS = f"""
 SELECT shop_id, date_trunc('month', sale_day_manual)::DATE AS sale_month, sum(n)::BIGINT AS row_count,
        count(*) AS day_count, sum(blank)::BIGINT AS rows_without_weather, count(*) FILTER (kinds > 1) AS uneven_days,

@@ -64,7 +64,7 @@ def run_failure_causes(spark: SparkSession, source: str) -> DataFrame:
     inputs, line = Inputs(spark, source), F.col("line")
     cause = F.lower(F.trim(F.substring_index(F.substr(line, F.lit(len(ERROR_PREFIX) + 1)), ":", 1)))
     per_run = (
-        log_lines(inputs.read("job_runs"), inputs.read("run_events"))
+        log_lines(*inputs.read_runs_and_events())
         .where(line.startswith(ERROR_PREFIX))
         .groupBy("job_id", cause.alias("cause"))
         .agg(F.count("*").alias("errors"))
@@ -89,7 +89,7 @@ def run_weather_shortfall(spark: SparkSession, source: str) -> DataFrame:
         return F.max_by(F.substring_index(line, " ", -1).cast("int"), F.when(line.startswith(label), F.col("place")))
 
     figures = (
-        log_lines(inputs.read("job_runs"), inputs.read("run_events"))
+        log_lines(*inputs.read_runs_and_events())
         .where(line.rlike(r"\A(?:sale|weather) days: \d{1,9}\z"))
         .groupBy("job_id")
         .agg(last_logged("sale").alias("sale_days"), last_logged("weather").alias("weather_days"))

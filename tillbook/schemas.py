@@ -2,6 +2,9 @@
 
 Schema = dict[str, str]
 
+SALES_TABLE = "daily_items_sale"
+LEDGER_TABLE = "job_runs"
+
 DAY = "sale_day_manual"
 SHOP_DAY = ["shop_id", DAY]
 SERIES = ["shop_id", "item_name", "variation_id"]
@@ -116,7 +119,7 @@ RUN_EVENTS: Schema = {
 
 INPUT_TABLES: dict[str, Schema] = {
     "shops": SHOPS,
-    "daily_items_sale": SALES,
+    SALES_TABLE: SALES,
     "uploads": UPLOADS,
     "batch_rows": BATCH_ROWS,
     "staging_rows": STAGING_ROWS,
@@ -125,7 +128,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "hourly_weather": HOURLY_WEATHER,
     "holiday_calendar": HOLIDAY_CALENDAR,
     "local_events": LOCAL_EVENTS,
-    "job_runs": JOB_RUNS,
+    LEDGER_TABLE: JOB_RUNS,
     "run_events": RUN_EVENTS,
 }
 

@@ -14,6 +14,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     SPLIT_SKEWED_JOINS: "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs dozens of stages, and a stream runs them again for each micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

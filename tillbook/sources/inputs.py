@@ -5,10 +5,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.relational import empty
-from tillbook.schemas import INPUT_TABLES, ddl
+from tillbook.operators.relational import conform, empty
+from tillbook.operators.runs import rewound
+from tillbook.schemas import INPUT_TABLES, LEDGER_TABLE, SALES_TABLE, ddl
 from tillbook.session import prepare
 from tillbook.sources.folder import Folder
+from tillbook.sources.ledger import Ledger
+from tillbook.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +23,13 @@ _BYTES_TO_OCCUPY_A_CORE = 16 * 2**20
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
 
+    If jobs have stored a sales table or a run ledger in the folder, those are read instead, so the
+    target of one job can be the source of the next.
+
     A table named in `optional` counts as empty when it is absent; any other is then an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str, optional: Collection[str] = ("local_events",)):
+    def __init__(self, spark: SparkSession, path: str, optional: Collection[str] = ("local_events", "run_events")):
         prepare(spark)
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -33,11 +39,22 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         schema, name = INPUT_TABLES[table], f"{table}.parquet"
+        if self._is_stored(table):
+            stored = Ledger if table == LEDGER_TABLE else Table
+            return conform(stored(self.spark, self._folder.child(f"tables/{table}")).read(), schema)
         if table in self._optional and not self._folder.exists(name):
             log.warning("%s is absent and counts as empty", self._folder.child(name))
             return empty(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(self._folder.child(name))
 
+    def read_runs_and_events(self) -> tuple[DataFrame, DataFrame]:
+        """The runs and the events to apply to them, such that no message gets into a log twice."""
+        events = self.read("run_events")
+        if not self._is_stored(LEDGER_TABLE):
+            return self.read(LEDGER_TABLE), events
+        runs, taken_in = rewound(Ledger(self.spark, self._folder.child(f"tables/{LEDGER_TABLE}")).read())
+        return conform(runs, INPUT_TABLES[LEDGER_TABLE]), events.unionByName(taken_in)
+
     def read_documents(self, table: str) -> DataFrame:
         """Read uploads or weather responses for parsing."""
         return self.spread_documents(table, self.read(table))
@@ -62,4 +79,7 @@ class Inputs:
 
     def size(self, table: str) -> int:
         """The table's size on disk, in bytes."""
-        return self._folder.size(f"{table}.parquet")
+        return self._folder.size(f"tables/{table}" if self._is_stored(table) else f"{table}.parquet")
+
+    def _is_stored(self, table: str) -> bool:
+        return table in (SALES_TABLE, LEDGER_TABLE) and bool(self._folder.names(f"tables/{table}/versions"))

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import empty
+from tillbook.operators.relational import empty, keep_last
 from tillbook.schemas import UPLOAD_DETAILS, UPLOADS, Schema, ddl
 from tillbook.sources.folder import Folder
 
@@ -73,6 +73,11 @@ def _read_files(root: str, receipts: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 contents, held = [], 0
 
 
+def one_per_upload(receipts: DataFrame) -> DataFrame:
+    """Drop the extra receipts of an upload that two deliveries landed at the same time."""
+    return keep_last(receipts, ["upload_id"], ["location"])
+
+
 class Landing:
     """A landing folder."""
 
@@ -83,16 +88,14 @@ class Landing:
     def deliver(self, uploads: DataFrame) -> None:
         """Land the uploads that have no receipt yet."""
         root = self._folder.path
-        new = uploads.join(self.receipts(), "upload_id", "left_anti")
+        new = uploads.join(self._all_receipts(), "upload_id", "left_anti")
         sized = new.select(*UPLOADS, F.length("content").cast("bigint").alias("size_bytes"))
         receipts = sized.mapInArrow(lambda batches: _write_files(root, batches), ddl(RECEIPTS))
         receipts.write.mode("append").parquet(self._folder.child("receipts"))
 
     def receipts(self) -> DataFrame:
         """One row per landed file."""
-        if not self._folder.exists("receipts"):
-            return empty(self.spark, RECEIPTS)
-        return self.spark.read.schema(ddl(RECEIPTS)).parquet(self._folder.child("receipts"))
+        return one_per_upload(self._all_receipts())
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """The receipts as a stream."""
@@ -110,6 +113,11 @@ class Landing:
         spread = receipts.select(*RECEIPTS).repartition(tasks, "upload_id")
         return spread.mapInArrow(lambda batches: _read_files(root, batches), ddl(RECEIPTS | {"content": "binary"}))
 
+    def _all_receipts(self) -> DataFrame:
+        if not self._folder.exists("receipts"):
+            return empty(self.spark, RECEIPTS)
+        return self.spark.read.schema(ddl(RECEIPTS)).parquet(self._folder.child("receipts"))
+
 
 def uploads_from_files(spark: SparkSession, path: str, shop_id: int, started_by: str | None = None) -> DataFrame:
     """One shop's loose files as uploads, received when they were last modified.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import conform
-from tillbook.operators.runs import TRACKED_RUNS, apply_further_events
+from tillbook.operators.runs import TRACKED_RUNS, apply_events, rewound
 from tillbook.sources.tables import Table
 
 _ENTRIES = TRACKED_RUNS | {"entry_no": "int"}
@@ -27,10 +27,13 @@ class Ledger:
             return conform(self._initial.withColumn("entry_no", F.lit(0)), _ENTRIES)
         return self._table.read()
 
-    def read(self) -> DataFrame:
-        """The current state of each run."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current state of each run, or of those whose `job_id` occurs in `among`."""
+        entries = self.history()
+        if among is not None:
+            entries = entries.join(among.select("job_id").distinct(), "job_id", "left_semi")
         latest_first = Window.partitionBy("job_id").orderBy(F.desc("entry_no"))
-        return self.history().withColumn("_age", F.rank().over(latest_first)).where("_age = 1").drop("_age")
+        return entries.withColumn("_age", F.rank().over(latest_first)).where("_age = 1").drop("_age")
 
     def record(self, runs: DataFrame) -> None:
         """Make each of the given rows the state of its run."""
@@ -38,8 +41,12 @@ class Ledger:
         self._table.append(entries if self._table.version else self.history().unionByName(entries))
 
     def apply(self, events: DataFrame) -> None:
-        """Take workers' events in. Events that were taken in before change nothing."""
-        self.record(apply_further_events(self.read(), events))
+        """Take workers' events in, with the same result as if all had arrived at once and in order.
+
+        A late message belongs in the middle of a log, so the logs concerned are built anew.
+        """
+        runs, taken_in = rewound(self.read(among=events))
+        self.record(apply_events(runs, taken_in.unionByName(events)))
 
     def compact(self) -> None:
         """Retire all but the latest entry of each run."""

@@ -15,6 +15,7 @@ time, and a writer that started from an outdated version is refused.
 import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ class Table:
         """The data folders of this version, relative to the table."""
         return self._state["folders"]
 
+    @property
+    def key(self) -> list[str] | None:
+        """The key columns, if this is a `MonthlyTable`."""
+        return self._state.get("key")
+
     def read(self) -> DataFrame:
         return self._scan(self.folders)
 
@@ -77,6 +83,10 @@ class Table:
             self._publish(self.folders)
         return list(absent)
 
+    def compact(self) -> None:
+        """Rewrite the table into few files."""
+        self.replace(self.read().hint("rebalance"))
+
     def retired_folders(self) -> list[str]:
         """Full paths of the data folders that this version does not use."""
         written = (leaf for write in self._folder.names("data") for leaf in self._leaves(f"data/{write}"))
@@ -140,7 +150,7 @@ class MonthlyTable(Table):
     ):
         super().__init__(spark, path, schema)
         self._state.setdefault("shop_groups", shop_groups)
-        self._key = key
+        self._state.setdefault("key", key)
         self.initial = initial
 
     def read(self) -> DataFrame:
@@ -158,12 +168,12 @@ class MonthlyTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table. A null or repeated key fails the write."""
-        super().replace(enforce_key(rows, self._key))
+        super().replace(enforce_key(rows, self.key))
 
     def replace_month(self, month: str, rows: DataFrame) -> None:
         """As `replace`, for one month. A row of another month also fails the write."""
         in_month = F.assert_true(month_start(DAY) == F.lit(month).cast("date"), f"row outside month {month}")
-        self._swap(self._month_folders(month), enforce_key(rows, self._key).where(in_month.isNull()))
+        self._swap(self._month_folders(month), enforce_key(rows, self.key).where(in_month.isNull()))
 
     def update(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish `change(rows)` in place of the rows of every partition that `days` touches.
@@ -181,6 +191,12 @@ class MonthlyTable(Table):
         """Make `rows` the content of the given distinct shop days."""
         self.update(days, lambda stored: join_lookup(stored, days, SHOP_DAY, "left_anti").unionByName(rows))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        writes = Counter(map(_partition_of, self.folders))
+        scattered = [folder for folder in self.folders if writes[_partition_of(folder)] > 1]
+        self._swap(scattered, self._scan(scattered))
+
     def _swap(self, outdated: list[str], rows: DataFrame) -> None:
         self._publish(sorted(set(self.folders) - set(outdated)) + self._write(rows))
 

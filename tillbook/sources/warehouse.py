@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import weekday_from_sunday
-from tillbook.schemas import DAY, SALES_KEY, STORED_SALES, Schema
+from tillbook.schemas import DAY, LEDGER_TABLE, SALES_KEY, SALES_TABLE, STORED_SALES, Schema
 from tillbook.session import new_shared_path
 from tillbook.sources.folder import Folder
 from tillbook.sources.inputs import Inputs
@@ -23,9 +23,6 @@ from tillbook.sources.tables import MonthlyTable, Table, shop_groups_for
 
 log = logging.getLogger(__name__)
 
-SALES_TABLE = "daily_items_sale"
-LEDGER_TABLE = "job_runs"
-
 
 class Warehouse:
     """An output folder. Without a `path` it is a new one under `spark.checkpoint.dir`."""
@@ -48,6 +45,11 @@ class Warehouse:
         """A table of shop days; a new one is partitioned to suit about `size_bytes` of data."""
         return MonthlyTable(self.spark, self._table_path(name), schema, key, initial, shop_groups_for(size_bytes))
 
+    def open(self, name: str) -> Table:
+        """A published table, partitioned or not, as it was laid out when it was written."""
+        table = self.table(name)
+        return MonthlyTable(self.spark, self._table_path(name), table.schema, table.key) if table.key else table
+
     def sales(self, inputs: Inputs) -> MonthlyTable:
         """The stored sales table, which starts as a copy of the one in `inputs`."""
         initial = inputs.read(SALES_TABLE).withColumn("sale_dow", weekday_from_sunday(DAY))

@@ -8,6 +8,7 @@ from tillbook.plans.uploads import land_uploads
 from tillbook.schemas import SALES_WITH_WEEKDAY
 from tillbook.sources.archive import Archive
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.landing import one_per_upload
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace, run_stream
 
@@ -29,7 +30,7 @@ def stream_ingest_enrich(
     inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
 
     def ingest(receipts: DataFrame) -> None:
-        run_uploads(receipts, inputs, out, out.ledger(), archive)
+        run_uploads(one_per_upload(receipts), inputs, out, out.ledger(), archive)
 
     land_uploads(inputs, out)
     run_stream(out.landing().watch(pace.files_per_batch), ingest, out.checkpoint("stream_ingest_enrich"), pace)

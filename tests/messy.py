@@ -8,7 +8,20 @@ largest, and shop 9 is missing from the shop list.
 import random
 from datetime import timedelta
 
-from tests.support import Source, at, batch_row, day, event, hourly_payload, reading, response, run, sale, till_line, upload
+from tests.support import (
+    Source,
+    at,
+    batch_row,
+    day,
+    event,
+    hourly_payload,
+    reading,
+    response,
+    run,
+    sale,
+    till_line,
+    upload,
+)
 
 FIRST_DAY = "2025-03-10"
 SHOP_IDS = [1, 1, 1, 2, 3, 4, 9]
@@ -17,7 +30,9 @@ CODES = ["NA", "NA", "a", "a ", "B"]
 NAMES = [None, "", "Bread", "bread"]
 
 DAY_TEXTS = ["2025-04-18", "18/4/2025", " 25.04.2025 ", "2025/4/5 7:05", "06-04-2025T23:59:59", "2011-04-25"]
-BAD_DAY_TEXTS = ["31/02/2025", "04/13/2025", "2025-04/05", "5/4/25", "", "N/A", "2025-04-05 25:00", "0000-01-01", "Total"]
+BAD_DAY_TEXTS = [
+    "31/02/2025", "04/13/2025", "2025-04/05", "5/4/25", "", "N/A", "2025-04-05 25:00", "0000-01-01", "Total"
+]
 INSTANTS = [
     "2025-04-05T12:59:59Z",
     "2025-04-05T13:00:00Z",
@@ -28,9 +43,13 @@ INSTANTS = [
     "2025-04-25T15:59:59.5Z",
 ]
 BAD_INSTANTS = ["2025-02-30T10:00:00Z", "2025-04-05", "2025-04-05T10:00Z", "2025-04-05T24:00:00", "clock not set", ""]
-QUANTITIES = ["3", "007", "-2.7", ".5", "1.2E1", " 7 ", "+4.", "1,200", "5d", "0x1F", "", "NaN", "1e-400", "2147483647.9"]
+QUANTITIES = [
+    "3", "007", "-2.7", ".5", "1.2E1", " 7 ", "+4.", "1,200", "5d", "0x1F", "", "NaN", "1e-400", "2147483647.9"
+]
 BAD_QUANTITIES = ["inf", "-Infinity", "2147483648", "-2147483649", "1e400"]
-CELL_TEXTS = [*ITEMS, "\xa0Rye\t", " ", "NA", " NA ", "null", "two\nlines", "a\r\n\r\nb", "lone\rreturn", "x;y|z", 'say "hi"']
+CELL_TEXTS = [
+    *ITEMS, "\xa0Rye\t", " ", "NA", " NA ", "null", "two\nlines", "a\r\n\r\nb", "lone\rreturn", "x;y|z", 'say "hi"'
+]
 
 HEADERS = [
     ["sale_day_manual", "item_name", "item_variation_name", "category_name", "variation_id", "quantity"],
@@ -40,7 +59,9 @@ HEADERS = [
     ["Created At", "Date", "Item\xa0Name", "\N{FULLWIDTH LATIN CAPITAL LETTER Q}ty", "Category-Name", ""],
     ["order_date", "sale_date", "item", "qty", "qty", "Notes", "notes"],
 ]
-BAD_HEADERS = [["date", "item"], ["Date", "date", "item", "qty"], ["Weekly report", "", ""], [f"c{n}" for n in range(30)]]
+BAD_HEADERS = [
+    ["date", "item"], ["Date", "date", "item", "qty"], ["Weekly report", "", ""], [f"c{n}" for n in range(30)]
+]
 
 BAD_PAYLOADS = [
     None,
@@ -96,7 +117,9 @@ def _file(rng: random.Random) -> bytes:
     ends = ["\n", "\n", "\r\n", "\n\n", "\r\n\r\n"]
     text = "".join(delimiter.join(map(written, record)) + rng.choice(ends) for record in [header, *records])
     content = (rng.choice(["", "", "\N{BYTE ORDER MARK}", "\n"]) + rng.choice([text, text.rstrip("\r\n")])).encode()
-    broken = [b"", b"\n\r\n", text.encode("utf-16"), content[: len(content) // 2], content + b'\n"open', content + b'\n"a"b']
+    broken = [
+        b"", b"\n\r\n", text.encode("utf-16"), content[: len(content) // 2], content + b'\n"open', content + b'\n"a"b'
+    ]
     return rarely(broken, [content], 0.12)
 
 
@@ -110,7 +133,9 @@ def _payload(rng: random.Random) -> str:
         "weathercode": [None, 3, 3.0, 61],
     }
     lists = {name: [rng.choice(options) for _ in times] for name, options in choices.items() if rng.random() < 0.9}
-    return hourly_payload(time=times, **{name: entries if rng.random() < 0.9 else None for name, entries in lists.items()})
+    return hourly_payload(
+        time=times, **{name: entries if rng.random() < 0.9 else None for name, entries in lists.items()}
+    )
 
 
 def _sales(rng: random.Random) -> list[dict]:
@@ -121,7 +146,9 @@ def _sales(rng: random.Random) -> list[dict]:
         for n in range(start, min(start + rng.choice([1, 13, 14, 70, 70, 70]), 70 - shop_id)):
             if (n + shop_id) % 17 < 2 or rng.random() < 0.15:
                 continue
-            weather = {"weather_code": n % 3, "temperature": 20 if shop_id == 3 else n % 11 * 2.5, "precipitation": n % 4 / 2}
+            weather = {
+                "weather_code": n % 3, "temperature": 20 if shop_id == 3 else n % 11 * 2.5, "precipitation": n % 4 / 2
+            }
             details = {
                 "shop_id": shop_id,
                 "variation_id": code,
@@ -153,8 +180,12 @@ def _staging_row(rng: random.Random, row_id: int) -> dict:
         "shop_id": rng.choice(SHOP_IDS),
         "item_name": rng.choice([None, "Unknown", *ITEMS[:3]]),
         "item_variation_name": rng.choice(NAMES),
-        "sale_day_manual": rng.choice(["2025-03-09", " 2025-03-10 "] * 8 + [None, " ", "2025-3-9", "2025-03-09\n", *BAD_DAY_TEXTS]),
-        "quantity": rng.choice(["0", "-0", "+3", " 12 ", "2147483647"] * 4 + [None, "", "3.0", "-1", "\t1", *BAD_QUANTITIES]),
+        "sale_day_manual": rng.choice(
+            ["2025-03-09", " 2025-03-10 "] * 8 + [None, " ", "2025-3-9", "2025-03-09\n", *BAD_DAY_TEXTS]
+        ),
+        "quantity": rng.choice(
+            ["0", "-0", "+3", " 12 ", "2147483647"] * 4 + [None, "", "3.0", "-1", "\t1", *BAD_QUANTITIES]
+        ),
     }
 
 
@@ -178,7 +209,9 @@ def _reading(rng: random.Random, reading_id: int) -> dict:
 
 
 def _run(rng: random.Random, number: int) -> dict:
-    logs = [None, "", "ERROR: Disk full: retry\n", "sale days: 9\nweather days: 2\n", "sale days: 1", "ERR", "x\nERROR: cut"]
+    logs = [
+        None, "", "ERROR: Disk full: retry\n", "sale days: 9\nweather days: 2\n", "sale days: 1", "ERR", "x\nERROR: cut"
+    ]
     started_at = at(rng.choice([0, 0.12, 43199.999999, 43200]))
     return run(
         f"run-{number}",
@@ -231,16 +264,29 @@ def fill_with_odd_rows(source: Source, seed: int = 7) -> None:
         for region in [None, "east", "east", "West"] * 5
     ]
     deliver("holiday_calendar", holidays)
-    event_days, areas = [None, day("2025-04-05"), day("2025-04-18"), day("2025-04-19")], [None, "Quay", "quay ", "Downs"]
-    deliver("local_events", [{"event_id": n, "event_date": rng.choice(event_days), "area": rng.choice(areas)} for n in range(16)])
+    event_days, areas = [None, day("2025-04-05"), day("2025-04-18"), day("2025-04-19")], [
+        None, "Quay", "quay ", "Downs"
+    ]
+    deliver(
+        "local_events",
+        [{"event_id": n, "event_date": rng.choice(event_days), "area": rng.choice(areas)} for n in range(16)],
+    )
 
     file_names = ["a.csv"] * 20 + ["B.CSV", ".csv", "a.csv ", "a.csv\n", "a.csv.bak", "a_csv"]
     uploads = [
-        upload(n, _file(rng), shop_id=rng.choice(SHOP_IDS), received_at=at(rng.randrange(5)), file_name=rng.choice(file_names))
+        upload(
+            n,
+            _file(rng),
+            shop_id=rng.choice(SHOP_IDS),
+            received_at=at(rng.randrange(5)),
+            file_name=rng.choice(file_names),
+        )
         for n in range(300)
     ]
     deliver("uploads", uploads, repeats=False)
-    answers = [(200, text) for text in BAD_PAYLOADS] + [(rng.choice([200] * 8 + [None, 503]), _payload(rng)) for _ in range(150)]
+    answers = [(200, text) for text in BAD_PAYLOADS] + [
+        (rng.choice([200] * 8 + [None, 503]), _payload(rng)) for _ in range(150)
+    ]
     asked = {"start_date": day(FIRST_DAY), "end_date": day(FIRST_DAY, 30)}
     responses = [
         response(n, text, http_status=status, shop_id=rng.choice(SHOP_IDS), fetched_at=at(rng.randrange(3)), **asked)

@@ -48,10 +48,14 @@ def test_smoothing_matches_a_plain_loop(spark, tables):
 def test_shop_regressions_match_least_squares(spark, tables):
     observations = defaultdict(list)
     for (shop_id, when), rows in grouped(table_rows(tables, "daily_items_sale"), "shop_id", DAY).items():
-        weather = [[float(row[name]) for row in rows if row[name] is not None] for name in ("temperature", "precipitation")]
+        weather = [
+            [float(row[name]) for row in rows if row[name] is not None] for name in ("temperature", "precipitation")
+        ]
         flags = [any(row[name] == 1 for row in rows) for name in ("is_holiday", "is_local_event")]
         if all(weather):
-            observations[shop_id].append([1, *map(max, weather), when.weekday() >= 5, *flags, sum(row["quantity"] for row in rows)])
+            observations[shop_id].append(
+                [1, *map(max, weather), when.weekday() >= 5, *flags, sum(row["quantity"] for row in rows)]
+            )
 
     names = ["intercept", "temperature_coef", "precipitation_coef", "weekend_coef", "holiday_coef", "event_coef"]
     expected = []
@@ -64,7 +68,10 @@ def test_shop_regressions_match_least_squares(spark, tables):
 
 
 def test_a_constant_predictor_has_a_coefficient_of_exactly_zero(spark, source):
-    source.add("daily_items_sale", *(sale(day("2025-03-01", n), quantity=n % 7, temperature=20.1, precipitation=n / 10) for n in range(30)))
+    source.add(
+        "daily_items_sale",
+        *(sale(day("2025-03-01", n), quantity=n % 7, temperature=20.1, precipitation=n / 10) for n in range(30)),
+    )
     assert values(shop_demand_regression(spark, source.path), "temperature_coef", "holiday_coef") == [(0.0, 0.0)]
 
 
@@ -77,7 +84,9 @@ def test_clusters_are_tight_and_every_shop_is_nearest_its_own_centre(spark, tabl
     shops = rows_of(shop_pattern_clusters(spark, tables, target))
 
     members = grouped(shops, "cluster_no")
-    centres = {number: np.mean([profiles[row["shop_id"]] for row in rows], axis=0) for (number,), rows in members.items()}
+    centres = {
+        number: np.mean([profiles[row["shop_id"]] for row in rows], axis=0) for (number,), rows in members.items()
+    }
     assert sorted(row["shop_id"] for row in shops) == sorted(profiles) and set(centres) <= {0, 1, 2, 3}
     for row in shops:
         distances = {number: np.linalg.norm(profiles[row["shop_id"]] - centre) for number, centre in centres.items()}
@@ -119,7 +128,9 @@ def test_bake_quantities_cover_about_nine_days_in_ten(spark, sample, target):
     assert report == pytest.approx({"rows": len(held_out), "coverage": coverage, "loss": mean_loss})
 
 
-@pytest.mark.parametrize(("job", "column"), [(demand_forecast_holdout, "predicted"), (bake_quantity_forecast, "bake_quantity")])
+@pytest.mark.parametrize(
+    ("job", "column"), [(demand_forecast_holdout, "predicted"), (bake_quantity_forecast, "bake_quantity")]
+)
 def test_neither_held_out_quantities_nor_row_order_change_a_prediction(spark, messy, source, job, column):
     training, held_out = split(messy)
     source.add("daily_items_sale", *(row | {"quantity": 1000} for row in held_out), *training[::2])
@@ -138,14 +149,19 @@ def test_new_products_and_shops_borrow_a_level(spark, source):
     assert values(demand_forecast_holdout(spark, source.path), "shop_id", "predicted") == [(1, 4.0), (3, 6.0)]
 
 
-@pytest.mark.parametrize(("job", "column"), [(demand_forecast_holdout, "predicted"), (bake_quantity_forecast, "bake_quantity")])
+@pytest.mark.parametrize(
+    ("job", "column"), [(demand_forecast_holdout, "predicted"), (bake_quantity_forecast, "bake_quantity")]
+)
 def test_without_history_the_prediction_is_zero(spark, source, job, column):
     source.add("daily_items_sale", sale("2025-04-01", quantity=5))
     assert values(job(spark, source.path), column) == [0]
 
 
 def test_next_week_is_forecast_for_the_current_products_of_cleared_shops(spark, tables):
-    finished = sorted((row for row in table_rows(tables, "job_runs") if row["finished_at"]), key=lambda row: (row["finished_at"], row["job_id"]))
+    finished = sorted(
+        (row for row in table_rows(tables, "job_runs") if row["finished_at"]),
+        key=lambda row: (row["finished_at"], row["job_id"]),
+    )
     cleared = {row["shop_id"]: row["status"] == "SUCCESS" and row["ready_for_prediction"] for row in finished}
     sales = [row for row in table_rows(tables, "daily_items_sale") if cleared.get(row["shop_id"])]
     last_days = {shop_id: max(row[DAY] for row in rows) for (shop_id,), rows in grouped(sales, "shop_id").items()}
@@ -169,4 +185,6 @@ def test_the_last_finished_run_decides_the_gate(spark, source, target):
     source.add("job_runs", run("c", "SUCCESS", shop_id=2, **ready), run("d", "FAILED", shop_id=2, **ready))
 
     assert Counter(values(start_prediction(spark, source.path, target), "shop_id", "predicted")) == {(1, 5.0): 7}
-    assert values(Warehouse(spark, target).table("shops_held_back").read(), "shop_id", "status") == [(2, "FAILED"), (3, None)]
+    assert values(
+        Warehouse(spark, target).table("shops_held_back").read(), "shop_id", "status"
+    ) == [(2, "FAILED"), (3, None)]

@@ -19,7 +19,9 @@ generated = settings(max_examples=8, deadline=None, derandomize=True, database=N
 
 def evaluate(spark, function, inputs: list, kind: str = "string") -> list:
     table = spark.createDataFrame(list(enumerate(inputs)), f"place int, value {kind}")
-    return [row["result"] for row in rows_of(table.select("place", function(F.col("value")).alias("result")).sort("place"))]
+    return [
+        row["result"] for row in rows_of(table.select("place", function(F.col("value")).alias("result")).sort("place"))
+    ]
 
 
 def check(spark, function, cases: dict, kind: str = "string") -> None:
@@ -33,7 +35,11 @@ def joined(*pieces: list[str]):
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
     zero_width = "\N{ZERO WIDTH SPACE}"
-    check(spark, text.strip, {f"{brute_force.SPACES}a b{brute_force.SPACES}": "a b", " ": "", zero_width: zero_width, None: None})
+    check(
+        spark,
+        text.strip,
+        {f"{brute_force.SPACES}a b{brute_force.SPACES}": "a b", " ": "", zero_width: zero_width, None: None},
+    )
 
 
 def test_missing_tokens_match_whole_untrimmed_cells(spark):
@@ -46,24 +52,49 @@ def test_variation_ids_are_defaulted_but_not_trimmed(spark):
 
 def test_clean_header(spark):
     wide_q, mark = "\N{FULLWIDTH LATIN CAPITAL LETTER Q}", text.BYTE_ORDER_MARK
-    cases = {" Order  Date ": "order_date", f"{wide_q}TY": "qty", "Item-Name": "item-name", f"{mark} a{mark}\t\xa0b": "a_b"}
+    cases = {
+        " Order  Date ": "order_date", f"{wide_q}TY": "qty", "Item-Name": "item-name", f"{mark} a{mark}\t\xa0b": "a_b"
+    }
     check(spark, text.clean_header, cases | {None: ""})
 
 
 def test_days_are_read_year_first_or_day_first(spark):
-    third_of_april = dict.fromkeys(["2025-04-03", "03/04/2025", " 3.4.2025 ", "2025/4/3 9:05", "3-4-2025T23:59:59"], date(2025, 4, 3))
-    invalid = dict.fromkeys(["31/02/2025", "04/13/2025", "3/4/25", "2025-04/03", "2025-04-03\n", "2025-04-03 24:00", "", None])
+    third_of_april = dict.fromkeys(
+        ["2025-04-03", "03/04/2025", " 3.4.2025 ", "2025/4/3 9:05", "3-4-2025T23:59:59"], date(2025, 4, 3)
+    )
+    invalid = dict.fromkeys(
+        ["31/02/2025", "04/13/2025", "3/4/25", "2025-04/03", "2025-04-03\n", "2025-04-03 24:00", "", None]
+    )
     check(spark, dates.parse_day, third_of_april | invalid)
 
 
 @generated
-@given(joined(["", " "], ["2024", "0000", "29", "1", "001"], list("-/."), ["2", "02", "13"], list("-/"), ["2023", "29", "7"], ["", " 7:05", "T7:60"]))
+@given(
+    joined(
+        ["", " "],
+        ["2024", "0000", "29", "1", "001"],
+        list("-/."),
+        ["2", "02", "13"],
+        list("-/"),
+        ["2023", "29", "7"],
+        ["", " 7:05", "T7:60"],
+    )
+)
 def test_days_agree_with_python(spark, texts):
     assert evaluate(spark, dates.parse_day, texts) == [brute_force.read_day(each) for each in texts]
 
 
 @generated
-@given(joined(["2024-02-29", "2025-02-29"], list("T "), ["02:30:00", "23:59:60", "2:30:00"], ["", ".999"], ["", "Z", "+23:59", "-09:30", "+24:00"], ["", " "]))
+@given(
+    joined(
+        ["2024-02-29", "2025-02-29"],
+        list("T "),
+        ["02:30:00", "23:59:60", "2:30:00"],
+        ["", ".999"],
+        ["", "Z", "+23:59", "-09:30", "+24:00"],
+        ["", " "],
+    )
+)
 def test_instants_agree_with_python(spark, texts):
     instants = map(brute_force.read_instant, texts)
     expected = [each and each.astimezone(UTC).replace(tzinfo=None, microsecond=0) for each in instants]
@@ -86,7 +117,9 @@ def test_only_named_zones_are_valid(spark):
 
 def test_iso_instants_agree_with_python(spark):
     whole = datetime(2025, 3, 4, 5, 6, 7, tzinfo=UTC)
-    instants = [whole, whole.replace(microsecond=120000), whole.replace(second=0), whole.replace(year=1969, microsecond=1)]
+    instants = [
+        whole, whole.replace(microsecond=120000), whole.replace(second=0), whole.replace(year=1969, microsecond=1)
+    ]
     check(spark, dates.iso_instant, {each: each.isoformat() for each in instants} | {None: None}, "timestamp")
 
 
@@ -104,7 +137,14 @@ def test_quantities_are_cut_toward_zero(spark):
 
 
 @generated
-@given(joined(["", "-", " +"], ["", "0", "0012", "2147483647", "214748364"], ["", ".", ".0", ".05", ".80"], ["", "e1", "E-2", "e+12", "e"]))
+@given(
+    joined(
+        ["", "-", " +"],
+        ["", "0", "0012", "2147483647", "214748364"],
+        ["", ".", ".0", ".05", ".80"],
+        ["", "e1", "E-2", "e+12", "e"],
+    )
+)
 def test_quantities_agree_with_exact_decimals(spark, texts):
     for written, reading in zip(texts, evaluate(spark, numbers.parse_quantity, texts)):
         number = brute_force.read_number(written)
@@ -116,8 +156,16 @@ def test_quantities_agree_with_exact_decimals(spark, texts):
 @pytest.mark.parametrize("places", [6, 12])
 def test_fixed_point_reads_doubles_as_the_decimals_they_were_written_as(spark, places):
     written = ["2.675", "-0.0000005", "0.0000004999", "0.30000000000000004", "123456.7890125", "1e-30", "0"]
-    scaled = {float(each): int(decimal.Decimal(each).scaleb(places).to_integral_value(decimal.ROUND_HALF_UP)) for each in written}
-    check(spark, lambda value: numbers.fixed_point(value, places), scaled | dict.fromkeys([1e300, float("inf"), None]), "double")
+    scaled = {
+        float(each): int(decimal.Decimal(each).scaleb(places).to_integral_value(decimal.ROUND_HALF_UP))
+        for each in written
+    }
+    check(
+        spark,
+        lambda value: numbers.fixed_point(value, places),
+        scaled | dict.fromkeys([1e300, float("inf"), None]),
+        "double",
+    )
 
 
 def test_easter_agrees_with_dateutil(spark):

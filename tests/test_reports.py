@@ -23,7 +23,9 @@ def families_by_flooding(sales: list[dict]) -> list[dict]:
     while unvisited:
         family = [unvisited.pop()]
         for shop_id, name, code in family:
-            linked = {other for other in unvisited if other[0] == shop_id and (other[1] == name or other[2] == code != "NA")}
+            linked = {
+                other for other in unvisited if other[0] == shop_id and (other[1] == name or other[2] == code != "NA")
+            }
             unvisited -= linked
             family += linked
         totals = {"family_size": len(family), "family_units": sum(units[series] for series in family)}
@@ -104,8 +106,12 @@ def test_best_sellers_are_exact(spark, tables):
 def test_exact_median_whatever_the_buckets(spark, bucket_width):
     rng = random.Random(bucket_width)
     groups = {size: [rng.randrange(-40, 40) for _ in range(size)] for size in (1, 2, 3, 4, 50, 501)}
-    rows = spark.createDataFrame([(size, n) for size, numbers in groups.items() for n in [*numbers, None]], "g int, n long")
-    assert values(exact_median(rows, ["g"], "n", bucket_width), "g", "median") == [(g, median(ns)) for g, ns in groups.items()]
+    rows = spark.createDataFrame(
+        [(size, n) for size, numbers in groups.items() for n in [*numbers, None]], "g int, n long"
+    )
+    assert values(exact_median(rows, ["g"], "n", bucket_width), "g", "median") == [
+        (g, median(ns)) for g, ns in groups.items()
+    ]
 
 
 @pytest.fixture
@@ -128,7 +134,9 @@ def test_padded_names(spark, two_files):
 
 def test_day_readings(spark, two_files):
     readings = uploads.day_readings(spark, two_files)
-    assert values(readings, "raw_value", "cells", "read_as") == [("3/4/2025", 2, day("2025-04-03")), ("31/02/2025", 1, None)]
+    assert values(readings, "raw_value", "cells", "read_as") == [
+        ("3/4/2025", 2, day("2025-04-03")), ("31/02/2025", 1, None)
+    ]
 
 
 def test_quantity_readings(spark, two_files):

@@ -24,7 +24,9 @@ def test_an_older_batch_does_not_replace_a_newer_one(spark, source, target):
 
     sales = stream_sales_upsert(spark, source.path, target)
 
-    assert values(sales, "quantity", "category_name", "weather_code", "is_holiday") == [(7, None, None, 0), (9, None, 3, 1)]
+    assert values(sales, "quantity", "category_name", "weather_code", "is_holiday") == [
+        (7, None, None, 0), (9, None, 3, 1)
+    ]
 
 
 def test_an_older_fetch_fills_only_the_days_that_no_newer_one_covers(spark, source, target):
@@ -33,7 +35,9 @@ def test_an_older_fetch_fills_only_the_days_that_no_newer_one_covers(spark, sour
     stream_weather_backfill(spark, source.path, target)
     source.add("weather_responses", response(2, temperatures({"2025-04-01": 10, "2025-04-02": 11})), response(3, "{}"))
 
-    assert values(stream_weather_backfill(spark, source.path, target), "quantity", "temperature") == [(1, None), (2, 11)]
+    assert values(
+        stream_weather_backfill(spark, source.path, target), "quantity", "temperature"
+    ) == [(1, None), (2, 11)]
     assert values(Warehouse(spark, target).table("skipped_weather_responses").read(), "fetch_id") == [3]
 
 
@@ -69,7 +73,9 @@ def test_a_refund_withdraws_an_alert(spark, source, target):
 
 
 @pytest.mark.parametrize("writes_before_stop", range(3))
-def test_a_micro_batch_that_fails_after_a_write_counts_its_lines_once(spark, source, target, monkeypatch, writes_before_stop):
+def test_a_micro_batch_that_fails_after_a_write_counts_its_lines_once(
+    spark, source, target, monkeypatch, writes_before_stop
+):
     source.add("till_lines", till_line(1, MORNING, 4), till_line(2, MORNING, 3), till_line(3, None))
     writes, create_text = count(), Folder.create_text
 
@@ -83,4 +89,6 @@ def test_a_micro_batch_that_fails_after_a_write_counts_its_lines_once(spark, sou
         stream_till_totals(spark, source.path, target)
 
     assert values(stream_till_totals(spark, source.path, target), "quantity", "line_count") == [(7, 2)]
-    assert values(Warehouse(spark, target).table("skipped_till_lines").read(), "line_id", "skip_reason") == [(3, "bad_time")]
+    assert values(
+        Warehouse(spark, target).table("skipped_till_lines").read(), "line_id", "skip_reason"
+    ) == [(3, "bad_time")]

@@ -70,7 +70,9 @@ def test_bad_date_examples(spark, tables, readings):
 def test_upload_validation(spark, tables, readings, target):
     unread = ("not_csv", "unreadable")
     expected = [
-        about(reading, verdict=reading.verdict, record_count=None if reading.verdict in unread else len(reading.records))
+        about(
+            reading, verdict=reading.verdict, record_count=None if reading.verdict in unread else len(reading.records)
+        )
         for reading in readings
     ]
     assert_same_rows(uploads.upload_validation(spark, tables, target), expected)
@@ -80,7 +82,9 @@ def test_upload_validation(spark, tables, readings, target):
 
 
 def test_clean_sales_files(spark, tables, readings):
-    expected = [about(reading, **row) for reading in readings if reading.verdict == "ok" for row in reading.rows.values()]
+    expected = [
+        about(reading, **row) for reading in readings if reading.verdict == "ok" for row in reading.rows.values()
+    ]
     assert_same_rows(uploads.clean_sales_files(spark, tables), expected)
 
 
@@ -141,7 +145,9 @@ def test_ingest_run_report(spark, tables, readings):
             "event_days": len(days),
         }
         state = {"status": "SUCCESS" if accepted else "FAILED", "ready_for_prediction": accepted}
-        return about(reading, job_id=reading.upload["job_id"], **state) | (figures if accepted else dict.fromkeys(figures))
+        return about(reading, job_id=reading.upload["job_id"], **state) | (
+            figures if accepted else dict.fromkeys(figures)
+        )
 
     report = ingest.ingest_run_report(spark, tables)
     assert_same_rows(report.drop("log"), [outcome(reading) for reading in readings if reading.verdict != "not_csv"])

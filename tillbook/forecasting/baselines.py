@@ -35,7 +35,9 @@ def forecast_backtest(spark: SparkSession, source: str, *, weeks: int = 4) -> Da
     )
 
 
-def smoothing_forecast(spark: SparkSession, source: str, *, level_gain: float = 0.2, weekday_gain: float = 0.1) -> DataFrame:
+def smoothing_forecast(
+    spark: SparkSession, source: str, *, level_gain: float = 0.2, weekday_gain: float = 0.1
+) -> DataFrame:
     """Forecast each product's next week by exponential smoothing with an additive weekly pattern.
 
     Smoothing is sequential, so it folds over a product's history, which the calendar bounds.
@@ -43,7 +45,9 @@ def smoothing_forecast(spark: SparkSession, source: str, *, level_gain: float =
     sale = F.struct(DAY, F.weekday(DAY).alias("weekday"), F.col("quantity").cast("double").alias("quantity"))
     # Partial lists would be as large as the rows themselves, so the rows are shuffled as they are.
     sales = Inputs(spark, source).read("daily_items_sale").repartition(*SERIES)
-    series = sales.groupBy(SERIES).agg(F.sort_array(F.collect_list(sale)).alias("history"), F.max(DAY).alias("last_day"))
+    series = sales.groupBy(SERIES).agg(
+        F.sort_array(F.collect_list(sale)).alias("history"), F.max(DAY).alias("last_day")
+    )
 
     def state(level: Column, offsets: list[Column]) -> Column:
         return F.struct(level.alias("level"), F.array(*offsets).alias("offsets"))
@@ -60,4 +64,6 @@ def smoothing_forecast(spark: SparkSession, source: str, *, level_gain: float =
     )
     day, level = F.date_add("last_day", F.col("horizon")), F.col("final.level")
     predicted = F.greatest(level + F.col("final.offsets")[F.weekday(day)], F.lit(0.0))
-    return days.select(*SERIES, day.alias("forecast_day"), "horizon", level.alias("final_level"), predicted.alias("predicted"))
+    return days.select(
+        *SERIES, day.alias("forecast_day"), "horizon", level.alias("final_level"), predicted.alias("predicted")
+    )

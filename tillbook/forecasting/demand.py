@@ -79,7 +79,9 @@ def bake_quantity_forecast(
 
     shortfall = F.col("quantity").cast("bigint") - F.col("bake_quantity")
     loss = F.greatest(service_level * shortfall, (service_level - 1) * shortfall)
-    scores = plan.agg(F.count("*").alias("rows"), F.avg((shortfall <= 0).cast("int")).alias("coverage"), F.avg(loss).alias("loss"))
+    scores = plan.agg(
+        F.count("*").alias("rows"), F.avg((shortfall <= 0).cast("int")).alias("coverage"), F.avg(loss).alias("loss")
+    )
     out.report("bake_quantity_forecast", **scores.first().asDict())
     return plan
 
@@ -132,10 +134,15 @@ def start_prediction(spark: SparkSession, source: str, target: str | None = None
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = inputs.read("daily_items_sale")
-    held_back = out.publish("shops_held_back", shop_gates(sales, inputs.read("job_runs")).where("NOT cleared").drop("cleared"))
+    held_back = out.publish(
+        "shops_held_back", shop_gates(sales, inputs.read("job_runs")).where("NOT cleared").drop("cleared")
+    )
     out.report("start_prediction", shops_held_back=held_back.count())
 
     usable = sales.join(held_back, "shop_id", "left_anti")
     predictions = DemandModel.train(usable, out, "demand_model").predict(coming_days(usable))
     predicted = F.col("predicted") * F.col("selling_rate")
-    return out.publish("forecast", predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted.alias("predicted")))
+    return out.publish(
+        "forecast",
+        predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted.alias("predicted")),
+    )

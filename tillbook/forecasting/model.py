@@ -73,7 +73,10 @@ def _fit_factors(cells: DataFrame, owner: str) -> DataFrame:
         totals = totals.withColumn(f"by_{factor}", ratio)
         totals = totals.withColumn("expected", (F.col("expected") * F.col(f"by_{factor}")).cast("bigint"))
     return totals.groupBy(owner).agg(
-        *(F.map_from_entries(F.collect_set(F.struct(factor, f"by_{factor}"))).alias(f"by_{factor}") for factor in factors)
+        *(
+            F.map_from_entries(F.collect_set(F.struct(factor, f"by_{factor}"))).alias(f"by_{factor}")
+            for factor in factors
+        )
     )
 
 

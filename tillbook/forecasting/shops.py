@@ -56,7 +56,9 @@ def shop_demand_regression(spark: SparkSession, source: str, *, min_days: int =
         "holiday": F.col("is_holiday"),
         "event": F.col("is_local_event"),
     }
-    days = shop_day_totals(Inputs(spark, source).read("daily_items_sale")).dropna(subset=["temperature", "precipitation"])
+    days = shop_day_totals(Inputs(spark, source).read("daily_items_sale")).dropna(
+        subset=["temperature", "precipitation"]
+    )
     xs, y = [F.col(name) for name in predictors], F.col("units")
     shops = (
         days.withColumns(predictors)
@@ -101,7 +103,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     return k_means.fit(points).transform(points).drop("features")
 
 
-def shop_pattern_clusters(spark: SparkSession, source: str, target: str | None = None, *, clusters: int = 4) -> DataFrame:
+def shop_pattern_clusters(
+    spark: SparkSession, source: str, target: str | None = None, *, clusters: int = 4
+) -> DataFrame:
     """Group shops by their weekly pattern, so that one with a short history can borrow from its like.
 
     The mean profile of each cluster is written to the table `shop_cluster_centres`.
@@ -112,4 +116,6 @@ def shop_pattern_clusters(spark: SparkSession, source: str, target: str | None =
     means = assigned.groupBy("cluster_no").agg(F.count("*").alias("shop_count"), centre.alias("centre"))
     centres = Warehouse(spark, target).publish("shop_cluster_centres", means)
     gap = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    return assigned.join(centres, "cluster_no").select("shop_id", "cluster_no", F.sqrt(_dot(gap, gap)).alias("distance"))
+    return assigned.join(centres, "cluster_no").select(
+        "shop_id", "cluster_no", F.sqrt(_dot(gap, gap)).alias("distance")
+    )

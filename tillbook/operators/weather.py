@@ -30,7 +30,9 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     Summing per code first finds the prevailing code with a plain hash aggregate; Spark's `mode`
     would keep a map per group and fall back to sorting all readings.
     """
-    scaled = hours.withColumns({f"_{name}": fixed_point(F.col(variable), places) for name, variable in _MEASURES.items()})
+    scaled = hours.withColumns(
+        {f"_{name}": fixed_point(F.col(variable), places) for name, variable in _MEASURES.items()}
+    )
     per_code = scaled.groupBy(*group, F.col("obs_time").cast("date").alias(DAY), "weathercode").agg(
         F.count("*").alias("readings"),
         *(F.try_sum(f"_{name}").alias(f"{name}_sum") for name in _MEASURES),

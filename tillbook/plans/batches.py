@@ -19,7 +19,14 @@ from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["sales_upsert", "batch_upsert_enrich", "pending_rows", "affected_dates", "batch_duplicate_keys", "upsert_change_feed"]
+__all__ = [
+    "sales_upsert",
+    "batch_upsert_enrich",
+    "pending_rows",
+    "affected_dates",
+    "batch_duplicate_keys",
+    "upsert_change_feed",
+]
 
 
 def merge_batches(batches: DataFrame, inputs: Inputs, out: Warehouse) -> None:
@@ -29,7 +36,9 @@ def merge_batches(batches: DataFrame, inputs: Inputs, out: Warehouse) -> None:
         out.sales(inputs).update(rows, lambda stored: upsert(stored, rows))
 
 
-def merge_and_enrich(rows: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None) -> DataFrame:
+def merge_and_enrich(
+    rows: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None
+) -> DataFrame:
     """Merge `latest_revisions` rows and enrich all rows of their days; return those `day_features`.
 
     Both changes go out in one version of the sales table, so no reader sees one without the other.

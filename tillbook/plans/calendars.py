@@ -15,7 +15,13 @@ from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["national_holidays", "batch_day_holidays", "holiday_calendar_override", "holiday_flag_update", "local_event_flag_update"]
+__all__ = [
+    "national_holidays",
+    "batch_day_holidays",
+    "holiday_calendar_override",
+    "holiday_flag_update",
+    "local_event_flag_update",
+]
 
 
 def national_holidays(spark: SparkSession, source: str) -> DataFrame:

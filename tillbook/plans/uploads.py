@@ -54,7 +54,9 @@ def set_aside_rejected(judged: DataFrame, out: Warehouse) -> None:
     out.set_aside(REJECTED_UPLOADS, rejected, "upload_id")
 
 
-def submit_files(spark: SparkSession, target: str, *, files: str, shop_id: int, started_by: str | None = None) -> DataFrame:
+def submit_files(
+    spark: SparkSession, target: str, *, files: str, shop_id: int, started_by: str | None = None
+) -> DataFrame:
     """Put one shop's files into the landing folder, and return the job id under which each will run.
 
     `files` is a file, a folder or a pattern.

@@ -41,7 +41,9 @@ def responses_for(
     stops the job, except on a `refresh`, where the days keep the weather that they have.
     """
     if archive is None:
-        recorded = join_lookup(inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi")
+        recorded = join_lookup(
+            inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi"
+        )
         return inputs.spread_documents("weather_responses", recorded)
     requests = with_request_parameters(date_chunks(days), inputs.read("shops"))
     return collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
@@ -59,7 +61,9 @@ def weather_response_check(spark: SparkSession, source: str) -> DataFrame:
     checked = check_responses(Inputs(spark, source).read_documents("weather_responses"))
     days = F.array_distinct(F.col("hours.obs_time").cast("array<date>"))
     return checked.select(
-        "fetch_id", "shop_id", "outcome", F.array_size("hours").alias("hour_count"), F.array_size(days).alias("day_count")
+        "fetch_id", "shop_id", "outcome", F.array_size("hours").alias(
+            "hour_count"
+        ), F.array_size(days).alias("day_count")
     )
 
 
@@ -101,7 +105,9 @@ def weather_revisions(spark: SparkSession, source: str) -> DataFrame:
     return weather_changes(Inputs(spark, source).read("daily_items_sale"), weather_daily_latest(spark, source))
 
 
-def _backfill(job: str, days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool) -> DataFrame:
+def _backfill(
+    job: str, days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool
+) -> DataFrame:
     sales = out.sales(inputs)
     with Scratch(out.spark) as scratch:
         days = scratch.keep(days)

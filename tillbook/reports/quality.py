@@ -38,7 +38,9 @@ def key_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     stored, waiting = (
-        inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY) for table in ("daily_items_sale", "batch_rows")
+        inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY) for table in (
+            "daily_items_sale", "batch_rows"
+        )
     )
     return key_violations(stored.unionByName(waiting), ["table_name", *SALES_KEY])
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MICROS_PER_SECOND, micros_between, on_utc_clock
 from tillbook.operators.relational import exact_median
-from tillbook.operators.runs import ERROR_PREFIX, FAILED, SUCCESS, TIME_LIMIT_SECONDS, is_cleared, is_finished, log_lines
+from tillbook.operators.runs import (
+    ERROR_PREFIX,
+    FAILED,
+    SUCCESS,
+    TIME_LIMIT_SECONDS,
+    is_cleared,
+    is_finished,
+    log_lines,
+)
 from tillbook.plans.runs import current_runs
 from tillbook.session import checkpointed
 from tillbook.sources.inputs import Inputs

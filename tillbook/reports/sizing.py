@@ -35,7 +35,10 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("row_count", "sketch", F.inline(periods))
         .groupBy("grain", "period_start")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("series_estimate"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("series_estimate"),
+        )
     )
 
 

@@ -216,4 +216,6 @@ class MonthlyTable(Table):
     def _save(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gathers a partition into few files and yet splits a large one over many tasks.
         gathered = self._with_partition(rows).hint("rebalance", *_PARTITION_COLUMNS)
-        gathered.sortWithinPartitions(*_PARTITION_COLUMNS, *SHOP_DAY).write.partitionBy(_PARTITION_COLUMNS).parquet(path)
+        gathered.sortWithinPartitions(
+            *_PARTITION_COLUMNS, *SHOP_DAY
+        ).write.partitionBy(_PARTITION_COLUMNS).parquet(path)

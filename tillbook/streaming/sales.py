@@ -37,7 +37,9 @@ def stream_ingest_enrich(
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
 
 
-def stream_sales_upsert(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_sales_upsert(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Merge a stream of daily totals into the sales table, in any order of arrival, and return it."""
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     batches = inputs.stream("batch_rows", pace.files_per_batch)

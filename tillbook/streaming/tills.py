@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.merge import shop_days
-from tillbook.operators.tills import HISTORY_WEEKS, counted_lines, daily_totals, dated_lines, demand_alerts, skipped_lines
+from tillbook.operators.tills import (
+    HISTORY_WEEKS,
+    counted_lines,
+    daily_totals,
+    dated_lines,
+    demand_alerts,
+    skipped_lines,
+)
 from tillbook.plans.tills import SKIPPED_LINES
 from tillbook.schemas import DAY, SALES, SALES_KEY, SHOP_DAY, Schema
 from tillbook.sources.folder import Scratch
@@ -46,19 +53,25 @@ def _follow_totals(
     return result.read()
 
 
-def stream_till_totals(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_till_totals(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep running daily totals per product from a stream of till lines, and return them."""
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     return _follow_totals("running_totals", _TOTALS, lambda totals: totals, inputs, out, pace)
 
 
-def stream_demand_alerts(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_demand_alerts(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a table of products that sell well above their usual level for the weekday, and return it."""
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
 
     def alerts(totals: DataFrame) -> DataFrame:
         # Literal bounds reach the Parquet scan, so a micro-batch reads only the weeks it compares with.
-        first, last = totals.agg(F.date_sub(F.min(DAY), 7 * HISTORY_WEEKS).cast("string"), F.max(DAY).cast("string")).first()
+        first, last = totals.agg(
+            F.date_sub(F.min(DAY), 7 * HISTORY_WEEKS).cast("string"), F.max(DAY).cast("string")
+        ).first()
         return demand_alerts(totals, inputs.read("daily_items_sale").where(F.col(DAY).between(first, last)))
 
     return _follow_totals("demand_alerts", _ALERTS, alerts, inputs, out, pace)

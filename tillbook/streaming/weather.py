@@ -21,7 +21,9 @@ _FEED_READINGS = _SHOP_DAY | {"reading_id": "bigint", "obs_time": "timestamp_ntz
 _FEED_DAYS = _SHOP_DAY | WEATHER | {"readings": "bigint"}
 
 
-def stream_weather_backfill(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_weather_backfill(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Write weather onto stored sales as archive responses arrive, and return the sales table.
 
     The table `archive_weather` keeps the latest fetch of each shop day, against which an older
@@ -42,7 +44,9 @@ def stream_weather_backfill(spark: SparkSession, source: str, target: str | None
     return out.sales(inputs).read().select(*SALES)
 
 
-def stream_weather_daily(spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_weather_daily(
+    spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep daily weather current from hourly readings that may be late or repeated, and return it.
 
     Readings are kept in `feed_readings`, and a day is rolled up anew whenever one of its arrives.

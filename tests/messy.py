@@ -133,9 +133,8 @@ def _payload(rng: random.Random) -> str:
         "weathercode": [None, 3, 3.0, 61],
     }
     lists = {name: [rng.choice(options) for _ in times] for name, options in choices.items() if rng.random() < 0.9}
-    return hourly_payload(
-        time=times, **{name: entries if rng.random() < 0.9 else None for name, entries in lists.items()}
-    )
+    some_null = {name: entries if rng.random() < 0.9 else None for name, entries in lists.items()}
+    return hourly_payload(time=times, **some_null)
 
 
 def _sales(rng: random.Random) -> list[dict]:
@@ -146,9 +145,8 @@ def _sales(rng: random.Random) -> list[dict]:
         for n in range(start, min(start + rng.choice([1, 13, 14, 70, 70, 70]), 70 - shop_id)):
             if (n + shop_id) % 17 < 2 or rng.random() < 0.15:
                 continue
-            weather = {
-                "weather_code": n % 3, "temperature": 20 if shop_id == 3 else n % 11 * 2.5, "precipitation": n % 4 / 2
-            }
+            degrees = 20 if shop_id == 3 else n % 11 * 2.5
+            weather = {"weather_code": n % 3, "temperature": degrees, "precipitation": n % 4 / 2}
             details = {
                 "shop_id": shop_id,
                 "variation_id": code,
@@ -175,17 +173,15 @@ def _batch_rows(rng: random.Random) -> list[dict]:
 
 
 def _staging_row(rng: random.Random, row_id: int) -> dict:
+    days = ["2025-03-09", " 2025-03-10 "] * 8 + [None, " ", "2025-3-9", "2025-03-09\n", *BAD_DAY_TEXTS]
+    quantities = ["0", "-0", "+3", " 12 ", "2147483647"] * 4 + [None, "", "3.0", "-1", "\t1", *BAD_QUANTITIES]
     return {
         "row_id": row_id,
         "shop_id": rng.choice(SHOP_IDS),
         "item_name": rng.choice([None, "Unknown", *ITEMS[:3]]),
         "item_variation_name": rng.choice(NAMES),
-        "sale_day_manual": rng.choice(
-            ["2025-03-09", " 2025-03-10 "] * 8 + [None, " ", "2025-3-9", "2025-03-09\n", *BAD_DAY_TEXTS]
-        ),
-        "quantity": rng.choice(
-            ["0", "-0", "+3", " 12 ", "2147483647"] * 4 + [None, "", "3.0", "-1", "\t1", *BAD_QUANTITIES]
-        ),
+        "sale_day_manual": rng.choice(days),
+        "quantity": rng.choice(quantities),
     }
 
 
@@ -264,13 +260,10 @@ def fill_with_odd_rows(source: Source, seed: int = 7) -> None:
         for region in [None, "east", "east", "West"] * 5
     ]
     deliver("holiday_calendar", holidays)
-    event_days, areas = [None, day("2025-04-05"), day("2025-04-18"), day("2025-04-19")], [
-        None, "Quay", "quay ", "Downs"
-    ]
-    deliver(
-        "local_events",
-        [{"event_id": n, "event_date": rng.choice(event_days), "area": rng.choice(areas)} for n in range(16)],
-    )
+    event_days = [None, day("2025-04-05"), day("2025-04-18"), day("2025-04-19")]
+    areas = [None, "Quay", "quay ", "Downs"]
+    events = [{"event_id": n, "event_date": rng.choice(event_days), "area": rng.choice(areas)} for n in range(16)]
+    deliver("local_events", events)
 
     file_names = ["a.csv"] * 20 + ["B.CSV", ".csv", "a.csv ", "a.csv\n", "a.csv.bak", "a_csv"]
     uploads = [
@@ -284,9 +277,8 @@ def fill_with_odd_rows(source: Source, seed: int = 7) -> None:
         for n in range(300)
     ]
     deliver("uploads", uploads, repeats=False)
-    answers = [(200, text) for text in BAD_PAYLOADS] + [
-        (rng.choice([200] * 8 + [None, 503]), _payload(rng)) for _ in range(150)
-    ]
+    answers = [(200, text) for text in BAD_PAYLOADS]
+    answers += [(rng.choice([200] * 8 + [None, 503]), _payload(rng)) for _ in range(150)]
     asked = {"start_date": day(FIRST_DAY), "end_date": day(FIRST_DAY, 30)}
     responses = [
         response(n, text, http_status=status, shop_id=rng.choice(SHOP_IDS), fetched_at=at(rng.randrange(3)), **asked)

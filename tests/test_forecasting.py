@@ -48,14 +48,12 @@ def test_smoothing_matches_a_plain_loop(spark, tables):
 def test_shop_regressions_match_least_squares(spark, tables):
     observations = defaultdict(list)
     for (shop_id, when), rows in grouped(table_rows(tables, "daily_items_sale"), "shop_id", DAY).items():
-        weather = [
-            [float(row[name]) for row in rows if row[name] is not None] for name in ("temperature", "precipitation")
-        ]
+        measures = ("temperature", "precipitation")
+        weather = [[float(row[name]) for row in rows if row[name] is not None] for name in measures]
         flags = [any(row[name] == 1 for row in rows) for name in ("is_holiday", "is_local_event")]
+        units = sum(row["quantity"] for row in rows)
         if all(weather):
-            observations[shop_id].append(
-                [1, *map(max, weather), when.weekday() >= 5, *flags, sum(row["quantity"] for row in rows)]
-            )
+            observations[shop_id].append([1, *map(max, weather), when.weekday() >= 5, *flags, units])
 
     names = ["intercept", "temperature_coef", "precipitation_coef", "weekend_coef", "holiday_coef", "event_coef"]
     expected = []
@@ -68,10 +66,8 @@ def test_shop_regressions_match_least_squares(spark, tables):
 
 
 def test_a_constant_predictor_has_a_coefficient_of_exactly_zero(spark, source):
-    source.add(
-        "daily_items_sale",
-        *(sale(day("2025-03-01", n), quantity=n % 7, temperature=20.1, precipitation=n / 10) for n in range(30)),
-    )
+    month = (sale(day("2025-03-01", n), quantity=n % 7, temperature=20.1, precipitation=n / 10) for n in range(30))
+    source.add("daily_items_sale", *month)
     assert values(shop_demand_regression(spark, source.path), "temperature_coef", "holiday_coef") == [(0.0, 0.0)]
 
 
@@ -84,9 +80,7 @@ def test_clusters_are_tight_and_every_shop_is_nearest_its_own_centre(spark, tabl
     shops = rows_of(shop_pattern_clusters(spark, tables, target))
 
     members = grouped(shops, "cluster_no")
-    centres = {
-        number: np.mean([profiles[row["shop_id"]] for row in rows], axis=0) for (number,), rows in members.items()
-    }
+    centres = {no: np.mean([profiles[row["shop_id"]] for row in rows], axis=0) for (no,), rows in members.items()}
     assert sorted(row["shop_id"] for row in shops) == sorted(profiles) and set(centres) <= {0, 1, 2, 3}
     for row in shops:
         distances = {number: np.linalg.norm(profiles[row["shop_id"]] - centre) for number, centre in centres.items()}

@@ -13,15 +13,16 @@ from tests import brute_force
 from tests.support import rows_of
 from tillbook.functions import dates, holidays, numbers, text
 
+TEXTS = "array<string>"
+
 # Each example is a whole list of values, checked in one Spark job.
 generated = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
 def evaluate(spark, function, inputs: list, kind: str = "string") -> list:
     table = spark.createDataFrame(list(enumerate(inputs)), f"place int, value {kind}")
-    return [
-        row["result"] for row in rows_of(table.select("place", function(F.col("value")).alias("result")).sort("place"))
-    ]
+    results = table.select("place", function(F.col("value")).alias("result")).sort("place")
+    return [row["result"] for row in rows_of(results)]
 
 
 def check(spark, function, cases: dict, kind: str = "string") -> None:
@@ -34,12 +35,8 @@ def joined(*pieces: list[str]):
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
-    zero_width = "\N{ZERO WIDTH SPACE}"
-    check(
-        spark,
-        text.strip,
-        {f"{brute_force.SPACES}a b{brute_force.SPACES}": "a b", " ": "", zero_width: zero_width, None: None},
-    )
+    padded, zero_width = f"{brute_force.SPACES}a b{brute_force.SPACES}", "\N{ZERO WIDTH SPACE}"
+    check(spark, text.strip, {padded: "a b", " ": "", zero_width: zero_width, None: None})
 
 
 def test_missing_tokens_match_whole_untrimmed_cells(spark):
@@ -53,19 +50,19 @@ def test_variation_ids_are_defaulted_but_not_trimmed(spark):
 def test_clean_header(spark):
     wide_q, mark = "\N{FULLWIDTH LATIN CAPITAL LETTER Q}", text.BYTE_ORDER_MARK
     cases = {
-        " Order  Date ": "order_date", f"{wide_q}TY": "qty", "Item-Name": "item-name", f"{mark} a{mark}\t\xa0b": "a_b"
+        " Order  Date ": "order_date",
+        f"{wide_q}TY": "qty",
+        "Item-Name": "item-name",
+        f"{mark} a{mark}\t\xa0b": "a_b",
+        None: "",
     }
-    check(spark, text.clean_header, cases | {None: ""})
+    check(spark, text.clean_header, cases)
 
 
 def test_days_are_read_year_first_or_day_first(spark):
-    third_of_april = dict.fromkeys(
-        ["2025-04-03", "03/04/2025", " 3.4.2025 ", "2025/4/3 9:05", "3-4-2025T23:59:59"], date(2025, 4, 3)
-    )
-    invalid = dict.fromkeys(
-        ["31/02/2025", "04/13/2025", "3/4/25", "2025-04/03", "2025-04-03\n", "2025-04-03 24:00", "", None]
-    )
-    check(spark, dates.parse_day, third_of_april | invalid)
+    valid = ["2025-04-03", "03/04/2025", " 3.4.2025 ", "2025/4/3 9:05", "3-4-2025T23:59:59"]
+    invalid = ["31/02/2025", "04/13/2025", "3/4/25", "2025-04/03", "2025-04-03\n", "2025-04-03 24:00", "", None]
+    check(spark, dates.parse_day, dict.fromkeys(valid, date(2025, 4, 3)) | dict.fromkeys(invalid))
 
 
 @generated
@@ -101,6 +98,20 @@ def test_instants_agree_with_python(spark, texts):
     assert evaluate(spark, dates.parse_instant, texts) == expected
 
 
+def test_local_minutes_are_valid_on_exactly_the_days_that_the_calendar_has(spark):
+    numberings = [(month, day) for month in range(14) for day in range(33)]
+    days = [f"{year:04d}-02-29" for year in range(2500)]
+    days += [f"{year:04d}-{month:02d}-{day:02d}" for year in (0, 2024, 2025) for month, day in numberings]
+    verdicts = evaluate(spark, dates.are_local_minutes, [["2025-01-01T00:00", f"{day}T23:59"] for day in days], TEXTS)
+    assert verdicts == [brute_force.read_day(day) is not None for day in days]
+
+
+def test_one_odd_entry_spoils_a_list_of_local_minutes(spark):
+    good = "2025-04-05T00:00"
+    odd = [None, "", f"{good},{good}", f"{good}:00", f"{good}\n", "2025-04-05T24:00", "2025-04-05 00:00"]
+    assert not any(evaluate(spark, dates.are_local_minutes, [[], None, *([good, each] for each in odd)], TEXTS))
+
+
 def test_local_days_follow_daylight_saving(spark):
     cases = {
         "2025-09-10T13:59:59Z": date(2025, 9, 10),
@@ -117,9 +128,8 @@ def test_only_named_zones_are_valid(spark):
 
 def test_iso_instants_agree_with_python(spark):
     whole = datetime(2025, 3, 4, 5, 6, 7, tzinfo=UTC)
-    instants = [
-        whole, whole.replace(microsecond=120000), whole.replace(second=0), whole.replace(year=1969, microsecond=1)
-    ]
+    before_1970 = whole.replace(year=1969, microsecond=1)
+    instants = [whole, whole.replace(microsecond=120000), whole.replace(second=0), before_1970]
     check(spark, dates.iso_instant, {each: each.isoformat() for each in instants} | {None: None}, "timestamp")
 
 
@@ -160,12 +170,8 @@ def test_fixed_point_reads_doubles_as_the_decimals_they_were_written_as(spark, p
         float(each): int(decimal.Decimal(each).scaleb(places).to_integral_value(decimal.ROUND_HALF_UP))
         for each in written
     }
-    check(
-        spark,
-        lambda value: numbers.fixed_point(value, places),
-        scaled | dict.fromkeys([1e300, float("inf"), None]),
-        "double",
-    )
+    unfit = dict.fromkeys([1e300, float("inf"), None])
+    check(spark, lambda value: numbers.fixed_point(value, places), scaled | unfit, "double")
 
 
 def test_easter_agrees_with_dateutil(spark):

@@ -32,15 +32,13 @@ def file_of(dates: list[str], delimiter: str = ",") -> str:
 def test_days_survive_being_written_in_any_wording_and_with_any_delimiter(spark, source):
     days = [day("2025-07-28", n) for n in range(21)]
     delimiters = (":~^# \x1f" * 2)[: len(WORDINGS)]
-    files = [
-        file_of([f"{each:{wording}}" for each in days], delimiter) for wording, delimiter in zip(WORDINGS, delimiters)
-    ]
+    files = map(file_of, ([f"{each:{wording}}" for each in days] for wording in WORDINGS), delimiters)
     source.add("uploads", *(upload(n, text) for n, text in enumerate(files)))
 
+    guessed = free_form_upload_parse(spark, source.path)
+
     read = defaultdict(list)
-    for upload_id, _, delimiter, when in values(
-        free_form_upload_parse(spark, source.path), "upload_id", "quantity", "delimiter", DAY
-    ):
+    for upload_id, _, delimiter, when in values(guessed, "upload_id", "quantity", "delimiter", DAY):
         read[WORDINGS[upload_id], delimiter].append(when)
 
     assert read == dict.fromkeys(zip(WORDINGS, delimiters), days)
@@ -58,9 +56,8 @@ def test_a_doubtful_order_is_marked_and_a_file_that_fits_none_is_rejected(spark,
         (2, day("2025-04-13"), "month_day_year", False),
         (3, day("2025-04-01"), None, False),
     ]
-    assert (4, "bad_date") in values(
-        Warehouse(spark, target).table("guessed_upload_verdicts").read(), "upload_id", "verdict"
-    )
+    verdicts = Warehouse(spark, target).table("guessed_upload_verdicts").read()
+    assert (4, "bad_date") in values(verdicts, "upload_id", "verdict")
 
 
 def test_files_in_the_standard_format_are_read_as_ever(spark, tables):

@@ -9,7 +9,7 @@ import pytest
 from tests.support import NOON, at, day, response, rows_of, run, sale, temperatures, upload, values
 from tillbook.plans.ingest import ingest_enrich, ingest_resume, ingest_run_report, upload_admission
 from tillbook.plans.runs import UnknownRun, run_status
-from tillbook.schemas import JOB_RUNS, SALES_TABLE
+from tillbook.schemas import FLAGS, JOB_RUNS, SALES_TABLE
 from tillbook.sources.folder import Folder
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
@@ -38,10 +38,7 @@ def test_an_untidy_file_is_cleaned_merged_and_enriched(spark, source):
 
     sales = ingest_enrich(spark, source.path)
 
-    columns = [
-        "sale_day_manual", "item_name", "variation_id", "quantity", "temperature", "is_holiday", "is_local_event"
-    ]
-    assert values(sales, *columns) == [
+    assert values(sales, "sale_day_manual", "item_name", "variation_id", "quantity", "temperature", *FLAGS) == [
         (day("2025-04-03"), "Bun", "NA", 1, Decimal("18.50"), 0, 1),
         (day("2025-04-03"), "Rye Loaf", "r1", 6, Decimal("18.50"), 0, 1),
         (day("2025-04-03"), "Scone", "NA", 0, Decimal("18.50"), 0, 1),
@@ -52,9 +49,8 @@ def test_an_untidy_file_is_cleaned_merged_and_enriched(spark, source):
 
 def test_runs_rejections_and_skipped_weather_are_recorded_once(spark, source, target):
     files = [rye(3), rye(3, "31/02/2025"), "date,item\n", "date,item,qty\n"]
-    source.add(
-        "uploads", *(upload(n, text) for n, text in enumerate(files, start=1)), upload(5, rye(9), file_name="a.txt")
-    )
+    csv_files = (upload(n, text) for n, text in enumerate(files, start=1))
+    source.add("uploads", *csv_files, upload(5, rye(9), file_name="a.txt"))
     source.add("weather_responses", response(8, http_status=503))
     out = Warehouse(spark, target)
 
@@ -81,9 +77,8 @@ def test_runs_rejections_and_skipped_weather_are_recorded_once(spark, source, ta
 def test_a_job_stopped_at_any_write_ends_the_same_after_a_restart(
     spark, source, target, monkeypatch, writes_before_stop
 ):
-    source.add(
-        "uploads", upload(1, rye(3)), upload(2, rye(9), received_at=at(60)), upload(3, ""), upload(4, "", file_name="a")
-    )
+    bad_files = upload(3, ""), upload(4, "", file_name="a")
+    source.add("uploads", upload(1, rye(3)), upload(2, rye(9), received_at=at(60)), *bad_files)
     source.add("job_runs", run("run-1", "RUNNING", log="first try\n"), run("run-2", "SUCCESS", log="done\n"))
     source.add("weather_responses", response(1, temperatures({"2025-04-25": 18.5})), response(2, "{}"))
     out, writes, create_text = Warehouse(spark, target), count(), Folder.create_text
@@ -98,16 +93,14 @@ def test_a_job_stopped_at_any_write_ends_the_same_after_a_restart(
         ingest_resume(spark, source.path, target)
 
     enriched = [(3, Decimal("18.50"), 1)]
-    assert values(
-        out.sales(Inputs(spark, source.path)).read(), "quantity", "temperature", "is_holiday"
-    ) in ([], enriched)
+    left_behind = out.sales(Inputs(spark, source.path)).read()
+    assert values(left_behind, "quantity", "temperature", "is_holiday") in ([], enriched)
     assert ("run-1", "SUCCESS") not in values(out.ledger().read(), "job_id", "status")
 
     assert values(ingest_resume(spark, source.path, target), "quantity", "temperature", "is_holiday") == enriched
     runs = {row["job_id"]: row for row in rows_of(out.ledger().read().select(*JOB_RUNS))}
-    assert {job_id: row["status"] for job_id, row in runs.items()} == {
-        "run-1": "SUCCESS", "run-2": "SUCCESS", "run-3": "FAILED"
-    }
+    statuses = {job_id: row["status"] for job_id, row in runs.items()}
+    assert statuses == {"run-1": "SUCCESS", "run-2": "SUCCESS", "run-3": "FAILED"}
     assert runs["run-1"]["log"].startswith("first try\n") and "ERROR" not in runs["run-1"]["log"]
     assert runs["run-2"] == dict.fromkeys(JOB_RUNS) | run("run-2", "SUCCESS", log="done\n")
     assert values(out.table("rejected_uploads").read(), "upload_id") == [3, 4]
@@ -127,9 +120,8 @@ def test_a_file_that_has_gone_from_the_landing_folder_fails_only_its_run(spark,
     upload_admission(spark, source.path, target)
     next(Path(target).glob("landing/files/*/2")).unlink()
 
-    assert values(ingest_run_report(spark, source.path, target), "upload_id", "status") == [
-        (1, "SUCCESS"), (2, "FAILED")
-    ]
+    report = ingest_run_report(spark, source.path, target)
+    assert values(report, "upload_id", "status") == [(1, "SUCCESS"), (2, "FAILED")]
 
 
 def test_an_older_file_that_arrives_after_a_restart_does_not_undo_a_correction(spark, source, target):
@@ -143,9 +135,8 @@ def test_an_older_file_that_arrives_after_a_restart_does_not_undo_a_correction(s
 
 
 def test_a_file_that_is_landed_twice_at_once_gets_one_run(spark, source, target):
-    source.add(
-        "uploads", upload(1, rye(9)), upload(1, rye(9)), upload(2, "", file_name="a"), upload(2, "", file_name="a")
-    )
+    files = upload(1, rye(9)), upload(2, "", file_name="a")
+    source.add("uploads", *files, *files)
 
     assert values(ingest_run_report(spark, source.path, target), "upload_id", "rows_upserted") == [(1, 1)]
     assert values(Warehouse(spark, target).table("rejected_uploads").read(), "upload_id") == [2]

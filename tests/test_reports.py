@@ -106,12 +106,9 @@ def test_best_sellers_are_exact(spark, tables):
 def test_exact_median_whatever_the_buckets(spark, bucket_width):
     rng = random.Random(bucket_width)
     groups = {size: [rng.randrange(-40, 40) for _ in range(size)] for size in (1, 2, 3, 4, 50, 501)}
-    rows = spark.createDataFrame(
-        [(size, n) for size, numbers in groups.items() for n in [*numbers, None]], "g int, n long"
-    )
-    assert values(exact_median(rows, ["g"], "n", bucket_width), "g", "median") == [
-        (g, median(ns)) for g, ns in groups.items()
-    ]
+    rows = [(size, n) for size, numbers in groups.items() for n in [*numbers, None]]
+    medians = exact_median(spark.createDataFrame(rows, "size int, n long"), ["size"], "n", bucket_width)
+    assert values(medians, "size", "median") == [(size, median(numbers)) for size, numbers in groups.items()]
 
 
 @pytest.fixture
@@ -133,10 +130,8 @@ def test_padded_names(spark, two_files):
 
 
 def test_day_readings(spark, two_files):
-    readings = uploads.day_readings(spark, two_files)
-    assert values(readings, "raw_value", "cells", "read_as") == [
-        ("3/4/2025", 2, day("2025-04-03")), ("31/02/2025", 1, None)
-    ]
+    readings = values(uploads.day_readings(spark, two_files), "raw_value", "cells", "read_as")
+    assert readings == [("3/4/2025", 2, day("2025-04-03")), ("31/02/2025", 1, None)]
 
 
 def test_quantity_readings(spark, two_files):

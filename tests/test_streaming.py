@@ -25,7 +25,8 @@ def test_an_older_batch_does_not_replace_a_newer_one(spark, source, target):
     sales = stream_sales_upsert(spark, source.path, target)
 
     assert values(sales, "quantity", "category_name", "weather_code", "is_holiday") == [
-        (7, None, None, 0), (9, None, 3, 1)
+        (7, None, None, 0),
+        (9, None, 3, 1),
     ]
 
 
@@ -35,9 +36,9 @@ def test_an_older_fetch_fills_only_the_days_that_no_newer_one_covers(spark, sour
     stream_weather_backfill(spark, source.path, target)
     source.add("weather_responses", response(2, temperatures({"2025-04-01": 10, "2025-04-02": 11})), response(3, "{}"))
 
-    assert values(
-        stream_weather_backfill(spark, source.path, target), "quantity", "temperature"
-    ) == [(1, None), (2, 11)]
+    sales = stream_weather_backfill(spark, source.path, target)
+
+    assert values(sales, "quantity", "temperature") == [(1, None), (2, 11)]
     assert values(Warehouse(spark, target).table("skipped_weather_responses").read(), "fetch_id") == [3]
 
 
@@ -57,7 +58,9 @@ def test_a_late_event_takes_its_place_in_the_log(spark, source, target):
     stream_run_status(spark, source.path, target)
     source.add("run_events", last, event("a", 5, status="RUNNING", ready=False, message="again"), event("unknown", 1))
 
-    assert values(stream_run_status(spark, source.path, target), "job_id", "status", "started_at", "log", "gate_open") == [
+    runs = stream_run_status(spark, source.path, target)
+
+    assert values(runs, "job_id", "status", "started_at", "log", "gate_open") == [
         ("a", "SUCCESS", at(5), "queued\nbegun\nagain\ndone\n", True),
         ("idle", "QUEUED", at(0), None, False),
     ]
@@ -89,6 +92,5 @@ def test_a_micro_batch_that_fails_after_a_write_counts_its_lines_once(
         stream_till_totals(spark, source.path, target)
 
     assert values(stream_till_totals(spark, source.path, target), "quantity", "line_count") == [(7, 2)]
-    assert values(
-        Warehouse(spark, target).table("skipped_till_lines").read(), "line_id", "skip_reason"
-    ) == [(3, "bad_time")]
+    skipped = Warehouse(spark, target).table("skipped_till_lines").read()
+    assert values(skipped, "line_id", "skip_reason") == [(3, "bad_time")]

@@ -1,10 +1,14 @@
 """The jobs on uploaded files agree with reading each file by brute force."""
 
+from itertools import product
+
 import pytest
 
 from tests.brute_force import daily_weather, ingested_sales, read_uploads
-from tests.support import assert_same_rows, rows_of, table_rows, values
+from tests.support import assert_same_rows, rows_of, table_rows, upload, values
 from tillbook.plans import ingest, uploads
+from tillbook.sources.delimited import text_records
+from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace
 from tillbook.streaming.sales import stream_ingest_enrich
@@ -39,6 +43,18 @@ def test_csv_records(spark, tables, readings):
     assert_same_rows(uploads.csv_records(spark, tables), expected)
 
 
+def test_every_short_text_of_quotes_and_line_ends_is_split_as_by_brute_force(spark, source):
+    texts = ["".join(letters) for length in range(7) for letters in product('a,"\r\n', repeat=length)]
+    source.add("uploads", *(upload(n, f"x,y\n{text}") for n, text in enumerate(texts)))
+    expected = [
+        about(reading, record_no=number, cells=record + [None] * (2 - len(record)))
+        for reading in read_uploads(source.path)
+        for number, record in enumerate(reading.records, start=1)
+    ]
+    records = text_records(Inputs(spark, source.path).read("uploads"))
+    assert_same_rows(records.select("upload_id", "record_no", "cells"), expected)
+
+
 def test_header_mapping(spark, tables, readings):
     expected = [about(reading, **column) for reading in readings for column in reading.columns]
     assert_same_rows(uploads.header_mapping(spark, tables), expected)
@@ -70,10 +86,8 @@ def test_bad_date_examples(spark, tables, readings):
 def test_upload_validation(spark, tables, readings, target):
     unread = ("not_csv", "unreadable")
     expected = [
-        about(
-            reading, verdict=reading.verdict, record_count=None if reading.verdict in unread else len(reading.records)
-        )
-        for reading in readings
+        about(each, verdict=each.verdict, record_count=None if each.verdict in unread else len(each.records))
+        for each in readings
     ]
     assert_same_rows(uploads.upload_validation(spark, tables, target), expected)
     set_aside = Warehouse(spark, target).table("rejected_uploads").read()
@@ -145,9 +159,8 @@ def test_ingest_run_report(spark, tables, readings):
             "event_days": len(days),
         }
         state = {"status": "SUCCESS" if accepted else "FAILED", "ready_for_prediction": accepted}
-        return about(reading, job_id=reading.upload["job_id"], **state) | (
-            figures if accepted else dict.fromkeys(figures)
-        )
+        logged = figures if accepted else dict.fromkeys(figures)
+        return about(reading, job_id=reading.upload["job_id"], **state, **logged)
 
     report = ingest.ingest_run_report(spark, tables)
     assert_same_rows(report.drop("log"), [outcome(reading) for reading in readings if reading.verdict != "not_csv"])

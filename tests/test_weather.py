@@ -130,9 +130,8 @@ def test_an_outage_is_not_waited_out_request_by_request(spark, three_chunks, tar
 
 
 def test_a_replay_stores_each_answer_once_and_can_insist_on_replies(spark, source, three_chunks, target):
-    source.add(
-        "weather_responses", response(1, http_status=500, start_date=day("2025-01-01"), end_date=day("2025-01-31"))
-    )
+    january = {"start_date": day("2025-01-01"), "end_date": day("2025-01-31")}
+    source.add("weather_responses", response(1, http_status=500, **january))
     weather_fetch_replay(spark, three_chunks, target)
 
     with pytest.raises(NoReply, match="2 weather requests"):

@@ -14,6 +14,11 @@ __all__ = ["forecast_features", "forecast_backtest", "smoothing_forecast"]
 HORIZON_DAYS = 7
 
 
+def with_horizons(rows: DataFrame) -> DataFrame:
+    """Each row once per day to forecast, numbered from 1 by `horizon`."""
+    return rows.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+
+
 def forecast_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write a training table: zero-filled daily series with lags, trailing means, weather and flags."""
     features = feature_table(Inputs(spark, source).read("daily_items_sale"))
@@ -45,9 +50,8 @@ def smoothing_forecast(
     sale = F.struct(DAY, F.weekday(DAY).alias("weekday"), F.col("quantity").cast("double").alias("quantity"))
     # Partial lists would be as large as the rows themselves, so the rows are shuffled as they are.
     sales = Inputs(spark, source).read("daily_items_sale").repartition(*SERIES)
-    series = sales.groupBy(SERIES).agg(
-        F.sort_array(F.collect_list(sale)).alias("history"), F.max(DAY).alias("last_day")
-    )
+    history = F.sort_array(F.collect_list(sale))
+    series = sales.groupBy(SERIES).agg(history.alias("history"), F.max(DAY).alias("last_day"))
 
     def state(level: Column, offsets: list[Column]) -> Column:
         return F.struct(level.alias("level"), F.array(*offsets).alias("offsets"))
@@ -59,9 +63,7 @@ def smoothing_forecast(
 
     # Starting at the first quantity, the first step has no error and changes nothing.
     final = F.aggregate("history", state(F.col("history")[0]["quantity"], [F.lit(0.0)] * 7), learn)
-    days = series.select(*SERIES, "last_day", final.alias("final")).withColumn(
-        "horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS)))
-    )
+    days = with_horizons(series.select(*SERIES, "last_day", final.alias("final")))
     day, level = F.date_add("last_day", F.col("horizon")), F.col("final.level")
     predicted = F.greatest(level + F.col("final.offsets")[F.weekday(day)], F.lit(0.0))
     return days.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.forecasting.baselines import HORIZON_DAYS
+from tillbook.forecasting.baselines import with_horizons
 from tillbook.forecasting.model import DemandModel, safety_margins, with_bake_quantity
 from tillbook.operators.enrichment import label_national_holidays
 from tillbook.operators.relational import keep_last
@@ -122,9 +122,8 @@ def coming_days(sales: DataFrame) -> DataFrame:
             (F.count("*") / F.max("days_since")).alias("selling_rate"),
         )
     )
-    days = current.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
     assumed = {DAY: F.date_add("last_day", F.col("horizon")), "precipitation": F.lit(0), "is_local_event": F.lit(0)}
-    return label_national_holidays(days.withColumns(assumed))
+    return label_national_holidays(with_horizons(current).withColumns(assumed))
 
 
 def start_prediction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -134,15 +133,11 @@ def start_prediction(spark: SparkSession, source: str, target: str | None = None
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = inputs.read("daily_items_sale")
-    held_back = out.publish(
-        "shops_held_back", shop_gates(sales, inputs.read("job_runs")).where("NOT cleared").drop("cleared")
-    )
+    gates = shop_gates(sales, inputs.read("job_runs"))
+    held_back = out.publish("shops_held_back", gates.where(~F.col("cleared")).drop("cleared"))
     out.report("start_prediction", shops_held_back=held_back.count())
 
     usable = sales.join(held_back, "shop_id", "left_anti")
     predictions = DemandModel.train(usable, out, "demand_model").predict(coming_days(usable))
-    predicted = F.col("predicted") * F.col("selling_rate")
-    return out.publish(
-        "forecast",
-        predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted.alias("predicted")),
-    )
+    predicted = (F.col("predicted") * F.col("selling_rate")).alias("predicted")
+    return out.publish("forecast", predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted))

@@ -72,12 +72,8 @@ def _fit_factors(cells: DataFrame, owner: str) -> DataFrame:
         ratio = (F.sum("actual").over(same_case) + prior) / (F.sum("expected").over(same_case) + prior)
         totals = totals.withColumn(f"by_{factor}", ratio)
         totals = totals.withColumn("expected", (F.col("expected") * F.col(f"by_{factor}")).cast("bigint"))
-    return totals.groupBy(owner).agg(
-        *(
-            F.map_from_entries(F.collect_set(F.struct(factor, f"by_{factor}"))).alias(f"by_{factor}")
-            for factor in factors
-        )
-    )
+    entries = {f"by_{factor}": F.collect_set(F.struct(factor, f"by_{factor}")) for factor in factors}
+    return totals.groupBy(owner).agg(*(F.map_from_entries(cases).alias(name) for name, cases in entries.items()))
 
 
 @dataclass(frozen=True)
@@ -125,10 +121,8 @@ class DemandModel:
         """
         mean_level = F.try_divide(F.sum(_ticks(F.col("level"))), F.count("level") * _TICKS_PER_UNIT)
         shops = self.shops.join(self.levels.groupBy("shop_id").agg(mean_level.alias("shop_level")), "shop_id")
-        described = (
-            join_lookup(_with_cases(rows).join(self.levels, SERIES, "left"), shops, "shop_id", "left")
-            .join(self.categories, "category", "left")
-        )
+        levelled = _with_cases(rows).join(self.levels, SERIES, "left")
+        described = join_lookup(levelled, shops, "shop_id", "left").join(self.categories, "category", "left")
         level = F.coalesce("level", "shop_level", self.levels.agg(mean_level).scalar(), F.lit(0.0))
         return described.select(*rows.columns, (level * _multiplier(_ALL_FACTORS)).alias("predicted"))
 

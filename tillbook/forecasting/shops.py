@@ -56,9 +56,8 @@ def shop_demand_regression(spark: SparkSession, source: str, *, min_days: int =
         "holiday": F.col("is_holiday"),
         "event": F.col("is_local_event"),
     }
-    days = shop_day_totals(Inputs(spark, source).read("daily_items_sale")).dropna(
-        subset=["temperature", "precipitation"]
-    )
+    sales = Inputs(spark, source).read("daily_items_sale")
+    days = shop_day_totals(sales).dropna(subset=["temperature", "precipitation"])
     xs, y = [F.col(name) for name in predictors], F.col("units")
     shops = (
         days.withColumns(predictors)
@@ -116,6 +115,5 @@ def shop_pattern_clusters(
     means = assigned.groupBy("cluster_no").agg(F.count("*").alias("shop_count"), centre.alias("centre"))
     centres = Warehouse(spark, target).publish("shop_cluster_centres", means)
     gap = F.zip_with("profile", "centre", lambda share, mean: share - mean)
-    return assigned.join(centres, "cluster_no").select(
-        "shop_id", "cluster_no", F.sqrt(_dot(gap, gap)).alias("distance")
-    )
+    distance = F.sqrt(_dot(gap, gap))
+    return assigned.join(centres, "cluster_no").select("shop_id", "cluster_no", distance.alias("distance"))

@@ -18,6 +18,11 @@ _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 _DAY = rf"\A *(?:{_YEAR_FIRST}|{_DAY_FIRST})(?:[ T]{_TIME_OF_DAY})? *\z"
 _INSTANT = rf"\A{_ISO_DAY}[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
+# A `yyyy-MM-dd` that the calendar has: a month and day of any year, or 29 February of a leap year.
+_MONTH_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_REAL_DAY = rf"(?:{_YEAR}-(?:{_MONTH_DAY})|(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29)"
+
 
 def parse_day(text: Column) -> Column:
     """The date written as year-month-day or day-month-year, ignoring a time after it; else null.
@@ -34,9 +39,14 @@ def parse_iso_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))
 
 
-def parse_local_minute(text: Column) -> Column:
-    """The wall-clock time written exactly as `yyyy-MM-ddTHH:mm`; else null."""
-    return F.when(text.rlike(rf"\A{_ISO_DAY}T{_HOUR_MINUTE}\z"), text.try_cast("timestamp_ntz"))
+def are_local_minutes(texts: Column) -> Column:
+    """Whether an array has entries, and each is a real time written exactly as `yyyy-MM-ddTHH:mm`.
+
+    The entries are matched as one text, which costs a fraction of parsing them one by one.
+    """
+    joined = F.concat(F.array_join(texts, ",", "null"), F.lit(","))
+    one_time_each = F.octet_length(joined) == F.array_size(texts) * len("yyyy-MM-ddTHH:mm,")
+    return one_time_each & joined.rlike(rf"\A(?:{_REAL_DAY}T{_HOUR_MINUTE},)++\z")
 
 
 def parse_instant(text: Column) -> Column:

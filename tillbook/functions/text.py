@@ -3,13 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that have the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
-)
+# The code points that have the Unicode White_Space property.
+_SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = "".join(map(chr, _SPACES))
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Cell texts with which spreadsheets and export tools write "no value".

@@ -3,10 +3,14 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class BrokenKey(ValueError):
+    """A key value repeats or has a null part."""
+
+
 def _has_null(key: list[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in key))
 
@@ -17,9 +21,14 @@ def key_violations(rows: DataFrame, key: list[str]) -> DataFrame:
     return counted.where((F.col("row_count") > 1) | F.col("has_null"))
 
 
-def enforce_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Pass the rows through, failing the running job at a key that repeats or has a null part."""
-    numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
-    problem = F.concat(F.lit("null or repeated key: "), F.to_json(F.struct(*key), {"ignoreNullFields": "false"}))
-    sound = F.assert_true((F.col("_copy") == 1) & ~_has_null(key), problem)
-    return numbered.where(sound.isNull()).drop("_copy")
+def check_key(rows: DataFrame, key: list[str]) -> None:
+    """Raise `BrokenKey` unless every row has a complete key of its own.
+
+    As many distinct hashes as rows prove that, at the price of shuffling twelve bytes of each row.
+    The keys themselves are compared only if the counts differ.
+    """
+    hashes = F.when(~_has_null(key), F.xxhash64(*key)), F.hash(*key)
+    row_count, distinct_hashes = rows.agg(F.count("*"), F.count_distinct(*hashes)).first()
+    violation = key_violations(rows, key).first() if distinct_hashes < row_count else None
+    if violation:
+        raise BrokenKey(f"null or repeated key: {violation.asDict()}")

@@ -5,7 +5,7 @@ Features are worked out once per shop day and joined to the much larger sales ta
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.holidays import holiday_dates, is_national_holiday
@@ -74,6 +74,15 @@ def day_features(days: DataFrame, weather: DataFrame, shops: DataFrame, events:
     return _bundled(labelled, FLAGS, "flags").join(_bundled(weather, WEATHER, "weather"), SHOP_DAY, "left")
 
 
+def day_counts() -> list[Column]:
+    """Aggregates over `day_features`: the days with weather, and the days on which each flag is set to 0 or 1."""
+    return [
+        F.count("weather").alias("weather_days"),
+        F.count("flags.is_holiday").alias("holiday_days"),
+        F.count("flags.is_local_event").alias("event_days"),
+    ]
+
+
 def enrich(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Apply `day_features` to all rows of their shop days in a single join."""
     joined = sales.join(features, SHOP_DAY, "left")

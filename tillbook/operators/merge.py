@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import weekday_from_sunday
 from tillbook.functions.text import variation_or_default
-from tillbook.operators.constraints import enforce_key
 from tillbook.operators.relational import keep_last
 from tillbook.schemas import CLEAN_SALES, DAY, FLAGS, SALES_KEY, SALES_VALUES, SHOP_DAY
 
@@ -41,10 +40,7 @@ def upsert(sales: DataFrame, rows: DataFrame) -> DataFrame:
     A known key takes the row's names and quantity, nulls included, and keeps its weather and
     flags; a new key starts without weather and with both flags 0. A row older than the stored
     revision is ignored, so merges may be repeated and may come in any order.
-
-    A null or repeated key on either side fails the job. The check shares the join's shuffle and sort.
     """
-    sales, rows = enforce_key(sales, SALES_KEY), enforce_key(rows, SALES_KEY)
     incoming = rows.select(*SALES_KEY, F.struct(*SALES_VALUES, "revision").alias("_incoming"))
     joined = sales.withColumn("_stored", F.lit(True)).join(incoming, SALES_KEY, "full")
     new = F.col("_incoming")

@@ -6,8 +6,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_local_minute
-from tillbook.schemas import HOURLY_VARIABLES
+from tillbook.functions.dates import are_local_minutes
+from tillbook.schemas import DAY, HOURLY_VARIABLES
 
 HTTP_OK = 200
 USABLE = "usable"
@@ -51,14 +51,14 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """Replace `payload` by an `outcome` and, if that is `USABLE`, the array `hours`.
 
     A usable response lists at least one time, all valid, and each variable that it gives has one
-    entry per time. An hour is a struct of `obs_time` and the variables.
+    entry per time. An hour is a struct of that `time`, as text, and the variables.
     """
-    status, lists, times = F.col("http_status"), F.col("_lists"), F.col("_times")
+    status, lists, times = F.col("http_status"), F.col("_lists"), F.col("_lists.time")
     body = F.when(status == HTTP_OK, _enclosed(F.col("payload")))
     parsed = F.from_json(body, f"bodies array<{PAYLOAD_SCHEMA}>, complete boolean, misfit string", _STRICT_JSON)
 
     parallel = (lists[name].isNull() | (F.array_size(lists[name]) == F.array_size(times)) for name in HOURLY_VARIABLES)
-    usable = (F.array_size(times) > 0) & F.forall(times, F.isnotnull) & reduce(and_, parallel)
+    usable = are_local_minutes(times) & reduce(and_, parallel)
     # Zipping pads a shorter list with nulls, which is what an absent variable should give.
     variables = (F.coalesce(lists[name], F.array().cast("array<double>")).alias(name) for name in HOURLY_VARIABLES)
     outcome = (
@@ -70,23 +70,23 @@ def check_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("_parsed", parsed)
         .withColumn("_lists", _hourly_lists(F.col("_parsed")))
-        .withColumn("_times", F.transform(lists["time"], parse_local_minute))
-        .withColumn("hours", F.when(usable, F.arrays_zip(times.alias("obs_time"), *variables)))
+        .withColumn("hours", F.when(usable, F.arrays_zip(times.alias("time"), *variables)))
         .withColumn("outcome", outcome)
-        .drop("payload", "_parsed", "_lists", "_times")
+        .drop("payload", "_parsed", "_lists")
     )
 
 
 def unpack_hours(checked: DataFrame) -> DataFrame:
-    """One row per hour of `check_responses` output, numbered by `hour_no`.
+    """One row per hour of `check_responses` output, numbered by `hour_no`, with its time and day.
 
     An unusable response keeps one row without an hour, so one pass yields data and rejects alike.
     """
     exploded = checked.select("*", F.posexplode_outer("hours").alias("_position", "_hour"))
     hour = F.col("_hour")
     variables = {name: hour[name].try_cast(kind) for name, kind in HOURLY_VARIABLES.items()}
-    numbered = {"hour_no": F.col("_position") + 1, "obs_time": hour["obs_time"]}
-    return exploded.withColumns(numbered | variables).drop("hours", "_position", "_hour")
+    times = {"obs_time": hour["time"].cast("timestamp_ntz"), DAY: hour["time"].cast("date")}
+    numbered = exploded.withColumns({"hour_no": F.col("_position") + 1} | times | variables)
+    return numbered.drop("hours", "_position", "_hour")
 
 
 def skipped_responses(rows: DataFrame) -> DataFrame:

@@ -81,9 +81,8 @@ def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
     )
     fields = {name: F.coalesce(f"_{name}.{taken}", name) for name, (_, taken) in settings.items()}
     deciders = [f"_{name}" for name in settings]
-    log = F.when(
-        F.array_size("_messages") > 0, log_with(F.array_join("_messages.message", "\n"))
-    ).otherwise(F.col("log"))
+    new_lines = F.array_join("_messages.message", "\n")
+    log = F.when(F.array_size("_messages") > 0, log_with(new_lines)).otherwise(F.col("log"))
     mattered = F.concat(F.array_compact(F.array(*deciders)), "_messages")
     updated = runs.join(deciding, "job_id", "left").withColumns(fields | {"log": log, "events": mattered})
     return updated.drop("_messages", *deciders)

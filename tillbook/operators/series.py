@@ -24,17 +24,12 @@ def shop_day_totals(sales: DataFrame) -> DataFrame:
 def _trading_days(sales: DataFrame) -> DataFrame:
     """Per shop day, the greatest value of each weather column and flag, and the bit mask `traded`.
 
-    From the top down, its bits say whether the shop traded one, two, three ... days earlier.
+    Bit `n` of the mask is set if the shop also traded `n` days earlier.
     """
     days = sales.groupBy(SHOP_DAY).agg(*(F.max(name).alias(name) for name in WEATHER | FLAGS))
-    earlier = Window.partitionBy("shop_id").orderBy("day_no").rangeBetween(-max(MEAN_DAYS), -1)
-    # Shifts count modulo 64, so each day has a place on a ring, which is then turned to the current day.
-    return (
-        days.withColumn("day_no", F.unix_date(DAY))
-        .withColumn("ring", F.bit_or(F.expr("1L << day_no")).over(earlier))
-        .withColumn("traded", F.expr("(ring >>> day_no) | (ring << -day_no)"))
-        .drop("day_no", "ring")
-    )
+    preceding = Window.partitionBy("shop_id").orderBy(F.unix_date(DAY)).rangeBetween(-max(MEAN_DAYS), -1)
+    traded = F.expr(f"aggregate(earlier, 0L, (mask, day) -> mask | shiftleft(1L, datediff({DAY}, day)))")
+    return days.withColumn("earlier", F.collect_list(DAY).over(preceding)).select(*days.columns, traded.alias("traded"))
 
 
 def _calendar_days(sales: DataFrame) -> DataFrame:
@@ -72,11 +67,11 @@ def feature_table(sales: DataFrame) -> DataFrame:
     )
 
     def lag(days: int) -> Column:
-        return F.when(F.bit_get("traded", F.lit(64 - days)) == 1, F.col(f"lag_{days}")).alias(f"lag_{days}")
+        return F.when(F.bit_get("traded", F.lit(days)) == 1, F.col(f"lag_{days}")).alias(f"lag_{days}")
 
     def mean(days: int) -> Column:
-        trading_days = F.bit_count(F.expr(f"traded >>> (64 - least(age, {days}))"))
-        return F.when(F.col("age") > 0, F.try_divide(f"sum_{days}", trading_days)).alias(f"mean_{days}")
+        within_reach = F.expr(f"traded % shiftleft(2L, least(age, {days}))")
+        return F.try_divide(f"sum_{days}", F.bit_count(within_reach)).alias(f"mean_{days}")
 
     return history.join(_trading_days(sales), SHOP_DAY).select(
         *SALES_KEY,

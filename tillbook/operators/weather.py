@@ -21,7 +21,7 @@ _ARCHIVE_PLACES = 12
 
 
 def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
-    """The four weather columns and the number of `readings` per group and date of `obs_time`.
+    """The four weather columns and the number of `readings` per group and day.
 
     Temperature and humidity are means, precipitation is a total (0 without values), and the code
     is the most frequent one, the smallest on a tie. Sums are in fixed point, so results do not
@@ -30,14 +30,12 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     Summing per code first finds the prevailing code with a plain hash aggregate; Spark's `mode`
     would keep a map per group and fall back to sorting all readings.
     """
-    scaled = hours.withColumns(
-        {f"_{name}": fixed_point(F.col(variable), places) for name, variable in _MEASURES.items()}
-    )
-    per_code = scaled.groupBy(*group, F.col("obs_time").cast("date").alias(DAY), "weathercode").agg(
+    scaled = hours.withColumns({f"_{name}": fixed_point(F.col(hourly), places) for name, hourly in _MEASURES.items()})
+    per_code = scaled.groupBy(*group, DAY, "weathercode").agg(
         F.count("*").alias("readings"),
         *(F.try_sum(f"_{name}").alias(f"{name}_sum") for name in _MEASURES),
         *(F.count(f"_{name}").alias(f"{name}_scaled") for name in _MEASURES),
-        *(F.count(variable).alias(f"{name}_count") for name, variable in _MEASURES.items()),
+        *(F.count(hourly).alias(f"{name}_count") for name, hourly in _MEASURES.items()),
     )
 
     def stored(name: str, value: Column) -> Column:
@@ -52,10 +50,10 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     def total(name: str) -> Column:
         return stored(name, F.when(F.sum(f"{name}_count") > 0, F.try_sum(f"{name}_sum")).otherwise(0))
 
-    code = F.col("weathercode")
-    prevalence = F.when(code.isNotNull(), F.struct("readings", -code.cast("bigint")))
+    # More readings first, then the smaller code. As a struct, this order would need a sort aggregate.
+    prevalence = F.col("readings").cast("decimal(19,0)") * 2**32 - F.col("weathercode")
     return per_code.groupBy(*group, DAY).agg(
-        F.max_by(code, prevalence).alias("weather_code"),
+        F.max_by("weathercode", prevalence).alias("weather_code"),
         mean("temperature"),
         mean("humidity"),
         total("precipitation"),
@@ -64,8 +62,9 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:
-    """The readings of a live feed, each once however often it was delivered."""
-    return feed.select("reading_id", "shop_id", "obs_time", *HOURLY_VARIABLES).distinct()
+    """The readings of a live feed, each once however often it was delivered, with their day."""
+    once = feed.select("reading_id", "shop_id", "obs_time", *HOURLY_VARIABLES).distinct()
+    return once.withColumn(DAY, F.col("obs_time").cast("date"))
 
 
 def daily_from_feed(feed: DataFrame) -> DataFrame:

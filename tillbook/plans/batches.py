@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.enrichment import day_features, enrich
+from tillbook.operators.enrichment import day_counts, day_features, enrich
 from tillbook.operators.merge import (
     change_feed,
     latest_batch_rows,
@@ -11,6 +11,7 @@ from tillbook.operators.merge import (
     repeated_batch_keys,
     shop_days,
     upsert,
+    usable_batch_rows,
 )
 from tillbook.plans.weather import responses_for, usable_weather
 from tillbook.schemas import CLEAN_SALES, SALES_WITH_WEEKDAY
@@ -31,22 +32,20 @@ __all__ = [
 
 def merge_batches(batches: DataFrame, inputs: Inputs, out: Warehouse) -> None:
     """Merge batch rows into the stored sales table without enriching them."""
-    with Scratch(out.spark) as scratch:
-        rows = scratch.keep(latest_batch_rows(batches))
-        out.sales(inputs).update(rows, lambda stored: upsert(stored, rows))
+    days = shop_days(usable_batch_rows(batches))
+    out.sales(inputs).merge(days, lambda stored: upsert(stored, latest_batch_rows(batches)))
 
 
 def merge_and_enrich(
-    rows: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None
+    rows: DataFrame, days: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None
 ) -> DataFrame:
-    """Merge `latest_revisions` rows and enrich all rows of their days; return those `day_features`.
+    """Merge `latest_revisions` rows and enrich all rows of their `days`; return those `day_features`.
 
     Both changes go out in one version of the sales table, so no reader sees one without the other.
     """
-    days = shop_days(rows)
     weather = usable_weather(responses_for(days, inputs, out, archive), out, scratch)
     features = scratch.keep(day_features(days, weather, inputs.read("shops"), inputs.read("local_events")))
-    out.sales(inputs).update(features, lambda stored: enrich(upsert(stored, rows), features))
+    out.sales(inputs).merge(features, lambda stored: enrich(upsert(stored, rows), features))
     return features
 
 
@@ -64,11 +63,9 @@ def batch_upsert_enrich(
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     with Scratch(spark) as scratch:
         rows = scratch.keep(latest_batch_rows(inputs.read("batch_rows")))
-        features = merge_and_enrich(rows, inputs, out, scratch, archive)
-        days, weather_days = features.agg(F.count("*"), F.count("weather")).first()
-        out.report(
-            "batch_upsert_enrich", merged_rows=rows.count(), weather_days=weather_days, holiday_days=days, event_days=days
-        )
+        features = merge_and_enrich(rows, shop_days(rows), inputs, out, scratch, archive)
+        days_processed = features.agg(*day_counts()).first().asDict()
+        out.report("batch_upsert_enrich", merged_rows=rows.count(), **days_processed)
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
 
 

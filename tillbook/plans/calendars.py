@@ -7,7 +7,6 @@ from tillbook.operators.enrichment import (
     label_local_events,
     label_national_holidays,
     national_calendar,
-    overwrite_days,
 )
 from tillbook.operators.merge import shop_days
 from tillbook.schemas import SALES
@@ -45,7 +44,7 @@ def _store_flag(job: str, labelled: DataFrame, column: str, inputs: Inputs, out:
     sales = out.sales(inputs)
     with Scratch(out.spark) as scratch:
         days = scratch.keep(labelled)
-        sales.update(days, lambda rows: overwrite_days(rows, days, [column]))
+        sales.set_columns(days, [column])
         out.report(job, days_processed=days.count())
     return sales.read().select(*SALES)
 

@@ -24,7 +24,8 @@ from tillbook.operators.cleaning import (
     verdicts,
     with_reasons,
 )
-from tillbook.operators.merge import latest_revisions
+from tillbook.operators.enrichment import day_counts
+from tillbook.operators.merge import latest_revisions, shop_days
 from tillbook.operators.runs import (
     ERROR_PREFIX,
     FAILED,
@@ -83,15 +84,10 @@ def _started(admitted: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def _figures(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """The `_LOGGED_FIGURES` of each upload that has clean rows. Flags count days processed."""
+    """The `_LOGGED_FIGURES` of each upload that has clean rows."""
     days = rows.groupBy("upload_id", *SHOP_DAY).agg(F.count("*").alias("rows")).join(features, SHOP_DAY)
-    return days.groupBy("upload_id").agg(
-        F.sum("rows").alias("rows_upserted"),
-        F.count("*").alias("sale_days"),
-        F.count("weather").alias("weather_days"),
-        F.count("flags.is_holiday").alias("holiday_days"),
-        F.count("flags.is_local_event").alias("event_days"),
-    )
+    totals = F.sum("rows").alias("rows_upserted"), F.count("*").alias("sale_days")
+    return days.groupBy("upload_id").agg(*totals, *day_counts())
 
 
 def _finished(judged_runs: DataFrame, figures: DataFrame) -> DataFrame:
@@ -115,8 +111,8 @@ def _process(runs: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch,
     set_aside_rejected(judged_runs, out)
 
     rows = scratch.keep(clean_rows(records, judged_runs, inputs.read("shops")))
-    latest = scratch.keep(latest_revisions(rows, "upload_id", "record_no"))
-    features = merge_and_enrich(latest, inputs, out, scratch, archive)
+    latest = latest_revisions(rows, "upload_id", "record_no")
+    features = merge_and_enrich(latest, shop_days(rows), inputs, out, scratch, archive)
     return _finished(judged_runs, _figures(rows, features))
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import conform
 from tillbook.operators.staging import broken_rules, rows_to_promote, valid_rows
-from tillbook.schemas import FLAGS, STORED_SALES
+from tillbook.schemas import FLAGS
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
@@ -29,6 +28,5 @@ def staging_promote(spark: SparkSession, source: str, target: str | None = None)
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = out.sales(inputs)
     added = out.publish("promoted_sales", rows_to_promote(staging_load(spark, source, out.path), sales.read()))
-    unenriched = conform(added.withColumns(dict.fromkeys(FLAGS, F.lit(0))), STORED_SALES)
-    sales.update(added, lambda stored: stored.unionByName(unenriched))
+    sales.append(added.withColumns(dict.fromkeys(FLAGS, F.lit(0))))
     return added

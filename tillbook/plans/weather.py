@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.enrichment import overwrite_days
 from tillbook.operators.merge import shop_days
 from tillbook.operators.payloads import check_responses, skipped_responses, unpack_hours
 from tillbook.operators.relational import join_lookup
@@ -41,9 +40,8 @@ def responses_for(
     stops the job, except on a `refresh`, where the days keep the weather that they have.
     """
     if archive is None:
-        recorded = join_lookup(
-            inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi"
-        )
+        shops = days.select("shop_id").distinct()
+        recorded = join_lookup(inputs.read("weather_responses"), shops, "shop_id", "left_semi")
         return inputs.spread_documents("weather_responses", recorded)
     requests = with_request_parameters(date_chunks(days), inputs.read("shops"))
     return collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
@@ -59,12 +57,9 @@ def usable_weather(responses: DataFrame, out: Warehouse, scratch: Scratch) -> Da
 def weather_response_check(spark: SparkSession, source: str) -> DataFrame:
     """Say of each archive response whether it is usable, and if not, why."""
     checked = check_responses(Inputs(spark, source).read_documents("weather_responses"))
-    days = F.array_distinct(F.col("hours.obs_time").cast("array<date>"))
-    return checked.select(
-        "fetch_id", "shop_id", "outcome", F.array_size("hours").alias(
-            "hour_count"
-        ), F.array_size(days).alias("day_count")
-    )
+    days = F.array_distinct(F.col("hours.time").cast("array<date>"))
+    counts = F.array_size("hours").alias("hour_count"), F.array_size(days).alias("day_count")
+    return checked.select("fetch_id", "shop_id", "outcome", *counts)
 
 
 def weather_payload_hours(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -115,7 +110,7 @@ def _backfill(
         weather = scratch.keep(known.join(days, SHOP_DAY, "left_semi"))
         weather_days = weather.count()
         if weather_days:
-            sales.update(weather, lambda rows: overwrite_days(rows, weather, WEATHER))
+            sales.set_columns(weather, WEATHER)
     out.report(job, weather_days=weather_days)
     return sales.read().select(*SALES)
 

@@ -54,15 +54,11 @@ def product_families(spark: SparkSession, source: str) -> DataFrame:
     sales = Inputs(spark, source).read("daily_items_sale")
     series = checkpointed(sales.groupBy(SERIES).agg(F.sum("quantity").alias("units")))
     roots = component_roots(_names_sharing_a_code(series), "shop_id").withColumnRenamed("node", "item_name")
-    members = series.join(roots, ["shop_id", "item_name"], "left").withColumn(
-        "family_name", F.coalesce("root", "item_name")
-    )
-    families = members.groupBy("shop_id", "family_name").agg(
-        F.count("*").alias("family_size"), F.sum("units").alias("family_units")
-    )
-    return join_lookup(members, families, ["shop_id", "family_name"]).select(
-        *SERIES, "family_name", "family_size", "family_units"
-    )
+    rooted = series.join(roots, ["shop_id", "item_name"], "left")
+    members = rooted.withColumn("family_name", F.coalesce("root", "item_name"))
+    family = ["shop_id", "family_name"]
+    totals = members.groupBy(family).agg(F.count("*").alias("family_size"), F.sum("units").alias("family_units"))
+    return join_lookup(members, totals, family).select(*SERIES, "family_name", "family_size", "family_units")
 
 
 def item_spellings(spark: SparkSession, source: str) -> DataFrame:

@@ -37,12 +37,11 @@ def key_audit(spark: SparkSession, source: str) -> DataFrame:
     A finding in the sales table stops every merge. One in the batches is resolved by the merge.
     """
     inputs = Inputs(spark, source)
-    stored, waiting = (
-        inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY) for table in (
-            "daily_items_sale", "batch_rows"
-        )
-    )
-    return key_violations(stored.unionByName(waiting), ["table_name", *SALES_KEY])
+
+    def keys_of(table: str) -> DataFrame:
+        return inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY)
+
+    return key_violations(keys_of("daily_items_sale").unionByName(keys_of("batch_rows")), ["table_name", *SALES_KEY])
 
 
 def _varies(name: str) -> Column:

@@ -5,17 +5,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark leaves a skewed join unsplit when the next step could reuse its partitioning. Joins on
-# `shop_id` are often followed by such a step, and one shop can hold much of a table.
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Settings that change how work is divided into tasks, but no result.
+TASK_SETTINGS = {
+    # Spark leaves a skewed join unsplit when the next step could reuse its partitioning. Joins on
+    # `shop_id` are often followed by such a step, and one shop can hold much of a table.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A sales row compresses to a few bytes, so even a file below Spark's 4 MB is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
-SESSION_SETTINGS = {
+SESSION_SETTINGS = TASK_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A job runs dozens of stages, and a stream runs them again for each micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,9 +35,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let a session built elsewhere split skewed joins, unless its owner has decided otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+    """Give a session built elsewhere those `TASK_SETTINGS` on which its owner has not decided."""
+    for name, value in TASK_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -15,12 +15,11 @@ from tillbook.functions.text import BYTE_ORDER_MARK, null_if_missing
 # The delimiters that a file may use, with their names. Earlier ones win a tie.
 DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
 
-# In these patterns `%1$s` stands for the escaped delimiter. All repetition is possessive, which
+# In these patterns `%1$s` stands for the escaped delimiter. Groups repeat possessively, which
 # keeps matching linear and free of recursion on files of any length.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^%1$s\r\n]++|\r(?!\n))*+)'
+_CELL = r'(?:"(?:[^"]+|"")*+"|(?!")(?:[^%1$s\r\n]+|\r(?!\n))*+)'
 _RECORD = rf"{_CELL}(?:%1$s{_CELL})*+"
-_WELL_QUOTED_FILE = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
-_NEXT_RECORD = rf"\G({_RECORD})(?:\r?\n|\z)"
+_RECORD_OR_REST = rf"({_RECORD}(?=\r?\n)|(?s:.+))(?:\r?\n)?"
 _NEXT_CELL = rf"%1$s({_CELL})"
 
 
@@ -59,16 +58,17 @@ def _written_cells(record: Column) -> Column:
 
 
 def _records(text: Column) -> Column:
-    """The non-empty records of a text, or null if a quoted cell does not close where it should."""
-    lines = F.when(~text.contains('"'), F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")).when(
-        F.regexp_like(text, _pattern(_WELL_QUOTED_FILE)), F.regexp_extract_all(text, _pattern(_NEXT_RECORD))
-    )
-    return F.array_remove(lines, "")
+    """The non-empty records of a text.
+
+    From a badly quoted record on, the rest of the text is one last entry. Unlike any record, that
+    ends in a line break.
+    """
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    around_quotes = F.regexp_extract_all(F.concat(text, F.lit("\r\n")), _pattern(_RECORD_OR_REST))
+    return F.array_remove(F.when(text.contains('"'), around_quotes).otherwise(lines), "")
 
 
-def split_files(
-    files: DataFrame, choose_delimiter: Callable[[Column], Column] = most_frequent_delimiter
-) -> DataFrame:
+def split_files(files: DataFrame, choose_delimiter: Callable[[Column], Column] = most_frequent_delimiter) -> DataFrame:
     """Replace `content` by `delimiter`, `header` (unquoted cells) and `body` (record texts).
 
     `header` and `body` are null for a file that is unreadable: not UTF-8, without a header, or
@@ -76,6 +76,7 @@ def split_files(
     """
     raw, text, records = F.col("content").cast("string"), F.col("_text"), F.col("_records")
     unmarked = F.when(raw.startswith(BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
+    is_readable = ~F.try_element_at(records, F.lit(-1)).endswith("\n")
     return (
         files.withColumn("_text", F.when(F.is_valid_utf8(raw), unmarked))
         .withColumn("_header_line", F.regexp_extract(text, r"\A(?:\r?\n)*+([^\n]*+)", 1))
@@ -83,8 +84,8 @@ def split_files(
         .withColumn("_records", _records(text))
         .withColumns(
             {
-                "header": F.transform(_written_cells(F.get(records, 0)), unquote),
-                "body": F.when(F.array_size(records) > 0, F.slice(records, 2, F.array_size(records))),
+                "header": F.when(is_readable, F.transform(_written_cells(F.get(records, 0)), unquote)),
+                "body": F.when(is_readable, F.slice(records, 2, F.array_size(records))),
             }
         )
         .drop("content", "_text", "_header_line", "_records")

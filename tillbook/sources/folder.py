@@ -35,6 +35,11 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the entry that sorts last among those that match a glob pattern."""
+        matches = self._fs.globStatus(self._locate(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:

@@ -41,7 +41,7 @@ class Inputs:
         schema, name = INPUT_TABLES[table], f"{table}.parquet"
         if self._is_stored(table):
             stored = Ledger if table == LEDGER_TABLE else Table
-            return conform(stored(self.spark, self._folder.child(f"tables/{table}")).read(), schema)
+            return conform(stored(self.spark, self._stored_path(table)).read(), schema)
         if table in self._optional and not self._folder.exists(name):
             log.warning("%s is absent and counts as empty", self._folder.child(name))
             return empty(self.spark, schema)
@@ -52,7 +52,7 @@ class Inputs:
         events = self.read("run_events")
         if not self._is_stored(LEDGER_TABLE):
             return self.read(LEDGER_TABLE), events
-        runs, taken_in = rewound(Ledger(self.spark, self._folder.child(f"tables/{LEDGER_TABLE}")).read())
+        runs, taken_in = rewound(Ledger(self.spark, self._stored_path(LEDGER_TABLE)).read())
         return conform(runs, INPUT_TABLES[LEDGER_TABLE]), events.unionByName(taken_in)
 
     def read_documents(self, table: str) -> DataFrame:
@@ -82,4 +82,7 @@ class Inputs:
         return self._folder.size(f"tables/{table}" if self._is_stored(table) else f"{table}.parquet")
 
     def _is_stored(self, table: str) -> bool:
-        return table in (SALES_TABLE, LEDGER_TABLE) and bool(self._folder.names(f"tables/{table}/versions"))
+        return table in (SALES_TABLE, LEDGER_TABLE) and Table(self.spark, self._stored_path(table)).version > 0
+
+    def _stored_path(self, table: str) -> str:
+        return self._folder.child(f"tables/{table}")

@@ -1,4 +1,4 @@
-"""Parquet tables that can be changed safely while others read them.
+"""Parquet tables that are changed by write, audit, publish.
 
 Spark's overwrite deletes before it has finished replacing, so a job that stops half way loses
 data. Here every write goes to a new folder, and a small version file, written last, lists the
@@ -7,8 +7,8 @@ folders that make up the table:
     <table>/data/<write>/[sale_month=.../shop_group=.../]part-*.parquet
     <table>/versions/00000007.json
 
-A write that never gets its version file is invisible and can simply be repeated. Nothing is
-deleted; `Table.retired_folders` lists what housekeeping may remove. A table has one writer at a
+A write that fails, or fails its audit, is never listed and can simply be repeated. Nothing is
+deleted; `Table.retired_folders` tells housekeeping what it may remove. A table has one writer at a
 time, and a writer that started from an outdated version is refused.
 """
 
@@ -16,13 +16,14 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.operators.constraints import enforce_key
+from tillbook.operators.constraints import check_key
+from tillbook.operators.enrichment import overwrite_days
 from tillbook.operators.relational import conform, empty, join_lookup
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
@@ -31,6 +32,9 @@ _PARTITION_COLUMNS = ["sale_month", "shop_group"]
 _BYTES_PER_SHOP_GROUP = 16 * 2**30
 _MAX_SHOP_GROUPS = 1024
 
+# A list of this many shop days takes about 100 MB in an executor's memory.
+MAX_BROADCAST_DAYS = 1_000_000
+
 
 class Table:
     """An unpartitioned table, as of the version that was current when it was opened."""
@@ -38,10 +42,9 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: Schema | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
-        versions = self._folder.names("versions")
         self._state = {"version": 0, "schema": None, "folders": []}
-        if versions:
-            self._state = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
+        if latest := self._folder.last_name("versions/*.json"):
+            self._state = json.loads(self._folder.read_text(f"versions/{latest}"))
         self.schema: Schema | None = schema or self._state["schema"]
 
     @property
@@ -64,13 +67,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._publish(self._write(rows))
+        self._publish(self._write(rows), retired=self.folders)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table and return them as read back."""
-        added = self._write(rows)
-        self._publish(self.folders + added)
-        return self._scan(added)
+        """Add `rows` to the table and return them as read back. Adding nothing makes no new version."""
+        written = self._write(rows)
+        added = self._scan(written)
+        if self.version == 0 or not added.isEmpty():
+            self._publish(written)
+        return added
 
     def add_columns(self, columns: Schema) -> list[str]:
         """Add those of `columns` that the table lacks, and return their names.
@@ -80,7 +85,7 @@ class Table:
         absent = {name: type_name for name, type_name in columns.items() if name not in self.schema}
         if absent:
             self.schema = self.schema | absent
-            self._publish(self.folders)
+            self._publish([])
         return list(absent)
 
     def compact(self) -> None:
@@ -102,21 +107,19 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         self.schema = self.schema or dict(rows.dtypes)
-        folder = f"data/{uuid.uuid4().hex}"
-        self._save(conform(rows, self.schema), self._folder.child(folder))
-        return self._leaves(folder)
+        write = f"data/{uuid.uuid4().hex}"
+        self._save(conform(rows, self.schema), self._folder.child(write))
+        return self._leaves(write)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _leaves(self, folder: str) -> list[str]:
-        """The folders at or below `folder` that hold data files."""
-        names = self._folder.names(folder)
-        if any("=" not in name for name in names):
-            return [folder]
-        return [leaf for name in names for leaf in self._leaves(f"{folder}/{name}")]
+    def _leaves(self, write: str) -> list[str]:
+        """The folders in which one write has put its files."""
+        return [write]
 
-    def _publish(self, folders: list[str]) -> None:
+    def _publish(self, added: list[str], retired: Iterable[str] = ()) -> None:
+        folders = sorted(set(self.folders) - set(retired)) + added
         state = self._state | {"version": self.version + 1, "schema": self.schema, "folders": folders}
         self._folder.create_text(f"versions/{state['version']:08d}.json", json.dumps(state, indent=1))
         self._state = state
@@ -136,7 +139,7 @@ class MonthlyTable(Table):
 
     A change reads and rewrites only the partitions that its shop days fall in. Until the first
     write the table shows the `initial` rows, which that write stores along with its change.
-    `shop_groups` is fixed from then on.
+    `shop_groups` is fixed from then on. Wherever a method takes `days`, they must be distinct.
     """
 
     def __init__(
@@ -154,60 +157,89 @@ class MonthlyTable(Table):
         self.initial = initial
 
     def read(self) -> DataFrame:
-        if self.version == 0 and self.initial is not None:
-            return conform(self.initial, self.schema)
-        return super().read()
+        return conform(self.initial, self.schema) if self._shows_initial() else super().read()
 
     def read_month(self, month: str) -> DataFrame:
         """The stored rows of the month that starts on the given ISO date."""
         return self._scan(self._month_folders(month))
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """The stored rows of the given distinct shop days."""
-        return join_lookup(self._scan(self._folders_holding(days)), days, SHOP_DAY, "left_semi")
+        """The stored rows of some shop days."""
+        return join_lookup(self._scan(self._folders_in(self._days_per_partition(days))), days, SHOP_DAY, "left_semi")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` without rewriting anything or checking keys, and return them as read back."""
+        if self._shows_initial():
+            self._publish(self._write(self.initial))
+        return super().append(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table. A null or repeated key fails the write."""
-        super().replace(enforce_key(rows, self.key))
+        """Make `rows` the whole content of the table, unless a key is null or repeated."""
+        self._publish(self._write_audited(rows), retired=self.folders)
 
     def replace_month(self, month: str, rows: DataFrame) -> None:
-        """As `replace`, for one month. A row of another month also fails the write."""
+        """As `replace`, for one month. A row of another month fails the write."""
         in_month = F.assert_true(month_start(DAY) == F.lit(month).cast("date"), f"row outside month {month}")
-        self._swap(self._month_folders(month), enforce_key(rows, self.key).where(in_month.isNull()))
+        self._publish(self._write_audited(rows.where(in_month.isNull())), retired=self._month_folders(month))
 
-    def update(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Publish `change(rows)` in place of the rows of every partition that `days` touches.
+    def replace_days(self, days: DataFrame, rows: DataFrame) -> None:
+        """Make `rows`, which must be unique by key, the content of some shop days."""
+        self._rewrite(days, lambda stored: join_lookup(stored, days, SHOP_DAY, "left_anti").unionByName(rows))
 
-        `change` may alter, add or drop rows of those shop days and must pass the others through.
-        It is trusted to keep keys unique.
-        """
-        if self.version == 0:
-            self._swap([], change(self.read()))
-        else:
-            touched = self._folders_holding(days)
-            self._swap(touched, change(self._scan(touched)))
+    def set_columns(self, days: DataFrame, columns: Iterable[str]) -> None:
+        """Give all rows of some shop days the values that `days` has in `columns`, nulls included."""
+        self._rewrite(days, lambda stored: overwrite_days(stored, days, columns))
 
-    def replace_days(self, days: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the content of the given distinct shop days."""
-        self.update(days, lambda stored: join_lookup(stored, days, SHOP_DAY, "left_anti").unionByName(rows))
+    def merge(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some shop days by `change(rows)`, unless a key ends up null or repeated.
+
+        If the days are few enough to broadcast, their rows are picked out first, and the rest of
+        each partition is spared the shuffles of `change` and, once stored, those of the key audit.
+        Otherwise `change` gets whole partitions, so it must pass the rows of other days through.
+        """
+        day_counts = self._days_per_partition(days)
+        touched = self._folders_in(day_counts)
+        stored = self._scan(touched) if self.version else self.read()
+        if sum(day_counts.values()) > MAX_BROADCAST_DAYS:
+            self._publish(self._write_audited(change(stored)), retired=touched)
+            return
+
+        listed = F.broadcast(days.select(SHOP_DAY))
+        changed = change(stored.join(listed, SHOP_DAY, "left_semi"))
+        written = self._write(changed.unionByName(stored.join(listed, SHOP_DAY, "left_anti")))
+        rows = self._scan(written)
+        check_key(rows.join(listed, SHOP_DAY, "left_semi") if self.version else rows, self.key)
+        self._publish(written, retired=touched)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have spread over several folders."""
         writes = Counter(map(_partition_of, self.folders))
         scattered = [folder for folder in self.folders if writes[_partition_of(folder)] > 1]
-        self._swap(scattered, self._scan(scattered))
+        self._publish(self._write(self._scan(scattered)), retired=scattered)
+
+    def _shows_initial(self) -> bool:
+        return self.version == 0 and self.initial is not None
 
-    def _swap(self, outdated: list[str], rows: DataFrame) -> None:
-        self._publish(sorted(set(self.folders) - set(outdated)) + self._write(rows))
+    def _rewrite(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        touched = self._folders_in(self._days_per_partition(days)) if self.version else []
+        stored = self._scan(touched) if self.version else self.read()
+        self._publish(self._write(change(stored)), retired=touched)
+
+    def _write_audited(self, rows: DataFrame) -> list[str]:
+        written = self._write(rows)
+        check_key(self._scan(written), self.key)
+        return written
 
     def _month_folders(self, month: str) -> list[str]:
         return [folder for folder in self.folders if _partition_of(folder).startswith(f"sale_month={month}/")]
 
-    def _folders_holding(self, days: DataFrame) -> list[str]:
+    def _folders_in(self, partitions: Container[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
+
+    def _days_per_partition(self, days: DataFrame) -> dict[str, int]:
         # At most one row per month and shop group is collected.
-        partitions = self._with_partition(days).select(F.col("sale_month").cast("string"), "shop_group")
-        touched = {f"sale_month={month}/shop_group={group}" for month, group in partitions.distinct().collect()}
-        return [folder for folder in self.folders if _partition_of(folder) in touched]
+        counts = self._with_partition(days).groupBy(F.col("sale_month").cast("string"), "shop_group").count()
+        return {f"sale_month={month}/shop_group={group}": count for month, group, count in counts.collect()}
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         group = F.pmod(F.xxhash64(F.col("shop_id").cast("bigint")), F.lit(self._state["shop_groups"]))
@@ -216,6 +248,9 @@ class MonthlyTable(Table):
     def _save(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gathers a partition into few files and yet splits a large one over many tasks.
         gathered = self._with_partition(rows).hint("rebalance", *_PARTITION_COLUMNS)
-        gathered.sortWithinPartitions(
-            *_PARTITION_COLUMNS, *SHOP_DAY
-        ).write.partitionBy(_PARTITION_COLUMNS).parquet(path)
+        in_order = gathered.sortWithinPartitions(*_PARTITION_COLUMNS, *SHOP_DAY)
+        in_order.write.partitionBy(_PARTITION_COLUMNS).parquet(path)
+
+    def _leaves(self, write: str) -> list[str]:
+        months = (f"{write}/{month}" for month in self._folder.names(write))
+        return [f"{month}/{group}" for month in months for group in self._folder.names(month)]

@@ -69,9 +69,8 @@ def stream_demand_alerts(
 
     def alerts(totals: DataFrame) -> DataFrame:
         # Literal bounds reach the Parquet scan, so a micro-batch reads only the weeks it compares with.
-        first, last = totals.agg(
-            F.date_sub(F.min(DAY), 7 * HISTORY_WEEKS).cast("string"), F.max(DAY).cast("string")
-        ).first()
+        earliest = F.date_sub(F.min(DAY), 7 * HISTORY_WEEKS)
+        first, last = totals.agg(earliest.cast("string"), F.max(DAY).cast("string")).first()
         return demand_alerts(totals, inputs.read("daily_items_sale").where(F.col(DAY).between(first, last)))
 
     return _follow_totals("demand_alerts", _ALERTS, alerts, inputs, out, pace)

@@ -1,9 +1,7 @@
 """Streams that keep daily weather current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.operators.enrichment import overwrite_days
 from tillbook.operators.merge import shop_days
 from tillbook.operators.weather import daily_from_feed, distinct_readings, latest_weather
 from tillbook.plans.weather import usable_weather
@@ -35,9 +33,8 @@ def stream_weather_backfill(
     def backfill(responses: DataFrame) -> None:
         with Scratch(spark) as scratch:
             fresh = scratch.keep(usable_weather(inputs.spread_documents("weather_responses", responses), out, scratch))
-            known.update(fresh, lambda stored: latest_weather(stored.unionByName(fresh)))
-            weather = known.read_days(fresh)
-            out.sales(inputs).update(fresh, lambda rows: overwrite_days(rows, weather, WEATHER))
+            known.merge(fresh, lambda stored: latest_weather(stored.unionByName(fresh)))
+            out.sales(inputs).set_columns(known.read_days(fresh), WEATHER)
 
     responses = inputs.stream("weather_responses", pace.files_per_batch)
     run_stream(responses, backfill, out.checkpoint("stream_weather_backfill"), pace)
@@ -57,8 +54,7 @@ def stream_weather_daily(
     daily = out.monthly_table("feed_weather", _FEED_DAYS, SHOP_DAY, size)
 
     def roll_up(feed: DataFrame) -> None:
-        arrived = readings.append(distinct_readings(feed).withColumn(DAY, F.col("obs_time").cast("date")))
-        days = shop_days(arrived)
+        days = shop_days(readings.append(distinct_readings(feed)))
         daily.replace_days(days, daily_from_feed(readings.read_days(days)))
 
     feed = inputs.stream("hourly_weather", pace.files_per_batch)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -46,6 +47,18 @@ class Source:
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def table_rows(source: str, table: str) -> list[dict]:
     return pq.read_table(f"{source}/{table}.parquet").to_pylist()
 

@@ -134,6 +134,11 @@ def test_an_older_file_that_arrives_after_a_restart_does_not_undo_a_correction(s
     assert values(Warehouse(spark, target).ledger().read(), "upload_id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
 
 
+def test_files_that_share_a_job_id_are_each_ingested_once(spark, source):
+    source.add("uploads", upload(1, rye(1), job_id="same"), upload(2, "", job_id="same"))
+    assert values(ingest_run_report(spark, source.path), "upload_id", "rows_upserted") == [(1, 1), (2, None)]
+
+
 def test_a_file_that_is_landed_twice_at_once_gets_one_run(spark, source, target):
     files = upload(1, rye(9)), upload(2, "", file_name="a")
     source.add("uploads", *files, *files)

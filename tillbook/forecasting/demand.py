@@ -98,12 +98,11 @@ def shop_gates(sales: DataFrame, runs: DataFrame) -> DataFrame:
     return shops.select("shop_id", "job_id", "status", "ready_for_prediction", is_cleared().alias("cleared"))
 
 
-def coming_days(sales: DataFrame) -> DataFrame:
-    """A row to predict for each current product and each day of the week after its shop's last sale.
+def current_products(sales: DataFrame) -> DataFrame:
+    """The current products, with their shop's `last_day` and its mean `temperature` of late.
 
-    Holidays are known in advance. The weather is not: the days are taken to be dry and as warm as
-    the shop's last weeks. `selling_rate` is the share of the shop's recent trading days, since the
-    product first sold in them, on which it has a row; the model knows only days with a sale.
+    `selling_rate` is the share of the shop's recent trading days, since the product first sold in
+    them, on which it has a row. It matters because the model knows only days with a sale.
     """
     newest_first = Window.partitionBy("shop_id").orderBy(F.desc(DAY))
     recent_days = (
@@ -113,7 +112,7 @@ def coming_days(sales: DataFrame) -> DataFrame:
         .where(F.datediff("last_day", DAY) < CURRENT_DAYS)
         .withColumn("temperature", F.avg("temperature").over(Window.partitionBy("shop_id")))
     )
-    current = (
+    return (
         sales.select(*SALES_KEY, "category_name")
         .join(recent_days, SHOP_DAY)
         .groupBy(*SERIES, "last_day", "temperature")
@@ -122,6 +121,13 @@ def coming_days(sales: DataFrame) -> DataFrame:
             (F.count("*") / F.max("days_since")).alias("selling_rate"),
         )
     )
+
+
+def coming_days(current: DataFrame) -> DataFrame:
+    """A row to predict for each of the `current_products` and each day of the week after its `last_day`.
+
+    Holidays are known in advance. The weather is not: the days are taken to be dry and as warm as of late.
+    """
     assumed = {DAY: F.date_add("last_day", F.col("horizon")), "precipitation": F.lit(0), "is_local_event": F.lit(0)}
     return label_national_holidays(with_horizons(current).withColumns(assumed))
 
@@ -137,7 +143,7 @@ def start_prediction(spark: SparkSession, source: str, target: str | None = None
     held_back = out.publish("shops_held_back", gates.where(~F.col("cleared")).drop("cleared"))
     out.report("start_prediction", shops_held_back=held_back.count())
 
-    usable = sales.join(held_back, "shop_id", "left_anti")
-    predictions = DemandModel.train(usable, out, "demand_model").predict(coming_days(usable))
+    wanted = coming_days(current_products(sales).join(held_back, "shop_id", "left_anti"))
+    predictions = DemandModel.train(sales, out, "demand_model", held_back).predict(wanted)
     predicted = (F.col("predicted") * F.col("selling_rate")).alias("predicted")
     return out.publish("forecast", predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted))

@@ -85,12 +85,15 @@ class DemandModel:
     levels: DataFrame
 
     @classmethod
-    def train(cls, sales: DataFrame, out: Warehouse, name: str) -> "DemandModel":
-        """Fit a model to sales rows, store it under `name`, and return it as loaded from there."""
+    def train(cls, sales: DataFrame, out: Warehouse, name: str, held_back: DataFrame | None = None) -> "DemandModel":
+        """Fit a model to the sales of all shops but those `held_back`, store it, and return it as loaded."""
         rows, units = _with_cases(sales), F.greatest("quantity", F.lit(0))
         actual = F.least(units, F.col("mean") * _SPIKE_MULTIPLE)
+        series = sales.groupBy(SERIES).agg(F.avg(units).alias("mean"), F.max(DAY).alias("last_day"))
+        if held_back is not None:
+            series = join_lookup(series, held_back, "shop_id", "left_anti")
         with Scratch(out.spark) as scratch:
-            series = scratch.keep(sales.groupBy(SERIES).agg(F.avg(units).alias("mean"), F.max(DAY).alias("last_day")))
+            series = scratch.keep(series)
             cells = scratch.keep(
                 rows.join(series, SERIES)
                 .groupBy(*FACTORS, *_ALL_FACTORS)

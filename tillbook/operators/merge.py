@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import weekday_from_sunday
 from tillbook.functions.text import variation_or_default
-from tillbook.operators.relational import keep_last
+from tillbook.operators.relational import in_stretches, keep_last
 from tillbook.schemas import CLEAN_SALES, DAY, FLAGS, SALES_KEY, SALES_VALUES, SHOP_DAY
 
-_SECONDS_PER_HOUR = 3600
+_BATCH_ORDER = ["received_at", "batch_id"]
 
 
 def revision(source_id: str, line_no: str) -> Column:
@@ -83,42 +83,37 @@ def repeated_batch_keys(batches: DataFrame) -> DataFrame:
     return keys.where(F.col("row_count") > 1)
 
 
-def _hour_openings(versions: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per key and hour of receipt: the values and version count before it, and whether it is last."""
-    hours = versions.groupBy(*SALES_KEY, "hour").agg(
-        F.count("*").alias("versions"), F.max_by("values", F.struct("received_at", "batch_id")).alias("closing")
+def _stretch_openings(versions: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per key and stretch: the values and the number of versions before it, and whether it is the last."""
+    stretches = versions.groupBy(*SALES_KEY, "stretch").agg(
+        F.count("*").alias("versions"), F.max_by("values", F.struct(*_BATCH_ORDER)).alias("closing")
     )
     stored = sales.select(*SALES_KEY, F.struct(*SALES_VALUES).alias("stored"))
-    in_time = Window.partitionBy(SALES_KEY).orderBy("hour")
-    versions_so_far = F.sum("versions").over(in_time)
-    return hours.join(stored, SALES_KEY, "left").select(
+    in_order = Window.partitionBy(SALES_KEY).orderBy("stretch")
+    versions_so_far = F.sum("versions").over(in_order)
+    return stretches.join(stored, SALES_KEY, "left").select(
         *SALES_KEY,
-        "hour",
-        F.coalesce(F.lag("closing").over(in_time), "stored").alias("opening"),
+        "stretch",
+        F.coalesce(F.lag("closing").over(in_order), "stored").alias("opening"),
         (versions_so_far - F.col("versions")).alias("versions_before"),
-        F.when(F.lead("hour").over(in_time).isNull(), versions_so_far).alias("final_version"),
+        F.when(F.lead("stretch").over(in_order).isNull(), versions_so_far).alias("final_version"),
     )
 
 
 def change_feed(batches: DataFrame, sales: DataFrame) -> DataFrame:
     """Each batch's version of each key, compared with the version before it.
 
-    Nothing bounds how often a key is corrected, so its versions are ordered hour by hour, each
-    hour starting from a summary of the hours before.
+    Nothing bounds how often a key is corrected, so its versions are compared stretch by stretch,
+    each stretch starting from a summary of those before it.
     """
     per_batch = keep_last(usable_batch_rows(batches), ["batch_id", *SALES_KEY], ["line_no"])
-    versions = per_batch.select(
-        "batch_id",
-        *SALES_KEY,
-        "received_at",
-        F.floor(F.unix_seconds("received_at") / _SECONDS_PER_HOUR).alias("hour"),
-        F.struct(*SALES_VALUES).alias("values"),
-    )
-    in_hour = Window.partitionBy(*SALES_KEY, "hour").orderBy("received_at", "batch_id")
-    compared = versions.join(_hour_openings(versions, sales), [*SALES_KEY, "hour"]).withColumns(
+    order = [*SALES_KEY, *_BATCH_ORDER]
+    versions = in_stretches(per_batch.select(*order, F.struct(*SALES_VALUES).alias("values")), order)
+    in_stretch = Window.partitionBy(*SALES_KEY, "stretch").orderBy(_BATCH_ORDER)
+    compared = versions.join(_stretch_openings(versions, sales), [*SALES_KEY, "stretch"]).withColumns(
         {
-            "version_no": (F.col("versions_before") + F.row_number().over(in_hour)).cast("int"),
-            "previous": F.coalesce(F.lag("values").over(in_hour), "opening"),
+            "version_no": (F.col("versions_before") + F.row_number().over(in_stretch)).cast("int"),
+            "previous": F.coalesce(F.lag("values").over(in_stretch), "opening"),
         }
     )
     previous, values = F.col("previous"), F.col("values")

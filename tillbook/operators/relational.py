@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.schemas import Schema
+from tillbook.session import checkpointed
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -47,6 +48,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: s
     return rows.join(lookup.hint("rebalance"), key, how)
 
 
+def in_stretches(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Cut the rows, sorted by `order`, into stretches of about equal size, numbered in `stretch`.
+
+    A window over one stretch of a group stays small however large the group is. The cuts come from
+    a sample, so the result is saved: working it out a second time could move them.
+    """
+    return checkpointed(rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id()))
+
+
 def _with_rank_span(counts: DataFrame, group: list[str], value: str, ranks_before: Column) -> DataFrame:
     """Give each line of a histogram the first and last rank that its `_rows` rows occupy."""
     last = ranks_before + F.sum("_rows").over(Window.partitionBy(*group).orderBy(value))

@@ -66,14 +66,14 @@ def admit(receipts: DataFrame, out: Warehouse, ledger: Ledger) -> DataFrame:
     refused = receipts.where(~admissible).withColumn("verdict", F.lit("not_csv"))
     set_aside_rejected(refused.withColumn("reason", rejection_text(F.col("verdict"))), out)
     admitted = receipts.where(admissible)
-    ledger.record(queued_runs(admitted.join(ledger.read(among=admitted), "job_id", "left_anti")))
+    ledger.record(queued_runs(admitted.join(ledger.history(), "job_id", "left_anti")))
     return admitted
 
 
 def _started(admitted: DataFrame, ledger: Ledger) -> DataFrame:
     """The receipts of unfinished runs, together with the columns of those runs as they start."""
     unfinished = ledger.read(among=admitted).where(~is_finished()).select("job_id", "kind", "finished_at", "log")
-    return admitted.join(unfinished, "job_id").withColumns(
+    return admitted.join(unfinished.dropDuplicates(["job_id"]), "job_id").withColumns(
         {
             "status": F.lit(RUNNING),
             "started_at": F.current_timestamp(),

@@ -19,10 +19,14 @@ log = logging.getLogger(__name__)
 _DOCUMENT_IDS = {"uploads": "upload_id", "weather_responses": "fetch_id"}
 _BYTES_TO_OCCUPY_A_CORE = 16 * 2**20
 
+# Without `enforceSchema`, files whose headers disagree fail the read instead of being misaligned.
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+
 
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, either one file or a folder of files.
 
+    A table that is kept by hand may be `<name>.csv` instead, with a header that names its columns.
     If jobs have stored a sales table or a run ledger in the folder, those are read instead, so the
     target of one job can be the source of the next.
 
@@ -42,10 +46,14 @@ class Inputs:
         if self._is_stored(table):
             stored = Ledger if table == LEDGER_TABLE else Table
             return conform(stored(self.spark, self._stored_path(table)).read(), schema)
-        if table in self._optional and not self._folder.exists(name):
-            log.warning("%s is absent and counts as empty", self._folder.child(name))
-            return empty(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self._folder.child(name))
+        if self._folder.exists(name):
+            return self.spark.read.schema(ddl(schema)).parquet(self._folder.child(name))
+        if self._folder.exists(f"{table}.csv"):
+            return conform(self.spark.read.csv(self._folder.child(f"{table}.csv"), **_CSV_OPTIONS), schema)
+        if table not in self._optional:
+            raise FileNotFoundError(self._folder.child(name))
+        log.warning("%s is absent and counts as empty", self._folder.child(name))
+        return empty(self.spark, schema)
 
     def read_runs_and_events(self) -> tuple[DataFrame, DataFrame]:
         """The runs and the events to apply to them, such that no message gets into a log twice."""
@@ -71,7 +79,9 @@ class Inputs:
         return rows.repartition(cores, _DOCUMENT_IDS[table])
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream that picks up each of its files once."""
+        """The table as a stream that picks up each of its Parquet files once."""
+        if not self._folder.exists(f"{table}.parquet"):
+            log.warning("%s does not exist yet", self._folder.child(f"{table}.parquet"))
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
         # A stream cannot be pointed at a single file, but it can be given a pattern that matches one.
         pattern = self._folder.child(f"{{{table}}}.parquet")

@@ -16,7 +16,8 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,14 @@ def _partition_of(folder: str) -> str:
     return folder.split("/", 2)[2]
 
 
+class _Reach(NamedTuple):
+    """Where in a table some shop days lie."""
+
+    folders: list[str]
+    day_count: int
+    first_day: str | None
+
+
 class MonthlyTable(Table):
     """A keyed table of shop days, partitioned by month and by a hash group of shops.
 
@@ -165,7 +174,10 @@ class MonthlyTable(Table):
 
     def read_days(self, days: DataFrame) -> DataFrame:
         """The stored rows of some shop days."""
-        return join_lookup(self._scan(self._folders_in(self._days_per_partition(days))), days, SHOP_DAY, "left_semi")
+        reach = self._reach(days)
+        # The literal bound lets Parquet skip the files that were appended earlier in the month.
+        recent = self._scan(reach.folders).where(F.col(DAY) >= F.lit(reach.first_day).cast("date"))
+        return join_lookup(recent, days, SHOP_DAY, "left_semi")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting anything or checking keys, and return them as read back."""
@@ -197,10 +209,9 @@ class MonthlyTable(Table):
         each partition is spared the shuffles of `change` and, once stored, those of the key audit.
         Otherwise `change` gets whole partitions, so it must pass the rows of other days through.
         """
-        day_counts = self._days_per_partition(days)
-        touched = self._folders_in(day_counts)
+        touched, day_count, _ = self._reach(days)
         stored = self._scan(touched) if self.version else self.read()
-        if sum(day_counts.values()) > MAX_BROADCAST_DAYS:
+        if day_count > MAX_BROADCAST_DAYS:
             self._publish(self._write_audited(change(stored)), retired=touched)
             return
 
@@ -221,7 +232,7 @@ class MonthlyTable(Table):
         return self.version == 0 and self.initial is not None
 
     def _rewrite(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        touched = self._folders_in(self._days_per_partition(days)) if self.version else []
+        touched = self._reach(days).folders if self.version else []
         stored = self._scan(touched) if self.version else self.read()
         self._publish(self._write(change(stored)), retired=touched)
 
@@ -233,13 +244,17 @@ class MonthlyTable(Table):
     def _month_folders(self, month: str) -> list[str]:
         return [folder for folder in self.folders if _partition_of(folder).startswith(f"sale_month={month}/")]
 
-    def _folders_in(self, partitions: Container[str]) -> list[str]:
-        return [folder for folder in self.folders if _partition_of(folder) in partitions]
-
-    def _days_per_partition(self, days: DataFrame) -> dict[str, int]:
+    def _reach(self, days: DataFrame) -> _Reach:
         # At most one row per month and shop group is collected.
-        counts = self._with_partition(days).groupBy(F.col("sale_month").cast("string"), "shop_group").count()
-        return {f"sale_month={month}/shop_group={group}": count for month, group, count in counts.collect()}
+        name = F.format_string("sale_month=%s/shop_group=%d", F.col("sale_month").cast("string"), "shop_group")
+        figures = F.count("*").alias("days"), F.min(DAY).cast("string").alias("first_day")
+        partitions = self._with_partition(days).groupBy(name.alias("name")).agg(*figures).collect()
+        names = {partition.name for partition in partitions}
+        return _Reach(
+            [folder for folder in self.folders if _partition_of(folder) in names],
+            sum(partition.days for partition in partitions),
+            min((partition.first_day for partition in partitions), default=None),
+        )
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         group = F.pmod(F.xxhash64(F.col("shop_id").cast("bigint")), F.lit(self._state["shop_groups"]))

@@ -84,7 +84,10 @@ class Warehouse:
 
     def last_report(self, job: str) -> dict:
         """The figures that the job reported most recently."""
-        return json.loads(self._folder.read_text(f"reports/{job}/{self._folder.names(f'reports/{job}')[-1]}"))
+        latest = self._folder.last_name(f"reports/{job}/*.json")
+        if latest is None:
+            raise FileNotFoundError(f"{job} has not reported to {self.path}")
+        return json.loads(self._folder.read_text(f"reports/{job}/{latest}"))
 
     def _table_path(self, name: str) -> str:
         return self._folder.child(f"tables/{name}")

@@ -84,6 +84,18 @@ def test_a_backfill_writes_only_once_there_is_weather(spark, source, target, bac
     assert values(out.table("skipped_weather_responses").read(), "fetch_id") == [1]
 
 
+def test_a_response_is_parsed_once_and_serves_later_jobs(spark, source, target):
+    source.add("daily_items_sale", sale("2025-04-03"), sale("2025-04-04"))
+    source.add("weather_responses", response(1, temperatures({"2025-04-03": 3, "2025-04-04": 4})))
+
+    for line_no, when in enumerate(["2025-04-03", "2025-04-04"]):
+        source.add("batch_rows", batch_row(1, line_no, when))
+        sales = weather_backfill_dates(spark, source.path, target)
+
+    assert values(sales, "temperature") == [3, 4]
+    assert Warehouse(spark, target).table("weather_by_response").version == 1
+
+
 def test_chunks_tile_the_history(spark, three_chunks):
     assert values(weather_request_plan(spark, three_chunks), "start_date", "end_date") == [
         ("2025-01-01", "2025-01-31"),

@@ -34,6 +34,11 @@ def latest_batch_rows(batches: DataFrame) -> DataFrame:
     return latest_revisions(usable_batch_rows(batches), "batch_id", "line_no")
 
 
+def with_weekday(sales: DataFrame) -> DataFrame:
+    """Derive the sales table's `sale_dow`."""
+    return sales.withColumn("sale_dow", weekday_from_sunday(DAY))
+
+
 def upsert(sales: DataFrame, rows: DataFrame) -> DataFrame:
     """Merge `latest_revisions` rows into stored sales.
 
@@ -47,7 +52,7 @@ def upsert(sales: DataFrame, rows: DataFrame) -> DataFrame:
     wins = new.isNotNull() & (F.col("revision").isNull() | (new["revision"] >= F.col("revision")))
     values = {name: F.when(wins, new[name]).otherwise(F.col(name)) for name in [*SALES_VALUES, "revision"]}
     flags = {name: F.when(F.col("_stored"), F.col(name)).otherwise(0).cast(kind) for name, kind in FLAGS.items()}
-    return joined.withColumns(values | flags | {"sale_dow": weekday_from_sunday(DAY)}).drop("_stored", "_incoming")
+    return with_weekday(joined.withColumns(values | flags).drop("_stored", "_incoming"))
 
 
 def shop_days(rows: DataFrame) -> DataFrame:

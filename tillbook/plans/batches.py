@@ -13,7 +13,7 @@ from tillbook.operators.merge import (
     upsert,
     usable_batch_rows,
 )
-from tillbook.plans.weather import responses_for, usable_weather
+from tillbook.plans.weather import weather_of
 from tillbook.schemas import CLEAN_SALES, SALES_WITH_WEEKDAY
 from tillbook.sources.archive import Archive
 from tillbook.sources.folder import Scratch
@@ -43,7 +43,7 @@ def merge_and_enrich(
 
     Both changes go out in one version of the sales table, so no reader sees one without the other.
     """
-    weather = usable_weather(responses_for(days, inputs, out, archive), out, scratch)
+    weather = weather_of(days, inputs, out, archive)
     features = scratch.keep(day_features(days, weather, inputs.read("shops"), inputs.read("local_events")))
     out.sales(inputs).merge(features, lambda stored: enrich(upsert(stored, rows), features))
     return features

@@ -30,9 +30,7 @@ __all__ = [
 SKIPPED_RESPONSES = "skipped_weather_responses"
 
 
-def responses_for(
-    days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool = False
-) -> DataFrame:
+def _responses(days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool) -> DataFrame:
     """The archive responses that can hold weather for some shop days.
 
     Without an `archive` these are the recorded responses of those shops, for any range, since a
@@ -44,14 +42,24 @@ def responses_for(
         recorded = join_lookup(inputs.read("weather_responses"), shops, "shop_id", "left_semi")
         return inputs.spread_documents("weather_responses", recorded)
     requests = with_request_parameters(date_chunks(days), inputs.read("shops"))
-    return collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
+    answers = collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
+    return answers.where(F.col("fetch_id").isNotNull())
 
 
-def usable_weather(responses: DataFrame, out: Warehouse, scratch: Scratch) -> DataFrame:
-    """The latest daily weather in some responses. The unusable ones are set aside."""
-    days = scratch.keep(response_days(responses))
-    out.set_aside(SKIPPED_RESPONSES, skipped_responses(days), "fetch_id")
-    return latest_weather(days)
+def weather_of(
+    days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool = False
+) -> DataFrame:
+    """The latest weather of those distinct shop days that have any. Unusable responses are set aside.
+
+    A response is parsed once; later jobs find its days in the table `weather_by_response`.
+    """
+    responses, parsed = _responses(days, inputs, out, archive, refresh), out.table("weather_by_response")
+    with Scratch(out.spark) as scratch:
+        if parsed.version:
+            responses = scratch.unseen(responses, parsed.read(), "fetch_id")
+        parsed.append(response_days(responses))
+    out.set_aside(SKIPPED_RESPONSES, skipped_responses(parsed.read()), "fetch_id")
+    return latest_weather(join_lookup(parsed.read(), days, SHOP_DAY, "left_semi"))
 
 
 def weather_response_check(spark: SparkSession, source: str) -> DataFrame:
@@ -105,9 +113,7 @@ def _backfill(
 ) -> DataFrame:
     sales = out.sales(inputs)
     with Scratch(out.spark) as scratch:
-        days = scratch.keep(days)
-        known = usable_weather(responses_for(days, inputs, out, archive, refresh), out, scratch)
-        weather = scratch.keep(known.join(days, SHOP_DAY, "left_semi"))
+        weather = scratch.keep(weather_of(scratch.keep(days), inputs, out, archive, refresh))
         weather_days = weather.count()
         if weather_days:
             sales.set_columns(weather, WEATHER)

@@ -80,3 +80,11 @@ class Scratch(Folder):
         path = self.child(uuid.uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+    def unseen(self, rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+        """The bulky `rows` whose `key` is not among `seen`.
+
+        The keys are compared first and kept, which tells Spark their size: if few are new, it picks
+        their rows out without a shuffle.
+        """
+        return rows.join(self.keep(rows.select(key).subtract(seen.select(key).distinct())), key, "left_semi")

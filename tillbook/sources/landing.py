@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import empty, keep_last
 from tillbook.schemas import UPLOAD_DETAILS, UPLOADS, Schema, ddl
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, Scratch
 
 RECEIPTS: Schema = UPLOAD_DETAILS | {"size_bytes": "bigint", "location": "string"}
 
@@ -88,10 +88,12 @@ class Landing:
     def deliver(self, uploads: DataFrame) -> None:
         """Land the uploads that have no receipt yet."""
         root = self._folder.path
-        new = uploads.join(self._all_receipts(), "upload_id", "left_anti")
-        sized = new.select(*UPLOADS, F.length("content").cast("bigint").alias("size_bytes"))
-        receipts = sized.mapInArrow(lambda batches: _write_files(root, batches), ddl(RECEIPTS))
-        receipts.write.mode("append").parquet(self._folder.child("receipts"))
+        with Scratch(self.spark) as scratch:
+            if self._folder.exists("receipts"):
+                uploads = scratch.unseen(uploads, self._all_receipts(), "upload_id")
+            sized = uploads.select(*UPLOADS, F.length("content").cast("bigint").alias("size_bytes"))
+            receipts = sized.mapInArrow(lambda batches: _write_files(root, batches), ddl(RECEIPTS))
+            receipts.write.mode("append").parquet(self._folder.child("receipts"))
 
     def receipts(self) -> DataFrame:
         """One row per landed file."""

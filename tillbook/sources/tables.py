@@ -148,7 +148,7 @@ class MonthlyTable(Table):
 
     A change reads and rewrites only the partitions that its shop days fall in. Until the first
     write the table shows the `initial` rows, which that write stores along with its change.
-    `shop_groups` is fixed from then on. Wherever a method takes `days`, they must be distinct.
+    From then on only `compact` alters `shop_groups`. Wherever a method takes `days`, they must be distinct.
     """
 
     def __init__(
@@ -163,10 +163,10 @@ class MonthlyTable(Table):
         super().__init__(spark, path, schema)
         self._state.setdefault("shop_groups", shop_groups)
         self._state.setdefault("key", key)
-        self.initial = initial
+        self._initial = initial
 
     def read(self) -> DataFrame:
-        return conform(self.initial, self.schema) if self._shows_initial() else super().read()
+        return conform(self._initial, self.schema) if self._shows_initial() else super().read()
 
     def read_month(self, month: str) -> DataFrame:
         """The stored rows of the month that starts on the given ISO date."""
@@ -182,7 +182,7 @@ class MonthlyTable(Table):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting anything or checking keys, and return them as read back."""
         if self._shows_initial():
-            self._publish(self._write(self.initial))
+            self._publish(self._write(self._initial))
         return super().append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -223,13 +223,17 @@ class MonthlyTable(Table):
         self._publish(written, retired=touched)
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        writes = Counter(map(_partition_of, self.folders))
-        scattered = [folder for folder in self.folders if writes[_partition_of(folder)] > 1]
-        self._publish(self._write(self._scan(scattered)), retired=scattered)
+        """Rewrite the partitions that appends have scattered, or all if the table has outgrown its shop groups."""
+        suitable_groups = shop_groups_for(sum(map(self._folder.size, self.folders)))
+        if suitable_groups >= 2 * self._state["shop_groups"]:
+            self._state["shop_groups"], outdated = suitable_groups, self.folders
+        else:
+            writes = Counter(map(_partition_of, self.folders))
+            outdated = [folder for folder in self.folders if writes[_partition_of(folder)] > 1]
+        self._publish(self._write(self._scan(outdated)), retired=outdated)
 
     def _shows_initial(self) -> bool:
-        return self.version == 0 and self.initial is not None
+        return self.version == 0 and self._initial is not None
 
     def _rewrite(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         touched = self._reach(days).folders if self.version else []

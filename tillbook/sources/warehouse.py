@@ -12,8 +12,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.dates import weekday_from_sunday
-from tillbook.schemas import DAY, LEDGER_TABLE, SALES_KEY, SALES_TABLE, STORED_SALES, Schema
+from tillbook.operators.merge import with_weekday
+from tillbook.schemas import LEDGER_TABLE, SALES_KEY, SALES_TABLE, STORED_SALES, Schema
 from tillbook.session import new_shared_path
 from tillbook.sources.folder import Folder
 from tillbook.sources.inputs import Inputs
@@ -40,7 +40,7 @@ class Warehouse:
         return Table(self.spark, self._table_path(name), schema)
 
     def monthly_table(
-        self, name: str, schema: Schema, key: list[str], size_bytes: int, initial: DataFrame | None = None
+        self, name: str, schema: Schema, key: list[str], size_bytes: int = 0, initial: DataFrame | None = None
     ) -> MonthlyTable:
         """A table of shop days; a new one is partitioned to suit about `size_bytes` of data."""
         return MonthlyTable(self.spark, self._table_path(name), schema, key, initial, shop_groups_for(size_bytes))
@@ -52,7 +52,10 @@ class Warehouse:
 
     def sales(self, inputs: Inputs) -> MonthlyTable:
         """The stored sales table, which starts as a copy of the one in `inputs`."""
-        initial = inputs.read(SALES_TABLE).withColumn("sale_dow", weekday_from_sunday(DAY))
+        stored = self.monthly_table(SALES_TABLE, STORED_SALES, SALES_KEY)
+        if stored.version:
+            return stored
+        initial = with_weekday(inputs.read(SALES_TABLE))
         return self.monthly_table(SALES_TABLE, STORED_SALES, SALES_KEY, inputs.size(SALES_TABLE), initial)
 
     def ledger(self, initial: DataFrame | None = None) -> Ledger:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.merge import shop_days
-from tillbook.operators.weather import daily_from_feed, distinct_readings, latest_weather
-from tillbook.plans.weather import usable_weather
+from tillbook.operators.payloads import skipped_responses
+from tillbook.operators.weather import daily_from_feed, distinct_readings, latest_weather, response_days
+from tillbook.plans.weather import SKIPPED_RESPONSES
 from tillbook.schemas import DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER, Schema
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
@@ -32,9 +33,12 @@ def stream_weather_backfill(
 
     def backfill(responses: DataFrame) -> None:
         with Scratch(spark) as scratch:
-            fresh = scratch.keep(usable_weather(inputs.spread_documents("weather_responses", responses), out, scratch))
-            known.merge(fresh, lambda stored: latest_weather(stored.unionByName(fresh)))
-            out.sales(inputs).set_columns(known.read_days(fresh), WEATHER)
+            arrived = scratch.keep(response_days(inputs.spread_documents("weather_responses", responses)))
+            out.set_aside(SKIPPED_RESPONSES, skipped_responses(arrived), "fetch_id")
+            days = shop_days(arrived)
+            weather = scratch.keep(latest_weather(known.read_days(days).unionByName(arrived.select(*_ARCHIVE_DAYS))))
+            known.replace_days(days, weather)
+            out.sales(inputs).set_columns(weather, WEATHER)
 
     responses = inputs.stream("weather_responses", pace.files_per_batch)
     run_stream(responses, backfill, out.checkpoint("stream_weather_backfill"), pace)

@@ -26,7 +26,10 @@ def forecast_features(spark: SparkSession, source: str, target: str | None = Non
 
 
 def forecast_backtest(spark: SparkSession, source: str, *, weeks: int = 4) -> DataFrame:
-    """Score, per shop and month, the forecast that averages the same weekday of the preceding weeks."""
+    """Score, per shop and month, the forecast that averages the same weekday of the preceding weeks.
+
+    It needs no training, so its error is the bar for any model. Days without a row are not zeros here.
+    """
     sales = Inputs(spark, source).read("daily_items_sale")
     earlier_weeks = Window.partitionBy(*SERIES, F.weekday(DAY)).orderBy(F.unix_date(DAY)).rangeBetween(-7 * weeks, -7)
     scored = sales.withColumn("forecast", F.avg("quantity").over(earlier_weeks)).where(F.col("forecast").isNotNull())

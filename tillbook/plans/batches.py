@@ -50,7 +50,11 @@ def merge_and_enrich(
 
 
 def sales_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge batches into the sales table by key, keeping stored enrichment, and return the table."""
+    """Merge batches into the sales table by key, keeping stored enrichment, and return the table.
+
+    The row received last wins its key however old its day is, so senders can correct a total by
+    sending it again. Nothing is deleted, and merging twice equals merging once.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     merge_batches(inputs.read("batch_rows"), inputs, out)
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)

@@ -138,6 +138,9 @@ def ingest_enrich(
 ) -> DataFrame:
     """Validate, clean, merge and enrich uploaded sales files, and return the whole sales table.
 
+    Each file is a run of its own in the ledger. A rejected file changes nothing and is listed with
+    its reason in the table `rejected_uploads`. Files whose run has ended are not read again.
+
     Weather comes from the recorded responses in `source`, or from `archive` if one is given.
     """
     inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
@@ -148,7 +151,10 @@ def ingest_enrich(
 def ingest_resume(
     spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
 ) -> DataFrame:
-    """Take over the run ledger in `source`, ingest only its unfinished uploads, and return the sales table."""
+    """Take over the run ledger in `source`, ingest only its unfinished uploads, and return the sales table.
+
+    Any run that is neither SUCCESS nor FAILED is taken to be interrupted and is done again in full.
+    """
     inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
     run_uploads(land_uploads(inputs, out), inputs, out, out.ledger(inputs.read("job_runs")), archive)
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)

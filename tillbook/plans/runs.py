@@ -30,7 +30,10 @@ def run_status(spark: SparkSession, source: str, *, job_id: str) -> dict:
 
 
 def run_ledger_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply workers' status, readiness and log events to the stored ledger, and return it."""
+    """Apply workers' status, readiness and log events to the stored ledger, and return it.
+
+    Events count in `seq` order, since workers' clocks disagree, and only once however often this runs.
+    """
     inputs = Inputs(spark, source)
     ledger = Warehouse(spark, target).ledger(inputs.read("job_runs"))
     ledger.apply(inputs.read("run_events"))

@@ -17,14 +17,20 @@ def staging_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def staging_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load valid imported rows into the typed staging table, and set the others aside."""
+    """Load valid imported rows into the typed staging table, and set the others aside.
+
+    Staging is stricter than uploads are: nothing is rounded or defaulted, and negatives are invalid.
+    """
     rows, out = Inputs(spark, source).read("staging_rows"), Warehouse(spark, target)
     out.publish("invalid_staging_rows", broken_rules(rows))
     return out.publish("staging_sales", valid_rows(rows))
 
 
 def staging_promote(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add staged history to the sales table where it has no row yet, and return the rows added."""
+    """Add staged history to the sales table where it has no row yet, and return the rows added.
+
+    This lengthens the history that forecasts learn from. Where a sheet overlaps stored sales, those stand.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = out.sales(inputs)
     added = out.publish("promoted_sales", rows_to_promote(staging_load(spark, source, out.path), sales.read()))

@@ -29,6 +29,9 @@ def till_daily_totals(spark: SparkSession, source: str, target: str | None = Non
 
 
 def till_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """List the keys on which the tills and the stored daily quantities disagree."""
+    """List the keys on which the tills and the stored daily quantities disagree.
+
+    Only shop days that both sides know are compared, so a till that was not exported is no finding.
+    """
     totals = checkpointed(daily_totals(counted_lines(till_line_days(spark, source))))
     return disagreements(totals, Inputs(spark, source).read("daily_items_sale"))

@@ -67,7 +67,10 @@ def submit_files(
 
 
 def upload_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Accept or reject each upload as a whole, setting the rejected ones aside."""
+    """Accept or reject each upload as a whole, setting the rejected ones aside.
+
+    A partly loaded file would look like days of poor sales, so one bad record rejects all of it.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     judged = out.publish("upload_verdicts", verdicts(parse_uploads(inputs.read_documents("uploads"))))
     explained = judged.withColumn("reason", rejection_text(F.col("verdict")))

@@ -124,7 +124,11 @@ def _backfill(
 def weather_backfill_all(
     spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
 ) -> DataFrame:
-    """Refresh the weather of every day in the sales table, filled or not, and return the table."""
+    """Refresh the weather of every day in the sales table, filled or not, and return the table.
+
+    The archive revises recent days, so weather stored at ingestion is provisional. A day that no
+    usable response covers keeps what it has.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     return _backfill("weather_backfill_all", shop_days(out.sales(inputs).read()), inputs, out, archive, refresh=True)
 

@@ -49,6 +49,7 @@ def _names_sharing_a_code(series: DataFrame) -> DataFrame:
 def product_families(spark: SparkSession, source: str) -> DataFrame:
     """Group a shop's products that a chain of renames and code changes ties together.
 
+    A renamed product looks new to a forecast; its family gives it back its history.
     Products with the same name are one family from the start, so the graph has a node per name.
     """
     sales = Inputs(spark, source).read("daily_items_sale")

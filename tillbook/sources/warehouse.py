@@ -75,9 +75,10 @@ class Warehouse:
         return table.read()
 
     def set_aside(self, name: str, rows: DataFrame, key: str) -> None:
-        """Add rejected input to a table for follow-up, unless its `key` is there already."""
+        """Add rejected input to a table for follow-up, unless its `key` is there already, and say so in the log."""
         table = self.table(name, dict(rows.dtypes))
-        table.append(rows.join(table.read(), key, "left_anti"))
+        if added := table.append(rows.join(table.read(), key, "left_anti")).count():
+            log.warning("%s has %d new rows", self._table_path(name), added)
 
     def report(self, job: str, **figures: float | str | list | None) -> None:
         """Log the figures of one run of a job and keep them."""

@@ -24,12 +24,13 @@ def _quantity(units: Column, is_number: bool, truncated: Column) -> Column:
 
 def _quantity_from_parts(parts: Column) -> Column:
     sign, whole, fraction, exponent = (parts[place] for place in range(4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
     point = F.length(digits) - F.length(fraction) + F.when(exponent == "", 0).otherwise(exponent.cast("double"))
     whole_digits = F.greatest(point, F.lit(0))
     whole_part = F.rpad(digits, F.least(whole_digits, F.lit(_OVERFLOW_DIGITS)).cast("int"), F.lit("0"))
     units = F.concat(sign, F.lit("0"), whole_part).try_cast("int")
-    return _quantity(units, True, F.length(F.rtrim(digits, F.lit("0"))) > whole_digits)
+    fraction_part = F.substr(digits, F.least(whole_digits, F.length(digits)).cast("int") + 1)
+    return _quantity(units, True, fraction_part.rlike("[1-9]"))
 
 
 def _truncated_number(text: Column) -> Column:

@@ -44,7 +44,10 @@ class Source:
     def add(self, table: str, *rows: dict) -> None:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
         folder = Path(self.path, f"{table}.parquet")
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+        name = f"{len(list(folder.iterdir())):04d}.parquet"
+        # The file is hidden until it is complete, in case a stream is watching.
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"_{name}")
+        (folder / f"_{name}").rename(folder / name)
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Streams across restarts: late, repeated and out-of-order input, and micro-batches that fail half way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, batch_row, day, event, reading, response, run, sale, temperatures, till_line, values
 from tillbook.sources.folder import Folder
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.runner import Pace
 from tillbook.streaming.runs import stream_run_status
 from tillbook.streaming.sales import stream_sales_upsert
 from tillbook.streaming.tills import stream_demand_alerts, stream_till_totals
@@ -66,6 +69,28 @@ def test_a_late_event_takes_its_place_in_the_log(spark, source, target):
     ]
 
 
+def test_a_watching_stream_takes_in_what_arrives_while_it_runs(spark, source, target):
+    source.add("job_runs", run("a"))
+    out, deadline = Warehouse(spark, target), time.monotonic() + 300
+
+    def wait_for(version: int) -> None:
+        while out.table("job_runs").version < version and time.monotonic() < deadline and not watcher.done():
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(stream_run_status, spark, source.path, target, pace=Pace(poll_seconds=0.5))
+        try:
+            wait_for(1)
+            source.add("run_events", event("a", 1, status="RUNNING"))
+            wait_for(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert values(watcher.result(), "status") == ["RUNNING"]
+
+
 def test_a_refund_withdraws_an_alert(spark, source, target):
     source.add("daily_items_sale", *(sale(day("2025-04-30", -days), quantity=2) for days in (7, 28)))
     source.add("till_lines", till_line(1, MORNING, 4))

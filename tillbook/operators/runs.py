@@ -72,11 +72,12 @@ def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
     """The runs after their events have taken effect in `seq` order, with the `events` that mattered.
 
     Each field goes to the last event that sets it and messages form a set, so repeats need no
-    removing. A run's messages are gathered only if the caller selects `log` or `events`.
+    removing. A run's messages are read only if the caller selects `log` or `events`.
     """
     event, settings = F.struct(*_EVENT), _event_settings()
+    silent = event.withField("message", F.lit(None).cast("string"))
     deciding = events.groupBy("job_id").agg(
-        *(F.max_by(event, F.when(sets, F.col("seq"))).alias(f"_{name}") for name, (sets, _) in settings.items()),
+        *(F.max_by(silent, F.when(sets, F.col("seq"))).alias(f"_{name}") for name, (sets, _) in settings.items()),
         F.sort_array(F.collect_set(F.when(F.col("message").isNotNull(), event))).alias("_messages"),
     )
     fields = {name: F.coalesce(f"_{name}.{taken}", name) for name, (_, taken) in settings.items()}

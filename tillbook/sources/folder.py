@@ -48,12 +48,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         final = self._locate(name)
         draft = self._path_class(final.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
@@ -75,6 +78,12 @@ class Scratch(Folder):
     def __exit__(self, *error) -> None:
         self._fs.delete(self._path_class(self.path), True)
 
+    def until_exit(self) -> "Scratch":
+        """Let the folder last as long as the application, for results that are read after a job returns."""
+        self._fs.mkdirs(self._path_class(self.path))
+        self._fs.deleteOnExit(self._path_class(self.path))
+        return self
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a Parquet scan that outlives any executor."""
         path = self.child(uuid.uuid4().hex)

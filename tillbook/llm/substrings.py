@@ -130,7 +130,7 @@ def repeated_spans(docs: DataFrame, window_words: int = 35, block_bytes: int = 4
                 yield from _merged_spans(contents, places, window_words)
 
     key_type = blocks.schema["contents"].dataType["keys"].dataType.elementType.simpleString()
-    return answers.mapInArrow(merge, f"key {key_type}, spans {_SPANS}")
+    return answers.mapInArrow(merge, f"key {key_type}, spans {_SPANS}").distinct()
 
 
 def _cut_out(texts: Texts, spans: pa.Array) -> pa.Array:

@@ -29,10 +29,11 @@ SECOND_PERSON = """you your yours yourself you're youre u ur du dich dir dein de
 
 # A word is looked up whole and by its beginnings of these lengths, which covers its other inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+_MIN_DOCUMENTS = 3
 
 _OUTER_PUNCTUATION = ".,;:!?¡¿\"'“”„‘’«»()[]{}<>*_~#%&|-…"
 # Digits, signs and Cyrillic letters that pass for Latin letters, and characters slipped between letters.
-_UNDISGUISE = str.maketrans("013457@$!аеіорсух", "oieastasiaeiopcyx", "._-​‌‍­")
+_UNDISGUISE = str.maketrans("013457@$!аеіорсух", "oieastasiaeiopcyx", "._-\u200b\u200c\u200d\u00ad")
 _DISGUISES = "|".join(
     [
         r"\pL[0-9@$!*._\x{200b}-\x{200d}\x{ad}]+\pL",
@@ -111,21 +112,21 @@ def _document_counts(examples: DataFrame, cells: list[str]) -> DataFrame:
     return counted.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
 
 
-def _evidence(toxic: Column, clean: Column, toxic_share: float, min_documents: int, min_precision: float) -> Column:
-    """The log-likelihood ratio against chance of a term that is frequent and precise enough, else 0."""
-    precision = toxic / (toxic + clean)
-    for_toxic = toxic * F.log(precision / toxic_share)
+def _evidence(toxic: Column, clean: Column, toxic_share: float, min_evidence: float, min_precision: float) -> Column:
+    """The log-likelihood ratio against chance of a term that is telling and precise enough, else 0."""
+    precision = F.try_divide(toxic, toxic + clean)
     for_clean = F.when(clean > 0, clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0)
-    needed = toxic_share + (1 - toxic_share) * min_precision
-    return F.when((toxic >= min_documents) & (toxic >= needed * (toxic + clean)), for_toxic + for_clean).otherwise(0.0)
+    evidence = toxic * F.log(precision / toxic_share) + for_clean
+    is_precise = precision >= toxic_share + (1 - toxic_share) * min_precision
+    return F.when((toxic >= _MIN_DOCUMENTS) & is_precise & (evidence >= min_evidence), evidence).otherwise(0.0)
 
 
 def mine_lexicon(
-    examples: DataFrame, folds: int, max_terms: int, min_documents: int = 3, min_precision: float = 0.8
+    examples: DataFrame, folds: int, max_terms: int, min_evidence: float = 6.0, min_precision: float = 0.8
 ) -> MinedLexicon:
     """The `max_terms` words and stems that best mark the `examples` (`text`, `fold`) whose `label` is 1.
 
-    A term must occur in `min_documents` of those, and its share of toxic examples must lie
+    A term needs a log-likelihood ratio of `min_evidence`, and its share of toxic examples must lie
     `min_precision` of the way from chance to certainty.
     """
     positives, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
@@ -137,7 +138,7 @@ def mine_lexicon(
         toxic, clean = (
             sum(F.col(f"{label}_{fold}") for fold in range(folds) if fold != left_out) for label in ("toxic", "clean")
         )
-        return _evidence(toxic, clean, toxic_share, min_documents, min_precision)
+        return _evidence(toxic, clean, toxic_share, min_evidence, min_precision)
 
     strongest = (
         _document_counts(examples.select(readable(), cell), cells)

@@ -43,7 +43,8 @@ def _gathered(turns: DataFrame) -> DataFrame:
 def _whole_views(turns: DataFrame) -> DataFrame:
     """One row per participant of conversations that fit one part."""
     participants = F.array_distinct(F.filter(F.col("turns.speaker"), _is_participant))
-    return _gathered(turns.withColumn("part", F.lit(0).cast("bigint"))).withColumn("perspective", F.explode(participants))
+    whole = _gathered(turns.withColumn("part", F.lit(0).cast("bigint")))
+    return whole.withColumn("perspective", F.explode(participants))
 
 
 def _split_views(turns: DataFrame, turns_per_part: int) -> DataFrame:

@@ -29,6 +29,7 @@ def _any_of(patterns: Iterable[str]) -> str:
 # Letters of scripts without case are left out, as those scripts put no spaces around a number or an address.
 _ALNUM = r"\p{Lu}\p{Ll}0-9"
 _START, _END = rf"(?<![{_ALNUM}])", rf"(?![{_ALNUM}])"
+_REST_OF_MAILBOX = rf"[{_ALNUM}._%+-]{{0,63}}+@"
 _NO_MORE_DIGITS = r"(?![.-]?\d)"
 _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", "[0-9A-Fa-f]"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
@@ -37,7 +38,7 @@ _SECRET = r"""[^\s"',;]{5,}[^\s"',;.)]"""
 
 # The written forms of identifiers. Where several fit, the first counts.
 FORMS = [
-    Form("email", "", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}"),
+    Form("email", "", rf"[{_ALNUM}]{_REST_OF_MAILBOX}(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}"),
     Form("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     Form("secret", "gh[pousr]_|xox[abps]-|sk[-_](?:live_|test_)?|Bearer ", r"[A-Za-z0-9][\w.+/=-]{18,}[A-Za-z0-9]"),
     Form("secret", rf"""{_SECRET_NAME} ?= ?["']?""", rf"""(?=[^\s"',;]*?[A-Za-z0-9]){_SECRET}"""),
@@ -58,7 +59,7 @@ GROUPED_KINDS = ["iban", "card", "ssn", "phone", "mac"]
 _LETTERS = "".join(rf"\p{{Is{script.name}}}" for script in SCRIPTS)
 _TITLE = _any_of(title for titles in TITLES.values() for title in titles) + r"\.? "
 _GIVEN_NAME = _any_of(name for script in SCRIPTS for names in script.given_names.values() for name in names)
-_NAME_WORD = rf"(?!{_TITLE})(?:O['’]|Ma?c)?[\p{{Lu}}&&[{_LETTERS}]]\p{{Ll}}{{1,40}}+(?![{_ALNUM}._%+-]{{0,63}}+@)"
+_NAME_WORD = rf"(?!{_TITLE})(?:O['’]|Ma?c)?[\p{{Lu}}&&[{_LETTERS}]]\p{{Ll}}{{1,40}}+(?!{_REST_OF_MAILBOX})"
 _NEXT_NAME_WORD = rf"(?:-| (?:\p{{Lu}}\. |{_any_of(PARTICLES)} )?){_NAME_WORD}"
 # A given name alone counts only inside a sentence, where nothing else explains its capital.
 _PERSON = _any_of(

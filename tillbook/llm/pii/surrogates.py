@@ -36,6 +36,11 @@ def _hmac(key: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _pick(options: Column | list[str], *draw: Column) -> Column:
     options = F.split(F.lit(" ".join(options)), " ") if isinstance(options, list) else options
     return F.get(options, F.pmod(F.xxhash64(*draw), F.size(options)).cast("int"))
@@ -61,7 +66,7 @@ def _name(identity: Column, gender: Column, seed: Column, attempt: Column, widen
 
     def in_script(script: Script) -> Column:
         def letter(at: Column) -> Column:
-            return F.when(at % 2 == 0, _pick([*script.consonants], seed, at)).otherwise(_pick([*script.vowels], seed, at))
+            return _pick(F.split(F.when(at % 2 == 0, script.consonants).otherwise(script.vowels), ""), seed, at)
 
         def of_gender(options: dict[str, list[str]], is_female: Column) -> Column:
             return F.when(is_female, _pick(options[FEMALE], seed)).otherwise(_pick(options[MALE], seed))
@@ -99,14 +104,11 @@ def _candidate(key: str) -> Column:
         kept = F.substr(identity, F.lit(start + 1), F.length(identity) - start - end_trim)
         return _scrambled(F.concat(kept, padding), seed)
 
-    def completed(body: Column, complete: Callable[[Column], Column]) -> Column:
-        return F.transform(F.array(body), complete)[0]
-
     # All addresses of one domain get one stand-in domain, under the same top-level domain.
     mailbox, domain = F.substring_index(identity, "@", 1), F.regexp_extract(identity, r"@.*\.", 0)
     email = F.concat(
         _scrambled(F.concat(mailbox, padding), seed),
-        completed(_hmac(key, domain), lambda domain_seed: _scrambled(domain, domain_seed)),
+        _let(_hmac(key, domain), lambda domain_seed: _scrambled(domain, domain_seed)),
         F.substring_index(identity, ".", -1),
     )
     country, network = F.substring(identity, 1, 2), F.substring(identity, 1, 1)
@@ -118,8 +120,8 @@ def _candidate(key: str) -> Column:
         "name": _name(identity, F.col("gender"), seed, attempt, widening),
         "email": email,
         "phone": phone,
-        "card": completed(F.concat(network, scrambled_from(1, 1)), lambda body: F.concat(body, luhn_digit(body))),
-        "iban": completed(scrambled_from(4), lambda account: F.concat(country, iban_digits(country, account), account)),
+        "card": _let(F.concat(network, scrambled_from(1, 1)), lambda body: F.concat(body, luhn_digit(body))),
+        "iban": _let(scrambled_from(4), lambda account: F.concat(country, iban_digits(country, account), account)),
         "ipv4": _ipv4(identity, seed, widening),
     }
     others = _scrambled(F.concat(identity, padding), seed, F.col("is_hex"))

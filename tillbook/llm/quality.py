@@ -89,7 +89,9 @@ def statistics(texts: Texts) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return dict(zip(_COUNTS, counts)), features
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, boosting: Boosting = Boosting()) -> Forest:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, boosting: Boosting = Boosting()
+) -> Forest:
     """Learn `labels.quality` (1: good) from at most `max_examples` labelled documents.
 
     Only their feature rows, one per `doc_id`, leave the executors. Without labels, the model keeps everything.

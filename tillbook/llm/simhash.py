@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillbook.llm import golay
-from tillbook.llm.corpus import document_key, shuffle_partitions, spare_name, stored
+from tillbook.llm.corpus import document_key, shuffle_partitions, stored
 from tillbook.llm.tasks import over_texts, ship_package
 from tillbook.llm.texts import Texts, bounds_of, list_bounds, owners_of, portions
 from tillbook.operators.components import component_roots
@@ -150,10 +150,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Null ids come last, and a hash of the row decides between equal ids.
     """
-    key, tie = spare_name(), spare_name()
     _, distinct = _grouped(docs, shingle_words, max_distance)
-    firsts = stored(distinct.groupBy("root").agg(F.min("first")["key"].alias(key)).select(key))
-    keyed = docs.withColumns({key: document_key(), tie: F.xxhash64(F.struct("*").cast("string"))})
-    return keep_last(keyed.select(key, tie, F.struct("*").alias("row")), [key], [tie]).join(
-        firsts, key, "left_semi"
-    ).select("row.*").drop(key, tie)
+    firsts = stored(distinct.groupBy("root").agg(F.min("first").alias("first")).select("first.key"))
+    row = F.struct("*")
+    rows = docs.select(document_key().alias("key"), row.alias("row"), F.xxhash64(row.cast("string")).alias("tie"))
+    return keep_last(rows, ["key"], ["tie"]).join(firsts, "key", "left_semi").select("row.*")

@@ -29,7 +29,9 @@ SECOND_PERSON = """you your yours yourself you're youre u ur du dich dir dein de
 
 # A word is looked up whole and by its beginnings of these lengths, which covers its other inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-_MIN_DOCUMENTS = 3
+# Abuse comes in bursts, so repeats in one text are evidence. They are limited so that no text decides alone.
+_MAX_USES_PER_TEXT = 6
+_MIN_USES = 10
 
 _OUTER_PUNCTUATION = ".,;:!?¡¿\"'“”„‘’«»()[]{}<>*_~#%&|-…"
 # Digits, signs and Cyrillic letters that pass for Latin letters, and characters slipped between letters.
@@ -90,8 +92,8 @@ class MinedLexicon:
         return strongest.T
 
 
-def _document_counts(examples: DataFrame, cells: list[str]) -> DataFrame:
-    """In how many examples each `term` occurs, with one column per `cell` of the examples."""
+def _use_counts(examples: DataFrame, cells: list[str]) -> DataFrame:
+    """How often the examples use each `term`, with one column per `cell` of the examples."""
     ship_package()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +104,7 @@ def _document_counts(examples: DataFrame, cells: list[str]) -> DataFrame:
                 terms = _terms(plain_forms(distinct)[0]).dictionary_encode()
                 of_word = terms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
                 pairs = np.sort(words.owners << 32 | of_word.take(numbers, axis=1), axis=None)
-                pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+                pairs = pairs[pairs != np.append(np.full(_MAX_USES_PER_TEXT, -1), pairs)[: len(pairs)]]
                 size = len(terms.dictionary)
                 places = batch["cell"][rows].to_numpy()[pairs >> 32] * size + (pairs & 0xFFFFFFFF)
                 counts = np.bincount(places, minlength=len(cells) * size).reshape(len(cells), size)
@@ -118,15 +120,15 @@ def _evidence(toxic: Column, clean: Column, toxic_share: float, min_evidence: fl
     for_clean = F.when(clean > 0, clean * F.log((1 - precision) / (1 - toxic_share))).otherwise(0)
     evidence = toxic * F.log(precision / toxic_share) + for_clean
     is_precise = precision >= toxic_share + (1 - toxic_share) * min_precision
-    return F.when((toxic >= _MIN_DOCUMENTS) & is_precise & (evidence >= min_evidence), evidence).otherwise(0.0)
+    return F.when((toxic >= _MIN_USES) & is_precise & (evidence >= min_evidence), evidence).otherwise(0.0)
 
 
 def mine_lexicon(
-    examples: DataFrame, folds: int, max_terms: int, min_evidence: float = 6.0, min_precision: float = 0.8
+    examples: DataFrame, folds: int, max_terms: int, min_evidence: float = 12.0, min_precision: float = 0.6
 ) -> MinedLexicon:
     """The `max_terms` words and stems that best mark the `examples` (`text`, `fold`) whose `label` is 1.
 
-    A term needs a log-likelihood ratio of `min_evidence`, and its share of toxic examples must lie
+    A term needs a log-likelihood ratio of `min_evidence`, and the toxic share of its uses must lie
     `min_precision` of the way from chance to certainty.
     """
     positives, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
@@ -141,7 +143,7 @@ def mine_lexicon(
         return _evidence(toxic, clean, toxic_share, min_evidence, min_precision)
 
     strongest = (
-        _document_counts(examples.select(readable(), cell), cells)
+        _use_counts(examples.select(readable(), cell), cells)
         .select("term", F.array(*map(without, range(folds + 1))).alias("evidence"))
         .where(F.array_max("evidence") > 0)
         .orderBy(F.array_max("evidence").desc(), "term")

@@ -42,6 +42,7 @@ FEATURE_DIRECTIONS = {
 }
 NEAR_WORDS = 4
 _FAMILY_WINDOW = 5
+_CALIBRATION_PARTS = 4
 
 
 def features_of(texts: Texts, lexicon: MinedLexicon, folds: np.ndarray | None = None) -> np.ndarray:
@@ -119,7 +120,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_terms: int = 20_000,
-    folds: int = 4,
+    folds: int = 8,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
     """Learn `labels.toxic` (1: toxic) from at most `max_examples` labelled documents.
@@ -142,8 +143,8 @@ def fit_toxicity(
         return boosting.fit(features[rows], toxic[rows], list(FEATURE_DIRECTIONS.values()), prior=0.1)
 
     unseen_margins = np.zeros(len(toxic))
-    for fold in range(folds):
-        inside = examples["fold"] == fold
+    for part in range(_CALIBRATION_PARTS):
+        inside = examples["fold"] % _CALIBRATION_PARTS == part
         unseen_margins[inside] = fitted(~inside).margins(features[inside])
     return ToxicityModel(lexicon, fitted(slice(None)), Isotonic.fit(unseen_margins, toxic))
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.forecasting.baselines import with_horizons
 from tillbook.forecasting.model import DemandModel, safety_margins, with_bake_quantity
 from tillbook.operators.enrichment import label_national_holidays
-from tillbook.operators.relational import keep_last
+from tillbook.operators.relational import as_lookup, keep_last
 from tillbook.operators.runs import is_cleared
 from tillbook.schemas import DAY, SALES_KEY, SERIES, SHOP_DAY
+from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
 
@@ -19,11 +20,10 @@ HOLDOUT_DAYS = 14
 CURRENT_DAYS = 28
 
 
-def _split(sales: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame]:
-    """The rows before the table's last `holdout_days` calendar days, and the rows within them."""
-    last_day = sales.agg(F.max(DAY)).first()[0]
-    held_out = F.col(DAY) > F.date_sub(F.lit(last_day).cast("date"), holdout_days)
-    return sales.where(~held_out), sales.where(held_out)
+def _split(sales: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame, Column]:
+    """The rows before the table's last `holdout_days` calendar days, those within them, and the day before them."""
+    cutoff = F.date_sub(F.lit(sales.agg(F.max(DAY)).first()[0]).cast("date"), holdout_days)
+    return sales.where(F.col(DAY) <= cutoff), sales.where(F.col(DAY) > cutoff), cutoff
 
 
 def _mean_error(estimate: Column) -> Column:
@@ -38,7 +38,7 @@ def demand_forecast_holdout(
     The report sets it against a baseline that predicts each product's mean.
     """
     out = Warehouse(spark, target)
-    training, held_out = _split(Inputs(spark, source).read("daily_items_sale"), holdout_days)
+    training, held_out, _ = _split(Inputs(spark, source).read("daily_items_sale"), holdout_days)
     model = DemandModel.train(training, out, "holdout_model")
     predictions = out.publish("holdout_forecast", model.predict(held_out).select(*SALES_KEY, "quantity", "predicted"))
 
@@ -71,9 +71,9 @@ def bake_quantity_forecast(
     the share of rows that they covered and their mean pinball loss.
     """
     out = Warehouse(spark, target)
-    training, held_out = _split(Inputs(spark, source).read("daily_items_sale"), holdout_days)
+    training, held_out, cutoff = _split(Inputs(spark, source).read("daily_items_sale"), holdout_days)
     model = DemandModel.train(training, out, "bake_model")
-    margins = out.publish("bake_model_margins", safety_margins(model.predict(_latest_weeks(training)), service_level))
+    margins = out.publish("bake_model_margins", safety_margins(model.predict(training), service_level, cutoff))
     planned = with_bake_quantity(model.predict(held_out), margins)
     plan = out.publish("bake_quantities", planned.select(*SALES_KEY, "quantity", "bake_quantity"))
 
@@ -86,9 +86,11 @@ def bake_quantity_forecast(
     return plan
 
 
-def _latest_weeks(training: DataFrame) -> DataFrame:
-    """The training rows that the model's levels describe, and on which its spread can be measured."""
-    return _split(training, 2 * CURRENT_DAYS)[1]
+def latest_sales(sales: DataFrame) -> DataFrame:
+    """Each product's last `CURRENT_DAYS` rows. They include every shop, and all rows of its current days."""
+    age = F.row_number().over(Window.partitionBy(SERIES).orderBy(F.desc(DAY)))
+    numbered = sales.select(*SALES_KEY, "category_name", "temperature", age.alias("age"))
+    return numbered.where(F.col("age") <= CURRENT_DAYS)
 
 
 def shop_gates(sales: DataFrame, runs: DataFrame) -> DataFrame:
@@ -139,11 +141,16 @@ def start_prediction(spark: SparkSession, source: str, target: str | None = None
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = inputs.read("daily_items_sale")
-    gates = shop_gates(sales, inputs.read("job_runs"))
-    held_back = out.publish("shops_held_back", gates.where(~F.col("cleared")).drop("cleared"))
-    out.report("start_prediction", shops_held_back=held_back.count())
-
-    wanted = coming_days(current_products(sales).join(held_back, "shop_id", "left_anti"))
-    predictions = DemandModel.train(sales, out, "demand_model", held_back).predict(wanted)
-    predicted = (F.col("predicted") * F.col("selling_rate")).alias("predicted")
-    return out.publish("forecast", predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted))
+    with Scratch(spark) as scratch:
+        latest = scratch.keep(latest_sales(sales))
+        gates = shop_gates(latest, inputs.read("job_runs"))
+        listed = out.publish("shops_held_back", gates.where(~F.col("cleared")).drop("cleared"))
+        count = listed.count()
+        out.report("start_prediction", shops_held_back=count)
+
+        held_back = as_lookup(listed.select("shop_id"), count)
+        wanted = coming_days(current_products(latest.join(held_back, "shop_id", "left_anti")))
+        predictions = DemandModel.train(sales, out, "demand_model", held_back).predict(wanted)
+        predicted = (F.col("predicted") * F.col("selling_rate")).alias("predicted")
+        forecast = predictions.select(*SERIES, F.col(DAY).alias("forecast_day"), "horizon", predicted)
+        return out.publish("forecast", forecast)

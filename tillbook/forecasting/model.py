@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import flag
-from tillbook.operators.relational import join_lookup
+from tillbook.operators.relational import as_lookup, join_lookup
 from tillbook.operators.series import WET_DAY_MM
 from tillbook.schemas import DAY, SERIES
 from tillbook.sources.folder import Scratch
@@ -32,8 +32,8 @@ _TICKS_PER_UNIT = 1024
 _BAND_DEGREES = 3
 _UNKNOWN_BAND = 999
 _LEVEL_HALF_LIFE_DAYS = 21
-# In training, a quantity counts for at most this multiple of its product's mean.
-_SPIKE_MULTIPLE = 5
+# A row of multipliers takes about as much room as this many narrow rows.
+_MULTIPLIER_ROW_WIDTH = 10
 # Ratios of actual to expected quantity are tallied in this many steps per doubling.
 _RATIO_STEPS = 64
 
@@ -57,6 +57,14 @@ def _ticks(units: Column) -> Column:
     return F.rint(units * _TICKS_PER_UNIT).cast("bigint")
 
 
+def _age_weight(last_day: Column) -> Column:
+    return F.pow(0.5, F.datediff(last_day, DAY) / _LEVEL_HALF_LIFE_DAYS)
+
+
+def _lookup(multipliers: DataFrame) -> DataFrame:
+    return as_lookup(multipliers, multipliers.count() * _MULTIPLIER_ROW_WIDTH)
+
+
 def _multiplier(factors: list[str]) -> Column:
     """The product of some factors for a row; a case that a factor has not seen counts as 1."""
     each = (F.coalesce(F.try_element_at(f"by_{factor}", factor), F.lit(1.0)) for factor in factors)
@@ -87,29 +95,25 @@ class DemandModel:
     @classmethod
     def train(cls, sales: DataFrame, out: Warehouse, name: str, held_back: DataFrame | None = None) -> "DemandModel":
         """Fit a model to the sales of all shops but those `held_back`, store it, and return it as loaded."""
-        rows, units = _with_cases(sales), F.greatest("quantity", F.lit(0))
-        actual = F.least(units, F.col("mean") * _SPIKE_MULTIPLE)
-        series = sales.groupBy(SERIES).agg(F.avg(units).alias("mean"), F.max(DAY).alias("last_day"))
         if held_back is not None:
-            series = join_lookup(series, held_back, "shop_id", "left_anti")
+            sales = sales.join(held_back, "shop_id", "left_anti")
+        of_series, units = Window.partitionBy(SERIES), F.greatest("quantity", F.lit(0))
+        rows = _with_cases(sales).withColumns(
+            {"mean": F.avg(units).over(of_series), "last_day": F.max(DAY).over(of_series)}
+        )
         with Scratch(out.spark) as scratch:
-            series = scratch.keep(series)
-            cells = scratch.keep(
-                rows.join(series, SERIES)
-                .groupBy(*FACTORS, *_ALL_FACTORS)
-                .agg(F.sum(_ticks(actual)).alias("actual"), F.sum(_ticks(F.col("mean"))).alias("expected"))
-            )
-            shops = out.publish(f"{name}_shops", _fit_factors(cells, "shop_id"))
+            totals = F.sum(_ticks(units)).alias("actual"), F.sum(_ticks(F.col("mean"))).alias("expected")
+            cells = scratch.keep(rows.groupBy(*FACTORS, *_ALL_FACTORS).agg(*totals))
+            shops = _lookup(out.publish(f"{name}_shops", _fit_factors(cells, "shop_id")))
             explained = (F.col("expected") * _multiplier(FACTORS["shop_id"])).cast("bigint")
             cells = cells.join(shops, "shop_id").withColumn("expected", explained)
-            categories = out.publish(f"{name}_categories", _fit_factors(cells, "category"))
-
-            # The level is what the factors leave unexplained, with recent days counting most. Shop
-            # multipliers reach the rows by way of their product, which saves shuffling them again.
-            weight = F.pow(0.5, F.datediff("last_day", DAY) / _LEVEL_HALF_LIFE_DAYS)
-            level = F.try_divide(F.sum(_ticks(weight * actual)), F.sum(_ticks(weight * _multiplier(_ALL_FACTORS))))
-            described = rows.join(series.join(shops, "shop_id"), SERIES).join(categories, "category")
-            out.publish(f"{name}_levels", described.groupBy(SERIES).agg(level.alias("level")))
+            categories = _lookup(out.publish(f"{name}_categories", _fit_factors(cells, "category")))
+
+        # The level is what the factors leave unexplained, with recent days counting most.
+        weight = _age_weight(F.col("last_day"))
+        level = F.try_divide(F.sum(_ticks(weight * units)), F.sum(_ticks(weight * _multiplier(_ALL_FACTORS))))
+        described = rows.join(shops, "shop_id").join(categories, "category")
+        out.publish(f"{name}_levels", described.groupBy(SERIES).agg(level.alias("level")))
         return cls.load(out, name)
 
     @classmethod
@@ -125,7 +129,7 @@ class DemandModel:
         mean_level = F.try_divide(F.sum(_ticks(F.col("level"))), F.count("level") * _TICKS_PER_UNIT)
         shops = self.shops.join(self.levels.groupBy("shop_id").agg(mean_level.alias("shop_level")), "shop_id")
         levelled = _with_cases(rows).join(self.levels, SERIES, "left")
-        described = join_lookup(levelled, shops, "shop_id", "left").join(self.categories, "category", "left")
+        described = join_lookup(levelled, shops, "shop_id", "left").join(_lookup(self.categories), "category", "left")
         level = F.coalesce("level", "shop_level", self.levels.agg(mean_level).scalar(), F.lit(0.0))
         return described.select(*rows.columns, (level * _multiplier(_ALL_FACTORS)).alias("predicted"))
 
@@ -134,17 +138,19 @@ def _with_size_class(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("size_class", F.floor(F.log2(F.col("predicted") + 1)))
 
 
-def safety_margins(predictions: DataFrame, service_level: float) -> DataFrame:
+def safety_margins(predictions: DataFrame, service_level: float, last_day: Column) -> DataFrame:
     """The multiple of `predicted` that covered `quantity` in the given share of rows, per size class.
 
     Small sellers vary more in proportion than large ones, hence a margin per doubling of the
-    prediction. The quantile is read from a histogram, of which each class has a few hundred lines.
+    prediction. Every row counts, but like the levels, the margins weigh it by its age at `last_day`.
+    The quantile is read from a histogram, of which each class has a few hundred lines.
     """
     ratio = F.greatest("quantity", F.lit(0)) / F.col("predicted")
     step = F.ceil(F.log2(ratio + 1) * _RATIO_STEPS).alias("step")
-    tally = _with_size_class(predictions.where(F.col("predicted") > 0)).groupBy("size_class", step).count()
+    weight = F.sum(_ticks(_age_weight(last_day)) + 1).alias("weight")
+    tally = _with_size_class(predictions.where(F.col("predicted") > 0)).groupBy("size_class", step).agg(weight)
     in_class = Window.partitionBy("size_class")
-    share = F.sum("count").over(in_class.orderBy("step")) / F.sum("count").over(in_class)
+    share = F.sum("weight").over(in_class.orderBy("step")) / F.sum("weight").over(in_class)
     enough = tally.withColumn("share", share).where(F.col("share") >= service_level)
     return enough.groupBy("size_class").agg((F.pow(2.0, F.min("step") / _RATIO_STEPS) - 1).alias("margin"))
 

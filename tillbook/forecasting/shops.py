@@ -2,11 +2,10 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.forecasting.clustering import k_means
 from tillbook.functions.dates import weekday_from_sunday
 from tillbook.functions.numbers import flag
 from tillbook.operators.series import shop_day_totals
@@ -17,8 +16,6 @@ from tillbook.sources.warehouse import Warehouse
 
 __all__ = ["shop_demand_regression", "shop_pattern_clusters"]
 
-_SHOPS_PER_TASK = 100_000
-
 
 def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
@@ -90,18 +87,6 @@ def weekly_profiles(sales: DataFrame) -> DataFrame:
     return sales.where(quantity > 0).groupBy("shop_id").agg(F.array(*shares).alias("profile"))
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
-    shops = profiles.count()
-    if min(shops, clusters) < 2:
-        return profiles.withColumn("cluster_no", F.lit(0))
-    # K-means draws its first centres partition by partition. A layout that depends only on the
-    # data makes the clusters the same on any cluster and for any order of the input.
-    laid_out = profiles.repartition(shops // _SHOPS_PER_TASK + 1, "shop_id").sortWithinPartitions("shop_id")
-    points = laid_out.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, predictionCol="cluster_no", seed=1, initSteps=3, tol=1e-6, maxIter=300)
-    return k_means.fit(points).transform(points).drop("features")
-
-
 def shop_pattern_clusters(
     spark: SparkSession, source: str, target: str | None = None, *, clusters: int = 4
 ) -> DataFrame:
@@ -110,7 +95,7 @@ def shop_pattern_clusters(
     The mean profile of each cluster is written to the table `shop_cluster_centres`.
     """
     profiles = checkpointed(weekly_profiles(Inputs(spark, source).read("daily_items_sale")))
-    assigned = _assign_clusters(profiles, clusters)
+    assigned = checkpointed(profiles.withColumn("cluster_no", k_means(profiles, "shop_id", "profile", clusters)))
     centre = F.array(*(F.avg(F.col("profile")[n]) for n in range(7)))
     means = assigned.groupBy("cluster_no").agg(F.count("*").alias("shop_count"), centre.alias("centre"))
     centres = Warehouse(spark, target).publish("shop_cluster_centres", means)

@@ -1,11 +1,16 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.schemas import Schema
 from tillbook.session import checkpointed
 
+# This many narrow rows take about 100 MB in an executor's memory.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types; absent ones hold nulls."""
@@ -48,6 +53,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: s
     return rows.join(lookup.hint("rebalance"), key, how)
 
 
+def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
+    """At most `row_count` narrow rows as the small side of a join: broadcast if few, else as in `join_lookup`."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("rebalance")
+
+
+def with_row_count(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives their number once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def in_stretches(rows: DataFrame, order: list[str]) -> DataFrame:
     """Cut the rows, sorted by `order`, into stretches of about equal size, numbered in `stretch`.
 

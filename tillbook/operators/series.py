@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import weekday_from_sunday
 from tillbook.functions.numbers import flag
+from tillbook.operators.relational import join_lookup
 from tillbook.schemas import DAY, FLAGS, SALES_KEY, SERIES, SHOP_DAY, WEATHER
 
 WET_DAY_MM = 1
@@ -21,59 +22,71 @@ def shop_day_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _trading_days(sales: DataFrame) -> DataFrame:
-    """Per shop day, the greatest value of each weather column and flag, and the bit mask `traded`.
+def _calendars(sales: DataFrame) -> DataFrame:
+    """Per shop its `calendar`: the trading days in order, with the greatest value of each weather column and flag.
 
-    Bit `n` of the mask is set if the shop also traded `n` days earlier.
+    `within_<n>` counts the trading days among the preceding `n` days, and `has_lag_<n>` says whether the
+    earliest of those was one.
     """
     days = sales.groupBy(SHOP_DAY).agg(*(F.max(name).alias(name) for name in WEATHER | FLAGS))
-    preceding = Window.partitionBy("shop_id").orderBy(F.unix_date(DAY)).rangeBetween(-max(MEAN_DAYS), -1)
-    traded = F.expr(f"aggregate(earlier, 0L, (mask, day) -> mask | shiftleft(1L, datediff({DAY}, day)))")
-    return days.withColumn("earlier", F.collect_list(DAY).over(preceding)).select(*days.columns, traded.alias("traded"))
+    by_day = Window.partitionBy("shop_id").orderBy(F.unix_date(DAY))
+    described = days.withColumns(
+        {f"within_{n}": F.count("*").over(by_day.rangeBetween(-n, -1)).cast("int") for n in {*LAG_DAYS, *MEAN_DAYS}}
+        | {f"has_lag_{n}": F.count("*").over(by_day.rangeBetween(-n, -n)) > 0 for n in LAG_DAYS}
+    )
+    day = F.struct(*described.drop("shop_id").columns)
+    return described.groupBy("shop_id").agg(F.sort_array(F.collect_list(day)).alias("calendar"))
 
 
-def _calendar_days(sales: DataFrame) -> DataFrame:
-    """A row for every calendar day from a product's first sale to its last, with `units_before` it."""
-    by_day = Window.partitionBy(SERIES).orderBy(DAY)
-    stretches = sales.select(
-        *SALES_KEY,
-        "quantity",
-        F.sum("quantity").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("units_so_far"),
-        F.coalesce(F.datediff(F.lead(DAY).over(by_day), DAY) - 1, F.lit(0)).alias("days_to_fill"),
-    )
-    offset = F.col("offset")
-    quantity = F.when(offset == 0, F.col("quantity")).otherwise(0)
-    return stretches.withColumn("offset", F.explode(F.sequence(F.lit(0), "days_to_fill"))).select(
-        *SERIES,
-        F.date_add(DAY, offset).alias(DAY),
-        quantity.alias("quantity"),
-        (offset > 0).alias("was_filled"),
-        (F.col("units_so_far") - quantity).alias("units_before"),
+def _filled_series(sales: DataFrame) -> DataFrame:
+    """Per product, the `span` of its shop's calendar from its first sale to its last, and its `history` over that."""
+
+    def entry(day: Column, quantity: Column, was_filled: bool) -> Column:
+        return F.struct(day.alias(DAY), quantity.alias("quantity"), F.lit(was_filled).alias("was_filled"))
+
+    # Partial lists would be as large as the rows themselves, so the rows are shuffled as they are.
+    sold = (
+        sales.repartition(*SERIES)
+        .groupBy(SERIES)
+        .agg(
+            F.collect_list(entry(F.col(DAY), F.col("quantity"), False)).alias("sold"),
+            F.min(DAY).alias("first_day"),
+            F.max(DAY).alias("last_day"),
+        )
     )
+    span = F.filter("calendar", lambda day: day[DAY].between(F.col("first_day"), F.col("last_day")))
+    unsold = F.transform(F.array_except(f"span.{DAY}", f"sold.{DAY}"), lambda day: entry(day, F.lit(0), True))
+    spanned = join_lookup(sold, _calendars(sales), "shop_id").withColumn("span", span)
+    return spanned.select(*SERIES, "span", F.sort_array(F.concat("sold", unsold)).alias("history"))
 
 
 def feature_table(sales: DataFrame) -> DataFrame:
     """A row per product and trading day of its span, with lags, trailing means and day features.
 
-    A trading day without a sale has quantity 0 and `was_filled`. Lags and sums are taken over all
-    calendar days, where they are plain row offsets in one shuffle. The join that then drops the
-    closed days also tells which of the earlier days count.
+    A trading day without a sale has quantity 0 and `was_filled`. Closed days are never generated: the
+    calendar says how many trading days back a lag or a mean reaches. The sales are shuffled once, and
+    the shop's trading days bound each product's list.
     """
-    by_day = Window.partitionBy(SERIES).orderBy(DAY)
-    history = _calendar_days(sales).withColumns(
-        {"age": F.row_number().over(by_day) - 1}
-        | {f"lag_{days}": F.lag("quantity", days).over(by_day) for days in LAG_DAYS}
-        | {f"sum_{days}": F.col("units_before") - F.lag("units_before", days, 0).over(by_day) for days in MEAN_DAYS}
+    each_day = F.posexplode(F.arrays_zip("span", "history")).alias("place", "today")
+    days = (
+        _filled_series(sales)
+        .withColumn("quantities", F.col("history.quantity").cast("array<bigint>"))
+        .select(*SERIES, "quantities", each_day)
+        .select("*", "today.span.*", "today.history.quantity", "today.history.was_filled")
     )
 
-    def lag(days: int) -> Column:
-        return F.when(F.bit_get("traded", F.lit(days)) == 1, F.col(f"lag_{days}")).alias(f"lag_{days}")
+    def earlier(trading_days: Column | int) -> Column:
+        return F.get("quantities", F.col("place") - trading_days)
+
+    def lag(n: int) -> Column:
+        return F.when(F.col(f"has_lag_{n}"), earlier(F.col(f"within_{n}"))).cast("int").alias(f"lag_{n}")
 
-    def mean(days: int) -> Column:
-        within_reach = F.expr(f"traded % shiftleft(2L, least(age, {days}))")
-        return F.try_divide(f"sum_{days}", F.bit_count(within_reach)).alias(f"mean_{days}")
+    def mean(n: int) -> Column:
+        reach = F.least(f"within_{n}", "place")
+        total = sum(F.when(reach >= back, earlier(back)).otherwise(0) for back in range(1, n + 1))
+        return F.try_divide(total, reach).alias(f"mean_{n}")
 
-    return history.join(_trading_days(sales), SHOP_DAY).select(
+    return days.select(
         *SALES_KEY,
         "quantity",
         "was_filled",

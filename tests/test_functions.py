@@ -126,6 +126,13 @@ def test_only_named_zones_are_valid(spark):
     check(spark, dates.zone_or_default, invalid | {"Australia/Perth": "Australia/Perth", "UTC": "UTC"})
 
 
+def test_zones_with_short_names_keep_their_own_day(spark):
+    def day_there(zone):
+        return dates.local_day(F.lit("2025-07-02 04:30").cast("timestamp_ntz"), dates.zone_or_default(zone))
+
+    check(spark, day_there, dict.fromkeys(["EST", "MST", "HST"], date(2025, 7, 1)) | {"EST5EDT": date(2025, 7, 2)})
+
+
 def test_iso_instants_agree_with_python(spark):
     whole = datetime(2025, 3, 4, 5, 6, 7, tzinfo=UTC)
     before_1970 = whole.replace(year=1969, microsecond=1)
@@ -163,15 +170,15 @@ def test_quantities_agree_with_exact_decimals(spark, texts):
         assert reading == {"units": fitting, "is_number": number is not None, "truncated": units != (number or 0)}
 
 
-@pytest.mark.parametrize("places", [6, 12])
+@pytest.mark.parametrize("places", [6, 20])
 def test_fixed_point_reads_doubles_as_the_decimals_they_were_written_as(spark, places):
-    written = ["2.675", "-0.0000005", "0.0000004999", "0.30000000000000004", "123456.7890125", "1e-30", "0"]
-    scaled = {
-        float(each): int(decimal.Decimal(each).scaleb(places).to_integral_value(decimal.ROUND_HALF_UP))
-        for each in written
+    written = ["2.675", "-0.0000005", "0.0000004999", "0.30000000000000004", "123456.7890125", "1e-30", "0", "-9e11"]
+    rounded = {
+        float(each): decimal.Decimal(each).scaleb(places).to_integral_value(decimal.ROUND_HALF_UP) for each in written
     }
-    unfit = dict.fromkeys([1e300, float("inf"), None])
-    check(spark, lambda value: numbers.fixed_point(value, places), scaled | unfit, "double")
+    parts = {value: [*map(int, divmod(exact.scaleb(20 - places), 10**14))] for value, exact in rounded.items()}
+    unfit = dict.fromkeys([1e300, float("inf"), None], [None, None])
+    check(spark, lambda value: F.array(*numbers.fixed_point(value, places)), parts | unfit, "double")
 
 
 def test_easter_agrees_with_dateutil(spark):

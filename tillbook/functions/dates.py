@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 DEFAULT_TIME_ZONE = "Australia/Sydney"
 MICROS_PER_SECOND = 1_000_000
 
+# IANA names that Java's copy of the database leaves out, with zones that have the same rules.
+_ZONE_ALIASES = {
+    "EST": "Etc/GMT+5",
+    "MST": "Etc/GMT+7",
+    "HST": "Etc/GMT+10",
+    "GMT+0": "Etc/GMT",
+    "GMT-0": "Etc/GMT",
+    "ROC": "Asia/Taipei",
+}
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -60,7 +70,8 @@ def parse_instant(text: Column) -> Column:
 
 
 def zone_or_default(zone: Column, default: str = DEFAULT_TIME_ZONE) -> Column:
-    """The zone if it is an IANA name that Spark can convert to, and `default` otherwise."""
+    """An IANA zone under a name that Spark can convert to, and `default` for anything else."""
+    zone = F.coalesce(*(F.when(zone == alias, name) for alias, name in _ZONE_ALIASES.items()), zone)
     rules = F.try_reflect(F.lit("java.time.zone.ZoneRulesProvider"), F.lit("getRules"), zone, F.lit(False))
     return F.when(rules.isNotNull(), zone).otherwise(default)
 

@@ -4,6 +4,8 @@ Numbers are taken apart as digits rather than cast to a double, which would roun
 `0.99999999999999999999` up to 1 and would accept Java literals such as `5d`.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,16 +65,29 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def fixed_point(value: Column, places: int) -> Column:
-    """A double, read as a decimal of `places` places, in units of its last place; null if too large.
+def fixed_point(value: Column, places: int) -> tuple[Column, Column]:
+    """A double, read as a decimal of up to 20 `places`, as two integers: its millionths, and the rest in 20th places.
 
-    The cast to decimal is slow, so it is kept for values that scaling does not convert exactly.
+    Both are null from a trillion up. The cast to decimal is slow, so it is kept for values that
+    scaling does not convert exactly.
     """
-    scale = 10**places
-    scaled = F.rint(value * scale)
-    is_exact = (F.abs(scaled) < 10**_DOUBLE_DIGITS) & (scaled / scale == value)
-    by_decimal = value.try_cast(f"decimal(18,{places})") * F.lit(scale).cast(f"decimal({places + 1},0)")
-    return F.when(is_exact, scaled.cast("bigint")).otherwise(by_decimal.cast("bigint"))
+    scaled = F.rint(value * 10**6)
+    is_exact = (F.abs(scaled) < 10**_DOUBLE_DIGITS) & (scaled / 10**6 == value)
+    in_units = value.try_cast(f"decimal({12 + places},{places})").cast("decimal(32,20)")
+    in_millionths = in_units * F.lit(10**6).cast("decimal(7,0)")
+    rest = (in_millionths % 1).cast("decimal(14,14)") * F.lit(10**14).cast("decimal(15,0)")
+    return (
+        F.when(is_exact, scaled.cast("bigint")).otherwise(in_millionths.cast("bigint")),
+        F.when(is_exact, 0).otherwise(rest.cast("bigint")),
+    )
+
+
+def exact_sum(millionths: Column | str, rest: Column | str) -> Column:
+    """An aggregate: the decimal sum of `fixed_point` values, or null if there are none or it overflows."""
+    coarse, fine = (F.try_sum(part).cast("decimal(19,0)") for part in (millionths, rest))
+    millionth = F.lit(Decimal("1e-6"))
+    fine_millionths = (fine * F.lit(Decimal("1e-14"))).cast("decimal(19,14)")
+    return (coarse * millionth).cast("decimal(19,6)") + fine_millionths * millionth
 
 
 def flag(condition: Column) -> Column:

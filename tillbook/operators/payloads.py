@@ -1,5 +1,6 @@
 """Checking and unpacking of the weather archive's JSON responses."""
 
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -13,20 +14,23 @@ HTTP_OK = 200
 USABLE = "usable"
 
 _VARIABLE_LISTS = ", ".join(f"{name}: array<double>" for name in HOURLY_VARIABLES)
-PAYLOAD_SCHEMA = f"struct<hourly: struct<time: array<string>, {_VARIABLE_LISTS}>>"
+# A member name that no payload can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_BODY_SCHEMA = f"struct<hourly: struct<time: array<string>, {_VARIABLE_LISTS}>, {_SEAL}: boolean>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def _enclosed(payload: Column) -> Column:
-    """The payload inside a larger document. Spark's parsers would overlook text after its end."""
-    return F.concat(F.lit('{"bodies":['), payload, F.lit('],"complete":true}'))
+    """The payload in a list between two seals. Spark's parsers would overlook text after its end."""
+    seal = f'{{"{_SEAL}":true}}'
+    return F.concat(F.lit(f'{{"bodies":[{seal},'), payload, F.lit(f",{seal}]}}"))
 
 
 def _hourly_lists(parsed: Column) -> Column:
     """The `hourly` object of a payload that is one JSON value of the declared schema; else null."""
-    fits = parsed["complete"] & parsed["misfit"].isNull() & (F.array_size(parsed["bodies"]) == 1)
-    return F.when(fits, F.get(parsed["bodies"], 0)["hourly"])
+    first, body, last = (F.get(parsed["bodies"], place) for place in range(3))
+    return F.when(first[_SEAL] & last[_SEAL] & parsed["misfit"].isNull(), body["hourly"])
 
 
 def _payload_fault(payload: Column) -> Column:
@@ -36,13 +40,10 @@ def _payload_fault(payload: Column) -> Column:
     def type_at(path: str) -> Column:
         return F.coalesce(F.schema_of_variant(F.try_variant_get(document, path, "variant")), F.lit("ABSENT"))
 
-    is_object = (
-        type_at("$.bodies[0]").startswith("OBJECT")
-        & (type_at("$.bodies[1]") == "ABSENT")
-        & (type_at("$.complete") == "BOOLEAN")
-    )
-    hourly, times = type_at("$.bodies[0].hourly"), type_at("$.bodies[0].hourly.time")
-    empty_list = times.startswith("ARRAY") & (type_at("$.bodies[0].hourly.time[0]") == "ABSENT")
+    first_seal, last_seal = (type_at(f"$.bodies[{place}].{_SEAL}") == "BOOLEAN" for place in (0, 2))
+    is_object = type_at("$.bodies[1]").startswith("OBJECT") & first_seal & last_seal
+    hourly, times = type_at("$.bodies[1].hourly"), type_at("$.bodies[1].hourly.time")
+    empty_list = times.startswith("ARRAY") & (type_at("$.bodies[1].hourly.time[0]") == "ABSENT")
     no_times = hourly.startswith("OBJECT") & (times.isin("ABSENT", "VOID") | empty_list)
     return F.when(~is_object, "bad_json").when(hourly.isin("ABSENT", "VOID") | no_times, "empty").otherwise("malformed")
 
@@ -55,7 +56,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     status, lists, times = F.col("http_status"), F.col("_lists"), F.col("_lists.time")
     body = F.when(status == HTTP_OK, _enclosed(F.col("payload")))
-    parsed = F.from_json(body, f"bodies array<{PAYLOAD_SCHEMA}>, complete boolean, misfit string", _STRICT_JSON)
+    parsed = F.from_json(body, f"bodies array<{_BODY_SCHEMA}>, misfit string", _STRICT_JSON)
 
     parallel = (lists[name].isNull() | (F.array_size(lists[name]) == F.array_size(times)) for name in HOURLY_VARIABLES)
     usable = are_local_minutes(times) & reduce(and_, parallel)

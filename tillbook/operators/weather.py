@@ -1,5 +1,6 @@
 """Daily weather from hourly readings."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 from operator import and_, or_
@@ -7,7 +8,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import finite, fixed_point
+from tillbook.functions.numbers import exact_sum, finite, fixed_point
 from tillbook.operators.payloads import check_responses, unpack_hours
 from tillbook.operators.relational import keep_last
 from tillbook.schemas import DAY, HOURLY_VARIABLES, SHOP_DAY, WEATHER
@@ -15,9 +16,9 @@ from tillbook.schemas import DAY, HOURLY_VARIABLES, SHOP_DAY, WEATHER
 # The hourly variable behind each daily measure.
 _MEASURES = {"temperature": "temperature_2m", "humidity": "relative_humidity_2m", "precipitation": "precipitation"}
 
-# The decimal places to which a reading counts; the archive's are far more than it ever gives.
+# The decimal places to which a reading counts; the archive's hold all 17 digits of a double.
 _SENSOR_PLACES = 6
-_ARCHIVE_PLACES = 12
+_ARCHIVE_PLACES = 20
 
 
 def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
@@ -30,33 +31,30 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     Summing per code first finds the prevailing code with a plain hash aggregate; Spark's `mode`
     would keep a map per group and fall back to sorting all readings.
     """
-    scaled = hours.withColumns({f"_{name}": fixed_point(F.col(hourly), places) for name, hourly in _MEASURES.items()})
-    per_code = scaled.groupBy(*group, DAY, "weathercode").agg(
+    parts = {name: (f"_{name}_millionths", f"_{name}_rest") for name in _MEASURES}
+    for name, hourly in _MEASURES.items():
+        hours = hours.withColumns(dict(zip(parts[name], fixed_point(F.col(hourly), places))))
+    per_code = hours.groupBy(*group, DAY, "weathercode").agg(
         F.count("*").alias("readings"),
-        *(F.try_sum(f"_{name}").alias(f"{name}_sum") for name in _MEASURES),
-        *(F.count(f"_{name}").alias(f"{name}_scaled") for name in _MEASURES),
+        *(exact_sum(*parts[name]).alias(f"{name}_sum") for name in _MEASURES),
+        *(F.count(parts[name][0]).alias(f"{name}_scaled") for name in _MEASURES),
         *(F.count(hourly).alias(f"{name}_count") for name, hourly in _MEASURES.items()),
     )
 
-    def stored(name: str, value: Column) -> Column:
+    def stored(name: str, divisor: str, without_values: int | None = None) -> Column:
+        """The day's sum over `divisor`. Cutting it to thousandths cannot move it across a half of a hundredth."""
+        thousandths = F.expr(f"try_cast(try_sum({name}_sum) AS decimal(35,20)) div 0.001 div {divisor}")
+        thousandths = F.when(F.sum(f"{name}_count") > 0, thousandths).otherwise(without_values)
+        exact = thousandths.cast("decimal(19,0)") * F.lit(Decimal("0.001"))
         summed = F.sum(F.nvl2(f"{name}_sum", f"{name}_scaled", F.lit(0)))
-        exact = value.cast("decimal(19,0)") * F.lit(Decimal(10) ** -places)
         return F.when(summed == F.sum(f"{name}_count"), exact.try_cast(WEATHER[name])).alias(name)
 
-    def mean(name: str) -> Column:
-        # Cutting the quotient toward zero cannot move it across a half, so its rounding stays exact.
-        return stored(name, F.expr(f"try_sum({name}_sum) div nullif(sum({name}_count), 0)"))
-
-    def total(name: str) -> Column:
-        return stored(name, F.when(F.sum(f"{name}_count") > 0, F.try_sum(f"{name}_sum")).otherwise(0))
-
     # More readings first, then the smaller code. As a struct, this order would need a sort aggregate.
     prevalence = F.col("readings").cast("decimal(19,0)") * 2**32 - F.col("weathercode")
     return per_code.groupBy(*group, DAY).agg(
         F.max_by("weathercode", prevalence).alias("weather_code"),
-        mean("temperature"),
-        mean("humidity"),
-        total("precipitation"),
+        *(stored(name, f"nullif(sum({name}_count), 0)") for name in ("temperature", "humidity")),
+        stored("precipitation", "1", without_values=0),
         F.sum("readings").alias("readings"),
     )
 
@@ -73,10 +71,10 @@ def daily_from_feed(feed: DataFrame) -> DataFrame:
     return daily_rollup(readings, ["shop_id"], _SENSOR_PLACES)
 
 
-def response_days(responses: DataFrame) -> DataFrame:
-    """Daily weather per archive response. An unusable one has a single row with a null day."""
+def response_days(responses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Daily weather per archive response and `per`. An unusable response has a single row with a null day."""
     hours = unpack_hours(check_responses(responses))
-    return daily_rollup(hours, ["fetch_id", "shop_id", "fetched_at", "outcome"], _ARCHIVE_PLACES)
+    return daily_rollup(hours, ["fetch_id", "shop_id", "fetched_at", "outcome", *per], _ARCHIVE_PLACES)
 
 
 def latest_weather(days: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from tillbook.functions.numbers import parse_quantity
 from tillbook.functions.text import NO_VARIATION, null_if_missing, strip, variation_or_default
 from tillbook.operators.headers import ACCEPTED_HEADERS, map_headers
 from tillbook.operators.relational import keep_last
-from tillbook.operators.shops import with_time_zone
-from tillbook.schemas import CLEAN_SALES, DAY, SALES_KEY
+from tillbook.schemas import CLEAN_SALES, DAY, SALES_KEY, SHOP_DAY
 from tillbook.sources.delimited import most_frequent_delimiter, split_files, split_records, unquote
 
 ACCEPTED = "ok"
@@ -43,13 +42,13 @@ def is_csv(file_name: Column) -> Column:
     return file_name.rlike(r"(?i)\.csv\z")
 
 
-def field_records(
+def written_records(
     uploads: DataFrame, choose_delimiter: Callable[[Column], Column] = most_frequent_delimiter
 ) -> DataFrame:
-    """One row per record with the text of each sales field, and the faults seen so far.
+    """One row per record with the text of each sales field, null if it has no cell, and the faults seen so far.
 
     A fault is a boolean column named as in `REJECTIONS`. An upload without records has one row
-    with a null `record_no`.
+    with a null `record_no`. If the uploads have a `time_zone`, their records keep it.
     """
     lacks_field = F.array_size("missing_fields") > 0
     headers_seen = F.array_join(F.slice("clean_headers", 1, HEADERS_REPORTED), ", ")
@@ -58,6 +57,7 @@ def field_records(
         "upload_id",
         "shop_id",
         "received_at",
+        *({"time_zone"} & set(uploads.columns)),
         (~is_csv(F.col("file_name"))).alias("not_csv"),
         F.col("header").isNull().alias("unreadable"),
         "header_clash",
@@ -74,12 +74,18 @@ def field_records(
     return (
         split_records(files)
         .withColumns(cells | {"long_row": F.array_size("cells") > F.col("width")})
-        .withColumns({field: null_if_missing(F.col(field)) for field in ACCEPTED_HEADERS})
-        .withColumnRenamed(DAY, "day_text")
         .drop("cells", "column_of", "width")
     )
 
 
+def field_records(
+    uploads: DataFrame, choose_delimiter: Callable[[Column], Column] = most_frequent_delimiter
+) -> DataFrame:
+    """The `written_records` with nulls for missing-value tokens, and the day as `day_text`."""
+    known = {field: null_if_missing(F.col(field)) for field in ACCEPTED_HEADERS}
+    return written_records(uploads, choose_delimiter).withColumns(known).withColumnRenamed(DAY, "day_text")
+
+
 def typed_records(records: DataFrame, written_day: Column) -> DataFrame:
     """Give `field_records` their types, and add the faults `bad_date` and `bad_quantity`.
 
@@ -120,26 +126,35 @@ def verdicts(records: DataFrame) -> DataFrame:
     return judged.withColumn("record_count", F.when(was_read, F.col("record_count")))
 
 
-def _with_sale_day(records: DataFrame, shops: DataFrame) -> DataFrame:
-    day = F.coalesce("written_day", local_day(F.col("sold_at"), F.col("time_zone")))
-    return with_time_zone(records, shops).withColumn(DAY, day)
+def _with_sale_day(records: DataFrame) -> DataFrame:
+    return records.withColumn(DAY, F.coalesce("written_day", local_day(F.col("sold_at"), F.col("time_zone"))))
+
+
+def sale_records(records: DataFrame) -> DataFrame:
+    """The `typed_records` that name an item, as sales rows dated in their `time_zone`. Keys may still repeat."""
+    named = _with_sale_day(records.dropna(subset="item_name")).withColumn("quantity", F.col("quantity.units"))
+    return named.select("upload_id", "received_at", "record_no", *CLEAN_SALES)
 
 
-def clean_rows(records: DataFrame, judged: DataFrame, shops: DataFrame) -> DataFrame:
+def clean_rows(records: DataFrame, judged: DataFrame) -> DataFrame:
     """The sales rows of accepted uploads: per upload and key, the last record that names an item."""
     accepted = judged.where(F.col("verdict") == ACCEPTED).select("upload_id")
-    usable = records.where(F.col("item_name").isNotNull()).join(accepted, "upload_id", "left_semi")
-    rows = _with_sale_day(usable, shops).withColumn("quantity", F.col("quantity.units"))
-    return keep_last(rows.select("upload_id", "received_at", "record_no", *CLEAN_SALES), _UPLOAD_KEY, ["record_no"])
+    return keep_last(sale_records(records).join(accepted, "upload_id", "left_semi"), _UPLOAD_KEY, ["record_no"])
+
+
+def rows_per_day(sales: DataFrame) -> DataFrame:
+    """Per upload and day of `sale_records`, the number of clean `rows`. A file bounds each set of products."""
+    products = F.collect_set(F.struct("item_name", "variation_id"))
+    return sales.groupBy("upload_id", "received_at", *SHOP_DAY).agg(F.size(products).alias("rows"))
 
 
-def cleaning_losses(records: DataFrame, shops: DataFrame) -> DataFrame:
+def cleaning_losses(records: DataFrame) -> DataFrame:
     """Per accepted upload, how many records cleaning drops and how many kept values it alters."""
 
     def last_record_has(trait: Column) -> Column:
         return F.max(F.when(trait, F.col("record_no"))) == F.max("record_no")
 
-    keys = _with_sale_day(records, shops).groupBy(_UPLOAD_KEY).agg(
+    keys = _with_sale_day(records).groupBy(_UPLOAD_KEY).agg(
         _first_fault().alias("fault"),
         F.count("record_no").alias("records"),
         last_record_has(~F.col("quantity.is_number")).alias("zeroed"),
@@ -179,7 +194,7 @@ def rejection_text(verdict: Column) -> Column:
 
 
 def with_reasons(judged: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to `verdicts` a `reason` for the sender, naming the absent columns or the first bad dates."""
+    """Add to rejecting `verdicts` a `reason` for the sender, naming the absent columns or the first bad dates."""
     absent = records.where(F.col("missing_column") & (F.coalesce("record_no", F.lit(1)) == 1)).select(
         "upload_id", F.lit("missing_column").alias("verdict"), F.col("header_note").alias("detail")
     )
@@ -191,7 +206,8 @@ def with_reasons(judged: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.lit("bad_date").alias("verdict"), F.array_join(examples, ", ").alias("detail"))
     )
     detailed = judged.join(absent.unionByName(undated), ["upload_id", "verdict"], "left")
-    return detailed.withColumn("reason", F.concat_ws(": ", rejection_text(F.col("verdict")), "detail")).drop("detail")
+    reason = F.concat_ws(": ", rejection_text(F.col("verdict")), "detail")
+    return detailed.withColumn("reason", F.when(F.col("verdict") != ACCEPTED, reason)).drop("detail")
 
 
 def missing_columns(uploads: DataFrame) -> DataFrame:

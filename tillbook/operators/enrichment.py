@@ -68,10 +68,15 @@ def overwrite_days(sales: DataFrame, values: DataFrame, columns: Iterable[str])
     return _take_bundle(sales.join(_bundled(values, columns, "_new"), SHOP_DAY, "left"), columns, "_new")
 
 
-def day_features(days: DataFrame, weather: DataFrame, shops: DataFrame, events: DataFrame) -> DataFrame:
-    """Per shop day the struct `flags`, and the struct `weather`, null if none is known."""
+def with_weather(days: DataFrame, weather: DataFrame, key: list[str] = SHOP_DAY) -> DataFrame:
+    """Add the struct `weather`, null where none is known."""
+    return days.join(weather.select(*key, F.struct(*WEATHER).alias("weather")), key, "left")
+
+
+def day_features(days: DataFrame, shops: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the struct `flags` to distinct shop days that went through `with_weather`."""
     labelled = label_local_events(label_national_holidays(days), shops, events)
-    return _bundled(labelled, FLAGS, "flags").join(_bundled(weather, WEATHER, "weather"), SHOP_DAY, "left")
+    return labelled.select(*SHOP_DAY, "weather", F.struct(*FLAGS).alias("flags"))
 
 
 def day_counts() -> list[Column]:

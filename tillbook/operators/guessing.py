@@ -9,29 +9,31 @@ import calendar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_iso_day
+from tillbook.functions.dates import on_utc_clock, parse_iso_day
 from tillbook.functions.text import clean_header
 from tillbook.operators.cleaning import typed_records
 from tillbook.operators.headers import ACCEPTED_HEADERS, INSTANT_HEADER
-from tillbook.sources.delimited import escaped
+from tillbook.sources.delimited import DELIMITERS, escaped
 
 # Candidates in order of preference. An order gives the place of the year, month and day in a date.
-DELIMITER_CANDIDATES = [",", ";", "\t", "|", ":", "~", "^", "#", "\x1f", " "]
 DATE_ORDERS = {"day_month_year": (2, 1, 0), "month_day_year": (2, 0, 1), "year_month_day": (0, 1, 2)}
 
-# Two-digit years below this are in the 2000s and the others in the 1900s, as POSIX has it.
-_CENTURY_PIVOT = 69
+# A two-digit year lies at most this long before the year in which its file was received.
+_YEARS_BACK = 50
 
 _MONTHS = [month.name.lower() for month in calendar.Month]
+_MONTH_SPELLINGS = [*_MONTHS, *(name[:3] for name in _MONTHS), "sept"]
 _TIME_OF_DAY = r"(?:t|\s+(?:at\s+)?)\d\d?:\d\d.*"
 _WEEKDAY = r"\b(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
 _ORDINAL_ENDING = r"(?<=\d)(?:st|nd|rd|th)\b(?:\s+of\b)?"
 
 
 def best_delimiter(header_line: Column) -> Column:
-    """The candidate that cuts the header line into the most known column names."""
+    """The sign that cuts the header line into the most known column names; on a tie, a standard delimiter."""
     known = F.lit([INSTANT_HEADER, *(header for headers in ACCEPTED_HEADERS.values() for header in headers)])
-    unquoted, candidates = F.replace(header_line, F.lit('"')), F.lit(DELIMITER_CANDIDATES)
+    unquoted = F.replace(header_line, F.lit('"'))
+    signs = F.regexp_extract_all(unquoted, F.lit(r"[^\p{L}\p{M}\p{N}_\r]"), 0)
+    candidates = F.array_union(F.lit(list(DELIMITERS)), signs)
 
     def scored(delimiter: Column, rank: Column) -> Column:
         names = F.transform(F.split(unquoted, escaped(delimiter)), clean_header)
@@ -47,14 +49,31 @@ def _date_parts(text: Column) -> Column:
     return F.regexp_extract_all(spaced, F.lit(r"(\d+|\p{L}+)"))
 
 
-def _read_date(parts: Column, places: Column) -> Column:
-    """The date that three parts make in the given order. A leading full year settles the order."""
+def _year_of_receipt() -> Column:
+    return F.year(on_utc_clock(F.col("received_at")))
+
+
+def _read_date(parts: Column, places: Column, year_received: Column) -> Column:
+    """The date that three parts make in the given order, as far as a leading full year or a month name allow it."""
     year_first = F.get(parts, 0).try_cast("int") >= 1000
-    year, month, day = (F.get(parts, F.when(year_first, n).otherwise(F.get(places, n))) for n in range(3))
-    century = F.when(F.length(year) != 2, "").when(year < str(_CENTURY_PIVOT), "20").otherwise("19")
+    name_first, name_second = (F.get(parts, place).rlike(r"\D") for place in (0, 1))
+    places = (
+        F.when(year_first, F.lit(list(DATE_ORDERS["year_month_day"])))
+        .when(name_first, F.lit(list(DATE_ORDERS["month_day_year"])))
+        .when(name_second, F.lit(list(DATE_ORDERS["day_month_year"])))
+        .otherwise(places)
+    )
+    return F.transform(F.array(places), lambda order: _date_in_order(parts, order, year_received))[0]
+
+
+def _date_in_order(parts: Column, places: Column, year_received: Column) -> Column:
+    year, month, day = (F.get(parts, F.get(places, n)) for n in range(3))
+    earliest = year_received - _YEARS_BACK
+    completed = (earliest + F.pmod(year.try_cast("int") - earliest, F.lit(100))).cast("string")
     named_month = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.left(month, F.lit(3)))
-    month_no = F.coalesce(month.try_cast("bigint"), named_month)
-    iso = F.format_string("%s%s-%02d-%02d", century, year, month_no, day.try_cast("int"))
+    month_no = F.when(month.isin(_MONTH_SPELLINGS), named_month).otherwise(month.try_cast("bigint"))
+    full_year = F.when(F.length(year) == 2, completed).otherwise(year)
+    iso = F.format_string("%s-%02d-%02d", full_year, month_no, day.try_cast("int"))
     return F.when(F.array_size(parts) == 3, parse_iso_day(iso))
 
 
@@ -69,12 +88,12 @@ def guess_date_orders(records: DataFrame) -> DataFrame:
     closest together, because a file covers a run of days. The guess is ambiguous if another order
     reads as many values but gives other dates. `date_order` is null where it makes no difference.
     """
-    written = F.when(~F.col("day_is_instant"), F.col("day_text"))
-    values = records.select("upload_id", "delimiter", written.alias("text")).distinct()
+    written = F.when(~F.col("day_is_instant"), F.col("day_text")).alias("text")
+    values = records.select("upload_id", "delimiter", written, _year_of_receipt().alias("year")).distinct()
     readings = (
         values.withColumn("parts", _date_parts(F.col("text")))
         .select("*", F.posexplode(F.lit(list(DATE_ORDERS))).alias("preference", "date_order"))
-        .withColumn("day", _read_date(F.col("parts"), _places(F.col("date_order"))))
+        .withColumn("day", _read_date(F.col("parts"), _places(F.col("date_order")), F.col("year")))
     )
     votes = readings.groupBy("upload_id", "delimiter", "preference", "date_order").agg(
         F.count_if(F.col("day").isNull()).alias("misses"),
@@ -104,4 +123,5 @@ def typed_by_guess(records: DataFrame, guesses: DataFrame) -> DataFrame:
     order = F.coalesce("date_order", F.lit(next(iter(DATE_ORDERS))))
     guided = records.join(guesses.select("upload_id", _places(order).alias("_places")), "upload_id")
     split = guided.withColumn("_parts", _date_parts(F.col("day_text")))
-    return typed_records(split, _read_date(F.col("_parts"), F.col("_places"))).drop("_parts", "_places")
+    day = _read_date(F.col("_parts"), F.col("_places"), _year_of_receipt())
+    return typed_records(split, day).drop("_parts", "_places")

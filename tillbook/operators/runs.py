@@ -4,22 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_instant
-from tillbook.schemas import JOB_RUNS, RUN_EVENTS, Schema, ddl
 
 INGEST_KIND = "INGEST_ENRICH"
 QUEUED, RUNNING, SUCCESS, FAILED = "QUEUED", "RUNNING", "SUCCESS", "FAILED"
 ERROR_PREFIX = "ERROR: "
 TIME_LIMIT_SECONDS = 1200
 
-_EVENT: Schema = {name: kind for name, kind in RUN_EVENTS.items() if name != "job_id"}
-
-# A run that remembers its log from before any event, and the events that still bear on it.
-TRACKED_RUNS: Schema = JOB_RUNS | {
-    "upload_id": "bigint",
-    "opening_log": "string",
-    "events": f"array<struct<{ddl(_EVENT)}>>",
-}
-
 
 def is_finished() -> Column:
     """Whether a run has ended. Any status other than the two final ones counts as unfinished."""
@@ -42,18 +32,42 @@ def logged_number(log: Column, label: str) -> Column:
     return F.try_element_at(numbers, F.lit(-1)).try_cast("bigint")
 
 
-def queued_runs(uploads: DataFrame) -> DataFrame:
-    """A new run for each upload, queued at the time of its receipt."""
-    return uploads.select(
-        "upload_id",
-        "job_id",
-        "shop_id",
-        "started_by",
-        F.lit(INGEST_KIND).alias("kind"),
-        F.lit(QUEUED).alias("status"),
-        F.col("received_at").alias("started_at"),
-        F.lit("").alias("log"),
-        F.lit(False).alias("ready_for_prediction"),
+def queued_run() -> dict[str, Column]:
+    """The state of an upload's new run, queued at the time of its receipt."""
+    return {
+        "kind": F.lit(INGEST_KIND),
+        "status": F.lit(QUEUED),
+        "started_at": F.col("received_at"),
+        "finished_at": F.lit(None).cast("timestamp"),
+        "log": F.lit(""),
+        "ready_for_prediction": F.lit(False),
+        "will_retry": F.lit(False),
+    }
+
+
+def started(runs: DataFrame, message: Column) -> DataFrame:
+    """The runs as they start now. The error of a run that is retried no longer counts as one."""
+    past_errors = F.regexp_replace("log", f"(?dm)^{ERROR_PREFIX}", "retried after ")
+    return runs.withColumn("log", F.when(F.col("will_retry"), past_errors).otherwise(F.col("log"))).withColumns(
+        {
+            "status": F.lit(RUNNING),
+            "started_at": F.current_timestamp(),
+            "ready_for_prediction": F.lit(False),
+            "will_retry": F.lit(False),
+            "log": log_with(message),
+        }
+    )
+
+
+def ended(runs: DataFrame, error: Column, summary: Column | None = None) -> DataFrame:
+    """The runs as they end now: FAILED where there is an `error`, and else SUCCESS and ready, with their `summary`."""
+    return runs.withColumns(
+        {
+            "status": F.when(error.isNull(), SUCCESS).otherwise(FAILED),
+            "finished_at": F.current_timestamp(),
+            "ready_for_prediction": error.isNull(),
+            "log": log_with(F.when(error.isNull(), summary).otherwise(F.concat(F.lit(ERROR_PREFIX), error))),
+        }
     )
 
 
@@ -69,30 +83,20 @@ def _event_settings() -> dict[str, tuple[Column, str]]:
 
 
 def apply_events(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """The runs after their events have taken effect in `seq` order, with the `events` that mattered.
+    """The runs after their events have taken effect in `seq` order.
 
     Each field goes to the last event that sets it and messages form a set, so repeats need no
-    removing. A run's messages are read only if the caller selects `log` or `events`.
+    removing. A run's messages are read only if the caller selects `log`.
     """
-    event, settings = F.struct(*_EVENT), _event_settings()
-    silent = event.withField("message", F.lit(None).cast("string"))
+    settings = _event_settings()
     deciding = events.groupBy("job_id").agg(
-        *(F.max_by(silent, F.when(sets, F.col("seq"))).alias(f"_{name}") for name, (sets, _) in settings.items()),
-        F.sort_array(F.collect_set(F.when(F.col("message").isNotNull(), event))).alias("_messages"),
+        *(F.max_by(taken, F.when(sets, F.col("seq"))).alias(f"_{name}") for name, (sets, taken) in settings.items()),
+        F.sort_array(F.collect_set(F.when(F.isnotnull("message"), F.struct("seq", "message")))).alias("_messages"),
     )
-    fields = {name: F.coalesce(f"_{name}.{taken}", name) for name, (_, taken) in settings.items()}
-    deciders = [f"_{name}" for name in settings]
+    fields = {name: F.coalesce(f"_{name}", name) for name in settings}
     new_lines = F.array_join("_messages.message", "\n")
     log = F.when(F.array_size("_messages") > 0, log_with(new_lines)).otherwise(F.col("log"))
-    mattered = F.concat(F.array_compact(F.array(*deciders)), "_messages")
-    updated = runs.join(deciding, "job_id", "left").withColumns(fields | {"log": log, "events": mattered})
-    return updated.drop("_messages", *deciders)
-
-
-def rewound(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`TRACKED_RUNS` with the logs that they had before any event, and the events taken in since."""
-    opening = F.when(F.col("events").isNull(), F.col("log")).otherwise(F.col("opening_log"))
-    return runs.withColumns({"log": opening, "opening_log": opening}), runs.select("job_id", F.inline("events"))
+    return runs.join(deciding, "job_id", "left").withColumns(fields | {"log": log}).select(runs.columns)
 
 
 def log_lines(runs: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,12 +1,19 @@
 """Shop settings attached to rows, with defaults for shops that lack them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import DEFAULT_TIME_ZONE, zone_or_default
 
-# Where weather is looked up for a shop that gives no location.
-DEFAULT_LOCATION = {"latitude": -33.8908, "longitude": 151.2495, "time_zone": DEFAULT_TIME_ZONE}
+
+class Location(NamedTuple):
+    """Where a shop is taken to be, as far as its own settings do not say."""
+
+    latitude: float = -33.8908
+    longitude: float = 151.2495
+    time_zone: str = DEFAULT_TIME_ZONE
 
 
 def with_settings(rows: DataFrame, shops: DataFrame, *settings: str) -> DataFrame:
@@ -17,13 +24,13 @@ def with_settings(rows: DataFrame, shops: DataFrame, *settings: str) -> DataFram
     return rows.join(shops.select("shop_id", *settings), "shop_id", "left")
 
 
-def with_time_zone(rows: DataFrame, shops: DataFrame) -> DataFrame:
+def with_time_zone(rows: DataFrame, shops: DataFrame, default: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Add a `time_zone` that is always valid."""
-    checked = shops.withColumn("time_zone", zone_or_default(F.col("time_zone")))
-    return with_settings(rows, checked, "time_zone").fillna({"time_zone": DEFAULT_TIME_ZONE})
+    checked = shops.withColumn("time_zone", zone_or_default(F.col("time_zone"), default))
+    return with_settings(rows, checked, "time_zone").fillna({"time_zone": default})
 
 
-def with_location(rows: DataFrame, shops: DataFrame) -> DataFrame:
+def with_location(rows: DataFrame, shops: DataFrame, default: Location = Location()) -> DataFrame:
     """Add `latitude`, `longitude` and `time_zone`, each defaulted on its own."""
-    located = with_settings(rows, shops, *DEFAULT_LOCATION)
-    return located.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in DEFAULT_LOCATION.items()})
+    located = with_settings(rows, shops, *Location._fields)
+    return located.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in default._asdict().items()})

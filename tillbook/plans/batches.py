@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.enrichment import day_counts, day_features, enrich
+from tillbook.operators.enrichment import day_counts, day_features, enrich, with_weather
 from tillbook.operators.merge import (
     change_feed,
     latest_batch_rows,
@@ -13,6 +13,9 @@ from tillbook.operators.merge import (
     upsert,
     usable_batch_rows,
 )
+from tillbook.operators.relational import as_lookup
+from tillbook.operators.requests import CHUNK_DAYS
+from tillbook.operators.shops import Location
 from tillbook.plans.weather import weather_of
 from tillbook.schemas import CLEAN_SALES, SALES_WITH_WEEKDAY
 from tillbook.sources.archive import Archive
@@ -36,16 +39,13 @@ def merge_batches(batches: DataFrame, inputs: Inputs, out: Warehouse) -> None:
     out.sales(inputs).merge(days, lambda stored: upsert(stored, latest_batch_rows(batches)))
 
 
-def merge_and_enrich(
-    rows: DataFrame, days: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None
-) -> DataFrame:
-    """Merge `latest_revisions` rows and enrich all rows of their `days`; return those `day_features`.
+def merge_and_enrich(rows: DataFrame, days: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch) -> DataFrame:
+    """Merge `latest_revisions` rows and enrich all rows of their `with_weather` days; return the `day_features`.
 
     Both changes go out in one version of the sales table, so no reader sees one without the other.
     """
-    weather = weather_of(days, inputs, out, archive)
-    features = scratch.keep(day_features(days, weather, inputs.read("shops"), inputs.read("local_events")))
-    out.sales(inputs).merge(features, lambda stored: enrich(upsert(stored, rows), features))
+    features, count = scratch.keep_counted(day_features(days, inputs.read("shops"), inputs.read("local_events")))
+    out.sales(inputs).merge(features, lambda stored: enrich(upsert(stored, rows), as_lookup(features, count)))
     return features
 
 
@@ -61,13 +61,24 @@ def sales_upsert(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def batch_upsert_enrich(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
+    refresh: bool = False,
 ) -> DataFrame:
-    """Merge batches, add weather, holidays and events to their days, and return the sales table."""
+    """Merge batches, add weather, holidays and events to their days, and return the sales table.
+
+    The options for weather are those of `weather_backfill_dates`.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     with Scratch(spark) as scratch:
         rows = scratch.keep(latest_batch_rows(inputs.read("batch_rows")))
-        features = merge_and_enrich(rows, shop_days(rows), inputs, out, scratch, archive)
+        weather = weather_of(shop_days(rows), inputs, out, archive, chunk_days, location, refresh)
+        features = merge_and_enrich(rows, with_weather(shop_days(rows), weather), inputs, out, scratch)
         days_processed = features.agg(*day_counts()).first().asDict()
         out.report("batch_upsert_enrich", merged_rows=rows.count(), **days_processed)
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)

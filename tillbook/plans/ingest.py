@@ -3,52 +3,50 @@
 All waiting files are processed together, but each is judged and recorded on its own:
 
 1. A CSV file in the landing folder gets a QUEUED run; any other file is refused.
-2. Unfinished runs become RUNNING, and their files are parsed and validated.
-3. The rows of accepted files are merged and enriched in one change of the sales table.
+2. Open runs become RUNNING. Their files are validated and, with an archive, their weather is fetched.
+3. The rows of the runs that came through are merged and enriched in one change of the sales table.
 4. Only then do the runs become SUCCESS or FAILED.
 
-A job that stops anywhere in between leaves its runs unfinished, and the next one repeats them.
+Runs that a job leaves RUNNING, or that fail through no fault of their own, are repeated by the next job.
 """
 
 import traceback
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import (
-    ACCEPTED,
-    clean_rows,
     is_csv,
     parse_uploads,
     rejection_text,
+    rows_per_day,
+    sale_records,
     verdicts,
     with_reasons,
 )
-from tillbook.operators.enrichment import day_counts
+from tillbook.operators.enrichment import with_weather
 from tillbook.operators.merge import latest_revisions, shop_days
-from tillbook.operators.runs import (
-    ERROR_PREFIX,
-    FAILED,
-    RUNNING,
-    SUCCESS,
-    is_finished,
-    log_with,
-    logged_number,
-    queued_runs,
-)
+from tillbook.operators.relational import as_lookup, keep_last
+from tillbook.operators.requests import CHUNK_DAYS, date_chunks
+from tillbook.operators.runs import ended, is_finished, logged_number, queued_run, started
+from tillbook.operators.shops import Location, with_time_zone
 from tillbook.plans.batches import merge_and_enrich
+from tillbook.plans.run_weather import FreshWeather
 from tillbook.plans.uploads import land_uploads, set_aside_rejected
-from tillbook.schemas import SALES_WITH_WEEKDAY, SHOP_DAY
-from tillbook.sources.archive import Archive
+from tillbook.plans.weather import recorded_weather
+from tillbook.schemas import SALES_TABLE, SALES_WITH_WEEKDAY, SHOP_DAY
+from tillbook.sources.archive import Archive, ArchiveAsItWas
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.landing import RECEIPTS
 from tillbook.sources.ledger import Ledger
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["ingest_enrich", "ingest_resume", "ingest_run_report", "upload_admission"]
+__all__ = ["ingest_enrich", "ingest_live_weather", "ingest_resume", "ingest_run_report", "upload_admission"]
 
 # A new installation has none of these yet, and its files may be put straight into the landing folder.
-OPTIONAL_INPUTS = ["uploads", "daily_items_sale", "shops", "weather_responses", "local_events"]
+_OPTIONAL_INPUTS = ["uploads", "shops", "weather_responses", "local_events"]
 
 # The figures that a successful run writes to its log, with the label of each line.
 _LOGGED_FIGURES = {
@@ -60,112 +58,197 @@ _LOGGED_FIGURES = {
 }
 
 
-def admit(receipts: DataFrame, out: Warehouse, ledger: Ledger) -> DataFrame:
-    """Queue a run for each CSV file that has none, refuse other files, and return the admitted."""
-    admissible = is_csv(F.col("file_name"))
-    refused = receipts.where(~admissible).withColumn("verdict", F.lit("not_csv"))
-    set_aside_rejected(refused.withColumn("reason", rejection_text(F.col("verdict"))), out)
-    admitted = receipts.where(admissible)
-    ledger.record(queued_runs(admitted.join(ledger.history(), "job_id", "left_anti")))
-    return admitted
-
-
-def _started(admitted: DataFrame, ledger: Ledger) -> DataFrame:
-    """The receipts of unfinished runs, together with the columns of those runs as they start."""
-    unfinished = ledger.read(among=admitted).where(~is_finished()).select("job_id", "kind", "finished_at", "log")
-    return admitted.join(unfinished.dropDuplicates(["job_id"]), "job_id").withColumns(
-        {
-            "status": F.lit(RUNNING),
-            "started_at": F.current_timestamp(),
-            "ready_for_prediction": F.lit(False),
-            "log": log_with(F.format_string("reading %d bytes", "size_bytes")),
-        }
-    )
-
-
-def _figures(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """The `_LOGGED_FIGURES` of each upload that has clean rows."""
-    days = rows.groupBy("upload_id", *SHOP_DAY).agg(F.count("*").alias("rows")).join(features, SHOP_DAY)
-    totals = F.sum("rows").alias("rows_upserted"), F.count("*").alias("sale_days")
-    return days.groupBy("upload_id").agg(*totals, *day_counts())
-
-
-def _finished(judged_runs: DataFrame, figures: DataFrame) -> DataFrame:
-    accepted = F.col("verdict") == ACCEPTED
-    lines = (F.format_string(f"{label}: %d", F.zeroifnull(name)) for name, label in _LOGGED_FIGURES.items())
-    closing = F.when(accepted, F.concat_ws("\n", *lines)).otherwise(F.concat(F.lit(ERROR_PREFIX), "reason"))
-    return judged_runs.join(figures, "upload_id", "left").withColumns(
-        {
-            "status": F.when(accepted, SUCCESS).otherwise(FAILED),
-            "finished_at": F.current_timestamp(),
-            "ready_for_prediction": accepted,
-            "log": log_with(closing),
-        }
-    )
+def _with_runs(receipts: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each receipt with the columns of its run: the one in the ledger, or else a queued one that `is_new`.
 
+    A run belongs to its upload. One that the ledger has without an upload belongs to any file with its `job_id`.
+    """
+    queued = queued_run()
+    known = ledger.read(among=receipts).select(F.struct("job_id", "upload_id", *queued).alias("run"))
+    run = F.col("run")
+    belongs = F.expr("run.job_id = job_id AND (run.upload_id IS NULL OR run.upload_id = upload_id)")
+    state = {name: F.when(run.isNull(), value).otherwise(run[name]) for name, value in queued.items()}
+    return receipts.join(known, belongs, "left").withColumns(state | {"is_new": run.isNull()}).drop("run")
 
-def _process(runs: DataFrame, inputs: Inputs, out: Warehouse, scratch: Scratch, archive: Archive | None) -> DataFrame:
-    """Validate and merge the files of started runs, and return those runs as they end."""
-    records = scratch.keep(parse_uploads(out.landing().open(runs)))
-    judged_runs = scratch.keep(runs.join(with_reasons(verdicts(records), records), "upload_id"))
-    set_aside_rejected(judged_runs, out)
 
-    rows = scratch.keep(clean_rows(records, judged_runs, inputs.read("shops")))
-    latest = latest_revisions(rows, "upload_id", "record_no")
-    features = merge_and_enrich(latest, shop_days(rows), inputs, out, scratch, archive)
-    return _finished(judged_runs, _figures(rows, features))
+def _admit(files: DataFrame, out: Warehouse) -> DataFrame:
+    """The CSV files; all others are refused."""
+    admissible = is_csv(F.col("file_name"))
+    refused = files.where(~admissible).withColumn("verdict", F.lit("not_csv"))
+    set_aside_rejected(refused.withColumn("reason", rejection_text(F.col("verdict"))), out)
+    return files.where(admissible)
 
 
-def run_uploads(receipts: DataFrame, inputs: Inputs, out: Warehouse, ledger: Ledger, archive: Archive | None) -> None:
-    """Take the landed files with these receipts through all four steps; finished runs are skipped."""
-    with Scratch(out.spark) as scratch:
-        runs = scratch.keep(_started(admit(receipts, out, ledger), ledger))
-        if runs.isEmpty():
-            return
-        ledger.record(runs)
-        try:
-            finished = _process(runs, inputs, out, scratch, archive)
-        except Exception as error:
-            # No file is to blame for this, so its run is left unfinished rather than failed.
-            summary = traceback.format_exception_only(error)[0].splitlines()[0]
-            ledger.record(runs.withColumn("log", log_with(F.lit(f"interrupted by {summary}"))))
-            raise
-        ledger.record(finished)
+def _finished(judged_runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The runs as they end: with their `reason` as the error if they have one, and else with their figures."""
+    day_count = F.count("*")
+    figures = days.groupBy("upload_id").agg(
+        F.sum("rows").alias("rows_upserted"),
+        F.count("weather").alias("weather_days"),
+        *(day_count.alias(name) for name in ("sale_days", "holiday_days", "event_days")),
+    )
+    lines = (F.format_string(f"{label}: %d", F.zeroifnull(name)) for name, label in _LOGGED_FIGURES.items())
+    return ended(judged_runs.join(figures, "upload_id", "left"), F.col("reason"), F.concat_ws("\n", *lines))
+
+
+@dataclass(frozen=True)
+class Ingestion:
+    """Takes landed files from `inputs` to `out`. Without `fresh`, weather comes from the recorded responses."""
+
+    inputs: Inputs
+    out: Warehouse
+    fresh: FreshWeather | None
+    location: Location
+
+    @staticmethod
+    def open(
+        spark: SparkSession,
+        source: str,
+        target: str | None,
+        fresh: FreshWeather | None,
+        location: Location,
+        new_table: bool,
+    ) -> "Ingestion":
+        """Unless told that it is a `new_table`, fails before anything is written if there is no sales table."""
+        inputs = Inputs(spark, source, [*_OPTIONAL_INPUTS, SALES_TABLE] if new_table else _OPTIONAL_INPUTS)
+        out = Warehouse(spark, target)
+        out.sales(inputs)
+        return Ingestion(inputs, out, fresh, location)
+
+    def sales(self) -> DataFrame:
+        return self.out.sales(self.inputs).read().select(*SALES_WITH_WEEKDAY)
+
+    def run_waiting(self, earlier_runs: DataFrame | None = None) -> None:
+        self.run(land_uploads(self.inputs, self.out), self.out.ledger(earlier_runs))
+
+    def run(self, receipts: DataFrame, ledger: Ledger) -> None:
+        """Take the landed files with these receipts through all four steps; runs that are over are skipped."""
+        with Scratch(self.out.spark) as scratch:
+            is_open = ~is_finished() | F.col("will_retry")
+            queued = _admit(scratch.keep(_with_runs(receipts, ledger).where(is_open)), self.out)
+            runs, run_count = scratch.keep_counted(started(queued, F.format_string("reading %d bytes", "size_bytes")))
+            ledger.record(queued.where("is_new"), then=runs)
+            if not run_count:
+                return
+            try:
+                finished = self._process(runs, run_count, scratch)
+            except Exception as error:
+                summary = traceback.format_exception_only(error)[0].splitlines()[0]
+                trace = "".join(traceback.format_tb(error.__traceback__)).rstrip()
+                ledger.record(ended(runs, F.lit(f"{summary}\n{trace}")).withColumn("will_retry", F.lit(True)))
+                raise
+            ledger.record(finished)
+
+    def _process(self, runs: DataFrame, run_count: int, scratch: Scratch) -> DataFrame:
+        """Validate and merge the files of started runs, and return those runs as they end.
+
+        Records are shuffled once, by their sales key. All else is worked out per file or per day.
+        """
+        files = with_time_zone(runs.select(*RECEIPTS), self.inputs.read("shops"), self.location.time_zone)
+        records = scratch.keep(parse_uploads(self.out.landing().open(files)))
+        judged = scratch.keep(runs.join(with_reasons(verdicts(records), records), "upload_id"))
+        set_aside_rejected(judged, self.out)
+
+        def of_sound_runs(rows: DataFrame, judged: DataFrame) -> DataFrame:
+            passed = judged.where(F.isnull("reason")).select("upload_id")
+            return rows.join(as_lookup(passed, run_count), "upload_id", "left_semi")
+
+        days = scratch.keep(rows_per_day(of_sound_runs(sale_records(records), judged)))
+        if self.fresh:
+            weather, errors = self.fresh.fetch(days, self.inputs.read("shops"), self.location, self.out, scratch)
+            failing = judged.join(errors, "upload_id", "left").withColumn("reason", F.coalesce("reason", "error"))
+            judged = scratch.keep(failing)
+            days = scratch.keep(with_weather(of_sound_runs(days, judged), weather, ["upload_id", *SHOP_DAY]))
+        else:
+            days = scratch.keep(with_weather(days, recorded_weather(shop_days(days), self.inputs, self.out)))
+
+        ranked = days.withColumn("has_weather", F.isnotnull("weather"))
+        newest = keep_last(ranked, SHOP_DAY, ["has_weather", "received_at", "upload_id"]).select(*SHOP_DAY, "weather")
+        rows = latest_revisions(of_sound_runs(sale_records(records), judged), "upload_id", "record_no")
+        merge_and_enrich(rows, newest, self.inputs, self.out, scratch)
+        return _finished(judged, days)
 
 
 def ingest_enrich(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
+    new_table: bool = False,
 ) -> DataFrame:
     """Validate, clean, merge and enrich uploaded sales files, and return the whole sales table.
 
     Each file is a run of its own in the ledger. A rejected file changes nothing and is listed with
     its reason in the table `rejected_uploads`. Files whose run has ended are not read again.
 
-    Weather comes from the recorded responses in `source`, or from `archive` if one is given.
+    Weather comes from the recorded responses in `source`. With an `archive`, each run fetches it
+    afresh as in `ingest_live_weather`, but only for the stretches on which its file has sales.
+    `new_table` allows starting without any sales history.
+    """
+    fresh = archive and FreshWeather(archive, chunk_days)
+    ingestion = Ingestion.open(spark, source, target, fresh, location, new_table)
+    ingestion.run_waiting()
+    return ingestion.sales()
+
+
+def ingest_live_weather(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
+    new_table: bool = False,
+) -> DataFrame:
+    """Ingest uploads with weather that each run fetches afresh, and return the whole sales table.
+
+    A run asks for its first to last day in chunks, whatever earlier runs got, so sending a file again
+    heals days that had no or bad weather. A chunk that the archive refuses or has no data for is listed
+    in `skipped_weather_chunks`. A missing reply or a broken body fails that run alone.
+
+    Without an `archive`, the recorded responses answer as they stood when each file was received.
     """
-    inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
-    run_uploads(land_uploads(inputs, out), inputs, out, out.ledger(), archive)
-    return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
+    archive = archive or ArchiveAsItWas(Inputs(spark, source, _OPTIONAL_INPUTS).read("weather_responses"))
+    fresh = FreshWeather(archive, chunk_days, date_chunks)
+    ingestion = Ingestion.open(spark, source, target, fresh, location, new_table)
+    ingestion.run_waiting()
+    return ingestion.sales()
 
 
 def ingest_resume(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
 ) -> DataFrame:
     """Take over the run ledger in `source`, ingest only its unfinished uploads, and return the sales table.
 
     Any run that is neither SUCCESS nor FAILED is taken to be interrupted and is done again in full.
     """
-    inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
-    run_uploads(land_uploads(inputs, out), inputs, out, out.ledger(inputs.read("job_runs")), archive)
-    return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
+    fresh = archive and FreshWeather(archive, chunk_days)
+    ingestion = Ingestion.open(spark, source, target, fresh, location, new_table=False)
+    ingestion.run_waiting(ingestion.inputs.read("job_runs"))
+    return ingestion.sales()
 
 
 def ingest_run_report(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    new_table: bool = False,
 ) -> DataFrame:
     """Ingest what is waiting, and return from the ledger each upload's status, figures and log."""
     out = Warehouse(spark, target)
-    ingest_enrich(spark, source, out.path, archive=archive)
+    ingest_enrich(spark, source, out.path, archive=archive, new_table=new_table)
     figures = (
         logged_number(F.col("log"), _LOGGED_FIGURES[name]).alias(name)
         for name in ("rows_upserted", "weather_days", "holiday_days", "event_days")
@@ -176,22 +259,19 @@ def ingest_run_report(
 
 def upload_admission(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Queue a run for each new CSV file in the landing folder, and return the admitted files with their runs."""
-    inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
-    ledger = out.ledger()
-    files = admit(land_uploads(inputs, out), out, ledger).select("upload_id", "file_name", "size_bytes")
-    return (
-        ledger.read()
-        .join(files, "upload_id")
-        .select(
-            "upload_id",
-            "job_id",
-            "shop_id",
-            "file_name",
-            "started_by",
-            "kind",
-            "status",
-            "started_at",
-            "ready_for_prediction",
-            "size_bytes",
-        )
+    inputs, out = Inputs(spark, source, _OPTIONAL_INPUTS), Warehouse(spark, target)
+    ledger, receipts = out.ledger(), land_uploads(inputs, out)
+    admitted = _admit(receipts, out)
+    ledger.record(_with_runs(admitted, ledger).where("is_new"))
+    return _with_runs(admitted, ledger).select(
+        "upload_id",
+        "job_id",
+        "shop_id",
+        "file_name",
+        "started_by",
+        "kind",
+        "status",
+        "started_at",
+        "ready_for_prediction",
+        "size_bytes",
     )

@@ -18,6 +18,8 @@ from tillbook.operators.cleaning import (
 from tillbook.operators.guessing import best_delimiter, guess_date_orders, typed_by_guess
 from tillbook.operators.headers import header_cells, map_headers
 from tillbook.operators.relational import where_parsed
+from tillbook.operators.sheets import unpivot_sheets
+from tillbook.operators.shops import with_time_zone
 from tillbook.schemas import CLEAN_SALES, UPLOAD_DETAILS
 from tillbook.session import checkpointed
 from tillbook.sources.delimited import split_files, text_records
@@ -31,6 +33,7 @@ __all__ = [
     "upload_validation",
     "clean_sales_files",
     "free_form_upload_parse",
+    "wide_sheet_unpivot",
     "csv_records",
     "header_mapping",
     "missing_column_report",
@@ -54,6 +57,15 @@ def set_aside_rejected(judged: DataFrame, out: Warehouse) -> None:
     out.set_aside(REJECTED_UPLOADS, rejected, "upload_id")
 
 
+def clean_uploads(inputs: Inputs, out: Warehouse, scratch: Scratch) -> DataFrame:
+    """Land and validate all uploads, set the rejected ones aside, and return the `clean_rows` of the others."""
+    receipts = land_uploads(inputs, out)
+    records = scratch.keep(parse_uploads(out.landing().open(with_time_zone(receipts, inputs.read("shops")))))
+    judged = scratch.keep_lookup(with_reasons(verdicts(records), records))
+    set_aside_rejected(receipts.join(judged, "upload_id"), out)
+    return clean_rows(records, judged)
+
+
 def submit_files(
     spark: SparkSession, target: str, *, files: str, shop_id: int, started_by: str | None = None
 ) -> DataFrame:
@@ -80,30 +92,44 @@ def upload_validation(spark: SparkSession, source: str, target: str | None = Non
 
 def clean_sales_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn landed files of any layout into typed rows that are unique by key within each file."""
-    inputs, out = Inputs(spark, source), Warehouse(spark, target)
-    receipts = land_uploads(inputs, out)
+    out = Warehouse(spark, target)
     with Scratch(spark) as scratch:
-        records = scratch.keep(parse_uploads(out.landing().open(receipts)))
-        judged = scratch.keep(with_reasons(verdicts(records), records))
-        set_aside_rejected(receipts.join(judged, "upload_id"), out)
-        rows = clean_rows(records, judged, inputs.read("shops"))
+        rows = clean_uploads(Inputs(spark, source), out, scratch)
         return out.publish("clean_sales", rows.select("upload_id", *CLEAN_SALES))
 
 
 def free_form_upload_parse(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Clean uploads leniently, guessing each file's delimiter and how it writes its dates.
 
-    Each row shows the guesses made for its file, and `is_ambiguous` says that the dates could
-    also be read another way. Nothing is merged: guessed rows are for a person to look at first.
+    It reads `uploads` and, if present, other tools' exports in `free_form_uploads`; `origin` names
+    the table. Each row shows the guesses made for its file, and `is_ambiguous` says that the dates
+    could also be read another way. Nothing is merged: guessed rows are for a person to look at first.
     """
-    inputs, out = Inputs(spark, source), Warehouse(spark, target)
+    inputs, out = Inputs(spark, source, optional=["free_form_uploads"]), Warehouse(spark, target)
+    # The two tables number their files independently.
+    own, exported = (
+        inputs.read_documents(table).withColumn("upload_id", F.struct(F.lit(table).alias("origin"), "upload_id"))
+        for table in ("uploads", "free_form_uploads")
+    )
+
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        return out.publish(name, rows.select("upload_id.*", *rows.drop("upload_id").columns))
+
     with Scratch(spark) as scratch:
-        texts = scratch.keep(field_records(inputs.read_documents("uploads"), best_delimiter))
-        guesses = scratch.keep(guess_date_orders(texts))
+        files = with_time_zone(own.unionByName(exported), inputs.read("shops"))
+        texts = scratch.keep(field_records(files, best_delimiter))
+        guesses = scratch.keep_lookup(guess_date_orders(texts))
         records = scratch.keep(typed_by_guess(texts, guesses))
-        judged = out.publish("guessed_upload_verdicts", verdicts(records))
-        rows = clean_rows(records, judged, inputs.read("shops")).select("upload_id", *CLEAN_SALES)
-        return out.publish("guessed_sales", rows.join(guesses, "upload_id"))
+        judged = scratch.keep(verdicts(records))
+        publish("guessed_upload_verdicts", judged)
+        rows = clean_rows(records, judged).select("upload_id", *CLEAN_SALES)
+        return publish("guessed_sales", rows.join(guesses, "upload_id"))
+
+
+def wide_sheet_unpivot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Turn uploaded sheets with one column per day into the one row per product and day that merging expects."""
+    rows = unpivot_sheets(Inputs(spark, source).read_documents("uploads"))
+    return Warehouse(spark, target).publish("unpivoted_sales", rows)
 
 
 def csv_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -134,4 +160,4 @@ def bad_date_examples(spark: SparkSession, source: str) -> DataFrame:
 def cleaning_loss_report(spark: SparkSession, source: str) -> DataFrame:
     """Count, per accepted file, the records that cleaning drops and the values that it alters."""
     inputs = Inputs(spark, source)
-    return cleaning_losses(parse_uploads(inputs.read_documents("uploads")), inputs.read("shops"))
+    return cleaning_losses(parse_uploads(with_time_zone(inputs.read_documents("uploads"), inputs.read("shops"))))

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tillbook.operators.merge import shop_days
 from tillbook.operators.payloads import check_responses, skipped_responses, unpack_hours
 from tillbook.operators.relational import join_lookup
-from tillbook.operators.requests import date_chunks, with_request_parameters
+from tillbook.operators.requests import CHUNK_DAYS, fewest_ranges, with_request_parameters
+from tillbook.operators.shops import Location
 from tillbook.operators.weather import daily_from_feed, latest_weather, response_days, weather_changes
 from tillbook.plans.fetching import collect_answers
-from tillbook.schemas import DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER
+from tillbook.schemas import ARCHIVE_DAYS, DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER
 from tillbook.sources.archive import Archive
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
+from tillbook.sources.tables import MonthlyTable
 from tillbook.sources.warehouse import Warehouse
 
 __all__ = [
@@ -29,37 +31,54 @@ __all__ = [
 
 SKIPPED_RESPONSES = "skipped_weather_responses"
 
+# Daily values take about this many times less room than the hourly payloads behind them.
+_ROLLUP_SHRINKAGE = 10
 
-def _responses(days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool) -> DataFrame:
-    """The archive responses that can hold weather for some shop days.
 
-    Without an `archive` these are the recorded responses of those shops, for any range, since a
-    payload may list days that were not asked for. With one they are fetched. A missing reply then
-    stops the job, except on a `refresh`, where the days keep the weather that they have.
+def _latest_of(responses: DataFrame, days: DataFrame, size_bytes: int, out: Warehouse) -> DataFrame:
+    """The latest weather of those distinct shop days that have any. Unusable responses are set aside.
+
+    A response is parsed once. Its days go into `weather_by_response`, of which a job reads only the
+    partitions that it needs, and its id goes last into `parsed_weather_responses`.
     """
-    if archive is None:
-        shops = days.select("shop_id").distinct()
-        recorded = join_lookup(inputs.read("weather_responses"), shops, "shop_id", "left_semi")
-        return inputs.spread_documents("weather_responses", recorded)
-    requests = with_request_parameters(date_chunks(days), inputs.read("shops"))
-    answers = collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
-    return answers.where(F.col("fetch_id").isNotNull())
+    parsed = out.table("parsed_weather_responses", {"fetch_id": "bigint"})
+    by_response = out.monthly_table("weather_by_response", ARCHIVE_DAYS, None, size_bytes // _ROLLUP_SHRINKAGE)
+    with Scratch(out.spark) as scratch:
+        if parsed.version:
+            responses = scratch.unseen(responses, parsed.read(), "fetch_id")
+        new_days, count = scratch.keep_counted(response_days(responses))
+        if count:
+            by_response.append(new_days.dropna(subset=DAY))
+            out.set_aside(SKIPPED_RESPONSES, skipped_responses(new_days), "fetch_id")
+            parsed.append(new_days.select("fetch_id").distinct())
+    return latest_weather(by_response.read_days(days))
+
+
+def recorded_weather(days: DataFrame, inputs: Inputs, out: Warehouse) -> DataFrame:
+    """Weather from the recorded responses of the days' shops. All count, as a payload may list days not asked for."""
+    recorded = join_lookup(inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi")
+    spread = inputs.spread_documents("weather_responses", recorded)
+    return _latest_of(spread, days, inputs.size("weather_responses"), out)
 
 
 def weather_of(
-    days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool = False
+    days: DataFrame,
+    inputs: Inputs,
+    out: Warehouse,
+    archive: Archive | None,
+    chunk_days: int,
+    location: Location,
+    refresh: bool,
 ) -> DataFrame:
-    """The latest weather of those distinct shop days that have any. Unusable responses are set aside.
+    """The latest weather of some distinct shop days: the recorded one, or that of an `archive`.
 
-    A response is parsed once; later jobs find its days in the table `weather_by_response`.
+    A missing reply stops the job, except on a `refresh`, where the days keep the weather that they have.
     """
-    responses, parsed = _responses(days, inputs, out, archive, refresh), out.table("weather_by_response")
-    with Scratch(out.spark) as scratch:
-        if parsed.version:
-            responses = scratch.unseen(responses, parsed.read(), "fetch_id")
-        parsed.append(response_days(responses))
-    out.set_aside(SKIPPED_RESPONSES, skipped_responses(parsed.read()), "fetch_id")
-    return latest_weather(join_lookup(parsed.read(), days, SHOP_DAY, "left_semi"))
+    if archive is None:
+        return recorded_weather(days, inputs, out)
+    requests = with_request_parameters(fewest_ranges(days, chunk_days), inputs.read("shops"), location)
+    answers = collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
+    return _latest_of(answers.dropna(subset="fetch_id"), days, 0, out)
 
 
 def weather_response_check(spark: SparkSession, source: str) -> DataFrame:
@@ -108,21 +127,22 @@ def weather_revisions(spark: SparkSession, source: str) -> DataFrame:
     return weather_changes(Inputs(spark, source).read("daily_items_sale"), weather_daily_latest(spark, source))
 
 
-def _backfill(
-    job: str, days: DataFrame, inputs: Inputs, out: Warehouse, archive: Archive | None, refresh: bool
-) -> DataFrame:
-    sales = out.sales(inputs)
-    with Scratch(out.spark) as scratch:
-        weather = scratch.keep(weather_of(scratch.keep(days), inputs, out, archive, refresh))
-        weather_days = weather.count()
-        if weather_days:
-            sales.set_columns(weather, WEATHER)
+def _backfill(job: str, weather: DataFrame, sales: MonthlyTable, out: Warehouse, scratch: Scratch) -> DataFrame:
+    weather, weather_days = scratch.keep_counted(weather)
+    if weather_days:
+        sales.set_columns(weather, WEATHER)
     out.report(job, weather_days=weather_days)
     return sales.read().select(*SALES)
 
 
 def weather_backfill_all(
-    spark: SparkSession, source: str, target: str | None = None, *, archive: Archive | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
 ) -> DataFrame:
     """Refresh the weather of every day in the sales table, filled or not, and return the table.
 
@@ -130,7 +150,11 @@ def weather_backfill_all(
     usable response covers keeps what it has.
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
-    return _backfill("weather_backfill_all", shop_days(out.sales(inputs).read()), inputs, out, archive, refresh=True)
+    sales = out.sales(inputs)
+    with Scratch(spark) as scratch:
+        days = scratch.keep(shop_days(sales.read()))
+        weather = weather_of(days, inputs, out, archive, chunk_days, location, refresh=True)
+        return _backfill("weather_backfill_all", weather, sales, out, scratch)
 
 
 def weather_backfill_dates(
@@ -140,8 +164,17 @@ def weather_backfill_dates(
     *,
     days: DataFrame | None = None,
     archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
+    refresh: bool = False,
 ) -> DataFrame:
-    """Fill weather on some shop days only, by default those in the batches, and return the table."""
+    """Fill weather on some shop days only, by default those in the batches, and return the table.
+
+    With an `archive`, requests cover at most `chunk_days`, and shops without a location get `location`.
+    `refresh` asks again even where an answer is stored.
+    """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
-    requested = shop_days(inputs.read("batch_rows") if days is None else days)
-    return _backfill("weather_backfill_dates", requested, inputs, out, archive, refresh=False)
+    with Scratch(spark) as scratch:
+        requested = scratch.keep(shop_days(inputs.read("batch_rows") if days is None else days))
+        weather = weather_of(requested, inputs, out, archive, chunk_days, location, refresh)
+        return _backfill("weather_backfill_dates", weather, out.sales(inputs), out, scratch)

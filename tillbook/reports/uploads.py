@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import parse_day
 from tillbook.functions.numbers import parse_quantity
 from tillbook.functions.text import null_if_missing, strip
-from tillbook.operators.cleaning import NAME_FIELDS, field_records
+from tillbook.operators.cleaning import NAME_FIELDS, field_records, written_records
 from tillbook.operators.headers import ACCEPTED_HEADERS, REQUIRED_FIELDS, map_headers
-from tillbook.operators.relational import join_lookup
+from tillbook.operators.relational import join_lookup, where_parsed
+from tillbook.schemas import DAY
 from tillbook.session import checkpointed
 from tillbook.sources.delimited import split_files, split_records, unquote
 from tillbook.sources.inputs import Inputs
@@ -47,16 +48,17 @@ def padded_names(spark: SparkSession, source: str) -> DataFrame:
 
 
 def day_readings(spark: SparkSession, source: str) -> DataFrame:
-    """List each text found in a day column with the date it is read as, null if it is no date."""
-    records = field_records(_uploads(spark, source)).where(F.col("record_no").isNotNull() & ~F.col("day_is_instant"))
-    return _tally(records, F.col("day_text").alias("raw_value")).withColumn("read_as", parse_day(F.col("raw_value")))
+    """List each text found in a day column, as written, with the date it is read as, null if it is no date."""
+    records = written_records(_uploads(spark, source)).where(~F.col("day_is_instant"))
+    texts = _tally(records, F.col(DAY).alias("raw_value"))
+    return where_parsed(texts, F.isnotnull("raw_value")).withColumn("read_as", parse_day(F.col("raw_value")))
 
 
 def quantity_readings(spark: SparkSession, source: str) -> DataFrame:
-    """List each text found as a quantity with the units it is read as, null if it gets its file rejected."""
-    records = field_records(_uploads(spark, source)).where(F.col("record_no").isNotNull())
-    texts = _tally(records, F.col("quantity").alias("raw_value"))
-    return texts.withColumn("reading", parse_quantity(F.col("raw_value"))).select(*texts.columns, "reading.*")
+    """List each text found as a quantity, as written, with its units, null if it gets its file rejected."""
+    texts = _tally(written_records(_uploads(spark, source)), F.col("quantity").alias("raw_value"))
+    written = where_parsed(texts, F.isnotnull("raw_value"))
+    return written.withColumn("reading", parse_quantity(F.col("raw_value"))).select(*texts.columns, "reading.*")
 
 
 def absent_optional_columns(spark: SparkSession, source: str) -> DataFrame:

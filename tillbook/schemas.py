@@ -83,6 +83,7 @@ WEATHER_RESPONSES: Schema = {
     "error_text": "string",
     "payload": "string",
 }
+ARCHIVE_DAYS: Schema = {"shop_id": "bigint", DAY: "date", "fetched_at": "timestamp", "fetch_id": "bigint"} | WEATHER
 HOURLY_VARIABLES: Schema = {
     "temperature_2m": "double",
     "relative_humidity_2m": "double",
@@ -121,6 +122,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "shops": SHOPS,
     SALES_TABLE: SALES,
     "uploads": UPLOADS,
+    "free_form_uploads": UPLOADS,
     "batch_rows": BATCH_ROWS,
     "staging_rows": STAGING_ROWS,
     "till_lines": TILL_LINES,

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.relational import as_lookup, with_row_count
 from tillbook.session import new_shared_path
 
 
@@ -12,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
         location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -28,17 +30,24 @@ class Folder:
         """The bytes held by a file, or by all files below a folder."""
         return self._fs.getContentSummary(self._locate(name)).getLength() if self.exists(name) else 0
 
-    def names(self, name: str) -> list[str]:
-        """The entries of a subfolder, without those that Spark treats as hidden."""
-        if not self.exists(name):
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order. They come from the JVM as one text, not one by one."""
+        found = self._fs.globStatus(self._locate(pattern))
+        if not found:
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        listed = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the entry that sorts last among those that match a glob pattern."""
-        matches = self._fs.globStatus(self._locate(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def files(self) -> dict[str, int]:
+        """With this path taken as a pattern, every file that it names or that lies in a folder that it names.
+
+        The result maps full paths to times of last change, in milliseconds. Unlike Spark's file
+        sources, it includes empty files and names that start with `_` or `.`.
+        """
+        named = self._fs.globStatus(self._path_class(self.path)) or []
+        entries = (each for entry in named for each in self._fs.listStatus(entry.getPath()))
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in entries if entry.isFile()}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -90,10 +99,18 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """As `keep`, with the number of rows, which costs no pass of its own."""
+        rows, row_count = with_row_count(rows)
+        return self.keep(rows), row_count()
+
+    def keep_lookup(self, rows: DataFrame) -> DataFrame:
+        """As `keep`, for narrow rows that others are joined to: they are broadcast if they turn out few."""
+        return as_lookup(*self.keep_counted(rows))
+
     def unseen(self, rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
         """The bulky `rows` whose `key` is not among `seen`.
 
-        The keys are compared first and kept, which tells Spark their size: if few are new, it picks
-        their rows out without a shuffle.
+        The keys are compared first: if few are new, their rows are picked out without a shuffle.
         """
-        return rows.join(self.keep(rows.select(key).subtract(seen.select(key).distinct())), key, "left_semi")
+        return rows.join(self.keep_lookup(rows.select(key).subtract(seen.select(key))), key, "left_semi")

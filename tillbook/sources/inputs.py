@@ -4,19 +4,18 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.relational import conform, empty
-from tillbook.operators.runs import rewound
-from tillbook.schemas import INPUT_TABLES, LEDGER_TABLE, SALES_TABLE, ddl
-from tillbook.session import prepare
+from tillbook.schemas import DAY, INPUT_TABLES, LEDGER_TABLE, SALES_TABLE, ddl
 from tillbook.sources.folder import Folder
 from tillbook.sources.ledger import Ledger
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import MonthlyTable, Table
 
 log = logging.getLogger(__name__)
 
 # Tables whose rows each hold a whole document to parse, with the column that identifies a row.
-_DOCUMENT_IDS = {"uploads": "upload_id", "weather_responses": "fetch_id"}
+_DOCUMENT_IDS = {"uploads": "upload_id", "free_form_uploads": "upload_id", "weather_responses": "fetch_id"}
 _BYTES_TO_OCCUPY_A_CORE = 16 * 2**20
 
 # Without `enforceSchema`, files whose headers disagree fail the read instead of being misaligned.
@@ -34,7 +33,6 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, path: str, optional: Collection[str] = ("local_events", "run_events")):
-        prepare(spark)
         self.spark = spark
         self._folder = Folder(spark, path)
         self._optional = optional
@@ -55,13 +53,20 @@ class Inputs:
         log.warning("%s is absent and counts as empty", self._folder.child(name))
         return empty(self.spark, schema)
 
+    def read_sales_between(self, first: str, last: str) -> DataFrame:
+        """The sales from one ISO date to another. Of a stored table, only the partitions of those days are listed."""
+        if self._is_stored(SALES_TABLE):
+            stored = MonthlyTable(self.spark, self._stored_path(SALES_TABLE))
+            return conform(stored.read_between(first, last), INPUT_TABLES[SALES_TABLE])
+        return self.read(SALES_TABLE).where(F.col(DAY).between(first, last))
+
     def read_runs_and_events(self) -> tuple[DataFrame, DataFrame]:
         """The runs and the events to apply to them, such that no message gets into a log twice."""
         events = self.read("run_events")
         if not self._is_stored(LEDGER_TABLE):
             return self.read(LEDGER_TABLE), events
-        runs, taken_in = rewound(Ledger(self.spark, self._stored_path(LEDGER_TABLE)).read())
-        return conform(runs, INPUT_TABLES[LEDGER_TABLE]), events.unionByName(taken_in)
+        runs, events = Ledger(self.spark, self._stored_path(LEDGER_TABLE)).replay(events)
+        return conform(runs, INPUT_TABLES[LEDGER_TABLE]), events
 
     def read_documents(self, table: str) -> DataFrame:
         """Read uploads or weather responses for parsing."""

@@ -8,6 +8,7 @@ the receipts and let tasks open the files; nothing has to list a folder of milli
 and empty files, which Spark's file sources pass over, are seen too.
 """
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -73,6 +74,11 @@ def _read_files(root: str, receipts: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 contents, held = [], 0
 
 
+def _with_content(files: DataFrame, root: str) -> DataFrame:
+    schema = ddl(dict(files.dtypes) | {"content": "binary"})
+    return files.mapInArrow(lambda batches: _read_files(root, batches), schema)
+
+
 def one_per_upload(receipts: DataFrame) -> DataFrame:
     """Drop the extra receipts of an upload that two deliveries landed at the same time."""
     return keep_last(receipts, ["upload_id"], ["location"])
@@ -102,18 +108,17 @@ class Landing:
     def watch(self, files_per_batch: int) -> DataFrame:
         """The receipts as a stream."""
         reader = self.spark.readStream.schema(ddl(RECEIPTS)).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._folder.child("receipts"))
+        # As a pattern, the folder need not exist before the first delivery.
+        return reader.parquet(self._folder.child("{receipts}"))
 
     def open(self, receipts: DataFrame) -> DataFrame:
         """The receipts with the `content` of their files, null for a file that has gone.
 
         Receipts are tiny next to their files, so tasks are sized by the bytes that they will read.
         """
-        root = self._folder.path
         total_bytes = receipts.agg(F.sum("size_bytes")).first()[0] or 0
         tasks = max(total_bytes // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        spread = receipts.select(*RECEIPTS).repartition(tasks, "upload_id")
-        return spread.mapInArrow(lambda batches: _read_files(root, batches), ddl(RECEIPTS | {"content": "binary"}))
+        return _with_content(receipts.repartition(tasks, "upload_id"), self._folder.path)
 
     def _all_receipts(self) -> DataFrame:
         if not self._folder.exists("receipts"):
@@ -125,16 +130,21 @@ def uploads_from_files(spark: SparkSession, path: str, shop_id: int, started_by:
     """One shop's loose files as uploads, received when they were last modified.
 
     The ids derive from a file's path and modification time: submitting a folder again adds only
-    what is new or edited. Spark does not list empty files or names that start with `_` or `.`.
+    what is new or edited. Every file counts, empty or not and whatever its name; having none is an error.
     """
-    files = spark.read.format("binaryFile").load(path)
-    identity = F.concat_ws("|", F.lit(shop_id), "path", F.unix_micros("modificationTime"))
+    folder = Folder(spark, path)
+    if not (found := folder.files()):
+        raise FileNotFoundError(path)
+    root = re.match(r"[^:]+:(//[^/]*)?", folder.path)[0]
+    listed = [(name.removeprefix(f"{root}/"), millis) for name, millis in found.items()]
+    files = _with_content(spark.createDataFrame(listed, "location string, millis bigint"), root)
+    identity = F.concat_ws("|", F.lit(shop_id), F.concat(F.lit(f"{root}/"), "location"), F.col("millis") * 1000)
     return files.select(
         F.shiftrightunsigned(F.xxhash64(identity), 1).alias("upload_id"),
         F.lit(shop_id).cast("bigint").alias("shop_id"),
         F.regexp_replace(F.md5(identity), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("job_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substring_index("location", "/", -1).alias("file_name"),
         F.lit(started_by).cast("string").alias("started_by"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
+        F.timestamp_millis("millis").alias("received_at"),
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )

@@ -1,53 +1,117 @@
 """The stored record of runs."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import conform
-from tillbook.operators.runs import TRACKED_RUNS, apply_events, rewound
+from tillbook.operators.relational import conform, join_lookup
+from tillbook.operators.runs import apply_events
+from tillbook.schemas import JOB_RUNS, RUN_EVENTS, Schema, ddl
 from tillbook.sources.tables import Table
 
-_ENTRIES = TRACKED_RUNS | {"entry_no": "int"}
+# A row is either an entry for a run, or a worker's `event` that has been taken in.
+_ROWS: Schema = JOB_RUNS | {
+    "upload_id": "bigint",
+    "will_retry": "boolean",
+    "from_events": "boolean",
+    "event": f"struct<{ddl(RUN_EVENTS)}>",
+    "entry_no": "int",
+}
+_STEPS_PER_WRITE = 2
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    """The last entry of each run. A run that came without an upload ends where an upload takes it over."""
+    latest_first = Window.partitionBy("job_id", "upload_id").orderBy(F.desc("entry_no"))
+    taken_over = F.isnull("upload_id") & (F.count("upload_id").over(Window.partitionBy("job_id")) > 0)
+    return (
+        entries.withColumn("_taken_over", taken_over)
+        .where("NOT _taken_over")
+        .withColumn("_age", F.rank().over(latest_first))
+        .where("_age = 1")
+        .drop("_age", "_taken_over")
+    )
+
+
+def _of_runs(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else join_lookup(rows, among.select("job_id").distinct(), "job_id", "left_semi")
 
 
 class Ledger:
     """Every change to a run is appended as a new entry, and its latest entry is its state.
 
-    A status change thus writes only the runs it concerns. Until the first write the ledger shows
-    the `initial` runs, which that write stores as entry 0.
+    A status change thus writes only the runs it concerns. Uploads that share a `job_id` are separate
+    runs. Until the first write the ledger shows the `initial` runs, which that write stores as entry 0.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self._table = Table(spark, path, _ENTRIES)
+        self._table = Table(spark, path, _ROWS)
         self._initial = initial
 
     def history(self) -> DataFrame:
         """All entries; `entry_no` orders those of one run."""
-        if self._table.version == 0 and self._initial is not None:
-            return conform(self._initial.withColumn("entry_no", F.lit(0)), _ENTRIES)
-        return self._table.read()
+        return self._rows().where(F.isnull("event")).drop("event")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current state of each run, or of those whose `job_id` occurs in `among`."""
-        entries = self.history()
-        if among is not None:
-            entries = entries.join(among.select("job_id").distinct(), "job_id", "left_semi")
-        latest_first = Window.partitionBy("job_id").orderBy(F.desc("entry_no"))
-        return entries.withColumn("_age", F.rank().over(latest_first)).where("_age = 1").drop("_age")
+        return _latest(_of_runs(self.history(), among))
 
-    def record(self, runs: DataFrame) -> None:
-        """Make each of the given rows the state of its run."""
-        entries = conform(runs.withColumn("entry_no", F.lit(self._table.version + 1)), _ENTRIES)
-        self._table.append(entries if self._table.version else self.history().unionByName(entries))
+    def record(self, runs: DataFrame, then: DataFrame | None = None) -> None:
+        """Make each row of `runs`, and after that each row of `then`, the state of its run, in one write."""
+        self._append(self._numbered(step, rows) for step, rows in enumerate([runs, then]) if rows is not None)
 
     def apply(self, events: DataFrame) -> None:
-        """Take workers' events in, with the same result as if all had arrived at once and in order.
+        """Take workers' events in, each once, with the same result as if all had arrived at once and in order.
+
+        A late message belongs in the middle of a log, so the runs concerned are built anew from the
+        state that `record` last gave them.
+        """
+        new = self._not_taken_in(events)
+        updated = apply_events(*self.replay(new, among=new)).withColumn("from_events", F.lit(True))
+        taken_in = new.select("job_id", F.struct(*RUN_EVENTS).alias("event"))
+        self._append([self._numbered(0, taken_in), self._numbered(0, updated)])
 
-        A late message belongs in the middle of a log, so the logs concerned are built anew.
+    def replay(self, events: DataFrame, among: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The runs as `record` last left them, and what is to be applied to them: the events since, and `events`.
+
+        Events from before that are settled. Neither they nor a straggler that belongs among them may
+        change the status or readiness again.
         """
-        runs, taken_in = rewound(self.read(among=events))
-        self.record(apply_events(runs, taken_in.unionByName(events)))
+        recorded = _latest(_of_runs(self.history().where(F.isnull("from_events")), among))
+        if self._table.version == 0:
+            return recorded, events
+
+        since = recorded.groupBy("job_id").agg(F.max("entry_no").alias("recorded_no"))
+        taken_in = join_lookup(self._taken_in(), since, "job_id")
+        is_settled = F.col("entry_no") < F.col("recorded_no")
+        settled = taken_in.where(is_settled).groupBy("job_id").agg(F.max("seq").alias("settled_seq"))
+        unsettled = taken_in.where(~is_settled).select(*RUN_EVENTS).unionByName(self._not_taken_in(events))
+        is_recent = F.isnull("settled_seq") | (F.col("seq") > F.col("settled_seq"))
+        muted = {name: F.when(is_recent, F.col(name)) for name in ("status", "ready")}
+        return recorded, join_lookup(unsettled, settled, "job_id", "left").withColumns(muted).select(*RUN_EVENTS)
 
     def compact(self) -> None:
-        """Retire all but the latest entry of each run."""
-        self._table.replace(self.read())
+        """Retire the entries that are neither a run's latest nor the one that its events start from."""
+        recorded = _latest(self.history().where(F.isnull("from_events")))
+        kept = [recorded, self.read().where("from_events"), self._rows().where(F.isnotnull("event"))]
+        self._table.replace(reduce(DataFrame.unionByName, (conform(rows, _ROWS) for rows in kept)).hint("rebalance"))
+
+    def _rows(self) -> DataFrame:
+        if self._table.version == 0 and self._initial is not None:
+            return conform(self._initial.withColumn("entry_no", F.lit(0)), _ROWS)
+        return self._table.read()
+
+    def _taken_in(self) -> DataFrame:
+        return self._rows().where(F.isnotnull("event")).select("event.*", "entry_no")
+
+    def _not_taken_in(self, events: DataFrame) -> DataFrame:
+        return events.join(self._taken_in(), ["job_id", "seq"], "left_anti") if self._table.version else events
+
+    def _numbered(self, step: int, rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumn("entry_no", F.lit(self._table.version * _STEPS_PER_WRITE + step + 1)), _ROWS)
+
+    def _append(self, parts: Iterable[DataFrame]) -> None:
+        rows = reduce(DataFrame.unionByName, parts)
+        self._table.append(rows if self._table.version else self._rows().unionByName(rows))

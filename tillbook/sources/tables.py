@@ -4,7 +4,7 @@ Spark's overwrite deletes before it has finished replacing, so a job that stops
 data. Here every write goes to a new folder, and a small version file, written last, lists the
 folders that make up the table:
 
-    <table>/data/<write>/[sale_month=.../shop_group=.../]part-*.parquet
+    <table>/data/<write>/[first_day=.../shop_group=.../]part-*.parquet
     <table>/versions/00000007.json
 
 A write that fails, or fails its audit, is never listed and can simply be repeated. Nothing is
@@ -25,16 +25,15 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.constraints import check_key
 from tillbook.operators.enrichment import overwrite_days
-from tillbook.operators.relational import conform, empty, join_lookup
+from tillbook.operators.relational import as_lookup, conform, empty, with_row_count
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
 
-_PARTITION_COLUMNS = ["sale_month", "shop_group"]
-_BYTES_PER_SHOP_GROUP = 16 * 2**30
-_MAX_SHOP_GROUPS = 1024
-
-# A list of this many shop days takes about 100 MB in an executor's memory.
-MAX_BROADCAST_DAYS = 1_000_000
+_PARTITION_COLUMNS = ["first_day", "shop_group"]
+_WHOLE_MONTH = 31
+_BYTES_PER_SLICE = 512 * 2**20
+_BYTES_PER_SHOP_GROUP = 128 * 2**30
+_MAX_SHOP_GROUPS = 128
 
 
 class Table:
@@ -44,8 +43,8 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._state = {"version": 0, "schema": None, "folders": []}
-        if latest := self._folder.last_name("versions/*.json"):
-            self._state = json.loads(self._folder.read_text(f"versions/{latest}"))
+        if versions := self._folder.matches("versions/*.json"):
+            self._state = json.loads(self._folder.read_text(versions[-1]))
         self.schema: Schema | None = schema or self._state["schema"]
 
     @property
@@ -59,9 +58,9 @@ class Table:
         return self._state["folders"]
 
     @property
-    def key(self) -> list[str] | None:
-        """The key columns, if this is a `MonthlyTable`."""
-        return self._state.get("key")
+    def is_partitioned(self) -> bool:
+        """Whether this version was written as a `MonthlyTable`."""
+        return "layout" in self._state
 
     def read(self) -> DataFrame:
         return self._scan(self.folders)
@@ -70,13 +69,13 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._publish(self._write(rows), retired=self.folders)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table and return them as read back. Adding nothing makes no new version."""
+    def append(self, rows: DataFrame) -> int:
+        """Add `rows` to the table and say how many they were. Adding nothing makes no new version."""
+        rows, row_count = with_row_count(rows)
         written = self._write(rows)
-        added = self._scan(written)
-        if self.version == 0 or not added.isEmpty():
+        if self.version == 0 or row_count():
             self._publish(written)
-        return added
+        return row_count()
 
     def add_columns(self, columns: Schema) -> list[str]:
         """Add those of `columns` that the table lacks, and return their names.
@@ -95,7 +94,7 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Full paths of the data folders that this version does not use."""
-        written = (leaf for write in self._folder.names("data") for leaf in self._leaves(f"data/{write}"))
+        written = (leaf for write in self._folder.matches("data/*") for leaf in self._leaves(write) or [write])
         return [self._folder.child(leaf) for leaf in sorted(set(written) - set(self.folders))]
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
@@ -119,150 +118,191 @@ class Table:
         """The folders in which one write has put its files."""
         return [write]
 
+    def _properties(self) -> dict:
+        return {"schema": self.schema}
+
     def _publish(self, added: list[str], retired: Iterable[str] = ()) -> None:
         folders = sorted(set(self.folders) - set(retired)) + added
-        state = self._state | {"version": self.version + 1, "schema": self.schema, "folders": folders}
+        state = self._state | self._properties() | {"version": self.version + 1, "folders": folders}
         self._folder.create_text(f"versions/{state['version']:08d}.json", json.dumps(state, indent=1))
         self._state = state
 
 
-def shop_groups_for(size_bytes: int) -> int:
-    """Enough shop groups that one month of one group stays cheap to rewrite."""
-    return min(max(math.ceil(size_bytes / _BYTES_PER_SHOP_GROUP), 1), _MAX_SHOP_GROUPS)
+class Layout(NamedTuple):
+    """Each month is cut into slices of `slice_days` days, and each slice into `shop_groups` by a hash of the shop."""
+
+    slice_days: int = _WHOLE_MONTH
+    shop_groups: int = 1
+
+    @staticmethod
+    def for_size(size_bytes: int, slice_days: int | None = None) -> "Layout":
+        """Partitions that are cheap to rewrite and still fill a file. `slice_days` overrides the choice of slices.
+
+        Days are divided before shops are, since only that also divides one very large shop.
+        """
+        if slice_days is not None and slice_days < 1:
+            raise ValueError("a slice must hold at least one day")
+        slices = max(math.ceil(size_bytes / _BYTES_PER_SLICE), 1)
+        groups = min(max(math.ceil(size_bytes / _BYTES_PER_SHOP_GROUP), 1), _MAX_SHOP_GROUPS)
+        return Layout(slice_days or math.ceil(_WHOLE_MONTH / slices), groups)
+
+    @property
+    def partitions_per_month(self) -> int:
+        return math.ceil(_WHOLE_MONTH / self.slice_days) * self.shop_groups
 
 
 def _partition_of(folder: str) -> str:
     return folder.split("/", 2)[2]
 
 
+def _first_day_of(folder: str) -> str:
+    return folder.split("/")[2].removeprefix("first_day=")
+
+
 class _Reach(NamedTuple):
-    """Where in a table some shop days lie."""
+    """The folders that a change to some shop days replaces, their rows, and those days ready for a join."""
 
     folders: list[str]
-    day_count: int
+    stored: DataFrame
+    days: DataFrame
     first_day: str | None
 
 
 class MonthlyTable(Table):
-    """A keyed table of shop days, partitioned by month and by a hash group of shops.
+    """A table of shop days, partitioned by slices of a month and by hash groups of shops.
 
-    A change reads and rewrites only the partitions that its shop days fall in. Until the first
-    write the table shows the `initial` rows, which that write stores along with its change.
-    From then on only `compact` alters `shop_groups`. Wherever a method takes `days`, they must be distinct.
+    A change reads and rewrites only the partitions that its shop days fall in. Until its first
+    partitioned write the table shows the `initial` rows, which that write stores along with its change.
+    From then on only `compact` alters the layout.
+
+    No write publishes a `key` that is null or repeated; a table without a key is a log, which may hold
+    repeats. Wherever a method takes `days`, they must be distinct.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: Schema | None,
-        key: list[str],
+        schema: Schema | None = None,
+        key: list[str] | None = None,
         initial: DataFrame | None = None,
-        shop_groups: int = 1,
+        layout: Layout = Layout(),
     ):
         super().__init__(spark, path, schema)
-        self._state.setdefault("shop_groups", shop_groups)
-        self._state.setdefault("key", key)
+        self.key: list[str] | None = self._state.get("key", key)
+        self.layout = Layout(*self._state.get("layout", layout))
         self._initial = initial
 
     def read(self) -> DataFrame:
         return conform(self._initial, self.schema) if self._shows_initial() else super().read()
 
+    def read_between(self, first: str, last: str) -> DataFrame:
+        """The rows from one ISO date to another, inclusive. No other slices are listed or read."""
+        rows = self._scan(self._folders_between(first, last)) if self.is_partitioned else self.read()
+        return rows.where(F.col(DAY).between(first, last))
+
     def read_month(self, month: str) -> DataFrame:
         """The stored rows of the month that starts on the given ISO date."""
         return self._scan(self._month_folders(month))
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """The stored rows of some shop days."""
+        """The rows of some shop days."""
         reach = self._reach(days)
-        # The literal bound lets Parquet skip the files that were appended earlier in the month.
-        recent = self._scan(reach.folders).where(F.col(DAY) >= F.lit(reach.first_day).cast("date"))
-        return join_lookup(recent, days, SHOP_DAY, "left_semi")
+        # The literal bound lets Parquet skip the files that were appended earlier in the slice.
+        recent = reach.stored.where(F.col(DAY) >= F.lit(reach.first_day).cast("date"))
+        return recent.join(reach.days, SHOP_DAY, "left_semi")
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` without rewriting anything or checking keys, and return them as read back."""
+        """Add `rows` without rewriting any partition, and return them as read back."""
         if self._shows_initial():
-            self._publish(self._write(self._initial))
-        return super().append(rows)
+            self.replace(self.read())
+        written = self._write(rows)
+        added = self._scan(written)
+        if self.key and written:
+            check_key(self.read_days(added.select(SHOP_DAY).distinct()).unionByName(added), self.key)
+        if written or self.version == 0:
+            self._publish(written)
+        return added
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table, unless a key is null or repeated."""
-        self._publish(self._write_audited(rows), retired=self.folders)
+        self._publish_audited(rows, self.folders)
 
     def replace_month(self, month: str, rows: DataFrame) -> None:
         """As `replace`, for one month. A row of another month fails the write."""
         in_month = F.assert_true(month_start(DAY) == F.lit(month).cast("date"), f"row outside month {month}")
-        self._publish(self._write_audited(rows.where(in_month.isNull())), retired=self._month_folders(month))
+        self._publish_audited(rows.where(in_month.isNull()), self._month_folders(month))
 
     def replace_days(self, days: DataFrame, rows: DataFrame) -> None:
-        """Make `rows`, which must be unique by key, the content of some shop days."""
-        self._rewrite(days, lambda stored: join_lookup(stored, days, SHOP_DAY, "left_anti").unionByName(rows))
+        """Make `rows` the content of some shop days."""
+        self.merge(days, lambda _: conform(rows, self.schema))
 
     def set_columns(self, days: DataFrame, columns: Iterable[str]) -> None:
         """Give all rows of some shop days the values that `days` has in `columns`, nulls included."""
-        self._rewrite(days, lambda stored: overwrite_days(stored, days, columns))
+        reach = self._reach(days)
+        changed = overwrite_days(reach.stored, reach.days, columns)
+        if self.is_partitioned:
+            self._publish(self._write(changed), reach.folders)
+        else:
+            self.replace(changed)
 
     def merge(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some shop days by `change(rows)`, unless a key ends up null or repeated.
+        """Replace the rows of some shop days by `change(rows)`, which must stay within those days.
 
-        If the days are few enough to broadcast, their rows are picked out first, and the rest of
-        each partition is spared the shuffles of `change` and, once stored, those of the key audit.
-        Otherwise `change` gets whole partitions, so it must pass the rows of other days through.
+        The rest of each partition is spared the shuffles of `change` and, once stored, those of the key audit.
         """
-        touched, day_count, _ = self._reach(days)
-        stored = self._scan(touched) if self.version else self.read()
-        if day_count > MAX_BROADCAST_DAYS:
-            self._publish(self._write_audited(change(stored)), retired=touched)
-            return
-
-        listed = F.broadcast(days.select(SHOP_DAY))
-        changed = change(stored.join(listed, SHOP_DAY, "left_semi"))
-        written = self._write(changed.unionByName(stored.join(listed, SHOP_DAY, "left_anti")))
-        rows = self._scan(written)
-        check_key(rows.join(listed, SHOP_DAY, "left_semi") if self.version else rows, self.key)
-        self._publish(written, retired=touched)
-
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered, or all if the table has outgrown its shop groups."""
-        suitable_groups = shop_groups_for(sum(map(self._folder.size, self.folders)))
-        if suitable_groups >= 2 * self._state["shop_groups"]:
-            self._state["shop_groups"], outdated = suitable_groups, self.folders
+        reach = self._reach(days.select(SHOP_DAY))
+        changed = change(reach.stored.join(reach.days, SHOP_DAY, "left_semi"))
+        rows = changed.unionByName(reach.stored.join(reach.days, SHOP_DAY, "left_anti"))
+        self._publish_audited(rows, reach.folders, reach.days if self.is_partitioned else None)
+
+    def compact(self, slice_days: int | None = None) -> None:
+        """Rewrite the partitions that appends have scattered; or all, for new `slice_days` or an outgrown layout."""
+        suitable = Layout.for_size(sum(map(self._folder.size, self.folders)), slice_days)
+        if slice_days or suitable.partitions_per_month >= 2 * self.layout.partitions_per_month:
+            self.layout, outdated = suitable, self.folders
         else:
             writes = Counter(map(_partition_of, self.folders))
             outdated = [folder for folder in self.folders if writes[_partition_of(folder)] > 1]
-        self._publish(self._write(self._scan(outdated)), retired=outdated)
+        if outdated:
+            self._publish(self._write(self._scan(outdated)), outdated)
 
     def _shows_initial(self) -> bool:
-        return self.version == 0 and self._initial is not None
+        return self._initial is not None and not self.is_partitioned
 
-    def _rewrite(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        touched = self._reach(days).folders if self.version else []
-        stored = self._scan(touched) if self.version else self.read()
-        self._publish(self._write(change(stored)), retired=touched)
-
-    def _write_audited(self, rows: DataFrame) -> list[str]:
+    def _publish_audited(self, rows: DataFrame, retired: list[str], days: DataFrame | None = None) -> None:
+        """Write the rows, check the keys of all or of some `days` as read back, and only then publish."""
         written = self._write(rows)
-        check_key(self._scan(written), self.key)
-        return written
+        if self.key:
+            stored = self._scan(written)
+            check_key(stored if days is None else stored.join(days, SHOP_DAY, "left_semi"), self.key)
+        self._publish(written, retired)
 
     def _month_folders(self, month: str) -> list[str]:
-        return [folder for folder in self.folders if _partition_of(folder).startswith(f"sale_month={month}/")]
+        return [folder for folder in self.folders if _first_day_of(folder)[:-2] == month[:-2]]
+
+    def _folders_between(self, first: str, last: str) -> list[str]:
+        days_into_slice = (int(first[-2:]) - 1) % self.layout.slice_days
+        slice_start = f"{first[:-2]}{int(first[-2:]) - days_into_slice:02d}"
+        return [folder for folder in self.folders if slice_start <= _first_day_of(folder) <= last]
 
     def _reach(self, days: DataFrame) -> _Reach:
-        # At most one row per month and shop group is collected.
-        name = F.format_string("sale_month=%s/shop_group=%d", F.col("sale_month").cast("string"), "shop_group")
-        figures = F.count("*").alias("days"), F.min(DAY).cast("string").alias("first_day")
+        # At most one row per partition is collected.
+        name = F.format_string("first_day=%s/shop_group=%d", F.col("first_day").cast("string"), "shop_group")
+        figures = F.count("*").alias("days"), F.min(DAY).cast("string").alias("earliest")
         partitions = self._with_partition(days).groupBy(name.alias("name")).agg(*figures).collect()
         names = {partition.name for partition in partitions}
+        folders = [folder for folder in self.folders if not self.is_partitioned or _partition_of(folder) in names]
         return _Reach(
-            [folder for folder in self.folders if _partition_of(folder) in names],
-            sum(partition.days for partition in partitions),
-            min((partition.first_day for partition in partitions), default=None),
+            folders,
+            self._scan(folders) if self.is_partitioned else self.read(),
+            as_lookup(days, sum(partition.days for partition in partitions)),
+            min((partition.earliest for partition in partitions if partition.earliest), default=None),
         )
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        group = F.pmod(F.xxhash64(F.col("shop_id").cast("bigint")), F.lit(self._state["shop_groups"]))
-        return rows.withColumns({"sale_month": month_start(DAY), "shop_group": group})
+        first_day = F.date_sub(DAY, (F.dayofmonth(DAY) - 1) % self.layout.slice_days)
+        group = F.pmod(F.xxhash64(F.col("shop_id").cast("bigint")), F.lit(self.layout.shop_groups))
+        return rows.withColumns({"first_day": first_day, "shop_group": group})
 
     def _save(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gathers a partition into few files and yet splits a large one over many tasks.
@@ -271,5 +311,7 @@ class MonthlyTable(Table):
         in_order.write.partitionBy(_PARTITION_COLUMNS).parquet(path)
 
     def _leaves(self, write: str) -> list[str]:
-        months = (f"{write}/{month}" for month in self._folder.names(write))
-        return [f"{month}/{group}" for month in months for group in self._folder.names(month)]
+        return self._folder.matches(f"{write}/first_day=*/shop_group=*")
+
+    def _properties(self) -> dict:
+        return super()._properties() | {"key": self.key, "layout": self.layout}

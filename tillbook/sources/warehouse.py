@@ -19,7 +19,7 @@ from tillbook.sources.folder import Folder
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.landing import Landing
 from tillbook.sources.ledger import Ledger
-from tillbook.sources.tables import MonthlyTable, Table, shop_groups_for
+from tillbook.sources.tables import Layout, MonthlyTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +39,27 @@ class Warehouse:
         """A table by name. For reading, the schema that it was published with will do."""
         return Table(self.spark, self._table_path(name), schema)
 
-    def monthly_table(
-        self, name: str, schema: Schema, key: list[str], size_bytes: int = 0, initial: DataFrame | None = None
-    ) -> MonthlyTable:
+    def monthly_table(self, name: str, schema: Schema, key: list[str] | None, size_bytes: int = 0) -> MonthlyTable:
         """A table of shop days; a new one is partitioned to suit about `size_bytes` of data."""
-        return MonthlyTable(self.spark, self._table_path(name), schema, key, initial, shop_groups_for(size_bytes))
+        return MonthlyTable(self.spark, self._table_path(name), schema, key, layout=Layout.for_size(size_bytes))
 
     def open(self, name: str) -> Table:
         """A published table, partitioned or not, as it was laid out when it was written."""
         table = self.table(name)
-        return MonthlyTable(self.spark, self._table_path(name), table.schema, table.key) if table.key else table
+        return MonthlyTable(self.spark, self._table_path(name)) if table.is_partitioned else table
 
-    def sales(self, inputs: Inputs) -> MonthlyTable:
-        """The stored sales table, which starts as a copy of the one in `inputs`."""
-        stored = self.monthly_table(SALES_TABLE, STORED_SALES, SALES_KEY)
-        if stored.version:
+    def sales(self, inputs: Inputs, slice_days: int | None = None) -> MonthlyTable:
+        """The stored sales table, which starts as a copy of the one in `inputs`.
+
+        If it is new or was stored without partitions, its next write lays it out by its size and `slice_days`.
+        """
+        path = self._table_path(SALES_TABLE)
+        stored = MonthlyTable(self.spark, path, STORED_SALES, SALES_KEY)
+        if stored.is_partitioned:
             return stored
-        initial = with_weekday(inputs.read(SALES_TABLE))
-        return self.monthly_table(SALES_TABLE, STORED_SALES, SALES_KEY, inputs.size(SALES_TABLE), initial)
+        origin = Inputs(self.spark, self.path) if stored.version else inputs
+        layout = Layout.for_size(origin.size(SALES_TABLE), slice_days)
+        return MonthlyTable(self.spark, path, STORED_SALES, SALES_KEY, with_weekday(origin.read(SALES_TABLE)), layout)
 
     def ledger(self, initial: DataFrame | None = None) -> Ledger:
         """The stored run ledger, which starts as a copy of `initial`."""
@@ -74,10 +77,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def set_aside(self, name: str, rows: DataFrame, key: str) -> None:
+    def set_aside(self, name: str, rows: DataFrame, key: str | list[str]) -> None:
         """Add rejected input to a table for follow-up, unless its `key` is there already, and say so in the log."""
         table = self.table(name, dict(rows.dtypes))
-        if added := table.append(rows.join(table.read(), key, "left_anti")).count():
+        if added := table.append(rows.join(table.read(), key, "left_anti")):
             log.warning("%s has %d new rows", self._table_path(name), added)
 
     def report(self, job: str, **figures: float | str | list | None) -> None:
@@ -88,10 +91,10 @@ class Warehouse:
 
     def last_report(self, job: str) -> dict:
         """The figures that the job reported most recently."""
-        latest = self._folder.last_name(f"reports/{job}/*.json")
-        if latest is None:
+        reports = self._folder.matches(f"reports/{job}/*.json")
+        if not reports:
             raise FileNotFoundError(f"{job} has not reported to {self.path}")
-        return json.loads(self._folder.read_text(f"reports/{job}/{latest}"))
+        return json.loads(self._folder.read_text(reports[-1]))
 
     def _table_path(self, name: str) -> str:
         return self._folder.child(f"tables/{name}")

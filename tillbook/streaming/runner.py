@@ -1,9 +1,13 @@
 """Running of a stream, one micro-batch at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+Step = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -17,14 +21,28 @@ class Pace:
     poll_seconds: float | None = None
 
 
-def run_stream(stream: DataFrame, step: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
-    """Give each micro-batch to `step`, going on from where the checkpoint says the last run ended."""
+@contextmanager
+def running(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> Iterator[StreamingQuery]:
+    """Give each micro-batch to `step` while the block lasts, going on from where the checkpoint says."""
     writer = stream.writeStream.foreachBatch(lambda rows, _: step(rows)).option("checkpointLocation", checkpoint)
     if pace.poll_seconds is None:
         query = writer.trigger(availableNow=True).start()
     else:
         query = writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def run_stream(
+    stream: DataFrame, step: Step, checkpoint: str, pace: Pace, fed_by: StreamingQuery | None = None
+) -> None:
+    """Run a stream to its end. One that is `fed_by` another waits for it or, if both keep watching, ends with it."""
+    if fed_by and pace.poll_seconds is None:
+        fed_by.awaitTermination()
+        fed_by = None
+    with running(stream, step, checkpoint, pace) as query:
+        watched = [query, fed_by] if fed_by else [query]
+        while not any(each.awaitTermination(1) for each in watched):
+            pass

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.requests import CHUNK_DAYS
+from tillbook.operators.shops import Location
 from tillbook.plans.batches import merge_batches
-from tillbook.plans.ingest import OPTIONAL_INPUTS, run_uploads
-from tillbook.plans.uploads import land_uploads
+from tillbook.plans.ingest import Ingestion
+from tillbook.plans.run_weather import FreshWeather
 from tillbook.schemas import SALES_WITH_WEEKDAY
 from tillbook.sources.archive import Archive
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.landing import one_per_upload
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.runner import Pace, run_stream
+from tillbook.streaming.runner import Pace, run_stream, running
 
 __all__ = ["stream_ingest_enrich", "stream_sales_upsert"]
 
@@ -22,19 +24,30 @@ def stream_ingest_enrich(
     *,
     pace: Pace = Pace(),
     archive: Archive | None = None,
+    chunk_days: int = CHUNK_DAYS,
+    location: Location = Location(),
+    new_table: bool = False,
 ) -> DataFrame:
-    """Watch the landing folder, ingest and enrich each file as its own run, and return the sales table.
+    """Ingest and enrich each arriving file as its own run, and return the sales table.
 
-    Stored rows remember when their file was received, so files may arrive in any order.
+    One stream lands the uploads of `source`, and another watches the landing folder, which submitted
+    files reach too. Stored rows remember when their file was received, so files may arrive in any
+    order. The other options are those of `ingest_enrich`.
     """
-    inputs, out = Inputs(spark, source, OPTIONAL_INPUTS), Warehouse(spark, target)
+    fresh = archive and FreshWeather(archive, chunk_days)
+    ingestion = Ingestion.open(spark, source, target, fresh, location, new_table)
+    inputs, out, landing = ingestion.inputs, ingestion.out, ingestion.out.landing()
+
+    def land(uploads: DataFrame) -> None:
+        landing.deliver(inputs.spread_documents("uploads", uploads))
 
     def ingest(receipts: DataFrame) -> None:
-        run_uploads(one_per_upload(receipts), inputs, out, out.ledger(), archive)
+        ingestion.run(one_per_upload(receipts), out.ledger())
 
-    land_uploads(inputs, out)
-    run_stream(out.landing().watch(pace.files_per_batch), ingest, out.checkpoint("stream_ingest_enrich"), pace)
-    return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
+    uploads, receipts = inputs.stream("uploads", pace.files_per_batch), landing.watch(pace.files_per_batch)
+    with running(uploads, land, out.checkpoint("land_uploads"), pace) as lander:
+        run_stream(receipts, ingest, out.checkpoint("stream_ingest_enrich"), pace, fed_by=lander)
+    return ingestion.sales()
 
 
 def stream_sales_upsert(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.merge import shop_days
+from tillbook.operators.relational import empty
 from tillbook.operators.tills import (
     HISTORY_WEEKS,
     counted_lines,
@@ -15,7 +16,7 @@ from tillbook.operators.tills import (
     skipped_lines,
 )
 from tillbook.plans.tills import SKIPPED_LINES
-from tillbook.schemas import DAY, SALES, SALES_KEY, SHOP_DAY, Schema
+from tillbook.schemas import DAY, SALES, SALES_KEY, Schema
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def _follow_totals(
     there and replaced whole, which also withdraws rows that no longer hold.
     """
     size = inputs.size("till_lines")
-    lines = out.monthly_table(f"{name}_lines", _LINES, [*SHOP_DAY, "line_id"], size)
+    lines = out.monthly_table(f"{name}_lines", _LINES, None, size)
     result = out.monthly_table(name, schema, SALES_KEY, size)
 
     def take_in(batch: DataFrame) -> None:
@@ -68,9 +69,9 @@ def stream_demand_alerts(
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
 
     def alerts(totals: DataFrame) -> DataFrame:
-        # Literal bounds reach the Parquet scan, so a micro-batch reads only the weeks it compares with.
+        # A micro-batch reads only the weeks that it compares with.
         earliest = F.date_sub(F.min(DAY), 7 * HISTORY_WEEKS)
         first, last = totals.agg(earliest.cast("string"), F.max(DAY).cast("string")).first()
-        return demand_alerts(totals, inputs.read("daily_items_sale").where(F.col(DAY).between(first, last)))
+        return demand_alerts(totals, inputs.read_sales_between(first, last) if first else empty(spark, SALES))
 
     return _follow_totals("demand_alerts", _ALERTS, alerts, inputs, out, pace)

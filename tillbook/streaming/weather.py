@@ -6,7 +6,7 @@ from tillbook.operators.merge import shop_days
 from tillbook.operators.payloads import skipped_responses
 from tillbook.operators.weather import daily_from_feed, distinct_readings, latest_weather, response_days
 from tillbook.plans.weather import SKIPPED_RESPONSES
-from tillbook.schemas import DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER, Schema
+from tillbook.schemas import ARCHIVE_DAYS, DAY, HOURLY_VARIABLES, SALES, SHOP_DAY, WEATHER, Schema
 from tillbook.sources.folder import Scratch
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
@@ -15,7 +15,6 @@ from tillbook.streaming.runner import Pace, run_stream
 __all__ = ["stream_weather_backfill", "stream_weather_daily"]
 
 _SHOP_DAY: Schema = {"shop_id": "bigint", DAY: "date"}
-_ARCHIVE_DAYS = _SHOP_DAY | {"fetched_at": "timestamp", "fetch_id": "bigint"} | WEATHER
 _FEED_READINGS = _SHOP_DAY | {"reading_id": "bigint", "obs_time": "timestamp_ntz"} | HOURLY_VARIABLES
 _FEED_DAYS = _SHOP_DAY | WEATHER | {"readings": "bigint"}
 
@@ -29,14 +28,14 @@ def stream_weather_backfill(
     fetch that arrives afterwards loses.
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
-    known = out.monthly_table("archive_weather", _ARCHIVE_DAYS, SHOP_DAY, inputs.size("weather_responses"))
+    known = out.monthly_table("archive_weather", ARCHIVE_DAYS, SHOP_DAY, inputs.size("weather_responses"))
 
     def backfill(responses: DataFrame) -> None:
         with Scratch(spark) as scratch:
             arrived = scratch.keep(response_days(inputs.spread_documents("weather_responses", responses)))
             out.set_aside(SKIPPED_RESPONSES, skipped_responses(arrived), "fetch_id")
             days = shop_days(arrived)
-            weather = scratch.keep(latest_weather(known.read_days(days).unionByName(arrived.select(*_ARCHIVE_DAYS))))
+            weather = scratch.keep(latest_weather(known.read_days(days).unionByName(arrived.select(*ARCHIVE_DAYS))))
             known.replace_days(days, weather)
             out.sales(inputs).set_columns(weather, WEATHER)
 
@@ -54,7 +53,7 @@ def stream_weather_daily(
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     size = inputs.size("hourly_weather")
-    readings = out.monthly_table("feed_readings", _FEED_READINGS, [*SHOP_DAY, "reading_id"], size)
+    readings = out.monthly_table("feed_readings", _FEED_READINGS, None, size)
     daily = out.monthly_table("feed_weather", _FEED_DAYS, SHOP_DAY, size)
 
     def roll_up(feed: DataFrame) -> None:

@@ -1,20 +1,33 @@
 """File reading and ingestion done the slow, obvious way: one character and one row at a time."""
 
+import json
 import re
 import unicodedata
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo, available_timezones
 
 from dateutil.easter import easter
 
-from tests.support import duckdb_rows, table_rows
-from tillbook.functions.text import MISSING_TOKENS
-from tillbook.operators.headers import ACCEPTED_HEADERS
-from tillbook.plans.weather_sql import LATEST_DAILY_WEATHER
+from tests.support import table_rows
 from tillbook.schemas import DAY, SALES_KEY, WEATHER
 
+# The header names and missing-value tokens of the file format, stated apart from the library's lists.
+ACCEPTED_HEADERS = {
+    "sale_day_manual": ["sale_day_manual", "sale_date", "order_date", "date"],
+    "item_name": ["item_name", "name", "item"],
+    "item_variation_name": ["item_variation_name", "item_variation", "variation_name", "variation"],
+    "category_name": ["category_name", "category", "cat_name"],
+    "variation_id": ["variation_id", "item_variation_id", "sku"],
+    "quantity": ["quantity", "qty"],
+}
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+VARIABLES = ["temperature_2m", "relative_humidity_2m", "precipitation", "weathercode"]
+
 SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
 FIELD_OF = {header: name for name, headers in ACCEPTED_HEADERS.items() for header in headers}
 ZONES = available_timezones()
@@ -187,13 +200,51 @@ def is_holiday(day: date) -> bool:
     return day in moving or f"{day:%d.%m}" in ("01.01", "26.01", "25.04", "25.12", "26.12")
 
 
+def _day_of_weather(hours: list[list]) -> dict:
+    temperatures, humidities, rain, codes = ([each for each in column if each is not None] for column in zip(*hours))
+
+    def rounded(value: Decimal | int, limit: int) -> Decimal | None:
+        fits = abs(value) < limit - Decimal("0.005")
+        return Decimal(value).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+
+    return {
+        "weather_code": int(max(sorted(codes), key=codes.count)) if codes else None,
+        "temperature": rounded(sum(temperatures) / len(temperatures), 1000) if temperatures else None,
+        "humidity": rounded(sum(humidities) / len(humidities), 1000) if humidities else None,
+        "precipitation": rounded(sum(rain), 10_000),
+    }
+
+
+def read_response(response: dict) -> tuple[str, dict[date, dict]]:
+    """A response's outcome and, if it is usable, the weather of each of its days."""
+    if response["http_status"] != 200:
+        return "no_reply" if response["http_status"] is None else "http_error", {}
+    try:
+        body = json.loads(response["payload"], parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+        hourly = body.get("hourly")
+    except (AttributeError, TypeError, ValueError):
+        return "bad_json", {}
+    if hourly is None or isinstance(hourly, dict) and hourly.get("time") in (None, []):
+        return "empty", {}
+    if not isinstance(hourly, dict) or not isinstance(times := hourly["time"], list):
+        return "malformed", {}
+
+    days = [re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d", str(time)) and read_day(time) for time in times]
+    lists = [[None] * len(times) if hourly.get(name) is None else hourly[name] for name in VARIABLES]
+    parallel = all(isinstance(each, list) and len(each) == len(times) for each in lists)
+    if not (all(days) and parallel and all(isinstance(value, Decimal | None) for each in lists for value in each)):
+        return "malformed", {}
+    hours = {day: [hour for when, *hour in zip(days, *lists) if when == day] for day in set(days)}
+    return "usable", {day: _day_of_weather(hours[day]) for day in hours}
+
+
 def daily_weather(source: str) -> dict[tuple, dict]:
-    rows = duckdb_rows(source, LATEST_DAILY_WEATHER)
-    return {(row["shop_id"], row[DAY]): {name: row[name] for name in WEATHER} for row in rows}
+    responses = sorted(table_rows(source, "weather_responses"), key=lambda row: (row["fetched_at"], row["fetch_id"]))
+    return {(each["shop_id"], day): values for each in responses for day, values in read_response(each)[1].items()}
 
 
-def ingested_sales(source: str, readings: list[Reading]) -> list[dict]:
-    """The sales table after the given uploads have been merged one by one and their days enriched."""
+def ingested_sales(source: str, readings: list[Reading], weather: dict[tuple, dict] | None = None) -> list[dict]:
+    """The sales table after merging the uploads one by one and enriching, by default with the latest weather."""
     sales = {key_of(row): row for row in table_rows(source, "daily_items_sale")}
     touched = set()
     for reading in readings:
@@ -201,7 +252,7 @@ def ingested_sales(source: str, readings: list[Reading]) -> list[dict]:
             sales[key] = sales.get(key, dict.fromkeys(WEATHER)) | row
             touched.add(key[:2])
 
-    weather = daily_weather(source)
+    weather = daily_weather(source) if weather is None else weather
     areas = {shop["shop_id"]: shop["area"] for shop in table_rows(source, "shops")}
     events = {(row["area"], row["event_date"]) for row in table_rows(source, "local_events") if row["area"] is not None}
     for (shop_id, day, *_), row in sales.items():

@@ -60,6 +60,20 @@ def test_a_doubtful_order_is_marked_and_a_file_that_fits_none_is_rejected(spark,
     assert (4, "bad_date") in values(verdicts, "upload_id", "verdict")
 
 
+def test_exports_may_mix_wordings_and_use_any_sign_as_delimiter(spark, source, target):
+    mixed = ["03-JUL-75", "July 3rd, 74", "Thu, 3 Sept 2025", "7/13/25", "20250703"]
+    source.add("uploads", upload(1, file_of(["2025-04-01"])))
+    source.add("free_form_uploads", upload(1, file_of(mixed, "\x01")), upload(2, file_of(["3 Julyy 2025"], "!")))
+
+    guessed = free_form_upload_parse(spark, source.path, target)
+
+    days = ["1975-07-03", "2074-07-03", "2025-09-03", "2025-07-13", "2025-07-03"]
+    assert values(guessed, "origin", "upload_id", "quantity", DAY) == [
+        *(("free_form_uploads", 1, n, day(text)) for n, text in enumerate(days)),
+        ("uploads", 1, 0, day("2025-04-01")),
+    ]
+
+
 def test_files_in_the_standard_format_are_read_as_ever(spark, tables):
     accepted = [reading for reading in read_uploads(tables) if reading.verdict == "ok"]
     expected = [
@@ -68,6 +82,7 @@ def test_files_in_the_standard_format_are_read_as_ever(spark, tables):
 
     guessed = free_form_upload_parse(spark, tables)
 
-    standard = guessed.where(guessed["upload_id"].isin([reading.upload["upload_id"] for reading in accepted]))
+    accepted_ids = [reading.upload["upload_id"] for reading in accepted]
+    standard = guessed.where("origin = 'uploads'").where(guessed["upload_id"].isin(accepted_ids))
     assert_same_rows(standard.select("upload_id", *CLEAN_SALES), expected)
     assert all(row[DAY] for row in rows_of(guessed))

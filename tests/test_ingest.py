@@ -1,18 +1,23 @@
 """The main job on small, hand-made cases: what it records, and how it recovers from a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from tests.support import NOON, at, day, response, rows_of, run, sale, temperatures, upload, values
+from tests.support import NOON, at, day, event, response, rows_of, run, sale, temperatures, upload, values
 from tillbook.plans.ingest import ingest_enrich, ingest_resume, ingest_run_report, upload_admission
-from tillbook.plans.runs import UnknownRun, run_status
+from tillbook.plans.runs import UnknownRun, prediction_gate, run_ledger_update, run_status
+from tillbook.plans.uploads import submit_files
 from tillbook.schemas import FLAGS, JOB_RUNS, SALES_TABLE
 from tillbook.sources.folder import Folder
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.runner import Pace
+from tillbook.streaming.runs import stream_run_status
 from tillbook.streaming.sales import stream_ingest_enrich
 
 # A deliberately untidy file, made up for the test.
@@ -73,7 +78,7 @@ def test_runs_rejections_and_skipped_weather_are_recorded_once(spark, source, ta
         run_status(spark, target, job_id="run-5")
 
 
-@pytest.mark.parametrize("writes_before_stop", range(7))
+@pytest.mark.parametrize("writes_before_stop", range(8))
 def test_a_job_stopped_at_any_write_ends_the_same_after_a_restart(
     spark, source, target, monkeypatch, writes_before_stop
 ):
@@ -139,6 +144,81 @@ def test_files_that_share_a_job_id_are_each_ingested_once(spark, source):
     assert values(ingest_run_report(spark, source.path), "upload_id", "rows_upserted") == [(1, 1), (2, None)]
 
 
+def test_a_watching_stream_ingests_a_later_upload_even_under_a_used_job_id(spark, source, target):
+    out, deadline = Warehouse(spark, target), time.monotonic() + 400
+
+    def wait_for_runs(count: int) -> None:
+        while out.table("job_runs").version < 2 * count and time.monotonic() < deadline and not watcher.done():
+            time.sleep(0.2)
+
+    source.add("uploads", upload(1, rye(1), job_id="same"))
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(stream_ingest_enrich, spark, source.path, target, pace=Pace(poll_seconds=0.5))
+        try:
+            wait_for_runs(1)
+            source.add("uploads", upload(2, rye(9), job_id="same"))
+            wait_for_runs(2)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert values(watcher.result(), "quantity") == [9]
+    assert values(out.ledger().read(), "upload_id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
+
+
+def test_an_unexpected_error_is_recorded_as_one_and_its_run_is_retried(spark, source, target, monkeypatch):
+    source.add("uploads", upload(1, rye(3)))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr("tillbook.plans.ingest.parse_uploads", lambda files: 1 / 0)
+        ingest_enrich(spark, source.path, target)
+
+    failed = run_status(spark, target, job_id="run-1")
+    assert (failed["status"], failed["ready_for_prediction"]) == ("FAILED", False)
+    assert "\nERROR: ZeroDivisionError: division by zero\n  File " in failed["log"]
+    assert values(ingest_run_report(spark, source.path, target), "status", "rows_upserted") == [("SUCCESS", 1)]
+
+
+@pytest.mark.parametrize("take_in_events", [run_ledger_update, stream_run_status])
+def test_events_that_were_taken_in_never_reopen_a_run_that_has_finished_since(spark, source, target, take_in_events):
+    begun = event("run-1", 5, status="RUNNING", ready=False, message="begun")
+    source.add("uploads", upload(1, rye(3)), upload(2, rye(4)))
+    source.add("job_runs", run("run-1"))
+    source.add("run_events", begun, event("run-2", 1, status="RUNNING"))
+    take_in_events(spark, source.path, target)
+    ingest_resume(spark, source.path, target)
+    source.add("run_events", begun, event("run-1", 2, status="RUNNING", message="straggler"))
+
+    runs = take_in_events(spark, source.path, target)
+
+    assert values(runs, "status", "ready_for_prediction") == [("SUCCESS", True)] * 2
+    lines = dict(values(runs, "job_id", "log"))["run-1"].splitlines()
+    assert [lines.count(line) for line in ("begun", "merged rows: 1", "straggler")] == [1, 1, 1]
+    assert values(prediction_gate(spark, target), "gate") == ["open"] * 2
+
+
+def test_a_source_without_a_sales_table_is_refused_before_anything_is_written(spark, tmp_path, target):
+    with pytest.raises(FileNotFoundError, match="daily_items_sale"):
+        ingest_enrich(spark, str(tmp_path), target)
+    assert not Path(target).exists()
+
+
+def test_empty_and_hidden_files_are_submitted_too(spark, tmp_path, target):
+    files = tmp_path / "loose files"
+    files.mkdir()
+    for name, text in {"a.csv": rye(1), "_week2.csv": rye(2), ".late.csv": rye(3), "empty.csv": ""}.items():
+        (files / name).write_text(text)
+
+    submitted = submit_files(spark, target, files=str(files), shop_id=4)
+
+    report = ingest_run_report(spark, target, target, new_table=True).join(submitted, "upload_id")
+    assert values(report, "status", "file_name") == [
+        ("FAILED", "empty.csv"),
+        *(("SUCCESS", name) for name in (".late.csv", "_week2.csv", "a.csv")),
+    ]
+
+
 def test_a_file_that_is_landed_twice_at_once_gets_one_run(spark, source, target):
     files = upload(1, rye(9)), upload(2, "", file_name="a")
     source.add("uploads", *files, *files)

@@ -139,6 +139,13 @@ def test_quantity_readings(spark, two_files):
     assert readings == [("2.5", 2, 2, True), ("inf", 1, None, False), ("lots", 1, 0, False)]
 
 
+def test_readings_count_only_cells_that_exist_and_show_tokens_as_written(spark, source):
+    source.add("uploads", upload(1, "item,date,qty\nRye,nan,N/A\nRye,,\nRye\n"), upload(2, "item\nRye\n"))
+    quantities, days = uploads.quantity_readings(spark, source.path), uploads.day_readings(spark, source.path)
+    assert values(quantities, "raw_value", "cells", "units") == [("", 1, 0), ("N/A", 1, 0)]
+    assert values(days, "raw_value", "cells", "read_as") == [("", 1, None), ("nan", 1, None)]
+
+
 def test_absent_optional_columns(spark, two_files):
     absent = uploads.absent_optional_columns(spark, two_files)
     assert values(absent, "upload_id", "absent_fields") == [(1, ["item_variation_name", "variation_id"])]

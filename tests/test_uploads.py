@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from tests.brute_force import daily_weather, ingested_sales, read_uploads
+from tests.brute_force import FIELD_OF, MISSING_TOKENS, daily_weather, ingested_sales, read_uploads
 from tests.support import assert_same_rows, rows_of, table_rows, upload, values
 from tillbook.plans import ingest, uploads
 from tillbook.sources.delimited import text_records
@@ -55,6 +55,16 @@ def test_every_short_text_of_quotes_and_line_ends_is_split_as_by_brute_force(spa
     assert_same_rows(records.select("upload_id", "record_no", "cells"), expected)
 
 
+def test_every_header_name_and_missing_value_token_is_recognised(spark, source):
+    cells = [*MISSING_TOKENS, "none", " NA"]
+    source.add("uploads", upload(1, ",".join([*FIELD_OF, "day", "price"]) + "\n" + ",".join(cells)))
+
+    fields = values(uploads.header_mapping(spark, source.path), "clean_header", "field")
+
+    assert dict(fields) == FIELD_OF | {"day": None, "price": None}
+    assert rows_of(uploads.csv_records(spark, source.path))[0]["cells"] == [None] * 19 + ["none", " NA"]
+
+
 def test_header_mapping(spark, tables, readings):
     expected = [about(reading, **column) for reading in readings for column in reading.columns]
     assert_same_rows(uploads.header_mapping(spark, tables), expected)

@@ -2,48 +2,31 @@
 
 import io
 import json
+import subprocess
 import sys
-import time
 import urllib.error
 import urllib.request
 from decimal import Decimal
-from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import batch_row, day, hourly_payload, response, rows_of, sale, temperatures, upload, values
+from tests.stand_ins import archive, echoing, patchy
+from tests.support import batch_row, day, hourly_payload, response, rows_of, sale, temperatures, values
 from tillbook.plans.fetching import NoReply, weather_archive_fetch, weather_fetch_replay, weather_request_plan
-from tillbook.plans.ingest import ingest_enrich
-from tillbook.plans.weather import weather_backfill_all, weather_backfill_dates, weather_daily_latest
+from tillbook.plans.weather import (
+    weather_backfill_all,
+    weather_backfill_dates,
+    weather_daily_latest,
+    weather_response_check,
+)
 from tillbook.schemas import SALES_TABLE, WEATHER
-from tillbook.sources.archive import LiveArchive, http_get
+from tillbook.sources.archive import LiveArchive
+from tillbook.sources.calls import http_get
+from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
-# The stand-ins for the archive below run inside tasks.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def echoing(url: str, timeout: float) -> tuple[int, str]:
-    """Answers 21.5 degrees for the first day asked for, and repeats the request."""
-    asked = dict(parse_qsl(urlsplit(url).query))
-    hourly = {"time": [f"{asked['start_date']}T00:00"], "temperature_2m": [21.5]}
-    return 200, json.dumps({"asked": asked, "timeout": timeout, "at": time.time(), "hourly": hourly})
-
-
-def patchy(url: str, timeout: float) -> tuple[int, str]:
-    if "start_date=2025-02" in url:
-        raise TimeoutError("timed out")
-    return (429, "too many calls") if "start_date=2025-03" in url else echoing(url, timeout)
-
-
-def unreachable(url: str, timeout: float) -> tuple[int, str]:
-    raise ConnectionError("no route")
-
-
-def archive(get, **settings) -> LiveArchive:
-    return LiveArchive(**{"pause_seconds": 0, "connections": 1, "get": get} | settings)
-
 
 @pytest.fixture
 def three_chunks(source) -> str:
@@ -68,6 +51,25 @@ def test_daily_values_skip_nulls_and_round_half_away_from_zero(spark, source):
     ]
 
 
+def test_very_large_and_very_fine_readings_count_exactly(spark, source):
+    payload = hourly_payload(
+        time=["2025-04-03T00:00", "2025-04-03T01:00"],
+        temperature_2m=[1e6, -1e6],
+        relative_humidity_2m=[0.0049999999999996, None],
+        precipitation=[0.0049999999999996, 4e-16],
+    )
+    source.add("weather_responses", response(1, payload))
+    assert values(weather_daily_latest(spark, source.path), *WEATHER) == [(None, 0, 0, Decimal("0.01"))]
+
+
+def test_no_text_after_a_payload_goes_unnoticed(spark, source):
+    whole = temperatures({"2025-04-03": 3})
+    tails = ["", '],"x":[1', "]}", f",{whole}", f'],"bodies":[{{}},{whole}', " x"]
+    source.add("weather_responses", *(response(n, whole + tail) for n, tail in enumerate(tails)))
+    outcomes = values(weather_response_check(spark, source.path), "fetch_id", "outcome")
+    assert outcomes == list(enumerate(["usable"] + ["bad_json"] * 5))
+
+
 @pytest.mark.parametrize("backfill", [weather_backfill_all, weather_backfill_dates])
 def test_a_backfill_writes_only_once_there_is_weather(spark, source, target, backfill):
     source.add("daily_items_sale", sale("2025-04-03", temperature=5))
@@ -134,11 +136,53 @@ def test_a_restart_repeats_only_the_failed_requests(spark, three_chunks, target)
     assert second[0] == first[0]
 
 
-def test_an_outage_is_not_waited_out_request_by_request(spark, three_chunks, target):
-    weather_archive_fetch(spark, three_chunks, target, archive=archive(unreachable, give_up_after=2))
+def test_every_request_is_sent_however_many_fail_before_it(spark, three_chunks, target):
+    answers = weather_archive_fetch(spark, three_chunks, target, archive=archive(patchy), chunk_days=1)
 
+    assert values(answers.groupBy("outcome").count(), "outcome", "count") == [
+        ("fetched", 31),
+        ("http_error", 5),
+        ("no_reply", 28),
+    ]
     errors = values(Warehouse(spark, target).table("failed_weather_requests").read(), "error_text")
-    assert errors == ["ConnectionError: no route"] * 2 + ["not sent after 2 requests without a reply"]
+    assert set(errors) == {None, "TimeoutError: timed out"}
+
+
+def test_a_restart_after_a_stop_half_way_sends_only_the_rest(spark, three_chunks, target, tmp_path, monkeypatch):
+    calls, append = tmp_path / "calls", Table.append
+
+    def noting(url: str, timeout: float) -> tuple[int, str]:
+        with calls.open("a") as log:
+            print(url, file=log)
+        return echoing(url, timeout)
+
+    def append_then_stop(table, rows):
+        append(table, rows)
+        monkeypatch.undo()
+        raise KeyboardInterrupt
+
+    options = {"archive": archive(noting, requests_per_wave=32), "chunk_days": 1}
+    monkeypatch.setattr(Table, "append", append_then_stop)
+    with pytest.raises(KeyboardInterrupt):
+        weather_archive_fetch(spark, three_chunks, target, **options)
+    assert 0 < len(calls.read_text().split()) < 64
+
+    assert values(weather_archive_fetch(spark, three_chunks, target, **options), "outcome") == ["fetched"] * 64
+    assert len(calls.read_text().split()) == 64
+
+
+def test_the_calling_task_loads_where_the_package_cannot_be_imported(spark, three_chunks, tmp_path, monkeypatch):
+    tasks, map_in_arrow = [], DataFrame.mapInArrow
+
+    def noting(rows, task, schema):
+        tasks.append(cloudpickle.dumps(task))
+        return map_in_arrow(rows, task, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", noting)
+    LiveArchive().answer(weather_request_plan(spark, three_chunks))
+
+    worker = "import pickle, sys; sys.modules['tillbook'] = None; list(pickle.load(sys.stdin.buffer)(iter([])))"
+    subprocess.run([sys.executable, "-c", worker], input=tasks[0], cwd=tmp_path, check=True)
 
 
 def test_a_replay_stores_each_answer_once_and_can_insist_on_replies(spark, source, three_chunks, target):
@@ -151,14 +195,14 @@ def test_a_replay_stores_each_answer_once_and_can_insist_on_replies(spark, sourc
     assert Warehouse(spark, target).table("weather_answers").read().count() == 3
 
 
-def test_ingestion_waits_for_an_unreachable_archive(spark, source, target):
-    source.add("uploads", upload(1, "date,item,qty\n2025-04-03,Rye,2\n"))
-    with pytest.raises(NoReply):
-        ingest_enrich(spark, source.path, target, archive=archive(unreachable))
-    ((status, log),) = values(Warehouse(spark, target).ledger().read(), "status", "log")
-    assert status == "RUNNING" and "got no reply" in log
+def test_a_backfill_asks_again_only_on_refresh(spark, source, target):
+    source.add("daily_items_sale", sale("2025-04-03"))
+    source.add("batch_rows", batch_row(1, 1, "2025-04-03"))
+    weather_backfill_dates(spark, source.path, target, archive=archive(lambda url, timeout: (200, '{"hourly": {')))
 
-    assert values(ingest_enrich(spark, source.path, target, archive=archive(echoing)), "temperature") == [21.5]
+    for refresh, temperature in [(False, None), (True, 21.5)]:
+        sales = weather_backfill_dates(spark, source.path, target, archive=archive(echoing), refresh=refresh)
+        assert values(sales, "temperature") == [temperature]
 
 
 def test_a_full_backfill_carries_on_past_failed_requests(spark, three_chunks):

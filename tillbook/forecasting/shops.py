@@ -92,13 +92,15 @@ def shop_pattern_clusters(
 ) -> DataFrame:
     """Group shops by their weekly pattern, so that one with a short history can borrow from its like.
 
-    The mean profile of each cluster is written to the table `shop_cluster_centres`.
+    The profiles are written to the table `shop_clusters`, and each cluster's mean to `shop_cluster_centres`.
     """
+    out = Warehouse(spark, target)
     profiles = checkpointed(weekly_profiles(Inputs(spark, source).read("daily_items_sale")))
-    assigned = checkpointed(profiles.withColumn("cluster_no", k_means(profiles, "shop_id", "profile", clusters)))
+    cluster_no = k_means(profiles, "shop_id", "profile", clusters)
+    assigned = out.publish("shop_clusters", profiles.withColumn("cluster_no", cluster_no))
     centre = F.array(*(F.avg(F.col("profile")[n]) for n in range(7)))
     means = assigned.groupBy("cluster_no").agg(F.count("*").alias("shop_count"), centre.alias("centre"))
-    centres = Warehouse(spark, target).publish("shop_cluster_centres", means)
+    centres = out.publish("shop_cluster_centres", means)
     gap = F.zip_with("profile", "centre", lambda share, mean: share - mean)
     distance = F.sqrt(_dot(gap, gap))
     return assigned.join(centres, "cluster_no").select("shop_id", "cluster_no", distance.alias("distance"))

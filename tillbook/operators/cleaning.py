@@ -174,10 +174,10 @@ def cleaning_losses(records: DataFrame) -> DataFrame:
     return uploads.where(F.col("fault").isNull()).drop("fault")
 
 
-def _bad_date_examples(records: DataFrame) -> DataFrame:
+def _examples(faulty: DataFrame, *columns: str) -> DataFrame:
     example_no = F.row_number().over(Window.partitionBy("upload_id").orderBy("record_no"))
-    numbered = records.where("bad_date").select(
-        "upload_id", example_no.alias("example_no"), "record_no", F.col("day_text").alias("raw_value")
+    numbered = faulty.select(
+        "upload_id", example_no.alias("example_no"), "record_no", F.col("day_text").alias("raw_value"), *columns
     )
     return numbered.where(F.col("example_no") <= BAD_DATE_EXAMPLES)
 
@@ -185,7 +185,7 @@ def _bad_date_examples(records: DataFrame) -> DataFrame:
 def first_bad_dates(records: DataFrame) -> DataFrame:
     """The first few records of each upload that have no valid date, and how many there are."""
     totals = records.where("bad_date").groupBy("upload_id").agg(F.count("*").alias("bad_records"))
-    return _bad_date_examples(records).join(totals, "upload_id")
+    return _examples(records.where("bad_date")).join(totals, "upload_id")
 
 
 def rejection_text(verdict: Column) -> Column:
@@ -195,19 +195,18 @@ def rejection_text(verdict: Column) -> Column:
 
 def with_reasons(judged: DataFrame, records: DataFrame) -> DataFrame:
     """Add to rejecting `verdicts` a `reason` for the sender, naming the absent columns or the first bad dates."""
-    absent = records.where(F.col("missing_column") & (F.coalesce("record_no", F.lit(1)) == 1)).select(
-        "upload_id", F.lit("missing_column").alias("verdict"), F.col("header_note").alias("detail")
-    )
+    first_without_column = F.col("missing_column") & (F.coalesce("record_no", F.lit(1)) == 1)
     example = F.format_string("'%s' in record %d", F.coalesce("raw_value", F.lit("")), "record_no")
     examples = F.sort_array(F.collect_list(F.struct("record_no", example.alias("text"))))["text"]
-    undated = (
-        _bad_date_examples(records)
+    details = (
+        _examples(records.where(first_without_column | F.col("bad_date")), "header_note")
         .groupBy("upload_id")
-        .agg(F.lit("bad_date").alias("verdict"), F.array_join(examples, ", ").alias("detail"))
+        .agg(F.coalesce(F.max("header_note"), F.array_join(examples, ", ")).alias("detail"))
     )
-    detailed = judged.join(absent.unionByName(undated), ["upload_id", "verdict"], "left")
-    reason = F.concat_ws(": ", rejection_text(F.col("verdict")), "detail")
-    return detailed.withColumn("reason", F.when(F.col("verdict") != ACCEPTED, reason)).drop("detail")
+    verdict = F.col("verdict")
+    detail = F.when(verdict.isin("missing_column", "bad_date"), F.col("detail"))
+    reason = F.when(verdict != ACCEPTED, F.concat_ws(": ", rejection_text(verdict), detail))
+    return judged.join(details, "upload_id", "left").withColumn("reason", reason).drop("detail")
 
 
 def missing_columns(uploads: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +56,10 @@ def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("rebalance")
 
 
-def with_row_count(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The rows, and a function that gives their number once they have been written."""
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and aggregates over them that can be read once they have been written, at no cost of their own."""
     observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+    return rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
 
 
 def in_stretches(rows: DataFrame, order: list[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The state of runs: how it starts, how workers' events change it, and what its log says."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def started(runs: DataFrame, message: Column) -> DataFrame:
     return runs.withColumn("log", F.when(F.col("will_retry"), past_errors).otherwise(F.col("log"))).withColumns(
         {
             "status": F.lit(RUNNING),
-            "started_at": F.current_timestamp(),
+            "started_at": F.lit(datetime.now(UTC)),
             "ready_for_prediction": F.lit(False),
             "will_retry": F.lit(False),
             "log": log_with(message),

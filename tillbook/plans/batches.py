@@ -76,11 +76,11 @@ def batch_upsert_enrich(
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     with Scratch(spark) as scratch:
-        rows = scratch.keep(latest_batch_rows(inputs.read("batch_rows")))
-        weather = weather_of(shop_days(rows), inputs, out, archive, chunk_days, location, refresh)
+        rows, row_count = scratch.keep_counted(latest_batch_rows(inputs.read("batch_rows")))
+        weather = weather_of(shop_days(rows), row_count, inputs, out, archive, chunk_days, location, refresh)
         features = merge_and_enrich(rows, with_weather(shop_days(rows), weather), inputs, out, scratch)
         days_processed = features.agg(*day_counts()).first().asDict()
-        out.report("batch_upsert_enrich", merged_rows=rows.count(), **days_processed)
+        out.report("batch_upsert_enrich", merged_rows=row_count, **days_processed)
     return out.sales(inputs).read().select(*SALES_WITH_WEEKDAY)
 
 

@@ -27,7 +27,7 @@ from tillbook.operators.cleaning import (
 )
 from tillbook.operators.enrichment import with_weather
 from tillbook.operators.merge import latest_revisions, shop_days
-from tillbook.operators.relational import as_lookup, keep_last
+from tillbook.operators.relational import as_lookup, keep_last, observed
 from tillbook.operators.requests import CHUNK_DAYS, date_chunks
 from tillbook.operators.runs import ended, is_finished, logged_number, queued_run, started
 from tillbook.operators.shops import Location, with_time_zone
@@ -71,12 +71,11 @@ def _with_runs(receipts: DataFrame, ledger: Ledger) -> DataFrame:
     return receipts.join(known, belongs, "left").withColumns(state | {"is_new": run.isNull()}).drop("run")
 
 
-def _admit(files: DataFrame, out: Warehouse) -> DataFrame:
-    """The CSV files; all others are refused."""
+def _admitted_and_refused(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The CSV files, and all others with their `verdict` and `reason`."""
     admissible = is_csv(F.col("file_name"))
     refused = files.where(~admissible).withColumn("verdict", F.lit("not_csv"))
-    set_aside_rejected(refused.withColumn("reason", rejection_text(F.col("verdict"))), out)
-    return files.where(admissible)
+    return files.where(admissible), refused.withColumn("reason", rejection_text(F.col("verdict")))
 
 
 def _finished(judged_runs: DataFrame, days: DataFrame) -> DataFrame:
@@ -123,15 +122,21 @@ class Ingestion:
 
     def run(self, receipts: DataFrame, ledger: Ledger) -> None:
         """Take the landed files with these receipts through all four steps; runs that are over are skipped."""
+        admissible = is_csv(F.col("file_name"))
+        files, workload = observed(
+            _with_runs(receipts, ledger).where(~is_finished() | F.col("will_retry")),
+            run_count=F.count_if(admissible),
+            total_bytes=F.sum(F.when(admissible, F.col("size_bytes"))),
+        )
         with Scratch(self.out.spark) as scratch:
-            is_open = ~is_finished() | F.col("will_retry")
-            queued = _admit(scratch.keep(_with_runs(receipts, ledger).where(is_open)), self.out)
-            runs, run_count = scratch.keep_counted(started(queued, F.format_string("reading %d bytes", "size_bytes")))
+            queued, refused = _admitted_and_refused(scratch.keep(files))
+            runs = started(queued, F.format_string("reading %d bytes", "size_bytes"))
             ledger.record(queued.where("is_new"), then=runs)
-            if not run_count:
+            if not workload.get["run_count"]:
+                set_aside_rejected(refused, self.out)
                 return
             try:
-                finished = self._process(runs, run_count, scratch)
+                finished = self._process(runs, refused, scratch, **workload.get)
             except Exception as error:
                 summary = traceback.format_exception_only(error)[0].splitlines()[0]
                 trace = "".join(traceback.format_tb(error.__traceback__)).rstrip()
@@ -139,28 +144,31 @@ class Ingestion:
                 raise
             ledger.record(finished)
 
-    def _process(self, runs: DataFrame, run_count: int, scratch: Scratch) -> DataFrame:
+    def _process(
+        self, runs: DataFrame, refused: DataFrame, scratch: Scratch, run_count: int, total_bytes: int
+    ) -> DataFrame:
         """Validate and merge the files of started runs, and return those runs as they end.
 
         Records are shuffled once, by their sales key. All else is worked out per file or per day.
         """
         files = with_time_zone(runs.select(*RECEIPTS), self.inputs.read("shops"), self.location.time_zone)
-        records = scratch.keep(parse_uploads(self.out.landing().open(files)))
+        records = scratch.keep(parse_uploads(self.out.landing().open(files, total_bytes)))
         judged = scratch.keep(runs.join(with_reasons(verdicts(records), records), "upload_id"))
-        set_aside_rejected(judged, self.out)
+        set_aside_rejected(judged.unionByName(refused, allowMissingColumns=True), self.out)
 
         def of_sound_runs(rows: DataFrame, judged: DataFrame) -> DataFrame:
             passed = judged.where(F.isnull("reason")).select("upload_id")
             return rows.join(as_lookup(passed, run_count), "upload_id", "left_semi")
 
-        days = scratch.keep(rows_per_day(of_sound_runs(sale_records(records), judged)))
+        days, day_count = scratch.keep_counted(rows_per_day(of_sound_runs(sale_records(records), judged)))
         if self.fresh:
             weather, errors = self.fresh.fetch(days, self.inputs.read("shops"), self.location, self.out, scratch)
             failing = judged.join(errors, "upload_id", "left").withColumn("reason", F.coalesce("reason", "error"))
             judged = scratch.keep(failing)
             days = scratch.keep(with_weather(of_sound_runs(days, judged), weather, ["upload_id", *SHOP_DAY]))
         else:
-            days = scratch.keep(with_weather(days, recorded_weather(shop_days(days), self.inputs, self.out)))
+            weather = recorded_weather(shop_days(days), day_count, self.inputs, self.out)
+            days = scratch.keep(with_weather(days, weather))
 
         ranked = days.withColumn("has_weather", F.isnotnull("weather"))
         newest = keep_last(ranked, SHOP_DAY, ["has_weather", "received_at", "upload_id"]).select(*SHOP_DAY, "weather")
@@ -261,7 +269,8 @@ def upload_admission(spark: SparkSession, source: str, target: str | None = None
     """Queue a run for each new CSV file in the landing folder, and return the admitted files with their runs."""
     inputs, out = Inputs(spark, source, _OPTIONAL_INPUTS), Warehouse(spark, target)
     ledger, receipts = out.ledger(), land_uploads(inputs, out)
-    admitted = _admit(receipts, out)
+    admitted, refused = _admitted_and_refused(receipts)
+    set_aside_rejected(refused, out)
     ledger.record(_with_runs(admitted, ledger).where("is_new"))
     return _with_runs(admitted, ledger).select(
         "upload_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.merge import shop_days
 from tillbook.operators.payloads import check_responses, skipped_responses, unpack_hours
-from tillbook.operators.relational import join_lookup
+from tillbook.operators.relational import as_lookup
 from tillbook.operators.requests import CHUNK_DAYS, fewest_ranges, with_request_parameters
 from tillbook.operators.shops import Location
 from tillbook.operators.weather import daily_from_feed, latest_weather, response_days, weather_changes
@@ -54,15 +54,20 @@ def _latest_of(responses: DataFrame, days: DataFrame, size_bytes: int, out: Ware
     return latest_weather(by_response.read_days(days))
 
 
-def recorded_weather(days: DataFrame, inputs: Inputs, out: Warehouse) -> DataFrame:
-    """Weather from the recorded responses of the days' shops. All count, as a payload may list days not asked for."""
-    recorded = join_lookup(inputs.read("weather_responses"), days.select("shop_id").distinct(), "shop_id", "left_semi")
+def recorded_weather(days: DataFrame, day_count: int, inputs: Inputs, out: Warehouse) -> DataFrame:
+    """Weather for at most `day_count` distinct shop days, from the recorded responses of their shops.
+
+    Responses for any range count, since a payload may list days that were not asked for.
+    """
+    shops = as_lookup(days.select("shop_id").distinct(), day_count)
+    recorded = inputs.read("weather_responses").join(shops, "shop_id", "left_semi")
     spread = inputs.spread_documents("weather_responses", recorded)
     return _latest_of(spread, days, inputs.size("weather_responses"), out)
 
 
 def weather_of(
     days: DataFrame,
+    day_count: int,
     inputs: Inputs,
     out: Warehouse,
     archive: Archive | None,
@@ -70,12 +75,12 @@ def weather_of(
     location: Location,
     refresh: bool,
 ) -> DataFrame:
-    """The latest weather of some distinct shop days: the recorded one, or that of an `archive`.
+    """The latest weather of at most `day_count` distinct shop days: the recorded one, or that of an `archive`.
 
     A missing reply stops the job, except on a `refresh`, where the days keep the weather that they have.
     """
     if archive is None:
-        return recorded_weather(days, inputs, out)
+        return recorded_weather(days, day_count, inputs, out)
     requests = with_request_parameters(fewest_ranges(days, chunk_days), inputs.read("shops"), location)
     answers = collect_answers(requests, archive, out, fail_on_no_reply=not refresh, refresh=refresh)
     return _latest_of(answers.dropna(subset="fetch_id"), days, 0, out)
@@ -152,8 +157,8 @@ def weather_backfill_all(
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     sales = out.sales(inputs)
     with Scratch(spark) as scratch:
-        days = scratch.keep(shop_days(sales.read()))
-        weather = weather_of(days, inputs, out, archive, chunk_days, location, refresh=True)
+        days, day_count = scratch.keep_counted(shop_days(sales.read()))
+        weather = weather_of(days, day_count, inputs, out, archive, chunk_days, location, refresh=True)
         return _backfill("weather_backfill_all", weather, sales, out, scratch)
 
 
@@ -175,6 +180,6 @@ def weather_backfill_dates(
     """
     inputs, out = Inputs(spark, source), Warehouse(spark, target)
     with Scratch(spark) as scratch:
-        requested = scratch.keep(shop_days(inputs.read("batch_rows") if days is None else days))
-        weather = weather_of(requested, inputs, out, archive, chunk_days, location, refresh)
+        requested, day_count = scratch.keep_counted(shop_days(inputs.read("batch_rows") if days is None else days))
+        weather = weather_of(requested, day_count, inputs, out, archive, chunk_days, location, refresh)
         return _backfill("weather_backfill_dates", weather, out.sales(inputs), out, scratch)

@@ -3,8 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators.relational import as_lookup, with_row_count
+from tillbook.operators.relational import as_lookup, observed
 from tillbook.session import new_shared_path
 
 
@@ -101,8 +102,8 @@ class Scratch(Folder):
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """As `keep`, with the number of rows, which costs no pass of its own."""
-        rows, row_count = with_row_count(rows)
-        return self.keep(rows), row_count()
+        rows, figures = observed(rows, count=F.count("*"))
+        return self.keep(rows), figures.get["count"]
 
     def keep_lookup(self, rows: DataFrame) -> DataFrame:
         """As `keep`, for narrow rows that others are joined to: they are broadcast if they turn out few."""

@@ -111,12 +111,14 @@ class Landing:
         # As a pattern, the folder need not exist before the first delivery.
         return reader.parquet(self._folder.child("{receipts}"))
 
-    def open(self, receipts: DataFrame) -> DataFrame:
+    def open(self, receipts: DataFrame, total_bytes: int | None = None) -> DataFrame:
         """The receipts with the `content` of their files, null for a file that has gone.
 
-        Receipts are tiny next to their files, so tasks are sized by the bytes that they will read.
+        Receipts are tiny next to their files, so tasks are sized by the `total_bytes` that they will
+        read, by default those of all landed files.
         """
-        total_bytes = receipts.agg(F.sum("size_bytes")).first()[0] or 0
+        if total_bytes is None:
+            total_bytes = self._all_receipts().agg(F.sum("size_bytes")).first()[0] or 0
         tasks = max(total_bytes // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return _with_content(receipts.repartition(tasks, "upload_id"), self._folder.path)
 

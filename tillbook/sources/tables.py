@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.constraints import check_key
 from tillbook.operators.enrichment import overwrite_days
-from tillbook.operators.relational import as_lookup, conform, empty, with_row_count
+from tillbook.operators.relational import as_lookup, conform, empty, observed
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
 
@@ -71,11 +71,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add `rows` to the table and say how many they were. Adding nothing makes no new version."""
-        rows, row_count = with_row_count(rows)
-        written = self._write(rows)
-        if self.version == 0 or row_count():
+        rows, figures = observed(rows, count=F.count("*"))
+        written, count = self._write(rows), figures.get["count"]
+        if self.version == 0 or count:
             self._publish(written)
-        return row_count()
+        return count
 
     def add_columns(self, columns: Schema) -> list[str]:
         """Add those of `columns` that the table lacks, and return their names.

@@ -243,20 +243,23 @@ def daily_weather(source: str) -> dict[tuple, dict]:
     return {(each["shop_id"], day): values for each in responses for day, values in read_response(each)[1].items()}
 
 
-def ingested_sales(source: str, readings: list[Reading], weather: dict[tuple, dict] | None = None) -> list[dict]:
-    """The sales table after merging the uploads one by one and enriching, by default with the latest weather."""
+def merged_sales(source: str, readings: list[Reading]) -> dict[tuple, dict]:
+    """The sales by key after merging the accepted uploads one by one."""
     sales = {key_of(row): row for row in table_rows(source, "daily_items_sale")}
-    touched = set()
     for reading in readings:
         for key, row in reading.rows.items() if reading.verdict == "ok" else ():
-            sales[key] = sales.get(key, dict.fromkeys(WEATHER)) | row
-            touched.add(key[:2])
+            sales[key] = sales.get(key, dict.fromkeys(WEATHER) | {"is_holiday": 0, "is_local_event": 0}) | row
+    return {key: row | {"sale_dow": row[DAY].isoweekday() % 7} for key, row in sales.items()}
+
 
+def ingested_sales(source: str, readings: list[Reading], weather: dict[tuple, dict] | None = None) -> list[dict]:
+    """The `merged_sales` with the uploads' days enriched, by default with the latest weather."""
+    sales = merged_sales(source, readings)
+    touched = {key[:2] for reading in readings if reading.verdict == "ok" for key in reading.rows}
     weather = daily_weather(source) if weather is None else weather
     areas = {shop["shop_id"]: shop["area"] for shop in table_rows(source, "shops")}
     events = {(row["area"], row["event_date"]) for row in table_rows(source, "local_events") if row["area"] is not None}
     for (shop_id, day, *_), row in sales.items():
-        row["sale_dow"] = day.isoweekday() % 7
         if (shop_id, day) in touched:
             row |= weather.get((shop_id, day), {})
             row |= {"is_holiday": int(is_holiday(day)), "is_local_event": int((areas.get(shop_id), day) in events)}

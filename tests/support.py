@@ -79,8 +79,9 @@ def values(result: DataFrame, *columns: str) -> list:
 def duckdb_rows(source: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            connection.register(table, pq.read_table(f"{source}/{table}.parquet"))
+        for table in Path(source).glob("*.parquet"):
+            if table.stem in sql:
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(sql)).to_pylist()
 
 

@@ -77,7 +77,7 @@ class Boosting:
         for _ in range(self.trees):
             roots.append(len(grower.nodes))
             predicted = sigmoid(margins)
-            margins += grower.add_tree(predicted - labels, predicted * (1 - predicted))
+            margins += grower.grow(np.arange(len(labels)), predicted - labels, predicted * (1 - predicted), self.depth)
         return Forest(*map(np.array, zip(*grower.nodes)), np.array(roots), self.depth, base)
 
 
@@ -98,27 +98,22 @@ class _Grower:
         binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(self._thresholds, features.T)])
         self._cells = binned + np.arange(len(directions)) * settings.bins
 
-    def add_tree(self, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Grow one tree and return its value for each row."""
-        values = np.zeros(len(gradients))
-
-        def grow(rows: np.ndarray, depth: int, low: float, high: float) -> int:
-            node = len(self.nodes)
-            weight, _ = self._weight_and_gain(gradients[rows].sum(), hessians[rows].sum(), low, high)
-            values[rows] = value = self._settings.learning_rate * weight
-            self.nodes.append((0, 0.0, node, node, value))
-            if depth and (split := self._best_split(rows, gradients[rows], hessians[rows], low, high)):
-                feature, threshold, middle = split
-                # Below a split on a constrained feature, the two sides keep to their own side of `middle`.
-                lower, upper, free = (low, middle), (middle, high), (low, high)
-                limits = {1: (lower, upper), -1: (upper, lower), 0: (free, free)}[self._directions[feature]]
-                goes_left = self._features[rows, feature] <= threshold
-                left = grow(rows[goes_left], depth - 1, *limits[0])
-                right = grow(rows[~goes_left], depth - 1, *limits[1])
-                self.nodes[node] = (feature, threshold, left, right, 0.0)
-            return node
-
-        grow(np.arange(len(gradients)), self._settings.depth, -np.inf, np.inf)
+    def grow(self, rows, gradients, hessians, depth: int, low: float = -np.inf, high: float = np.inf) -> np.ndarray:
+        """Append a tree for some rows, with leaf weights from `low` to `high`, and return its value for each."""
+        node = len(self.nodes)
+        weight, _ = self._weight_and_gain(gradients.sum(), hessians.sum(), low, high)
+        values = np.full(len(rows), self._settings.learning_rate * weight)
+        self.nodes.append((0, 0.0, node, node, self._settings.learning_rate * weight))
+        if depth and (split := self._best_split(rows, gradients, hessians, low, high)):
+            feature, threshold, middle = split
+            # Below a split on a constrained feature, the two sides keep to their own side of `middle`.
+            lower, upper, free = (low, middle), (middle, high), (low, high)
+            limits = {1: (lower, upper), -1: (upper, lower), 0: (free, free)}[self._directions[feature]]
+            goes_left, children = self._features[rows, feature] <= threshold, []
+            for side, limit in zip([goes_left, ~goes_left], limits):
+                children.append(len(self.nodes))
+                values[side] = self.grow(rows[side], gradients[side], hessians[side], depth - 1, *limit)
+            self.nodes[node] = (feature, threshold, *children, 0.0)
         return values
 
     def _weight_and_gain(self, gradient, hessian, low: float, high: float):

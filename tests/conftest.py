@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         # Hundreds of tiny jobs gain nothing from the JVM's optimising compiler or from recorded plans.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("local[*]", settings)

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from tillbook.llm import golay
 from tillbook.llm.corpus import document_key, shuffle_partitions, stored
 from tillbook.llm.tasks import over_texts, ship_package
-from tillbook.llm.texts import Texts, bounds_of, list_bounds, owners_of, portions
+from tillbook.llm.texts import Texts, as_lists, bounds_of, list_bounds, owners_of, portions, run_bounds
 from tillbook.operators.components import component_roots
 from tillbook.operators.relational import join_lookup, keep_last
 
@@ -55,16 +55,23 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 def _keyed(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each `key` with its `members`, one row per run of sorted fingerprints that has any.
+
+    Near copies tend to sort next to each other, so a crowd of them is largely gathered before any shuffle.
+    """
     layout = golay.tables(max_distance)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
-                some = batch["fingerprint"].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy()
-                yield pa.record_batch(list(golay.fuzzy_keys(some, layout)), names=["key", "fingerprint"])
+                run = batch["fingerprint"].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy()
+                keys, members = golay.fuzzy_keys(run, layout)
+                order = np.argsort(keys)
+                bounds = run_bounds(keys[order])
+                yield pa.record_batch({"key": keys[order[bounds[:-1]]], "members": as_lists(members[order], bounds)})
 
-    spread = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints), "fingerprint")
-    return spread.mapInArrow(with_keys, "key bigint, fingerprint bigint")
+    ranges = fingerprints.select("fingerprint").repartitionByRange(shuffle_partitions(fingerprints), "fingerprint")
+    return ranges.sortWithinPartitions("fingerprint").mapInArrow(with_keys, "key bigint, members array<bigint>")
 
 
 def _candidate_tiles(keyed: DataFrame, tile_side: int) -> DataFrame:
@@ -73,14 +80,16 @@ def _candidate_tiles(keyed: DataFrame, tile_side: int) -> DataFrame:
     A crowded key's fingerprints are dealt into slices of about `tile_side`, and each pair of slices is a
     row of its own. Close fingerprints share many keys, so equal rows are kept once.
     """
-    shared = keyed.groupBy("key").count().where("count > 1")
+    sizes = keyed.groupBy("key").agg(F.sum(F.size("members")).alias("size"))
+    shared = sizes.where("size > 1").select("key", F.ceil(F.col("size") / tile_side).alias("slices"))
     slices = stored(
         join_lookup(keyed, shared, "key")
-        .groupBy("key", F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tile_side)).alias("slice"))
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+        .groupBy("key", "slices", F.pmod(F.xxhash64("members"), "slices").alias("slice"))
+        .agg(F.sort_array(F.flatten(F.collect_list("members"))).alias("members"))
     )
-    facing = slices.toDF("key", "left_slice", "left").join(slices.toDF("key", "right_slice", "right"), "key")
-    tiles = facing.where("left_slice <= right_slice").select("left", "right").distinct()
+    left = slices.selectExpr("key", "slice AS row", "explode(sequence(slice, slices - 1)) AS column", "members AS left")
+    right = slices.selectExpr("key", "explode(sequence(0, slice)) AS row", "slice AS column", "members AS right")
+    tiles = left.join(right, ["key", "row", "column"]).select("left", "right").distinct()
     return tiles.repartition(shuffle_partitions(tiles), F.xxhash64("left", "right"))
 
 

@@ -32,16 +32,12 @@ from tillbook.llm.texts import (
     mixed,
     owners_of,
     rolling_hashes,
+    run_bounds,
 )
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values in an array that is not empty."""
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
-
-
 def _block_rows(block: int, keys: pa.Array, texts: Texts, width: int, partitions: int) -> Iterator[pa.RecordBatch]:
     """A block's distinct windows by partition, and a last row without windows that holds its `contents`.
 
@@ -53,7 +49,7 @@ def _block_rows(block: int, keys: pa.Array, texts: Texts, width: int, partitions
         return
     hashes, routes = (rolling_hashes(values, width) for values in texts.words.hashes())
     places = places[np.argsort(hashes[places])]
-    runs = _run_bounds(hashes[places])
+    runs = run_bounds(hashes[places])
     repeated, places = np.sort(places[np.repeat(np.diff(runs) > 1, np.diff(runs))]), places[runs[:-1]]
     contents = as_struct(
         keys=as_lists(keys, [0, len(keys)]),
@@ -63,7 +59,7 @@ def _block_rows(block: int, keys: pa.Array, texts: Texts, width: int, partitions
 
     routed = np.sort((mixed(routes[places]) % np.uint64(partitions)).view(np.int64) << 32 | places)
     targets, places = (routed >> 32).astype(np.int32), routed.astype(np.int32)
-    runs = _run_bounds(targets)
+    runs = run_bounds(targets)
     bounds = np.append(runs, len(places))
     yield pa.record_batch(
         {
@@ -103,7 +99,7 @@ def _merged_spans(contents: pa.StructScalar, places: pa.ListScalar, width: int)
     opens, closes = np.append(True, breaks), np.append(breaks, True)
     owners = owners[opens]
     spans = as_struct(start=places[opens] - bounds[owners], end=places[closes] + width - bounds[owners])
-    runs = _run_bounds(owners)
+    runs = run_bounds(owners)
     yield pa.record_batch({"key": contents["keys"].values.take(owners[runs[:-1]]), "spans": as_lists(spans, runs)})
 
 

@@ -44,6 +44,11 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values in an array that is not empty."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
 def owners_of(bounds: np.ndarray) -> np.ndarray:
     """For each item, the number of the text that it belongs to."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

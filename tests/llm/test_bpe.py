@@ -66,7 +66,7 @@ def test_broken_sequences_and_unknown_ids_decode_as_in_the_library(spark, vocabu
 
 def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, vocabulary, library):
     broken = spark.sql("SELECT 0 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert column(broken.withColumn("ids", encode("text", vocabulary)), "ids") == expected(library, ["a\ufffdb"])
+    assert column(broken.withColumn("text", encode("text", vocabulary)), "text") == expected(library, ["a\ufffdb"])
 
 
 def test_a_tokenizer_of_another_kind_is_refused():

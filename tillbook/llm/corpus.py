@@ -56,10 +56,13 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Give each document the row of `findings` that has its `key`, or null, as the struct `name`."""
+    """Give each document the row of `findings` that has its `key`, or null, as the struct `name`.
+
+    Findings grow with the corpus and are never broadcast. A hash join spares the texts a sort.
+    """
     key = spare_name()
     packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(name))
-    return docs.withColumn(key, document_key()).join(packed, key, "left").drop(key)
+    return docs.withColumn(key, document_key()).join(packed.hint("shuffle_hash"), key, "left").drop(key)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import stored
+from tillbook.llm.corpus import shuffle_partitions, stored
 from tillbook.llm.pii.checksums import iban_digits, luhn_digit
 from tillbook.llm.pii.names import FEMALE, MALE, SCRIPTS, Script
 
@@ -149,7 +149,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for first_try in range(0, _MAX_TRIES, _TRIES_PER_PASS):
         attempts = F.explode(F.sequence(F.lit(first_try), F.lit(first_try + _TRIES_PER_PASS - 1)))
         proposals = stored(
-            waiting.withColumn("attempt", attempts)
+            waiting.repartition(shuffle_partitions(waiting), *ENTITY)
+            .withColumn("attempt", attempts)
             .withColumn("seed", seed)
             .select(*ENTITY, "attempt", candidate.alias("surrogate"))
         )

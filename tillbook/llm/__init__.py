@@ -1,6 +1,6 @@
 """Operators that turn a corpus of documents and conversations into training data for language models.
 
 They take DataFrames with the columns `doc_id` and `text`. An operator that adds columns keeps all
-others, and replaces those that have the name of one of its results. Nothing else in tillbook
-depends on this package.
+others, and replaces those that have the name of one of its results. Texts of any length are processed
+whole, and an empty table gives an empty result. Nothing else in tillbook depends on this package.
 """

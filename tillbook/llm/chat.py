@@ -86,7 +86,8 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", turns_p
     `system` turns stay such, and turns without a speaker are those of the user `unknown`. Neither is a
     participant, so a conversation with nothing else gives no row. A repeated row counts once. Tied turns
     are ordered by speaker and text, and turns without a number come last. A null text is empty, and the
-    rows with a null `conv_id` form one conversation. Other columns are ignored.
+    rows with a null `conv_id` form one conversation. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),

@@ -122,6 +122,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     With `keep_first`, the least `doc_id` that holds a template keeps its lines, so a text with many
     edited copies survives once. Lines end at line feeds and may be of any length. Blank lines and all
     rows stay, and a null text stays null. Rows with null or repeated ids are cleaned like any other.
+    Other columns stay, and an empty table gives an empty result.
     """
     _, matched, recurring = _parse(docs, tree)
     doomed = join_lookup(matched, recurring, _TEMPLATE)

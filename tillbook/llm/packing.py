@@ -36,7 +36,7 @@ def decompose(docs: DataFrame, vocabulary: Vocabulary, end_id: int, max_length:
     One row per piece: `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens`, and
     `ids` as little-endian unsigned 32-bit numbers. A null or empty text gives one piece that holds
     `end_id`. Every row is a document, whether or not its `doc_id` is null or repeated. Other columns
-    are ignored.
+    are ignored, and an empty table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

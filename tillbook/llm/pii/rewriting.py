@@ -71,7 +71,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     a key is derived from all entities found, which is hard to guess only if there are many.
 
     A null text stays null, and any text without findings stays as it is. All rows stay, and those with
-    null or repeated ids are treated like any other. Only findings are compared; a text is shuffled once at most.
+    null or repeated ids are treated like any other. Other columns stay, and an empty table gives an
+    empty result.
     """
     values = stored(split_mentions(find_mentions(docs).distinct()))
     entities = stored(values.dropna(subset="kind").groupBy(ENTITY).agg(F.max("gender").alias("gender")))

@@ -112,7 +112,8 @@ def judge_quality(
     The counts are `n_words`, `word_chars` (code points in words), `n_symbols` (any of `#*$%&|<>`),
     `n_dup_lines` and `n_repeat_words`. `base_failed` says that the text is too short or too repetitive;
     any other is `kept` if it scores `min_score` or more. Each row is judged alone and whole, repeated
-    or not. A null or empty text counts zero of everything and fails.
+    or not. A null or empty text counts zero of everything and fails. Other columns stay, unless they
+    have one of these names. An empty table gives an empty result.
     """
 
     def verdicts(texts: Texts) -> pa.Array:

@@ -146,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints that differ in at most `max_distance` bits are linked, directly or through others. Null
     and empty texts have the fingerprint 0, which links like any other. Repeated rows stay repeated. A
-    null `doc_id` names a group only if that has no other. Other columns are ignored.
+    null `doc_id` names a group only if that has no other. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     rows, distinct = _grouped(docs, shingle_words, max_distance)
     names = distinct.groupBy("root").agg(F.min("first.key.doc_id").alias("component_id"))
@@ -157,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one unchanged row of each of the `near_duplicate_groups`: that with the least `doc_id`.
 
-    Null ids come last, and a hash of the row decides between equal ids.
+    Null ids come last, and a hash of the row decides between equal ids. All columns stay, whatever their names.
     """
     _, distinct = _grouped(docs, shingle_words, max_distance)
     firsts = stored(distinct.groupBy("root").agg(F.min("first").alias("first")).select("first.key"))

@@ -149,7 +149,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35, block_byte
     Every occurrence goes, and the white space around it stays. Adds `n_words` (before the cut),
     `n_removed` and `removed_spans`. A null text becomes empty, and a text shorter than a window is left
     alone. Every row is a document, whether or not its `doc_id` is null or repeated, so a repeated row
-    repeats all its windows.
+    repeats all its windows. Other columns stay, and an empty table gives an empty result.
     """
     found = spare_name()
     marked = with_findings(docs, stored(repeated_spans(docs, window_words, block_bytes)), found)

@@ -158,5 +158,5 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, unchanged and repeats included, whose text scores below `threshold`."""
+    """The rows, unchanged and repeats included, whose text scores below `threshold`. No rows give none."""
     return docs.where(toxicity_score("text", model) < threshold)

@@ -1,7 +1,8 @@
 """From raw documents to training sequences: `spark-submit corpus_pipeline.py SOURCE TARGET`.
 
 SOURCE holds `documents.parquet` and `labels.parquet`. Each stage works on all that the one before it
-kept, and its result is written as Parquet before the next begins.
+kept, and its result is written as Parquet before the next begins. All but the last stage return the
+columns that they were given, whatever their names. Texts are processed whole, and no rows give no rows.
 """
 
 import argparse

@@ -135,16 +135,17 @@ def mine_lexicon(
     toxic_share = (positives + 0.5) / (total + 1)
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(folds)]
     cell = (F.col("label") * folds + F.col("fold")).cast("bigint").alias("cell")
+    by_fold = {"clean": cells[:folds], "toxic": cells[folds:]}
 
-    def without(left_out: int) -> Column:
-        toxic, clean = (
-            sum(F.col(f"{label}_{fold}") for fold in range(folds) if fold != left_out) for label in ("toxic", "clean")
-        )
+    def without(fold: Column) -> Column:
+        clean, toxic = (F.col(label) - F.zeroifnull(F.get(F.array(*own), fold)) for label, own in by_fold.items())
         return _evidence(toxic, clean, toxic_share, min_evidence, min_precision)
 
     strongest = (
         _use_counts(examples.select(readable(), cell), cells)
-        .select("term", F.array(*map(without, range(folds + 1))).alias("evidence"))
+        .withColumns({label: sum(map(F.col, own)) for label, own in by_fold.items()})
+        .where(F.col("toxic") >= _MIN_USES)
+        .select("term", F.transform(F.sequence(F.lit(0), F.lit(folds)), without).alias("evidence"))
         .where(F.array_max("evidence") > 0)
         .orderBy(F.array_max("evidence").desc(), "term")
         .limit(max_terms)

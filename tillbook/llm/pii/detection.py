@@ -35,6 +35,7 @@ _OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)", "[0-9A-Fa-f]"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 _SECRET_NAME = r"""(?i:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
 _SECRET = r"""[^\s"',;]{5,}[^\s"',;.)]"""
+_BASE64 = "A-Za-z0-9+/="
 
 # The written forms of identifiers. Where several fit, the first counts.
 FORMS = [
@@ -43,8 +44,10 @@ FORMS = [
     Form("secret", "gh[pousr]_|xox[abps]-|sk[-_](?:live_|test_)?|Bearer ", r"[A-Za-z0-9][\w.+/=-]{18,}[A-Za-z0-9]"),
     Form("secret", rf"""{_SECRET_NAME} ?= ?["']?""", rf"""(?=[^\s"',;]*?[A-Za-z0-9]){_SECRET}"""),
     Form("secret", rf"""{_SECRET_NAME}: ?["']?""", rf"""(?=[^\s"',;]*?\d){_SECRET}"""),
+    Form("secret", "", r"eyJ[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{15,}[A-Za-z0-9]"),
+    Form("secret", r"BEGIN (?:[A-Z]{2,12} )?PRIVATE KEY-----\r?\n", rf"[{_BASE64}\r\n]{{39,}}[{_BASE64}]"),
     Form("iban", "", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}\d)?"),
-    Form("card", "", r"[2-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}"),
+    Form("card", "", r"[2-9]\d{3}(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5}|[2-6]\d{12,18}|[7-9]\d{15}"),
     Form("ssn", "", rf"\d{{3}}-\d\d-\d{{4}}{_NO_MORE_DIGITS}"),
     Form("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     Form("phone", r"(?:\+?1[ .-]?)?", rf"(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_NO_MORE_DIGITS}"),

@@ -18,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import table_rows, values
+from tests.support import physical_plan, table_rows, values, written_plans
 from tillbook.llm import golay
 from tillbook.llm.jobs import simhash_components
 from tillbook.llm.simhash import connect_fingerprints, drop_near_duplicates, near_duplicate_groups
@@ -106,6 +106,15 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_dropping_near_copies_broadcasts_neither_keys_nor_tiles(spark):
+    docs = documents(spark, [prose(50, 1), prose(50, 1), prose(50, 2)])
+    with written_plans() as plans:
+        kept = drop_near_duplicates(docs)
+    assert any("MapInArrow" in plan and "Join" in plan for plan in plans)
+    assert not [plan for plan in [*plans, physical_plan(kept)] if "Broadcast" in plan]
+    assert values(kept, "doc_id") == [0, 2]
+
+
 def test_the_job_matches_brute_force(spark, sample):
     fingerprints = {row["doc_id"]: fingerprint_by_hand(row["text"]) for row in table_rows(sample, "documents")}
     assert values(simhash_components(spark, sample), "doc_id", "fingerprint", "component_id") == sorted(

@@ -1,16 +1,19 @@
 """Builders for small inputs, and comparison of results. All values here are made up for the tests."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillbook.schemas import INPUT_TABLES
 
@@ -62,6 +65,25 @@ def session_settings(spark, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def written_plans():
+    """A list that gets the physical plan of every DataFrame that is written within the block."""
+    plans, writer = [], ClassicDataFrame.write.fget
+
+    def noting_plan(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(noting_plan)):
+        yield plans
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def table_rows(source: str, table: str) -> list[dict]:
     return pq.read_table(f"{source}/{table}.parquet").to_pylist()
 

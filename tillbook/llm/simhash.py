@@ -54,6 +54,15 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return over_texts(lambda texts: pa.array(_fingerprints(texts, shingle_words)), "bigint", text)
 
 
+def _by_shuffle(rows: DataFrame) -> DataFrame:
+    """One side of a join in which neither side is broadcast, since both grow with the corpus.
+
+    Spark takes generated rows to be as small as the file that they derive from, and so would gather
+    hundreds of keys for every fingerprint in one process.
+    """
+    return rows.hint("merge")
+
+
 def _keyed(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each `key` with its `members`, one row per run of sorted fingerprints that has any.
 
@@ -83,13 +92,13 @@ def _candidate_tiles(keyed: DataFrame, tile_side: int) -> DataFrame:
     sizes = keyed.groupBy("key").agg(F.sum(F.size("members")).alias("size"))
     shared = sizes.where("size > 1").select("key", F.ceil(F.col("size") / tile_side).alias("slices"))
     slices = stored(
-        join_lookup(keyed, shared, "key")
+        join_lookup(keyed, _by_shuffle(shared), "key")
         .groupBy("key", "slices", F.pmod(F.xxhash64("members"), "slices").alias("slice"))
         .agg(F.sort_array(F.flatten(F.collect_list("members"))).alias("members"))
     )
     left = slices.selectExpr("key", "slice AS row", "explode(sequence(slice, slices - 1)) AS column", "members AS left")
     right = slices.selectExpr("key", "explode(sequence(0, slice)) AS row", "slice AS column", "members AS right")
-    tiles = left.join(right, ["key", "row", "column"]).select("left", "right").distinct()
+    tiles = left.join(_by_shuffle(right), ["key", "row", "column"]).select("left", "right").distinct()
     return tiles.repartition(shuffle_partitions(tiles), F.xxhash64("left", "right"))
 
 
@@ -137,7 +146,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     rows = stored(docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     precedence = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    connected = distinct.join(connect_fingerprints(distinct, max_distance), "fingerprint", "left")
+    connected = distinct.join(_by_shuffle(connect_fingerprints(distinct, max_distance)), "fingerprint", "left")
     return rows, connected.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -164,4 +173,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     firsts = stored(distinct.groupBy("root").agg(F.min("first").alias("first")).select("first.key"))
     row = F.struct("*")
     rows = docs.select(document_key().alias("key"), row.alias("row"), F.xxhash64(row.cast("string")).alias("tie"))
-    return keep_last(rows, ["key"], ["tie"]).join(firsts, "key", "left_semi").select("row.*")
+    return keep_last(rows, ["key"], ["tie"]).join(_by_shuffle(firsts), "key", "left_semi").select("row.*")

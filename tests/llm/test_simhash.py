@@ -115,6 +115,14 @@ def test_dropping_near_copies_broadcasts_neither_keys_nor_tiles(spark):
     assert values(kept, "doc_id") == [0, 2]
 
 
+def test_naming_groups_broadcasts_nothing_that_grows_with_the_corpus(spark):
+    docs = documents(spark, [prose(50, 1), prose(50, 1), prose(50, 2)])
+    with written_plans() as plans:
+        groups = near_duplicate_groups(docs)
+    assert not [plan for plan in [*plans, physical_plan(groups)] if "Broadcast" in plan]
+    assert values(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_the_job_matches_brute_force(spark, sample):
     fingerprints = {row["doc_id"]: fingerprint_by_hand(row["text"]) for row in table_rows(sample, "documents")}
     assert values(simhash_components(spark, sample), "doc_id", "fingerprint", "component_id") == sorted(

@@ -160,8 +160,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     rows, distinct = _grouped(docs, shingle_words, max_distance)
     names = distinct.groupBy("root").agg(F.min("first.key.doc_id").alias("component_id"))
-    named = join_lookup(distinct.drop("first"), names, "root")
-    return join_lookup(rows, named, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
+    named = join_lookup(distinct.drop("first"), _by_shuffle(names), "root")
+    return join_lookup(rows, _by_shuffle(named), "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -1,11 +1,18 @@
 """Key constraints, which Parquet does not enforce by itself."""
 
+import math
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import as_lookup
+from tillbook.session import checkpointed
+
+# Counting this many distinct hashes takes about 100 MB.
+_HASHES_PER_TASK = 2**20
+
 
 class BrokenKey(ValueError):
     """A key value repeats or has a null part."""
@@ -15,20 +22,39 @@ def _has_null(key: list[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in key))
 
 
+def _key_hash(key: list[str]) -> Column:
+    """A hash of the key that is odd exactly if the key has a null part."""
+    return (F.shiftleft(F.xxhash64(*key).cast("bigint"), 1) + _has_null(key).cast("bigint")).alias("_hash")
+
+
+def _suspect_hashes(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The hashes of all keys that repeat or have a null part, and of the few that share one by chance.
+
+    They are shuffled before they are counted, to as many tasks as their number calls for. Counting
+    first would save next to nothing, and would make each task hold all the keys of its input split.
+    """
+    tasks = max(math.ceil(rows.count() / _HASHES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    counted = rows.select(_key_hash(key)).repartition(tasks, "_hash").groupBy("_hash").count()
+    return counted.where("count > 1 OR _hash % 2 != 0").select("_hash")
+
+
 def key_violations(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The key values that repeat or have a null part, with `row_count` and `has_null`."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("row_count")).withColumn("has_null", _has_null(key))
+    """The key values that repeat or have a null part, with `row_count` and `has_null`.
+
+    Hashes, which are counted at once, rule out the sound keys. The others are compared in full.
+    """
+    suspects = checkpointed(_suspect_hashes(rows, key))
+    doubtful = rows.select(*key, _key_hash(key)).join(as_lookup(suspects, suspects.count()), "_hash", "left_semi")
+    counted = doubtful.groupBy(key).agg(F.count("*").alias("row_count")).withColumn("has_null", _has_null(key))
     return counted.where((F.col("row_count") > 1) | F.col("has_null"))
 
 
 def check_key(rows: DataFrame, key: list[str]) -> None:
     """Raise `BrokenKey` unless every row has a complete key of its own.
 
-    As many distinct hashes as rows prove that, at the price of shuffling twelve bytes of each row.
-    The keys themselves are compared only if the counts differ.
+    Distinct hashes prove that, at the price of shuffling eight bytes of each row. The keys
+    themselves are compared only if a hash is in doubt.
     """
-    hashes = F.when(~_has_null(key), F.xxhash64(*key)), F.hash(*key)
-    row_count, distinct_hashes = rows.agg(F.count("*"), F.count_distinct(*hashes)).first()
-    violation = key_violations(rows, key).first() if distinct_hashes < row_count else None
+    violation = key_violations(rows, key).first() if _suspect_hashes(rows, key).count() else None
     if violation:
         raise BrokenKey(f"null or repeated key: {violation.asDict()}")

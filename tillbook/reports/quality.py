@@ -38,10 +38,10 @@ def key_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     inputs = Inputs(spark, source)
 
-    def keys_of(table: str) -> DataFrame:
-        return inputs.read(table).select(F.lit(table).alias("table_name"), *SALES_KEY)
+    def violations_in(table: str) -> DataFrame:
+        return key_violations(inputs.read(table), SALES_KEY).select(F.lit(table).alias("table_name"), "*")
 
-    return key_violations(keys_of("daily_items_sale").unionByName(keys_of("batch_rows")), ["table_name", *SALES_KEY])
+    return violations_in("daily_items_sale").unionByName(violations_in("batch_rows"))
 
 
 def _varies(name: str) -> Column:

@@ -5,7 +5,7 @@ Features are worked out once per shop day and joined to the much larger sales ta
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.holidays import holiday_dates, is_national_holiday
@@ -68,6 +68,18 @@ def overwrite_days(sales: DataFrame, values: DataFrame, columns: Iterable[str])
     return _take_bundle(sales.join(_bundled(values, columns, "_new"), SHOP_DAY, "left"), columns, "_new")
 
 
+def overwrite_days_in_order(sales: DataFrame, values: DataFrame, columns: Iterable[str], by: list[str]) -> DataFrame:
+    """As `overwrite_days`, with the result sorted by shop day within the columns `by`, which that day determines.
+
+    Each day's values are sorted in among its rows, so one shuffle does for both the join and the order.
+    """
+    order = [*by, *SHOP_DAY]
+    offers = values.dropna(subset=SHOP_DAY).select(*order, F.struct(*columns).alias("_offer"))
+    mingled = sales.unionByName(offers, allowMissingColumns=True).repartitionByRange(*order)
+    offered = mingled.withColumn("_new", F.first("_offer", ignorenulls=True).over(Window.partitionBy(order)))
+    return _take_bundle(offered.where(F.isnull("_offer")).drop("_offer"), columns, "_new")
+
+
 def with_weather(days: DataFrame, weather: DataFrame, key: list[str] = SHOP_DAY) -> DataFrame:
     """Add the struct `weather`, null where none is known."""
     return days.join(weather.select(*key, F.struct(*WEATHER).alias("weather")), key, "left")

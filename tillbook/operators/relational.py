@@ -51,9 +51,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: s
     return rows.join(lookup.hint("rebalance"), key, how)
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
     """At most `row_count` narrow rows as the small side of a join: broadcast if few, else as in `join_lookup`."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("rebalance")
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows.hint("rebalance")
 
 
 def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:

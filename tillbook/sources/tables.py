@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.operators.constraints import check_key
-from tillbook.operators.enrichment import overwrite_days
-from tillbook.operators.relational import as_lookup, conform, empty, observed
+from tillbook.operators.enrichment import overwrite_days, overwrite_days_in_order
+from tillbook.operators.relational import as_lookup, conform, empty, fits_broadcast, observed
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
 
@@ -106,9 +106,19 @@ class Table:
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
+        return self._write_arranged(self._arranged(self._conformed(rows)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         self.schema = self.schema or dict(rows.dtypes)
+        return conform(rows, self.schema)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt to the tasks that are to write them."""
+        return rows
+
+    def _write_arranged(self, rows: DataFrame) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
-        self._save(conform(rows, self.schema), self._folder.child(write))
+        self._save(rows, self._folder.child(write))
         return self._leaves(write)
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -165,6 +175,7 @@ class _Reach(NamedTuple):
     folders: list[str]
     stored: DataFrame
     days: DataFrame
+    day_count: int
     first_day: str | None
 
 
@@ -225,25 +236,33 @@ class MonthlyTable(Table):
         return added
 
     def replace(self, rows: DataFrame) -> None:
-        self._publish_audited(rows, self.folders)
+        self._publish_audited(self._write(rows), self.folders)
 
     def replace_month(self, month: str, rows: DataFrame) -> None:
         """As `replace`, for one month. A row of another month fails the write."""
         in_month = F.assert_true(month_start(DAY) == F.lit(month).cast("date"), f"row outside month {month}")
-        self._publish_audited(rows.where(in_month.isNull()), self._month_folders(month))
+        self._publish_audited(self._write(rows.where(in_month.isNull())), self._month_folders(month))
 
     def replace_days(self, days: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the content of some shop days."""
         self.merge(days, lambda _: conform(rows, self.schema))
 
     def set_columns(self, days: DataFrame, columns: Iterable[str]) -> None:
-        """Give all rows of some shop days the values that `days` has in `columns`, nulls included."""
+        """Give all rows of some shop days the values that `days` has in `columns`, nulls included.
+
+        The rows are shuffled once, into their partitions. Days too many to broadcast meet them in that shuffle.
+        """
         reach = self._reach(days)
-        changed = overwrite_days(reach.stored, reach.days, columns)
+        if fits_broadcast(reach.day_count):
+            written = self._write(overwrite_days(reach.stored, reach.days, columns))
+        else:
+            stored = self._with_partition(self._conformed(reach.stored))
+            values = self._with_partition(self._conformed(days))
+            written = self._write_arranged(overwrite_days_in_order(stored, values, columns, _PARTITION_COLUMNS))
         if self.is_partitioned:
-            self._publish(self._write(changed), reach.folders)
+            self._publish(written, reach.folders)
         else:
-            self.replace(changed)
+            self._publish_audited(written, self.folders)
 
     def merge(self, days: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some shop days by `change(rows)`, which must stay within those days.
@@ -253,7 +272,7 @@ class MonthlyTable(Table):
         reach = self._reach(days.select(SHOP_DAY))
         changed = change(reach.stored.join(reach.days, SHOP_DAY, "left_semi"))
         rows = changed.unionByName(reach.stored.join(reach.days, SHOP_DAY, "left_anti"))
-        self._publish_audited(rows, reach.folders, reach.days if self.is_partitioned else None)
+        self._publish_audited(self._write(rows), reach.folders, reach.days if self.is_partitioned else None)
 
     def compact(self, slice_days: int | None = None) -> None:
         """Rewrite the partitions that appends have scattered; or all, for new `slice_days` or an outgrown layout."""
@@ -269,9 +288,8 @@ class MonthlyTable(Table):
     def _shows_initial(self) -> bool:
         return self._initial is not None and not self.is_partitioned
 
-    def _publish_audited(self, rows: DataFrame, retired: list[str], days: DataFrame | None = None) -> None:
-        """Write the rows, check the keys of all or of some `days` as read back, and only then publish."""
-        written = self._write(rows)
+    def _publish_audited(self, written: list[str], retired: list[str], days: DataFrame | None = None) -> None:
+        """Check the keys of all written rows or of some `days` as read back, and only then publish."""
         if self.key:
             stored = self._scan(written)
             check_key(stored if days is None else stored.join(days, SHOP_DAY, "left_semi"), self.key)
@@ -292,10 +310,12 @@ class MonthlyTable(Table):
         partitions = self._with_partition(days).groupBy(name.alias("name")).agg(*figures).collect()
         names = {partition.name for partition in partitions}
         folders = [folder for folder in self.folders if not self.is_partitioned or _partition_of(folder) in names]
+        day_count = sum(partition.days for partition in partitions)
         return _Reach(
             folders,
             self._scan(folders) if self.is_partitioned else self.read(),
-            as_lookup(days, sum(partition.days for partition in partitions)),
+            as_lookup(days, day_count),
+            day_count,
             min((partition.earliest for partition in partitions if partition.earliest), default=None),
         )
 
@@ -304,10 +324,12 @@ class MonthlyTable(Table):
         group = F.pmod(F.xxhash64(F.col("shop_id").cast("bigint")), F.lit(self.layout.shop_groups))
         return rows.withColumns({"first_day": first_day, "shop_group": group})
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a partition into few files and yet splits a large one over many tasks.
-        gathered = self._with_partition(rows).hint("rebalance", *_PARTITION_COLUMNS)
-        in_order = gathered.sortWithinPartitions(*_PARTITION_COLUMNS, *SHOP_DAY)
+        return self._with_partition(rows).hint("rebalance", *_PARTITION_COLUMNS)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        in_order = rows.sortWithinPartitions(*_PARTITION_COLUMNS, *SHOP_DAY)
         in_order.write.partitionBy(_PARTITION_COLUMNS).parquet(path)
 
     def _leaves(self, write: str) -> list[str]:

@@ -60,6 +60,23 @@ def shop_days(rows: DataFrame) -> DataFrame:
     return rows.select(SHOP_DAY).where(F.col(DAY).isNotNull()).distinct()
 
 
+def _block_and_bit() -> tuple[Column, Column]:
+    """The block of 64 days that a row's day lies in, and the bit that stands for it there."""
+    return F.shiftright(F.unix_date(DAY), 6), F.expr(f"shiftleft(1L, unix_date({DAY}) & 63)")
+
+
+def day_masks(days: DataFrame) -> DataFrame:
+    """Shop days as bits, in one row per shop and block of 64 days, to be joined on `in_day_mask`."""
+    block, bit = _block_and_bit()
+    return days.groupBy(F.col("shop_id").alias("_shop"), block.alias("_block")).agg(F.bit_or(bit).alias("_mask"))
+
+
+def in_day_mask() -> Column:
+    """A join condition: whether a row's shop day is set in a row of `day_masks`."""
+    block, bit = _block_and_bit()
+    return (F.col("shop_id") == F.col("_shop")) & (block == F.col("_block")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+
+
 def numbered_batch_days(batches: DataFrame) -> DataFrame:
     """The distinct days of each batch and shop in ascending order, with their bounds and count."""
     days = usable_batch_rows(batches).select("batch_id", *SHOP_DAY).distinct()

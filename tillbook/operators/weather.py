@@ -43,7 +43,7 @@ def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
 
     def stored(name: str, divisor: str, without_values: int | None = None) -> Column:
         """The day's sum over `divisor`. Cutting it to thousandths cannot move it across a half of a hundredth."""
-        thousandths = F.expr(f"try_cast(try_sum({name}_sum) AS decimal(35,20)) div 0.001 div {divisor}")
+        thousandths = F.expr(f"bigint(try_cast(try_sum({name}_sum) AS decimal(35,20)) * 1000) div {divisor}")
         thousandths = F.when(F.sum(f"{name}_count") > 0, thousandths).otherwise(without_values)
         exact = thousandths.cast("decimal(19,0)") * F.lit(Decimal("0.001"))
         summed = F.sum(F.nvl2(f"{name}_sum", f"{name}_scaled", F.lit(0)))

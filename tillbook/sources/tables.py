@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.operators.constraints import check_key
 from tillbook.operators.enrichment import overwrite_days, overwrite_days_in_order
+from tillbook.operators.merge import day_masks, in_day_mask
 from tillbook.operators.relational import as_lookup, conform, empty, fits_broadcast, observed
 from tillbook.schemas import DAY, SHOP_DAY, Schema, ddl
 from tillbook.sources.folder import Folder
@@ -170,7 +171,7 @@ def _first_day_of(folder: str) -> str:
 
 
 class _Reach(NamedTuple):
-    """The folders that a change to some shop days replaces, their rows, and those days ready for a join."""
+    """The folders that a change to some shop days replaces, their rows, and those days."""
 
     folders: list[str]
     stored: DataFrame
@@ -178,6 +179,11 @@ class _Reach(NamedTuple):
     day_count: int
     first_day: str | None
 
+    def masks(self) -> DataFrame:
+        """The days as the small side of a join. Packed, many times more of them can be broadcast."""
+        masks = day_masks(self.days)
+        return as_lookup(masks, self.day_count if fits_broadcast(self.day_count) else masks.count())
+
 
 class MonthlyTable(Table):
     """A table of shop days, partitioned by slices of a month and by hash groups of shops.
@@ -221,7 +227,7 @@ class MonthlyTable(Table):
         reach = self._reach(days)
         # The literal bound lets Parquet skip the files that were appended earlier in the slice.
         recent = reach.stored.where(F.col(DAY) >= F.lit(reach.first_day).cast("date"))
-        return recent.join(reach.days, SHOP_DAY, "left_semi")
+        return recent.join(reach.masks(), in_day_mask(), "left_semi")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` without rewriting any partition, and return them as read back."""
@@ -254,7 +260,7 @@ class MonthlyTable(Table):
         """
         reach = self._reach(days)
         if fits_broadcast(reach.day_count):
-            written = self._write(overwrite_days(reach.stored, reach.days, columns))
+            written = self._write(overwrite_days(reach.stored, as_lookup(days, reach.day_count), columns))
         else:
             stored = self._with_partition(self._conformed(reach.stored))
             values = self._with_partition(self._conformed(days))
@@ -270,9 +276,10 @@ class MonthlyTable(Table):
         The rest of each partition is spared the shuffles of `change` and, once stored, those of the key audit.
         """
         reach = self._reach(days.select(SHOP_DAY))
-        changed = change(reach.stored.join(reach.days, SHOP_DAY, "left_semi"))
-        rows = changed.unionByName(reach.stored.join(reach.days, SHOP_DAY, "left_anti"))
-        self._publish_audited(self._write(rows), reach.folders, reach.days if self.is_partitioned else None)
+        masks = reach.masks()
+        changed = change(reach.stored.join(masks, in_day_mask(), "left_semi"))
+        rows = changed.unionByName(reach.stored.join(masks, in_day_mask(), "left_anti"))
+        self._publish_audited(self._write(rows), reach.folders, masks if self.is_partitioned else None)
 
     def compact(self, slice_days: int | None = None) -> None:
         """Rewrite the partitions that appends have scattered; or all, for new `slice_days` or an outgrown layout."""
@@ -288,11 +295,11 @@ class MonthlyTable(Table):
     def _shows_initial(self) -> bool:
         return self._initial is not None and not self.is_partitioned
 
-    def _publish_audited(self, written: list[str], retired: list[str], days: DataFrame | None = None) -> None:
-        """Check the keys of all written rows or of some `days` as read back, and only then publish."""
+    def _publish_audited(self, written: list[str], retired: list[str], masks: DataFrame | None = None) -> None:
+        """Check the keys of all written rows or of the days in `masks` as read back, and only then publish."""
         if self.key:
             stored = self._scan(written)
-            check_key(stored if days is None else stored.join(days, SHOP_DAY, "left_semi"), self.key)
+            check_key(stored if masks is None else stored.join(masks, in_day_mask(), "left_semi"), self.key)
         self._publish(written, retired)
 
     def _month_folders(self, month: str) -> list[str]:
@@ -314,7 +321,7 @@ class MonthlyTable(Table):
         return _Reach(
             folders,
             self._scan(folders) if self.is_partitioned else self.read(),
-            as_lookup(days, day_count),
+            days,
             day_count,
             min((partition.earliest for partition in partitions if partition.earliest), default=None),
         )

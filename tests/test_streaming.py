@@ -7,7 +7,20 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, batch_row, day, event, reading, response, run, sale, temperatures, till_line, values
+from tests.support import (
+    at,
+    batch_row,
+    day,
+    event,
+    reading,
+    response,
+    run,
+    sale,
+    temperatures,
+    till_line,
+    values,
+    written_plans,
+)
 from tillbook.sources.folder import Folder
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.runner import Pace
@@ -45,6 +58,21 @@ def test_an_older_fetch_fills_only_the_days_that_no_newer_one_covers(spark, sour
     assert values(Warehouse(spark, target).table("skipped_weather_responses").read(), "fetch_id") == [3]
 
 
+def test_fetches_of_too_many_days_to_broadcast_shuffle_the_sales_once_each(spark, source, target, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.relational.MAX_BROADCAST_ROWS", 0)
+    source.add("daily_items_sale", *(sale(day("2025-04-01", n), quantity=n, temperature=5) for n in range(3)))
+    newer = response(1, temperatures({"2025-04-01": None, "2025-05-01": 7}), fetched_at=at(60))
+    older = response(2, temperatures({"2025-04-01": 10, "2025-04-02": 11}))
+
+    with written_plans() as plans:
+        for arrival in (newer, older):
+            source.add("weather_responses", arrival)
+            sales = stream_weather_backfill(spark, source.path, target)
+
+    assert [plan.count("Exchange ") for plan in plans if "item_name" in plan] == [1, 1]
+    assert values(sales, "quantity", "temperature") == [(0, None), (1, 11), (2, 5)]
+
+
 def test_a_late_reading_revises_its_day_and_a_repeated_one_does_not(spark, source, target):
     first = reading(1, "2024-01-01T10:00", temperature_2m=10.0)
     source.add("hourly_weather", first, reading(2, "2025-06-01T10:00", temperature_2m=1.0))

@@ -16,6 +16,7 @@ from tests.support import (
     response,
     run,
     sale,
+    session_settings,
     temperatures,
     till_line,
     values,
@@ -73,6 +74,33 @@ def test_fetches_of_too_many_days_to_broadcast_shuffle_the_sales_once_each(spark
     assert values(sales, "quantity", "temperature") == [(0, None), (1, 11), (2, 5)]
 
 
+def test_a_large_table_of_responses_is_rolled_up_with_one_shuffle(spark, source, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.inputs._BYTES_TO_OCCUPY_A_CORE", 0)
+    source.add("daily_items_sale", sale("2025-04-01"), sale("2025-04-02", quantity=2))
+    older = response(1, temperatures({"2025-04-01": 10, "2025-04-02": 11}))
+    source.add("weather_responses", older, response(2, temperatures({"2025-04-02": 12})))
+
+    with written_plans() as plans:
+        sales = stream_weather_backfill(spark, source.path)
+
+    assert [plan.count("Exchange ") for plan in plans if "weathercode" in plan] == [1]
+    assert values(sales, "quantity", "temperature") == [(1, 10), (2, 12)]
+
+
+def test_a_large_backfill_is_sorted_in_bounded_portions_however_few_the_shuffle_partitions(spark, source, monkeypatch):
+    monkeypatch.setattr("tillbook.operators.relational.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tillbook.operators.enrichment._ROWS_PER_SORT", 20)
+    source.add("daily_items_sale", *(sale("2025-04-01", shop_id=shop) for shop in range(400)))
+    source.add("weather_responses", response(1, temperatures({"2025-04-01": 10})))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sales = stream_weather_backfill(spark, source.path)
+
+    rows_per_file = spark.read.parquet(*sales.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(values(rows_per_file, "count")) <= 20
+    assert values(sales, "shop_id", "temperature") == [(shop, 10 if shop == 1 else None) for shop in range(400)]
+
+
 def test_a_late_reading_revises_its_day_and_a_repeated_one_does_not(spark, source, target):
     first = reading(1, "2024-01-01T10:00", temperature_2m=10.0)
     source.add("hourly_weather", first, reading(2, "2025-06-01T10:00", temperature_2m=1.0))

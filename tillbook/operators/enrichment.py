@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.holidays import holiday_dates, is_national_holiday
 from tillbook.functions.numbers import flag
-from tillbook.operators.relational import join_lookup
+from tillbook.operators.relational import join_lookup, task_count
 from tillbook.operators.shops import with_settings
 from tillbook.schemas import DAY, FLAGS, SHOP_DAY, WEATHER
 
+# Sorting this many sales rows takes about 300 MB.
+_ROWS_PER_SORT = 2**20
+
 
 def national_calendar(rows: DataFrame) -> DataFrame:
     """The national holidays of each year in which some row is dated."""
@@ -72,11 +75,13 @@ def overwrite_days_in_order(sales: DataFrame, values: DataFrame, columns: Iterab
     """As `overwrite_days`, with the result sorted by shop day within the columns `by`, which that day determines.
 
     Each day's values are sorted in among its rows, so one shuffle does for both the join and the order.
+    The number of tasks follows the number of rows, so that their sorts need not spill.
     """
     order = [*by, *SHOP_DAY]
     offers = values.dropna(subset=SHOP_DAY).select(*order, F.struct(*columns).alias("_offer"))
-    mingled = sales.unionByName(offers, allowMissingColumns=True).repartitionByRange(*order)
-    offered = mingled.withColumn("_new", F.first("_offer", ignorenulls=True).over(Window.partitionBy(order)))
+    mingled = sales.unionByName(offers, allowMissingColumns=True)
+    dealt = mingled.repartitionByRange(task_count(mingled, _ROWS_PER_SORT), *order)
+    offered = dealt.withColumn("_new", F.first("_offer", ignorenulls=True).over(Window.partitionBy(order)))
     return _take_bundle(offered.where(F.isnull("_offer")).drop("_offer"), columns, "_new")
 
 

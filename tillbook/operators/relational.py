@@ -1,5 +1,7 @@
 """General building blocks that stay balanced when one key holds much of the data."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(row_count) else rows.hint("rebalance")
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks for each to get about `rows_per_task` at most, and one per core at least. Counts the rows."""
+    return max(math.ceil(rows.count() / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """The rows, and aggregates over them that can be read once they have been written, at no cost of their own."""
     observation = Observation()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import exact_sum, finite, fixed_point
 from tillbook.operators.payloads import check_responses, unpack_hours
-from tillbook.operators.relational import keep_last
+from tillbook.operators.relational import keep_last, task_count
 from tillbook.schemas import DAY, HOURLY_VARIABLES, SHOP_DAY, WEATHER
 
 # The hourly variable behind each daily measure.
@@ -20,6 +20,9 @@ _MEASURES = {"temperature": "temperature_2m", "humidity": "relative_humidity_2m"
 _SENSOR_PLACES = 6
 _ARCHIVE_PLACES = 20
 
+# Rolling up this many responses of a month each takes about 270 MB.
+_RESPONSES_PER_TASK = 2**12
+
 
 def daily_rollup(hours: DataFrame, group: list[str], places: int) -> DataFrame:
     """The four weather columns and the number of `readings` per group and day.
@@ -72,8 +75,13 @@ def daily_from_feed(feed: DataFrame) -> DataFrame:
 
 
 def response_days(responses: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Daily weather per archive response and `per`. An unusable response has a single row with a null day."""
-    hours = unpack_hours(check_responses(responses))
+    """Daily weather per archive response and `per`. An unusable response has a single row with a null day.
+
+    The responses are shuffled once, before they are parsed, to as many tasks as their number calls for.
+    That moves fewer bytes than the two shuffles which their sums per day and code would otherwise need.
+    """
+    dealt = responses.repartition(task_count(responses, _RESPONSES_PER_TASK), "fetch_id", *per)
+    hours = unpack_hours(check_responses(dealt))
     return daily_rollup(hours, ["fetch_id", "shop_id", "fetched_at", "outcome", *per], _ARCHIVE_PLACES)
 
 

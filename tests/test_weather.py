@@ -9,7 +9,7 @@ import urllib.request
 from decimal import Decimal
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.stand_ins import archive, echoing, patchy
@@ -126,6 +126,16 @@ def test_requests_carry_their_parameters_and_are_paced(spark, three_chunks):
     assert min(second - first, third - second) >= 0.2
 
 
+def test_requests_are_shared_evenly_among_the_connections(spark, three_chunks):
+    def naming_its_connection(url: str, timeout: float) -> tuple[int, str]:
+        return 200, str(TaskContext.get().partitionId())
+
+    live = archive(naming_its_connection, connections=4)
+    answers = weather_archive_fetch(spark, three_chunks, archive=live, chunk_days=1)
+
+    assert values(answers.groupBy("payload").count(), "payload", "count") == [(name, 16) for name in "0123"]
+
+
 def test_a_restart_repeats_only_the_failed_requests(spark, three_chunks, target):
     first = rows_of(weather_archive_fetch(spark, three_chunks, target, archive=archive(patchy)).sort("start_date"))
     assert [row["outcome"] for row in first] == ["fetched", "no_reply", "http_error"]
